@@ -25,7 +25,7 @@ _FILING_ORDER = ("quarter_start_date", START, "eps")
 
 def _with_trailing_eps(filings: DataFrame) -> DataFrame:
     ordering = Ordering(["company_id"], _FILING_ORDER, [F.col("quarter_start_date"), start_hour()], ties=_FILING_ORDER)
-    summed = trailing_sum(filings.select("company_id", *_FILING_ORDER), ordering, "eps", TRAILING_FILINGS, "total")
+    summed = trailing_sum(filings, ordering, "eps", TRAILING_FILINGS, "total")
     return summed.withColumn("sum_basic_eps", F.round("total", EPS_DECIMALS)).drop("total")
 
 
@@ -34,7 +34,7 @@ def trailing_eps(filings: DataFrame, dim_company: DataFrame) -> DataFrame:
 
     Filings are counted, not quarters: a restatement takes a place and a missing quarter does not.
     """
-    keyed = with_company_version(_with_trailing_eps(filings), dim_company, "sk_company_id")
+    keyed = with_company_version(_with_trailing_eps(filings), dim_company)
     return keyed.select("sk_company_id", "company_id", *_FILING_ORDER, "sum_basic_eps")
 
 

@@ -38,7 +38,7 @@ def exchange_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_eps(spark: SparkSession, folder: str) -> DataFrame:
     """Earnings per share summed over each filing's four predecessors."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     return filings.trailing_eps(marts.filings, marts.dim_company)
 
 
@@ -133,7 +133,7 @@ def current_security_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_yields(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest mean dividend yields per exchange and year."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     return yields.top_yields(marts.market, marts.dim_security)
 
 
@@ -147,5 +147,5 @@ def approx_traded_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Store a summary per exchange and month, and estimate the distinct traded symbols from those alone."""
     marts = Marts(spark, folder)
     summaries = KeyedTable(spark, scratch_folder(spark, "activity"), activity.MONTHLY_SUMMARIES, ["exchange_id", "month"])
-    summaries.replace(INITIAL_STEP, activity.summarize_months(marts.bars, marts.issued_securities))
+    summaries.upsert(INITIAL_STEP, activity.summarize_months(marts.bars, marts.issued_securities))
     return activity.approx_traded_symbols(summaries.read())

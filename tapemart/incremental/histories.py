@@ -12,7 +12,7 @@ from tapemart.operators.changes import count_changes
 from tapemart.operators.history import merge_history
 from tapemart.plans import bronze, silver
 from tapemart.plans.entities import CITATION, citation, with_citations
-from tapemart.session import run_together
+from tapemart.session import materialize, run_together
 from tapemart.sources.tables import AppendTable, KeyedTable
 
 _LOGGED_COLUMNS = ("symbol", "company_id", "company_name", *VALIDITY)
@@ -24,14 +24,14 @@ _FILING = f"struct<effective_timestamp timestamp_ntz, {schemas.FILING_FIGURES}>"
 _QUARTERS = f"company_id string, year bigint, quarter bigint, first {_FILING}, latest {_FILING}, filing_count bigint"
 
 
-def records_to_revisit(records: DataFrame, new_records: DataFrame, changed_companies: DataFrame) -> DataFrame:
-    """All security records of the symbols that got a new record or cite a company that changed.
+def symbols_to_revisit(records: DataFrame, new_records: DataFrame, changed_companies: DataFrame) -> DataFrame:
+    """The symbols that got a new record, or have any record that cites a company that changed.
 
     ``changed_companies`` holds every version of those companies, so it includes former names.
     """
     changed = with_citations(changed_companies).select(CITATION)
     citing = records.select("symbol", citation().alias(CITATION)).join(changed, CITATION, "left_semi")
-    return records.join(citing.select("symbol").union(new_records.select("symbol")), "symbol", "left_semi")
+    return citing.select("symbol").union(new_records.select("symbol")).distinct()
 
 
 class CompanyHistory:
@@ -45,7 +45,7 @@ class CompanyHistory:
         """Version anew the companies that a delivery mentions, and write only their rows."""
         records = silver.decode_companies(bronze.bronze_company(bronze.finwire_shared(lines)), *self._lookups)
         versions = merge_history(self.table.read(), records, self.table.keys)
-        self.table.replace(batch_no, versions.withColumn("last_batch_no", F.lit(batch_no).cast("bigint")))
+        self.table.replace(batch_no, records, versions.withColumn("last_batch_no", F.lit(batch_no).cast("bigint")))
 
 
 class SecurityHistory:
@@ -64,18 +64,21 @@ class SecurityHistory:
 
     def merge(self, batch_no: int, lines: DataFrame) -> None:
         """Take in a delivery's company and security records and log the effect on the history."""
+        if self.change_log.has(batch_no):
+            return
         run_together(
             self._spark,
             partial(self.companies.merge, batch_no, lines),
             partial(self.records.append, batch_no, bronze.bronze_security(bronze.finwire_shared(lines))),
         )
-        companies = self.companies.table
-        records = records_to_revisit(self.records.read(), self.records.read_step(batch_no), companies.read_step(batch_no))
-        self.table.replace(batch_no, silver.securities(records, companies.read()))
-
-        after = self.table.read_step(batch_no)
-        before = self.table.read(through=batch_no - 1).join(after.select("symbol"), "symbol", "left_semi")
-        changes = count_changes(before, after, _LOGGED_COLUMNS)
+        companies, records = self.companies.table, self.records.read()
+        symbols = symbols_to_revisit(records, self.records.read_step(batch_no), companies.read_step(batch_no))
+        symbols = materialize(symbols, "symbols")
+        versions = silver.securities(records.join(symbols, "symbol", "left_semi"), companies.read())
+        self.table.replace(batch_no, symbols, versions)
+
+        before = self.table.read(through=batch_no - 1).join(symbols, "symbol", "left_semi")
+        changes = count_changes(before, self.table.read_step(batch_no), _LOGGED_COLUMNS)
         self.change_log.append(batch_no, changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
 
 
@@ -88,7 +91,7 @@ class QuarterlyFilings:
     def upsert(self, batch_no: int, filings: DataFrame) -> None:
         """Fold resolved filings into their quarters. An old filing that comes late is only counted."""
         stored = self.table.read().join(filings.select(*QUARTER_KEY), self.table.keys, "left_semi")
-        self.table.replace(batch_no, summarize_quarters(filings, stored))
+        self.table.upsert(batch_no, summarize_quarters(filings, stored))
 
     def read(self) -> DataFrame:
         """Each quarter as last restated."""

@@ -24,7 +24,7 @@ class MonthlyFact:
         self.table = MonthlyTable(spark, f"{root}/fact_market_history", schemas.MARKET_FACT, "sk_date_id")
 
     def _facts(self, market: DataFrame) -> DataFrame:
-        return gold.repeat_by_filings(gold.market_facts(market, self._versions, "filing_count")).drop("symbol")
+        return gold.repeated_facts(market, self._versions).drop("symbol")
 
     def start(self, daily_market: DataFrame) -> None:
         """Store the fact over what has landed so far."""

@@ -11,7 +11,7 @@ from tapemart.sources.tables import INITIAL_STEP, AppendTable, KeyedTable, Month
 
 def earliest_days(bars: DataFrame) -> DataFrame:
     """Each symbol's earliest date among some bars: nothing before it can change because of them."""
-    return usable_bars(bars).groupBy(SYMBOL).agg(F.min(DAY).alias(DAY))
+    return bars.dropna(subset=[SYMBOL, DAY]).groupBy(SYMBOL).agg(F.min(DAY).alias(DAY))
 
 
 def from_days(bars: DataFrame, earliest: DataFrame) -> DataFrame:
@@ -52,28 +52,19 @@ class BarTable:
 
 
 class FiftyTwoWeekTable:
-    """The stored 52-week table, with the landed bars that it is computed from."""
+    """The stored 52-week table, with a log of what each delivery changed in it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.landed = AppendTable(spark, f"{root}/landed_bars", schemas.BARS)
         self.table = KeyedTable(spark, f"{root}/market_52_week", schemas.MARKET_52_WEEK, [SYMBOL], since=DAY)
+        self.change_log = AppendTable(spark, f"{root}/market_changes", f"change string, {schemas.MARKET_52_WEEK}")
 
     def start(self, daily_market: DataFrame) -> None:
         """Store the table over what has landed so far."""
-        self.landed.append(INITIAL_STEP, daily_market)
-        self.table.replace(INITIAL_STEP, market_52_week(daily_market))
-
-    def update(self, batch_no: int, delivered: DataFrame) -> None:
-        """Land new, late and revised bars and replace each symbol's rows from its earliest one on."""
-        self.landed.append(batch_no, delivered)
-        earliest = self.touched(batch_no)
-        self.table.replace(batch_no, revised_52_week_rows(self.landed.read(), earliest), clear=earliest)
-
-    def touched(self, batch_no: int) -> DataFrame:
-        """The symbols of a landed delivery, each with its earliest date."""
-        return earliest_days(self.landed.read_step(batch_no))
-
-    def changes(self, batch_no: int) -> DataFrame:
-        """The rows that an applied delivery inserted, updated or deleted."""
-        before = from_days(self.table.read(through=batch_no - 1), self.touched(batch_no))
-        return keyed_changes(before, self.table.read_step(batch_no), [SYMBOL, DAY])
+        self.table.replace(INITIAL_STEP, earliest_days(daily_market), market_52_week(daily_market))
+
+    def update(self, batch_no: int, landed: DataFrame, delivered: DataFrame) -> None:
+        """Replace each symbol's rows from its earliest ``delivered`` bar on; ``landed`` includes those bars."""
+        earliest = earliest_days(delivered)
+        self.table.replace(batch_no, earliest, revised_52_week_rows(landed, earliest))
+        before = from_days(self.table.read(through=batch_no - 1), earliest)
+        self.change_log.append(batch_no, keyed_changes(before, self.table.read_step(batch_no), [SYMBOL, DAY]))

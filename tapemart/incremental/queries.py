@@ -64,8 +64,9 @@ def update_52_week_table(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     market = FiftyTwoWeekTable(spark, scratch_folder(spark, "market"))
     market.start(archive.daily_market)
-    market.update(_ONE_DELIVERY, bronze.price_bars(first_uploads(archive.price_lines)))
-    return market.changes(_ONE_DELIVERY)
+    delivered = _delivered_bars(archive).select(*bronze.BAR_COLUMNS)
+    market.update(_ONE_DELIVERY, archive.daily_market.union(delivered), delivered)
+    return market.change_log.read()
 
 
 def refresh_fact_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tapemart import schemas
 from tapemart.functions.validity import END, START
-from tapemart.incremental.histories import records_to_revisit
-from tapemart.incremental.prices import FiftyTwoWeekTable, from_days
+from tapemart.incremental.histories import symbols_to_revisit
+from tapemart.incremental.prices import earliest_days, revised_52_week_rows
 from tapemart.operators.changes import count_changes
 from tapemart.operators.history import merge_history
 from tapemart.plans import bronze, gold, reports, silver
-from tapemart.plans.entities import CITATION, citation, resolve_entity, with_citations
+from tapemart.plans.entities import resolve_entity
 from tapemart.plans.prices import DAY, SYMBOL
-from tapemart.session import run_together
-from tapemart.sources.tables import AppendTable, KeyedTable
+from tapemart.session import materialize, run_together
+from tapemart.sources.tables import INITIAL_STEP, AppendTable, KeyedTable
 
 _FILING_CITATIONS = "pts timestamp_ntz, cik bigint, company_name string"
 _FILING_COUNTS = "company_id string, sk_company_id string, filing_count bigint"
@@ -35,13 +35,12 @@ class StarSchema:
     def __init__(self, spark: SparkSession, root: str, status_type: DataFrame, industry: DataFrame) -> None:
         self._spark = spark
         self._lookups = (status_type, industry)
-        self.market = FiftyTwoWeekTable(spark, root)
+        self.landed_bars = AppendTable(spark, f"{root}/landed_bars", schemas.BARS)
         self.security_records = AppendTable(spark, f"{root}/security_records", schemas.SECURITY_RECORDS)
         self.filing_citations = AppendTable(spark, f"{root}/filing_citations", _FILING_CITATIONS)
         self.filing_counts = KeyedTable(spark, f"{root}/filing_counts", _FILING_COUNTS, ["company_id"])
         self.dim_company = KeyedTable(spark, f"{root}/dim_company", schemas.DIM_COMPANY, ["company_id"])
         self.dim_security = KeyedTable(spark, f"{root}/dim_security", schemas.DIM_SECURITY, ["symbol"])
-        self.stale_days = AppendTable(spark, f"{root}/stale_days", f"{SYMBOL} string, {DAY} date")
         self.fact = KeyedTable(
             spark, f"{root}/fact_market_history", f"symbol string, {schemas.MARKET_FACT}", ["symbol"], "sk_date_id"
         )
@@ -52,64 +51,73 @@ class StarSchema:
 
     def start(self, daily_market: DataFrame) -> None:
         """Take in the bars that landed before the first delivery."""
-        self.market.start(daily_market)
+        self.landed_bars.append(INITIAL_STEP, daily_market)
 
     def merge(self, batch_no: int, lines: DataFrame, bars: DataFrame) -> None:
         """Carry one delivery of feed lines and price bars through to the reports."""
-        run_together(
-            self._spark, partial(self._merge_dimensions, batch_no, lines), partial(self.market.update, batch_no, bars)
-        )
-        self._merge_fact(batch_no)
-        run_together(self._spark, *[partial(self._refresh_report, batch_no, name) for name in self.reports])
-
-    def _merge_dimensions(self, batch_no: int, lines: DataFrame) -> None:
+        if all(report.has(batch_no) for report in self.reports.values()):
+            return
         shared = bronze.finwire_shared(lines)
         run_together(
             self._spark,
             partial(self._merge_companies, batch_no, bronze.bronze_company(shared)),
             partial(self.security_records.append, batch_no, bronze.bronze_security(shared)),
             partial(self.filing_citations.append, batch_no, bronze.bronze_financial(shared)),
+            partial(self.landed_bars.append, batch_no, bars),
         )
         run_together(self._spark, partial(self._merge_securities, batch_no), partial(self._recount_filings, batch_no))
+        self._merge_fact(batch_no)
+        self._refresh_reports(batch_no)
 
     def _merge_companies(self, batch_no: int, company: DataFrame) -> None:
         records = silver.decode_companies(company, *self._lookups)
-        self.dim_company.replace(batch_no, gold.dim_company(merge_history(self.dim_company.read(), records, ["company_id"])))
+        versions = merge_history(self.dim_company.read(), records, self.dim_company.keys)
+        self.dim_company.replace(batch_no, records, gold.dim_company(versions))
 
     def _merge_securities(self, batch_no: int) -> None:
-        records = records_to_revisit(
-            self.security_records.read(), self.security_records.read_step(batch_no), self.dim_company.read_step(batch_no)
+        records, companies = self.security_records.read(), self.dim_company.read()
+        symbols = symbols_to_revisit(
+            records, self.security_records.read_step(batch_no), self.dim_company.read_step(batch_no)
         )
-        companies = self.dim_company.read()
-        versions = gold.dim_security(silver.securities(records, companies), companies)
-        self.dim_security.replace(batch_no, versions, clear=records)
+        symbols = materialize(symbols, "symbols")
+        versions = silver.securities(records.join(symbols, "symbol", "left_semi"), companies, "sk_company_id")
+        self.dim_security.replace(batch_no, symbols, gold.dim_security(versions, companies))
 
     def _recount_filings(self, batch_no: int) -> None:
-        """Count again the filings of companies that changed or are cited by a new filing.
+        """Count all filings again for the companies that changed, and add the new filings for the others.
 
-        Whether a filing matches a company depends on no other company, so the others keep their counts.
+        Whether a filing matches a company depends on no other company, so the two can be kept apart.
         """
-        companies = self.dim_company.read()
-        cited = self.filing_citations.read_step(batch_no).select(citation().alias(CITATION))
-        filers = with_citations(companies).join(cited, CITATION, "left_semi").select("company_id")
-        changed = self.dim_company.read_step(batch_no).select("company_id")
-        affected = companies.join(filers.union(changed), "company_id", "left_semi")
-        filings = resolve_entity(self.filing_citations.read(), affected, "inner").withColumnRenamed("pts", START)
-        self.filing_counts.replace(batch_no, gold.filing_counts(filings, affected), clear=changed)
+
+        def counts(citations: DataFrame, companies: DataFrame) -> DataFrame:
+            matches = resolve_entity(citations, companies, "sk_company_id", how="inner")
+            return matches.selectExpr("company_id", "sk_company_id", "1L AS filing_count")
+
+        changed = self.dim_company.read_step(batch_no)
+        added = materialize(counts(self.filing_citations.read_step(batch_no), self.dim_company.read()), "filings")
+        recounted = counts(self.filing_citations.read(through=batch_no - 1), changed)
+        carried = self.filing_counts.read().join(added, "company_id", "left_semi").join(changed, "company_id", "left_anti")
+        totals = added.union(recounted).union(carried).groupBy("company_id", "sk_company_id")
+        scope = added.select("company_id").union(changed.select("company_id"))
+        self.filing_counts.replace(batch_no, scope, totals.agg(F.sum("filing_count").alias("filing_count")))
 
     def _versions(self, through: int) -> DataFrame:
         return gold.attach_filings(self.dim_security.read(through), self.filing_counts.read(through))
 
     def _merge_fact(self, batch_no: int) -> None:
-        versions = self._versions(batch_no)
+        versions = materialize(self._versions(batch_no).selectExpr(*_FACT_TERMS), "security_versions")
         revised = count_changes(self._versions(batch_no - 1), versions, _FACT_TERMS)
-        touched = self.market.touched(batch_no).union(revised.select("symbol", F.to_date(START)))
-        self.stale_days.append(batch_no, touched.groupBy(SYMBOL).agg(F.min(DAY).alias(DAY)))
+        delivered = self.landed_bars.read_step(batch_no).select(SYMBOL, DAY)
+        stale = materialize(earliest_days(delivered.union(revised.select("symbol", F.to_date(START)))), "stale_days")
+        facts = gold.repeated_facts(revised_52_week_rows(self.landed_bars.read(), stale), versions)
+        self.fact.replace(batch_no, stale.toDF("symbol", "sk_date_id"), facts)
+
+    def _refresh_reports(self, batch_no: int) -> None:
+        totals = reports.report_totals(self.fact.read(), self.dim_company.read(), self.dim_security.read())
+        totals = materialize(totals, "report_totals")
 
-        stale = self.stale_days.read_step(batch_no)
-        daily = gold.market_facts(from_days(self.market.table.read(), stale), versions, "filing_count")
-        self.fact.replace(batch_no, gold.repeat_by_filings(daily), clear=stale.toDF("symbol", "sk_date_id"))
+        def store(name: str) -> None:
+            report = reports.ranked_report(totals, reports.REPORT_GROUPS[name])
+            self.reports[name].append(batch_no, report.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
 
-    def _refresh_report(self, batch_no: int, name: str) -> None:
-        report = reports.REPORT_MODELS[name](self.fact.read(), self.dim_company.read(), self.dim_security.read())
-        self.reports[name].append(batch_no, report.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+        run_together(self._spark, *[partial(store, name) for name in self.reports])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tapemart.jobs.ingest import FINWIRE, PRICES, ingest_files
 from tapemart.plans import bronze, gold, prices, reports, silver
-from tapemart.session import run_together
+from tapemart.session import materialize, run_together
 from tapemart.sources.warehouse import Edition, Warehouse
 
 LOOKUPS = "reference"
@@ -100,7 +100,8 @@ def run_gold(warehouse: Warehouse) -> list[str]:
             "fact_market_history",
             gold.fact_market_history(histories("daily_market"), dim_security, histories("financials"), dim_company),
         )
-        ranked = {name: model(fact, dim_company, dim_security) for name, model in reports.REPORT_MODELS.items()}
+        totals = materialize(reports.report_totals(fact, dim_company, dim_security), "report_totals")
+        ranked = {name: reports.ranked_report(totals, group) for name, group in reports.REPORT_GROUPS.items()}
         _replace_together(warehouse, edition, ranked)
     return sorted(edition.schemas)
 

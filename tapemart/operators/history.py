@@ -27,8 +27,8 @@ def build_history(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] |
     if tiebreak is None:
         tiebreak = [column for column in df.columns if column not in (*keys, START)]
     ordering = Ordering(keys, [START, *tiebreak], stretch=[start_hour()], ties=[START])
-    versions = with_neighbours(df, ordering, F.col(START), {"_next_start": 1})
-    return versions.select(*df.columns, version_end("_next_start").alias(END), is_current("_next_start").alias(CURRENT))
+    versions = with_neighbours(df, ordering, F.col(START), {"_next": 1})
+    return versions.withColumns({END: version_end("_next"), CURRENT: is_current("_next")}).drop("_next")
 
 
 def merge_history(history: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:

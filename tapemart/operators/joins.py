@@ -36,20 +36,20 @@ def join_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
     return fact
 
 
-def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, spread: bool = True) -> DataFrame:
     """Repeat each row as often as the SQL expression ``times`` says.
 
-    Modest counts are expanded in place. Larger ones are cut into chunks that are spread over the
-    cluster first, so that no task has to write all copies of a much-repeated row.
+    Counts up to ``COPIES_PER_CHUNK`` are expanded in place. Larger ones are cut into chunks that are
+    spread over the cluster first, so that no task has to write all copies of a much-repeated row. A
+    caller who has checked that there are none can spare Spark that branch with ``spread=False``.
     """
     counted = df.selectExpr("*", f"bigint({times}) AS _times")
-    modest = counted.where(f"_times <= {COPIES_PER_CHUNK}")
-    chunks = (
-        counted.where(f"_times > {COPIES_PER_CHUNK}")
-        .selectExpr("*", f"explode(sequence(0, _times - 1, {COPIES_PER_CHUNK})) AS _done")
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, *df.columns, "_done")
-        .withColumn("_times", F.expr(f"least(_times - _done, {COPIES_PER_CHUNK})"))
-        .drop("_done")
-    )
-    copies = modest.unionByName(chunks).selectExpr("*", "explode(array_repeat(0, int(_times))) AS _copy")
-    return copies.drop("_times", "_copy")
+    if spread:
+        chunks = (
+            counted.where(f"_times > {COPIES_PER_CHUNK}")
+            .selectExpr("*", f"explode(sequence(0, _times - 1, {COPIES_PER_CHUNK})) AS _done")
+            .repartition(df.sparkSession.sparkContext.defaultParallelism, *df.columns, "_done")
+            .withColumn("_times", F.expr(f"least(_times - _done, {COPIES_PER_CHUNK})"))
+        )
+        counted = counted.where(f"_times <= {COPIES_PER_CHUNK}").unionByName(chunks.drop("_done"))
+    return counted.selectExpr("*", "explode(array_repeat(0, int(_times))) AS _copy").drop("_times", "_copy")

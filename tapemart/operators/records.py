@@ -58,7 +58,8 @@ def extract_fields(df: DataFrame, layout: tuple[Field, ...], trim: bool = True)
     """
     typed = {field.name: field.value for field in layout if field.parse}
     text = {field.name: field.value if trim else field.padded for field in layout if not field.parse}
-    return _evaluate_once(df, typed).dropna(subset=[field.name for field in layout if field.required]).withColumns(text)
+    required = [field.name for field in layout if field.required]
+    return _evaluate_once(df, typed).dropna(subset=required).withColumns(text)
 
 
 @cache
@@ -101,4 +102,6 @@ def _evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     if not columns:
         return df
-    return df.withColumns(dict(columns)).select(*df.columns, F.inline(F.array(F.struct(*columns))))
+    computed = {f"_computed_{name}": column for name, column in columns.items()}
+    fields = ", ".join(f"`_computed_{name}` AS `{name}`" for name in columns)
+    return df.withColumns(computed).selectExpr("*", f"inline(array(struct({fields})))").drop(*computed)

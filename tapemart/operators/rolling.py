@@ -13,16 +13,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Days are numbered so that the same day of the year before is always this far back. All numbers
-# are even but that of 29 February, which lies one above 28 February; reaching back by one more
-# therefore takes 29 February to 28 February and changes nothing for other days.
 _YEAR_SPAN = 1000
-_DAY_NUMBER = (
-    "year({day}) * {span} + month({day}) * 64 + dayofmonth({day}) * 2"
-    " - if(month({day}) = 2 AND dayofmonth({day}) = 29, 1, 0)"
-)
 
 
 @dataclass(frozen=True)
@@ -57,7 +49,7 @@ def with_extremes(df: DataFrame, key: str, day: str, extremes: Mapping[str, Extr
     """
     forward = f"PARTITION BY `{key}` ORDER BY `{day}`"
     backward = f"PARTITION BY `{key}` ORDER BY _day_number DESC"
-    heads, tails, winners, results = {}, {}, {}, []
+    heads, tails, winners, results = {}, {}, {}, {}
     for name, extreme in extremes.items():
         if extreme.rows is None:
             block = f"year(`{day}`)"
@@ -72,21 +64,27 @@ def with_extremes(df: DataFrame, key: str, day: str, extremes: Mapping[str, Extr
         entry = f"coalesce({sign}`{extreme.column}`, double('NaN')) AS value"
         if extreme.dated:
             entry += f", `{day}` AS day"
-        head, tail = f"_head_{name}", f"_tail_{name}"
-        heads[head] = F.expr(f"min(struct(-{block} AS block, {entry})) OVER ({forward} ROWS UNBOUNDED PRECEDING)")
-        tails[tail] = F.expr(f"min(struct({block} AS block, {entry})) OVER ({backward} {reach})")
+        head, tail, best = f"_head_{name}", f"_tail_{name}", f"_best_{name}"
+        heads[head] = f"min(struct(-{block} AS block, {entry})) OVER ({forward} ROWS UNBOUNDED PRECEDING)"
+        tails[tail] = f"min(struct({block} AS block, {entry})) OVER ({backward} {reach})"
 
         tail_wins = f"{tail}.block < -{head}.block AND {tail}.value <= {head}.value"
-        winners[name] = F.expr(f"if({tail_wins}, {tail}, {head})")
-        results.append(F.expr(f"nanvl({sign}`{name}`.value, NULL) AS `{name}`"))
+        winners[best] = f"if({tail_wins}, {tail}, {head})"
+        results[name] = f"nanvl({sign}{best}.value, NULL)"
         if extreme.dated:
-            results.append(F.expr(f"if(isnan(`{name}`.value), NULL, `{name}`.day) AS `{name}_date`"))
-
-    return (
-        df.selectExpr("*", f"row_number() OVER ({forward}) AS _row")
-        .withColumns(heads)
-        .withColumn("_day_number", F.expr(_DAY_NUMBER.format(day=f"`{day}`", span=_YEAR_SPAN)))
-        .withColumns(tails)
-        .withColumns(winners)
-        .select(*df.columns, *results)
-    )
+            results[f"{name}_date"] = f"if(isnan({best}.value), NULL, {best}.day)"
+
+    numbers = {"_row": f"row_number() OVER ({forward})", "_day_number": _day_number(f"`{day}`")}
+    for step in (numbers, heads, tails, winners, results):
+        df = df.selectExpr("*", *[f"{expression} AS {name}" for name, expression in step.items()])
+    return df.drop(*numbers, *heads, *tails, *winners)
+
+
+def _day_number(day: str) -> str:
+    """Number days so that the same day of the year before is always ``_YEAR_SPAN`` back.
+
+    All numbers are even but that of 29 February, which lies one above 28 February. Reaching back by
+    one more therefore takes 29 February to 28 February and changes nothing for other days.
+    """
+    leap_day = f"month({day}) = 2 AND dayofmonth({day}) = 29"
+    return f"year({day}) * {_YEAR_SPAN} + month({day}) * 64 + dayofmonth({day}) * 2 - int({leap_day})"

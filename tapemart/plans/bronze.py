@@ -33,7 +33,7 @@ def _records(shared: DataFrame, tag: str, trim: bool) -> DataFrame:
     carried = [column for column in shared.columns if column not in (LINE, "rec_type", "pts")]
     layout = layouts.BODIES[tag]
     records = extract_fields(route_records(shared, [tag])[tag], layout, trim)
-    return records.select(*carried, "pts", *[field.name for field in layout])
+    return records.selectExpr(*carried, "pts", *[field.name for field in layout])
 
 
 def bronze_company(shared: DataFrame, trim: bool = True) -> DataFrame:

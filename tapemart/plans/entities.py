@@ -25,12 +25,14 @@ def with_citations(companies: DataFrame) -> DataFrame:
     return companies.withColumn(CITATION, keys).where(F.isnotnull(CITATION))
 
 
-def resolve_entity(records: DataFrame, companies: DataFrame, how: str = "left") -> DataFrame:
-    """Replace each record's citation by ``company_name`` and ``company_id`` as of its ``pts``.
+def resolve_entity(records: DataFrame, companies: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+    """Replace each record's citation by ``company_name``, ``company_id`` and ``columns`` as of its ``pts``.
 
     A former name does not resolve, and a name that two companies hold gives a row for each. A
     record without a match keeps one row with nulls, or is dropped if ``how`` is "inner".
     """
-    versions = with_citations(companies).selectExpr(CITATION, "name AS company_name", "company_id", START, END)
+    versions = with_citations(companies).selectExpr(
+        CITATION, "name AS company_name", "company_id", *columns, START, END
+    )
     citing = records.withColumn(CITATION, citation()).drop("cik", "company_name")
     return join_as_of(citing, versions, [CITATION], "pts", how).drop(CITATION)

@@ -7,9 +7,10 @@ from tapemart.functions.keys import version_key
 from tapemart.functions.market import dividend_yield, is_low_grade
 from tapemart.functions.validity import END, START, VALIDITY
 from tapemart.operators.intervals import join_as_of
-from tapemart.operators.joins import repeat_rows
+from tapemart.operators.joins import COPIES_PER_CHUNK, repeat_rows
 from tapemart.plans.prices import with_security_version
 from tapemart.plans.silver import COMPANY_ATTRIBUTES
+from tapemart.session import materialize
 
 # How often the published fact holds a row of the daily fact.
 FACT_REPEATS = "greatest(filing_count, 1)"
@@ -17,26 +18,28 @@ FACT_REPEATS = "greatest(filing_count, 1)"
 
 def dim_company(companies: DataFrame) -> DataFrame:
     """Every company version with its hashed key and its low-grade flag."""
-    return companies.select(
-        version_key("company_id").alias("sk_company_id"),
-        "company_id",
-        *COMPANY_ATTRIBUTES,
-        is_low_grade(F.col("sp_rating")).alias("is_lowgrade"),
-        *VALIDITY,
-    )
+    added = {"sk_company_id": version_key("company_id"), "is_lowgrade": is_low_grade(F.col("sp_rating"))}
+    columns = ("sk_company_id", "company_id", *COMPANY_ATTRIBUTES, "is_lowgrade", *VALIDITY)
+    return companies.withColumns(added).selectExpr(*columns)
 
 
-def with_company_version(rows: DataFrame, dim_company: DataFrame, *columns: str) -> DataFrame:
-    """Attach ``columns`` of the company version valid at each row's start; rows without one drop out."""
-    return join_as_of(rows, dim_company.select("company_id", *columns, START, END), ["company_id"], START)
+def with_company_version(rows: DataFrame, dim_company: DataFrame, column: str = "sk_company_id") -> DataFrame:
+    """Attach a column of the company version valid at each row's start; rows without one drop out.
+
+    Rows that took the column along when they were resolved need no second join.
+    """
+    if column in rows.columns:
+        return rows.where("company_id IS NOT NULL")
+    return join_as_of(rows, dim_company.select("company_id", column, START, END), ["company_id"], START)
 
 
 def dim_security(securities: DataFrame, dim_company: DataFrame) -> DataFrame:
     """Every security version with a known issuer, tied for good to the issuer's version at its start."""
-    return with_company_version(securities, dim_company, "sk_company_id").select(
-        version_key("symbol").alias("sk_security_id"),
+    keyed = with_company_version(securities, dim_company).withColumn("sk_security_id", version_key("symbol"))
+    return keyed.selectExpr(
+        "sk_security_id",
         "symbol",
-        F.col("issue_type").alias("issue"),
+        "issue_type AS issue",
         "status",
         "name",
         "exchange_id",
@@ -51,7 +54,7 @@ def dim_security(securities: DataFrame, dim_company: DataFrame) -> DataFrame:
 
 def filing_counts(financials: DataFrame, dim_company: DataFrame) -> DataFrame:
     """The number of filings posted during each company version that has any."""
-    posted = with_company_version(financials.select("company_id", START), dim_company, "sk_company_id")
+    posted = with_company_version(financials, dim_company)
     return posted.groupBy("company_id", "sk_company_id").agg(F.count("*").alias("filing_count"))
 
 
@@ -90,9 +93,14 @@ def fact_market_daily(market: DataFrame, dim_security: DataFrame, filing_counts:
     return market_facts(market, attach_filings(dim_security, filing_counts), "filing_count")
 
 
-def repeat_by_filings(daily_fact: DataFrame) -> DataFrame:
-    """Repeat each daily fact row once per filing of its company version, and at least once."""
-    return repeat_rows(daily_fact, FACT_REPEATS).drop("filing_count")
+def repeated_facts(market: DataFrame, versions: DataFrame) -> DataFrame:
+    """The fact rows with their ``symbol``, each once per filing of its company version and at least once.
+
+    ``versions`` comes from :func:`attach_filings`. It is also searched for very high counts, so it
+    should be stored.
+    """
+    spread = not versions.where(F.col("filing_count") > COPIES_PER_CHUNK).isEmpty()
+    return repeat_rows(market_facts(market, versions, "filing_count"), FACT_REPEATS, spread).drop("filing_count")
 
 
 def fact_market_history(
@@ -109,5 +117,5 @@ def fact_market_history(
     """
     if not repeat_per_filing:
         return market_facts(market, dim_security).drop("symbol")
-    daily = fact_market_daily(market, dim_security, filing_counts(financials, dim_company))
-    return repeat_by_filings(daily).drop("symbol")
+    versions = attach_filings(dim_security, filing_counts(financials, dim_company))
+    return repeated_facts(market, materialize(versions, "security_versions")).drop("symbol")

@@ -63,8 +63,8 @@ class Marts:
 
     @cached_property
     def filings(self) -> DataFrame:
-        """The filings of known companies, without validity intervals."""
-        return silver.filings(self.financial, self.companies)
+        """The filings of known companies, with their company version's key but no validity interval."""
+        return silver.filings(self.financial, self.dim_company, "sk_company_id")
 
     @cached_property
     def financials(self) -> DataFrame:
@@ -94,7 +94,8 @@ class Marts:
     @cached_property
     def dim_security(self) -> DataFrame:
         """The security dimension."""
-        return self._reusable("dim_security", gold.dim_security(self.securities, self.dim_company))
+        keyed = silver.securities(self.security, self.dim_company, "sk_company_id")
+        return self._reusable("dim_security", gold.dim_security(keyed, self.dim_company))
 
     @cached_property
     def filing_counts(self) -> DataFrame:

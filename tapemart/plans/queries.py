@@ -73,7 +73,7 @@ def dim_company(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_security(spark: SparkSession, folder: str) -> DataFrame:
     """The security dimension."""
-    return with_end_as_text(Marts(spark, folder, reuse=["companies"]).dim_security)
+    return with_end_as_text(Marts(spark, folder).dim_security)
 
 
 def fact_market_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,8 @@ def fact_market_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_market_history(spark: SparkSession, folder: str) -> DataFrame:
     """The market fact as published, each row once per filing of its company version."""
-    return gold.repeat_by_filings(fact_market_daily(spark, folder)).drop("symbol")
+    marts = Marts(spark, folder, reuse=["companies"])
+    return gold.fact_market_history(marts.market, marts.dim_security, marts.filings, marts.dim_company)
 
 
 def rep_exchange(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def decode_companies(company: DataFrame, status_type: DataFrame, industry: DataF
     decoded = lookup(company, "status", status_type, "st_id", "st_name")
     decoded = lookup(decoded, "industry_id", industry, "in_id", "in_name")
     names = {"cik": "company_id", "company_name": "name", "industry_id": "industry", "ceo_name": "ceo", "pts": START}
-    return decoded.withColumnsRenamed(names).select("company_id", *COMPANY_ATTRIBUTES, START)
+    return decoded.withColumnsRenamed(names).selectExpr("company_id", *COMPANY_ATTRIBUTES, START)
 
 
 def companies(company: DataFrame, status_type: DataFrame, industry: DataFrame) -> DataFrame:
@@ -57,31 +57,40 @@ def companies(company: DataFrame, status_type: DataFrame, industry: DataFrame) -
     return build_history(decode_companies(company, status_type, industry), ["company_id"])
 
 
-def securities(security: DataFrame, companies: DataFrame) -> DataFrame:
-    """The history of each symbol, with the issuer of each version, or nulls if it is unknown."""
-    records = resolve_entity(security, companies).select(
+def securities(security: DataFrame, companies: DataFrame, *issuer_columns: str) -> DataFrame:
+    """The history of each symbol, with the issuer of each version, or nulls if it is unknown.
+
+    ``issuer_columns`` are further columns to take from the issuer's version.
+    """
+    resolved = resolve_entity(security, companies, *issuer_columns)
+    records = resolved.withColumn("status", decode_codes(F.col("status"), SECURITY_STATUSES)).selectExpr(
         "symbol",
         "issue_type",
-        decode_codes(F.col("status"), SECURITY_STATUSES).alias("status"),
+        "status",
         "name",
-        F.col("ex_id").alias("exchange_id"),
-        F.col("sh_out").alias("shares_outstanding"),
+        "ex_id AS exchange_id",
+        "sh_out AS shares_outstanding",
         "first_trade_date",
         "first_exchange_date",
         "dividend",
         "company_name",
         "company_id",
-        F.col("pts").alias(START),
+        *issuer_columns,
+        f"pts AS {START}",
     )
     return build_history(records, ["symbol"])
 
 
-def filings(financial: DataFrame, companies: DataFrame, how: str = "inner") -> DataFrame:
-    """The filings with their company, not yet versioned. A left join keeps those without one."""
-    resolved = resolve_entity(financial, companies, how)
-    return resolved.select(*FILING_PERIOD, *FILING_FIGURES, "company_name", "company_id", F.col("pts").alias(START))
+def filings(financial: DataFrame, companies: DataFrame, *filer_columns: str, how: str = "inner") -> DataFrame:
+    """The filings with their company, not yet versioned. A left join keeps those without one.
+
+    ``filer_columns`` are further columns to take from the company's version.
+    """
+    return resolve_entity(financial, companies, *filer_columns, how=how).selectExpr(
+        *FILING_PERIOD, *FILING_FIGURES, "company_name", "company_id", *filer_columns, f"pts AS {START}"
+    )
 
 
 def financials(financial: DataFrame, companies: DataFrame) -> DataFrame:
     """The history of each company's filings. Those of no known company form one history together."""
-    return build_history(filings(financial, companies, "left"), ["company_id"])
+    return build_history(filings(financial, companies, how="left"), ["company_id"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemart.plans import bronze
+from tapemart.plans import bronze, gold
 from tapemart.plans.marts import Marts
 from tapemart.quality import bars, entities, filings, keys
 from tapemart.sources.archive import Archive
@@ -31,9 +31,8 @@ def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def bar_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every landed bar, counted per year and outcome."""
     marts = Marts(spark, folder, reuse=["companies", "securities"])
-    return bars.bar_reconciliation(
-        marts.archive.daily_market, marts.securities, marts.dim_security, marts.filing_counts
-    )
+    dim_security = gold.dim_security(marts.securities, marts.dim_company)
+    return bars.bar_reconciliation(marts.archive.daily_market, marts.securities, dim_security, marts.filing_counts)
 
 
 def dropped_company_records(spark: SparkSession, folder: str) -> DataFrame:

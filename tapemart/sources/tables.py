@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapemart.session import materialize
 from tapemart.sources.folders import Commits, list_paths, make_folder, read_parquet, write_parquet
 
 # The step of a table's starting contents, which precedes every delivery number.
 INITIAL_STEP = -(2**63)
 
+_BOOKKEEPING = {"_is_row": "boolean", "_is_scope": "boolean", "_step": "bigint"}
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -41,7 +44,7 @@ class AppendTable(_Table):
     def append(self, step: int | str, rows: DataFrame) -> None:
         """Add the rows of a step, once."""
         if not self.has(step):
-            write_parquet(rows.select(*self.columns), self.commits.new_folder(step))
+            write_parquet(rows.selectExpr(*self.columns), self.commits.new_folder(step))
 
     def read(self, through: int | None = None) -> DataFrame:
         """All rows, or those of the steps up to ``through``."""
@@ -54,11 +57,11 @@ class AppendTable(_Table):
 
 
 class KeyedTable(_Table):
-    """A table in which each step replaces the rows of the keys that it touches.
+    """A table in which each step replaces the rows of some keys, its scope.
 
-    If ``since`` names a date column, a step replaces a key's rows only from the earliest date that
-    it brings for the key. A step writes just the new rows, however the keys are scattered, and a
-    read leaves out what later steps replaced. After ``compact_after`` such steps the next one
+    If ``since`` names a date column, the scope gives a date with each key, and the key's rows before
+    that date stay. A step writes just its scope and its new rows, however the keys are scattered,
+    and a read leaves out what later steps replaced. After ``compact_after`` such steps the next one
     writes the whole table, which bounds the work of a read.
     """
 
@@ -73,7 +76,7 @@ class KeyedTable(_Table):
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._since = [since] if since else []
+        self._scope_tests = {**dict.fromkeys(keys, "<=>"), **({since: ">="} if since else {})}
         self._compact_after = compact_after
         self._snapshots = Commits(spark, f"{path}/snapshots")
 
@@ -81,58 +84,63 @@ class KeyedTable(_Table):
         """Whether this step is stored."""
         return super().has(step) or step in self._snapshots.steps()
 
-    def _live_folders(self, through: int | None) -> dict[int, str]:
-        """The latest snapshot, followed by the steps after it."""
-        snapshots = self._snapshots.steps(through)
-        if not snapshots:
-            return {}
-        base = max(snapshots)
-        later = {step: folder for step, folder in self.commits.steps(through).items() if step > base}
-        return {base: snapshots[base], **later}
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, folders, f"{self.schema}, _step bigint, _removed boolean")
-
-    def _not_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        earliest = [F.min(day).alias(day) for day in self._since]
-        scopes = changes.groupBy(*self.keys, "_step").agg(F.max("_step").alias("_by_step"), *earliest)
-        scopes = scopes.selectExpr("_by_step", *[f"`{name}` AS `_by_{name}`" for name in (*self.keys, *self._since)])
-        in_scope = [f"`{key}` <=> `_by_{key}`" for key in self.keys] + [f"`{day}` >= `_by_{day}`" for day in self._since]
-        return rows.where("NOT _removed").join(scopes, F.expr(" AND ".join([*in_scope, "_step < _by_step"])), "left_anti")
-
-    def _stored(self, through: int | None) -> DataFrame:
-        folders = list(self._live_folders(through).values())
-        rows = self._scan(folders)
-        return self._not_replaced(rows, self._scan(folders[1:])) if len(folders) > 1 else rows
-
     def read(self, through: int | None = None) -> DataFrame:
         """The table now, or as it stood after step ``through``."""
-        return self._stored(through).select(*self.columns)
+        return self._stored(through).drop(*_BOOKKEEPING)
 
     def read_step(self, step: int) -> DataFrame:
         """The rows that one stored step brought."""
-        rows = self._scan([self._live_folders(step)[step]])
-        return rows.where((F.col("_step") == step) & ~F.col("_removed")).select(*self.columns)
+        return self._scan([self._live_folders(step)[step]]).where(f"_is_row AND _step = {step}").drop(*_BOOKKEEPING)
 
-    def replace(self, step: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, once.
+    def upsert(self, step: int, rows: DataFrame) -> None:
+        """For a table with one row per key: insert ``rows``, in place of any with their keys, once."""
+        self._write(step, rows.selectExpr(*self.columns, "true AS _is_row", "true AS _is_scope"))
 
-        The keys (and dates) listed in ``clear`` lose their rows even if ``rows`` brings no new ones.
-        """
+    def replace(self, step: int, scope: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows within ``scope`` and add ``rows``, which must lie within it, once."""
+        changes = rows.selectExpr(*self.columns, "true AS _is_row", "false AS _is_scope")
+        if self._live_folders(None):
+            keys = scope.select(*self._scope_tests).distinct().selectExpr("*", "false AS _is_row", "true AS _is_scope")
+            changes = changes.unionByName(keys, allowMissingColumns=True)
+        self._write(step, changes)
+
+    def _write(self, step: int, changes: DataFrame) -> None:
         if self.has(step):
             return
         live = self._live_folders(None)
         self._require_latest(step, live)
-        changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
-        if clear is not None and live:
-            removals = clear.select(*self.keys, *self._since, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_step", F.lit(step).cast("bigint"))
         compact = len(live) > self._compact_after
         if compact:
+            # Compaction reads the changes twice, which the output of a stateful stream does not allow.
+            changes = materialize(changes, "changes")
             changes = self._not_replaced(self._stored(None).unionByName(changes), changes)
         write_parquet(changes, (self._snapshots if compact or not live else self.commits).new_folder(step))
 
+    def _live_folders(self, through: int | None) -> dict[int, str]:
+        """The latest snapshot, followed by the steps after it."""
+        snapshots = self._snapshots.steps(through)
+        if not snapshots:
+            return {}
+        base = max(snapshots)
+        later = {step: folder for step, folder in self.commits.steps(through).items() if step > base}
+        return {base: snapshots[base], **later}
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        bookkeeping = ", ".join(f"{name} {kind}" for name, kind in _BOOKKEEPING.items())
+        return read_parquet(self.spark, folders, f"{self.schema}, {bookkeeping}")
+
+    def _stored(self, through: int | None) -> DataFrame:
+        folders = list(self._live_folders(through).values())
+        rows = self._scan(folders)
+        return self._not_replaced(rows, self._scan(folders[1:])) if len(folders) > 1 else rows
+
+    def _not_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        tests = {**self._scope_tests, "_step": "<"}
+        scopes = changes.where("_is_scope").selectExpr(*[f"{name} AS _scope_{name}" for name in tests])
+        replaced = " AND ".join(f"{name} {test} _scope_{name}" for name, test in tests.items())
+        return rows.where("_is_row").join(scopes, F.expr(replaced), "left_anti")
+
 
 class MonthlyTable(_Table):
     """A table with one partition per calendar month of a date column; steps replace whole months.

@@ -61,7 +61,7 @@ class LatestExtremes:
                 F.collect_list(F.struct(DAY, *BAR_PRECEDENCE)).alias("frame"),
             )
         )
-        self.table.replace(micro_batch, extremes)
+        self.table.upsert(micro_batch, extremes)
 
     def read(self) -> DataFrame:
         """One row per symbol."""
@@ -98,11 +98,11 @@ class ExchangeTurnover:
         run_available(shares, self._checkpoint, self._store, "update")
 
     def _store(self, shares: DataFrame, micro_batch: int) -> None:
-        self._shares.replace(micro_batch, shares)
+        self._shares.upsert(micro_batch, shares)
         week = self.table.keys
         touched = self._shares.read_step(micro_batch).select(*week).distinct()
         sums = [F.sum(total).alias(total) for total in ("bars", "volume", "turnover")]
-        self.table.replace(micro_batch, self._shares.read().join(touched, week, "left_semi").groupBy(*week).agg(*sums))
+        self.table.upsert(micro_batch, self._shares.read().join(touched, week, "left_semi").groupBy(*week).agg(*sums))
 
 
 def _total(term: str) -> Column:
@@ -149,4 +149,4 @@ class PricedPostings:
                 "date(pts) + get(days_ahead, 0) AS first_bar_date",
             )
         )
-        run_available(matches, self._checkpoint, lambda rows, step: self.table.replace(step, rows), "update")
+        run_available(matches, self._checkpoint, lambda rows, step: self.table.upsert(step, rows), "update")
