@@ -44,7 +44,9 @@ def to_integer(text: Column) -> Column:
 
 def to_decimal(text: Column) -> Column:
     """Parse a finite number written like ``5``, ``-5.``, ``.5`` or ``1.25E3``."""
-    return finite(F.when(_matches(text, _DECIMAL), text.try_cast("double")))
+    number = F.when(_matches(text, _DECIMAL), text.try_cast("double"))
+    # The remainder leaves a finite number as it is and turns an overflow into NaN, parsing only once.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def to_iso_date(text: Column) -> Column:

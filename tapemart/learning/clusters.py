@@ -1,6 +1,6 @@
 """Grouping symbols by how widely their price ranges within a day and how much they trade."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemart.operators.clustering import CLUSTER, equal_groups, improve_clusters
@@ -12,6 +12,9 @@ MIN_BARS = 30
 
 _TRAITS = {"mean_range": "avg((dm_high - dm_low) / dm_high)", "mean_log_volume": "avg(ln(dm_vol))"}
 
+# Smaller differences between two means come from the order of summation, not from the bars.
+_TRAIT_DECIMALS = 11
+
 
 def symbol_clusters(bars: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Cluster the symbols that have 30 sound bars with k-means on their standardized traits.
@@ -27,9 +30,12 @@ def symbol_clusters(bars: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     )
     traits = materialize(traits, "symbol_traits")
     moments = traits.select(*[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in _TRAITS]).first()
-    scaled = {
-        f"scaled_{name}": (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in moments.asDict().items()
-    }
-    start = equal_groups(traits.withColumns(scaled), ["mean_log_volume", SYMBOL], clusters)
+    scaled = {f"scaled_{name}": _standardized(name, *moments[name]) for name in _TRAITS}
+    start = equal_groups(traits.withColumns(scaled), ["scaled_mean_log_volume", SYMBOL], clusters)
     return improve_clusters(materialize(start, "points"), list(scaled)).select(SYMBOL, *_TRAITS, CLUSTER)
+
+
+def _standardized(trait: str, mean: float | None, spread: float | None) -> Column:
+    if spread is None or round(spread, _TRAIT_DECIMALS) == 0:
+        return F.lit(0.0)
+    return F.round((F.col(trait) - mean) / spread, _TRAIT_DECIMALS)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemart.operators.skew import spread_out
+
 MAX_EDITS = 2
 
 
@@ -27,8 +29,8 @@ def _remainders(texts: DataFrame) -> DataFrame:
     text = f"`{column}`"
     pieces = f"left({text}, _i - 1), substring({text}, _i + 1, _j - _i - 1), substring({text}, _j + 1)"
     return (
-        texts.distinct()
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism, column)
+        spread_out(texts, column)
+        .distinct()
         .selectExpr(text, f"explode(sequence(1, length({text}) + 1)) AS _i")
         .selectExpr(text, "_i", f"explode(sequence(_i + 1, greatest(_i, length({text})) + 1)) AS _j")
         .selectExpr(text, f"xxhash64(concat({pieces})) AS _remainder")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapemart.functions.times import epoch_seconds, first_midnight
 from tapemart.functions.validity import END, START, ever_valid, valid_at
+from tapemart.operators.skew import spread_out
 
 # Widths of the time cells as powers of two seconds: 9 minutes, 9 hours, 24 days and all of time.
 _CELL_BITS = (9, 15, 21, 40)
@@ -94,4 +95,4 @@ def join_overlapping(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 def _starting_inside(inner: DataFrame, outer: DataFrame, keys: Sequence[str]) -> DataFrame:
     bounded = outer.withColumns({"_outer_start": F.col(START), "_outer_end": F.col(END)})
-    return join_as_of(inner.where(ever_valid()), bounded, keys, START)
+    return join_as_of(spread_out(inner.where(ever_valid()), *keys, START), bounded, keys, START)

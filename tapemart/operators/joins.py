@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemart.operators.aggregates import ROW_COUNT
+from tapemart.operators.skew import spread_out
 
 # The most copies of one row that are made in one place.
 COPIES_PER_CHUNK = 1024
@@ -45,11 +46,11 @@ def repeat_rows(df: DataFrame, times: str, spread: bool = True) -> DataFrame:
     """
     counted = df.selectExpr("*", f"bigint({times}) AS _times")
     if spread:
-        chunks = (
-            counted.where(f"_times > {COPIES_PER_CHUNK}")
-            .selectExpr("*", f"explode(sequence(0, _times - 1, {COPIES_PER_CHUNK})) AS _done")
-            .repartition(df.sparkSession.sparkContext.defaultParallelism, *df.columns, "_done")
-            .withColumn("_times", F.expr(f"least(_times - _done, {COPIES_PER_CHUNK})"))
+        chunks = counted.where(f"_times > {COPIES_PER_CHUNK}").withColumn(
+            "_done", F.expr(f"explode(sequence(0, _times - 1, {COPIES_PER_CHUNK}))")
+        )
+        chunks = spread_out(chunks, *chunks.columns).withColumn(
+            "_times", F.expr(f"least(_times - _done, {COPIES_PER_CHUNK})")
         )
         counted = counted.where(f"_times <= {COPIES_PER_CHUNK}").unionByName(chunks.drop("_done"))
     return counted.selectExpr("*", "explode(array_repeat(0, int(_times))) AS _copy").drop("_times", "_copy")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemart.operators.skew import has_hot_key
+from tapemart.operators.skew import may_have_hot_key
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,9 @@ class Ordering:
 def with_neighbours(df: DataFrame, ordering: Ordering, value: Column, offsets: Mapping[str, int]) -> DataFrame:
     """Add a column per offset that holds ``value`` of the row so many places later (or earlier).
 
-    This is one window, unless a key is measured to be hot.
+    A small input takes one window per key. In any other, no task sorts all rows of a key.
     """
-    if has_hot_key(df, ordering.keys):
+    if may_have_hot_key(df):
         return _in_passes(df, ordering, value, offsets)
     window = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
     return df.withColumns({name: _shifted(value, offset, window) for name, offset in offsets.items()})

@@ -1,9 +1,9 @@
 """Cutting lines of text into typed columns, by position or by separator."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ Parser = Callable[[Column], Column]
 LINE = "line"
 BAD_FIELD = "bad_field"
 
+# Up to this position, walking a line's code points costs less than finding out if it is all ASCII.
+_SHORT_WALK = 40
+
 
 @dataclass(frozen=True)
 class Field:
@@ -34,16 +37,17 @@ class Field:
         """Whether a line is malformed without a valid value here."""
         return self.parse is not None and not self.optional
 
-    @cached_property
-    def padded(self) -> Column:
-        """The field's characters, as many as the line has."""
-        return F.substring(LINE, self.start, self.width)
+    def text(self, trim: bool = True) -> str:
+        """SQL for the field's characters, as many as the line has.
 
-    @cached_property
-    def value(self) -> Column:
-        """The field without its padding, typed if it has a parser."""
-        text = F.trim(self.padded)
-        return self.parse(text) if self.parse else text
+        Spark finds a position in a string by walking to it, for every field anew. In an ASCII line
+        positions are byte offsets, which need no walk.
+        """
+        cut = f"substring({LINE}, {self.start}, {self.width})"
+        if self.start + self.width > _SHORT_WALK:
+            by_bytes = f"string(substring(binary({LINE}), {self.start}, {self.width}))"
+            cut = f"if(length({LINE}) = octet_length({LINE}), {by_bytes}, {cut})"
+        return f"trim({cut})" if trim else cut
 
 
 def route_records(df: DataFrame, tags: Iterable[str], column: str = "rec_type") -> dict[str, DataFrame]:
@@ -51,22 +55,21 @@ def route_records(df: DataFrame, tags: Iterable[str], column: str = "rec_type")
     return {tag: df.where(F.col(column) == tag) for tag in tags}
 
 
-def extract_fields(df: DataFrame, layout: tuple[Field, ...], trim: bool = True) -> DataFrame:
+def extract_fields(df: DataFrame, layout: Sequence[Field], trim: bool = True) -> DataFrame:
     """Add a column per field of ``line`` and drop the malformed lines.
 
     With ``trim=False`` text fields keep their padding.
     """
-    typed = {field.name: field.value for field in layout if field.parse}
-    text = {field.name: field.value if trim else field.padded for field in layout if not field.parse}
-    required = [field.name for field in layout if field.required]
-    return _evaluate_once(df, typed).dropna(subset=required).withColumns(text)
+    typed = _with_parsed(df, {field.name: (field.text(), field.parse) for field in layout if field.parse})
+    sound = typed.dropna(subset=[field.name for field in layout if field.required])
+    return sound.selectExpr("*", *[f"{field.text(trim)} AS `{field.name}`" for field in layout if not field.parse])
 
 
-@cache
-def first_fault(layout: tuple[Field, ...]) -> Column:
-    """The name of the first field that makes ``line`` malformed, or null."""
-    faults = [F.when(F.isnull(field.value), field.name) for field in layout if field.required]
-    return F.coalesce(*faults, F.lit(None).cast("string"))
+def check_fields(df: DataFrame, layout: Sequence[Field]) -> DataFrame:
+    """Add ``bad_field``: the name of the first field that makes ``line`` malformed, or null."""
+    required = {field.name: (field.text(), field.parse) for field in layout if field.required}
+    faults = " ".join(f"WHEN `{name}` IS NULL THEN '{name}'" for name in required)
+    return _with_parsed(df, required).selectExpr("*", f"CASE {faults} END AS {BAD_FIELD}").drop(*required)
 
 
 def split_fields(df: DataFrame, layout: Mapping[str, Parser | None], separator: str) -> DataFrame:
@@ -75,33 +78,39 @@ def split_fields(df: DataFrame, layout: Mapping[str, Parser | None], separator:
     Quotes mean nothing. Empty fields are null, and so are typed fields of only spaces. A line with
     the wrong number of fields has the fault ``field_count``.
     """
-    values = {}
-    faults = [F.when(F.size("_fields") != len(layout), "field_count")]
+    texts, typed = [], {}
+    faults = f"WHEN size(_fields) != {len(layout)} THEN 'field_count'"
     for position, (name, parse) in enumerate(layout.items()):
-        text = F.get("_fields", position)
+        text = f"get(_fields, {position})"
         if parse is None:
-            values[name] = F.when(text != "", text)
+            texts.append(f"if({text} = '', NULL, {text}) AS `{name}`")
         else:
-            values[name] = parse(F.trim(text))
-            faults.append(F.when(F.isnull(name) & (F.trim(text) != ""), name))
-    fields = _evaluate_once(df, {"_fields": F.split(LINE, re.escape(separator))})
-    return _evaluate_once(fields, values).withColumn(BAD_FIELD, F.coalesce(*faults)).drop("_fields")
+            typed[name] = (f"trim({text})", parse)
+            faults += f" WHEN `{name}` IS NULL AND trim({text}) != '' THEN '{name}'"
+    parsed = _with_parsed(df.withColumn("_fields", F.split(LINE, re.escape(separator))), typed)
+    return parsed.selectExpr("*", *texts, f"CASE {faults} END AS {BAD_FIELD}").drop("_fields")
 
 
 def split_id_or_name(df: DataFrame, column: str, id_column: str, name_column: str) -> DataFrame:
     """Replace a field that holds an id or a name by two columns, of which one is null."""
-    with_id = _evaluate_once(df, {id_column: to_integer(F.trim(column))})
-    return with_id.withColumn(name_column, F.when(F.isnull(id_column), F.col(column))).drop(column)
+    with_id = _with_parsed(df, {id_column: (f"trim(`{column}`)", to_integer)})
+    return with_id.selectExpr("*", f"if(`{id_column}` IS NULL, `{column}`, NULL) AS `{name_column}`").drop(column)
 
 
-def _evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns and pass them through a one-row generator.
+def _with_parsed(df: DataFrame, fields: Mapping[str, tuple[str, Parser]]) -> DataFrame:
+    """Add typed columns, each given by the SQL for its text and its parser.
 
-    Below a plain projection Spark would push a copy of each expression for every filter and join
-    condition on its column, and so parse each field several times.
+    The values pass through a one-row generator. Below a plain projection Spark would push a copy of
+    a parser for every filter and join condition on its column, and so parse each field several times.
     """
-    if not columns:
+    if not fields:
         return df
-    computed = {f"_computed_{name}": column for name, column in columns.items()}
-    fields = ", ".join(f"`_computed_{name}` AS `{name}`" for name in columns)
-    return df.withColumns(computed).selectExpr("*", f"inline(array(struct({fields})))").drop(*computed)
+    texts = df.selectExpr("*", *[f"{text} AS `_field_{name}`" for name, (text, _) in fields.items()])
+    values = {f"_field_{name}": _parsed(f"_field_{name}", parse) for name, (_, parse) in fields.items()}
+    renamed = ", ".join(f"`_field_{name}` AS `{name}`" for name in fields)
+    return texts.withColumns(values).selectExpr("*", f"inline(array(struct({renamed})))").drop(*values)
+
+
+@cache
+def _parsed(column: str, parse: Parser) -> Column:
+    return parse(F.col(column))

@@ -1,30 +1,29 @@
-"""Measuring whether one key holds more rows than a single task should sort."""
-
-from collections.abc import Sequence
+"""Helpers that keep one key, or one much-multiplied row, from overloading a task."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-MAX_ROWS_PER_KEY = "spark.tapemart.maxRowsPerKey"
-DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
+UNSPLIT_BYTES = "spark.tapemart.unsplitInputBytes"
 
-# Turns the row limit into a file size that is too small to be worth a count: 16 MB by default,
-# an eighth of what Spark hands to one scan task.
-_BYTES_PER_ROW = 8
+# Half of what Spark hands to a single scan task.
+DEFAULT_UNSPLIT_BYTES = 64 * 2**20
 
 
-def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Tell whether any key has more rows than ``spark.tapemart.maxRowsPerKey``.
+def may_have_hot_key(df: DataFrame) -> bool:
+    """False only if all that ``df`` reads is within ``spark.tapemart.unsplitInputBytes``.
 
-    Unless the input files are small, this runs one pre-aggregated count over the key columns.
+    Even if one key held all of such an input, it would be an ordinary load for one task. The sizes
+    are those of the files, so no job runs; Spark reports a source of unknown size as huge.
     """
-    limit = int(df.sparkSession.conf.get(MAX_ROWS_PER_KEY, str(DEFAULT_MAX_ROWS_PER_KEY)))
-    if _input_bytes(df) <= limit * _BYTES_PER_ROW:
-        return False
-    return not df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty()
+    limit = int(df.sparkSession.conf.get(UNSPLIT_BYTES, str(DEFAULT_UNSPLIT_BYTES)))
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) > limit
 
 
-def _input_bytes(df: DataFrame) -> int:
-    """The size of all that ``df`` reads. Spark reports a source of unknown size as huge."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+def spread_out(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash rows over the whole cluster ahead of a step that multiplies them.
+
+    The number of partitions is fixed, because adaptive execution would merge the still small ones.
+    """
+    spark = df.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(partitions, *columns)

@@ -1,14 +1,14 @@
 """Bronze: landed lines become typed records. Nothing here shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemart.functions.parsing import is_blank
 from tapemart.operators.records import (
     BAD_FIELD,
     LINE,
+    check_fields,
     extract_fields,
-    first_fault,
     route_records,
     split_fields,
     split_id_or_name,
@@ -17,6 +17,9 @@ from tapemart.plans import layouts
 
 BAR_COLUMNS = tuple(layouts.PRICE_BAR)
 
+# The tags whose body can make a line malformed.
+_CHECKED_TAGS = [tag for tag, layout in layouts.BODIES.items() if any(field.required for field in layout)]
+
 
 def tag_lines(lines: DataFrame) -> DataFrame:
     """Add ``rec_type`` and ``pts`` to the lines that start with a posting time, and drop the others."""
@@ -56,9 +59,18 @@ RECORD_MODELS = {"company": bronze_company, "security": bronze_security, "financ
 
 def check_finwire_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``bad_field``: the first field at fault, or null for a sound or blank line."""
-    in_body = [F.when(layouts.TAG.padded == tag, first_fault(layout)) for tag, layout in layouts.BODIES.items()]
-    fault = F.coalesce(first_fault(layouts.HEADER), *in_body)
-    return lines.withColumn(BAD_FIELD, F.when(~is_blank(F.col(LINE)), fault))
+    checked = check_fields(lines.where(~_has_tag(*_CHECKED_TAGS)), layouts.HEADER)
+    for tag in _CHECKED_TAGS:
+        checked = checked.union(check_fields(lines.where(_has_tag(tag)), layouts.HEADER + layouts.BODIES[tag]))
+    return _excuse_blanks(checked)
+
+
+def _has_tag(*tags: str) -> Column:
+    return F.expr(f"coalesce({layouts.TAG.text(trim=False)}, '')").isin(*tags)
+
+
+def _excuse_blanks(checked: DataFrame) -> DataFrame:
+    return checked.withColumn(BAD_FIELD, F.when(~is_blank(F.col(LINE)), F.col(BAD_FIELD)))
 
 
 def finwire_rejects(lines: DataFrame) -> DataFrame:
@@ -68,14 +80,13 @@ def finwire_rejects(lines: DataFrame) -> DataFrame:
 
 def ignored_lines(lines: DataFrame) -> DataFrame:
     """The feed lines that give neither a record nor a reject: blank ones and those with another tag."""
-    tag = F.coalesce(layouts.TAG.padded, F.lit(""))
-    return lines.where(~tag.isin(*layouts.BODIES) & (is_blank(F.col(LINE)) | F.isnull(first_fault(layouts.HEADER))))
+    others = _excuse_blanks(check_fields(lines.where(~_has_tag(*layouts.BODIES)), layouts.HEADER))
+    return others.where(F.isnull(BAD_FIELD)).drop(BAD_FIELD)
 
 
 def check_price_lines(lines: DataFrame) -> DataFrame:
     """Every line with its six typed fields and ``bad_field``, which is null for a sound or blank line."""
-    parsed = split_fields(lines, layouts.PRICE_BAR, layouts.PRICE_SEPARATOR)
-    return parsed.withColumn(BAD_FIELD, F.when(~is_blank(F.col(LINE)), F.col(BAD_FIELD)))
+    return _excuse_blanks(split_fields(lines, layouts.PRICE_BAR, layouts.PRICE_SEPARATOR))
 
 
 def sound_lines(checked: DataFrame) -> DataFrame:

@@ -92,6 +92,12 @@ def rep_exchange(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rep_exchange(*_star(spark, folder))
 
 
+def rep_exchange_per_bar(spark: SparkSession, folder: str) -> DataFrame:
+    """The exchange report with every bar counted once, whatever its issuer filed or its keys share."""
+    marts = Marts(spark, folder)
+    return reports.rep_exchange_per_bar(marts.market, marts.issued_securities)
+
+
 def rep_sp_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked means of the fact per credit rating."""
     return reports.rep_sp_rating(*_star(spark, folder))

@@ -10,6 +10,9 @@ from tapemart.plans.prices import BAR_PRECEDENCE, BY_DAY, DAY, SYMBOL, with_secu
 # Shorter gaps are taken for holidays.
 MIN_MISSING_WEEKDAYS = 3
 
+# A trading week without a move.
+MIN_STALE_BARS = 5
+
 _DEFECTS = {
     "incomplete": "dm_close IS NULL OR dm_high IS NULL OR dm_low IS NULL OR dm_vol IS NULL",
     "nonpositive": "dm_close <= 0 OR dm_high <= 0 OR dm_low <= 0",
@@ -46,6 +49,23 @@ def price_gaps(bars: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_weekdays") >= MIN_MISSING_WEEKDAYS)
 
 
+def stale_prices(bars: DataFrame) -> DataFrame:
+    """The runs of five or more bars with one and the same close: a dormant security or a stuck feed."""
+    return (
+        bars.where("dm_close IS NOT NULL")
+        .selectExpr(SYMBOL, DAY, "dm_close", f"dm_close != lag(dm_close) OVER ({BY_DAY}) AS moved")
+        .withColumn("run", F.expr(f"count_if(moved) OVER ({BY_DAY})"))
+        .groupBy(SYMBOL, "run")
+        .agg(
+            F.min(DAY).alias("first_date"),
+            F.max(DAY).alias("last_date"),
+            F.min("dm_close").alias("dm_close"),
+            F.count("*").alias("bars"),
+        )
+        .where(F.col("bars") >= MIN_STALE_BARS)
+    )
+
+
 def bar_reconciliation(
     daily_market: DataFrame, securities: DataFrame, dim_security: DataFrame, filing_counts: DataFrame
 ) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from tapemart.analytics.filings import QUARTER_KEY, summarize_quarters
+from tapemart.functions.validity import START
+
+_HEADLINE_FIGURES = ("revenue", "earnings", "eps")
+
 
 def missing_filings(filings: DataFrame) -> DataFrame:
     """The runs of calendar quarters without a filing between two that have one, per company.
@@ -19,3 +24,15 @@ def missing_filings(filings: DataFrame) -> DataFrame:
         )
         .where("quarters > 0")
     )
+
+
+def filing_restatements(filings: DataFrame) -> DataFrame:
+    """One row per quarter and headline figure whose latest value differs from the one first posted."""
+    values = ", ".join(f"'{figure}', first.{figure}, latest.{figure}" for figure in _HEADLINE_FIGURES)
+    figures = summarize_quarters(filings).selectExpr(
+        *QUARTER_KEY,
+        f"first.{START} AS first_posted",
+        f"latest.{START} AS restated_at",
+        f"stack({len(_HEADLINE_FIGURES)}, {values}) AS (figure, first_value, restated_value)",
+    )
+    return figures.where("first_value != restated_value")

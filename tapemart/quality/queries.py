@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapemart.plans import bronze, gold
 from tapemart.plans.marts import Marts
-from tapemart.quality import bars, entities, filings, keys
-from tapemart.sources.archive import Archive
+from tapemart.quality import bars, deliveries, entities, filings, keys
+from tapemart.sources.archive import Archive, first_uploads
 
 
 def finwire_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +75,24 @@ def frequent_feed_keys(spark: SparkSession, folder: str) -> DataFrame:
 def missing_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Quarters without a filing inside a company's reporting history."""
     return filings.missing_filings(Marts(spark, folder).filings)
+
+
+def filing_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, earnings and earnings per share that were restated after they were first posted."""
+    return filings.filing_restatements(Marts(spark, folder).filings)
+
+
+def stale_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of five or more bars in which a symbol's close does not move."""
+    return bars.stale_prices(Marts(spark, folder).bars)
+
+
+def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records each delivery brought late, and how late the oldest was."""
+    return deliveries.delivery_lateness(Archive(spark, folder).finwire)
+
+
+def split_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbols whose landed closes the waiting price files would put on another scale."""
+    archive = Archive(spark, folder)
+    return deliveries.split_adjustments(archive.daily_market, bronze.price_bars(first_uploads(archive.price_lines)))

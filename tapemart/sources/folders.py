@@ -23,6 +23,12 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, as the catalog needs it."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
     file_system, located = _locate(spark, pattern)
@@ -50,6 +56,10 @@ def read_parquet(spark: SparkSession, folders: Iterable[str], schema: str) -> Da
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def _label(folder: str) -> str:
+    return folder.rpartition("/")[2].rpartition("_")[0]
+
+
 @dataclass(frozen=True)
 class Commits:
     """The finished writes under one path. Each has a label, and lies in ``<label>_<attempt>``."""
@@ -60,7 +70,11 @@ class Commits:
     def folders(self) -> dict[str, str]:
         """The folder of each label that has been committed."""
         finished = [marker.removesuffix(f"/{MARKER}") for marker in list_paths(self.spark, f"{self.path}/*/{MARKER}")]
-        return {folder.rpartition("/")[2].rpartition("_")[0]: folder for folder in finished}
+        return {_label(folder): folder for folder in finished}
+
+    def attempts(self) -> list[tuple[str, str]]:
+        """The label and folder of every attempt, finished or not."""
+        return [(_label(folder), folder) for folder in list_paths(self.spark, f"{self.path}/*_*")]
 
     def steps(self, through: int | None = None) -> dict[int, str]:
         """For labels that are numbers: their folders in ascending order, up to ``through``."""

@@ -1,5 +1,7 @@
 """Jobs over the stream of price bars, which come late, repeated and revised."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tapemart.plans.prices import (
     usable_bars,
     with_security_version,
 )
-from tapemart.sources.streams import run_available
+from tapemart.sources.streams import run_available, upsert_updates
 from tapemart.sources.tables import KeyedTable
 
 DAYS_PER_WEEK = 7
@@ -98,7 +100,7 @@ class ExchangeTurnover:
         run_available(shares, self._checkpoint, self._store, "update")
 
     def _store(self, shares: DataFrame, micro_batch: int) -> None:
-        self._shares.upsert(micro_batch, shares)
+        upsert_updates(self._shares, shares, micro_batch)
         week = self.table.keys
         touched = self._shares.read_step(micro_batch).select(*week).distinct()
         sums = [F.sum(total).alias(total) for total in ("bars", "volume", "turnover")]
@@ -149,4 +151,4 @@ class PricedPostings:
                 "date(pts) + get(days_ahead, 0) AS first_bar_date",
             )
         )
-        run_available(matches, self._checkpoint, lambda rows, step: self.table.upsert(step, rows), "update")
+        run_available(matches, self._checkpoint, partial(upsert_updates, self.table), "update")

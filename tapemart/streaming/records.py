@@ -11,7 +11,7 @@ from tapemart.functions.validity import START
 from tapemart.operators.aggregates import keep_greatest
 from tapemart.plans import bronze, silver
 from tapemart.session import run_together
-from tapemart.sources.streams import run_available
+from tapemart.sources.streams import run_available, upsert_updates
 from tapemart.sources.tables import AppendTable, KeyedTable
 
 _DESTINATIONS = {
@@ -71,4 +71,4 @@ class CurrentCompanies:
         records = silver.decode_companies(bronze.bronze_company(bronze.finwire_shared(lines)), *self._lookups)
         latest = keep_greatest(records, ["company_id"], [START, *silver.COMPANY_ATTRIBUTES], count_as="versions")
         flagged = latest.withColumn("is_lowgrade", is_low_grade(F.col("sp_rating")))
-        run_available(flagged, self._checkpoint, lambda rows, step: self.table.upsert(step, rows), "update")
+        run_available(flagged, self._checkpoint, partial(upsert_updates, self.table), "update")

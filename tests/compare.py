@@ -47,9 +47,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_definition(actual: DataFrame, folder: str, name: str) -> None:
+def assert_matches_definition(actual: DataFrame, folder: str, name: str, may_be_empty: bool = False) -> None:
     """Assert that a result has the columns and rows of the named definition over the archive."""
     with connect(folder) as connection:
         expected = connection.sql(definition(name))
         assert actual.columns == expected.columns, f"got columns {actual.columns}, expected {expected.columns}"
-        assert_same_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty, "the archive gives this query nothing to show"
+    assert_same_rows(actual, rows)
