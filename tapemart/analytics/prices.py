@@ -99,4 +99,5 @@ def exchange_index(bars: DataFrame, securities: DataFrame) -> DataFrame:
     )
     so_far = f"PARTITION BY exchange_id ORDER BY {DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND"
     levels = days.selectExpr("*", f"{INDEX_BASE} * exp(sum(ln(growth)) OVER ({so_far} CURRENT ROW)) AS index_level")
-    return levels.selectExpr("*", f"last(index_level) OVER ({so_far} {DAYS_IN_52_WEEKS} PRECEDING) AS level_52_weeks_ago")
+    year_ago = f"last(index_level) OVER ({so_far} {DAYS_IN_52_WEEKS} PRECEDING)"
+    return levels.selectExpr("*", f"{year_ago} AS level_52_weeks_ago")

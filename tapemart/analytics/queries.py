@@ -146,6 +146,7 @@ def approx_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_traded_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Store a summary per exchange and month, and estimate the distinct traded symbols from those alone."""
     marts = Marts(spark, folder)
-    summaries = KeyedTable(spark, scratch_folder(spark, "activity"), activity.MONTHLY_SUMMARIES, ["exchange_id", "month"])
+    path = scratch_folder(spark, "activity")
+    summaries = KeyedTable(spark, path, activity.MONTHLY_SUMMARIES, ["exchange_id", "month"])
     summaries.upsert(INITIAL_STEP, activity.summarize_months(marts.bars, marts.issued_securities))
     return activity.approx_traded_symbols(summaries.read())

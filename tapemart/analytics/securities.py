@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapemart.functions.keys import version_key
 from tapemart.functions.validity import CURRENT, END, START
-from tapemart.operators.aggregates import ROW_COUNT, average_by, keep_greatest
+from tapemart.operators.aggregates import ROW_COUNT, average_by
 from tapemart.operators.history import states_on
 from tapemart.operators.intervals import join_overlapping
 from tapemart.plans.prices import DAY, HIGH, LOW, SYMBOL, with_security_version

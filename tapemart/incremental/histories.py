@@ -39,7 +39,8 @@ class CompanyHistory:
 
     def __init__(self, spark: SparkSession, root: str, status_type: DataFrame, industry: DataFrame) -> None:
         self._lookups = (status_type, industry)
-        self.table = KeyedTable(spark, f"{root}/companies", f"{schemas.COMPANIES}, last_batch_no bigint", ["company_id"])
+        schema = f"{schemas.COMPANIES}, last_batch_no bigint"
+        self.table = KeyedTable(spark, f"{root}/companies", schema, ["company_id"])
 
     def merge(self, batch_no: int, lines: DataFrame) -> None:
         """Version anew the companies that a delivery mentions, and write only their rows."""

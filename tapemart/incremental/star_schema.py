@@ -96,7 +96,8 @@ class StarSchema:
         changed = self.dim_company.read_step(batch_no)
         added = materialize(counts(self.filing_citations.read_step(batch_no), self.dim_company.read()), "filings")
         recounted = counts(self.filing_citations.read(through=batch_no - 1), changed)
-        carried = self.filing_counts.read().join(added, "company_id", "left_semi").join(changed, "company_id", "left_anti")
+        stored = self.filing_counts.read()
+        carried = stored.join(added, "company_id", "left_semi").join(changed, "company_id", "left_anti")
         totals = added.union(recounted).union(carried).groupBy("company_id", "sk_company_id")
         scope = added.select("company_id").union(changed.select("company_id"))
         self.filing_counts.replace(batch_no, scope, totals.agg(F.sum("filing_count").alias("filing_count")))

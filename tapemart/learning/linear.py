@@ -32,7 +32,8 @@ class LinearModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as a one-row table into a folder that does not exist yet."""
         terms = {"intercept": self.intercept, **self.weights}
-        spark.range(1, numPartitions=1).select(*[F.lit(terms[name]).alias(name) for name in terms]).write.parquet(folder)
+        row = spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in terms.items()])
+        row.write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":

@@ -25,7 +25,8 @@ _REGULARIZATION = 1e-3
 def labelled_filings(quarterly: DataFrame, dim_company: DataFrame) -> DataFrame:
     """The features of each quarter's filing, labelled by its company's rating when it was posted."""
     features = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
-    return with_company_version(quarterly, dim_company, "is_lowgrade").selectExpr(*QUARTER_KEY, "is_lowgrade", *features)
+    labelled = with_company_version(quarterly, dim_company, "is_lowgrade")
+    return labelled.selectExpr(*QUARTER_KEY, "is_lowgrade", *features)
 
 
 def fit_lowgrade(examples: DataFrame) -> LinearModel:

@@ -23,4 +23,5 @@ def keyed_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> D
     row = F.struct(*after.columns)
     paired = before.select(*keys, row.alias("old")).join(after.select(*keys, row.alias("new")), list(keys), "full")
     change = F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change")
-    return paired.where("NOT old <=> new").select(change, F.coalesce("new", "old").alias("row")).select("change", "row.*")
+    differing = paired.where("NOT old <=> new").select(change, F.coalesce("new", "old").alias("row"))
+    return differing.select("change", "row.*")

@@ -63,6 +63,7 @@ def stale_prices(bars: DataFrame) -> DataFrame:
             F.count("*").alias("bars"),
         )
         .where(F.col("bars") >= MIN_STALE_BARS)
+        .drop("run")
     )
 
 

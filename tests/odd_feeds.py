@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from tests.feeds import company_line, filing_line, security_line, upload
 
 _IDS = ["0000000001", "1", "+1", "0000000002", "3", "9999999999", "-4", "", "AB12", "0000000007", "8", "9"]
-_NAMES = ["Acme", "acme", "Acme\N{NO-BREAK SPACE}", "Borealis", "Bo\tre|al\"is\\", "2", "", "\U0001d11e Müsic", "Zed", "Zedd"]
+_NAMES = ["Acme", "acme", "Acme\xa0", "Borealis", 'Bo\tre|al"is\\', "2", "", "\U0001d11e Müsic", "Zed", "Zedd"]
 _MISSPELLED = ["ACME", "Acne", "Boralis", "Borealiiss", "\U0001d11e MÜsic", "Z", "Nobody at all", "12.6", "9" * 20]
 _RATINGS = ["AAA", "A", "BBB-", "BB+", "CCC", "D", "", "bb+", "NR"]
 _SYMBOLS = ["DAILY", "FLAT", "HALT", "WEEK", "TINY", "", "daily", "ORPHAN"]
@@ -26,9 +26,16 @@ _TIMES = [
     "20210314-023000",
     "20210314-031000",
 ]
-_BAD_TIMES = ["20200230-120000", "20200101-240000", "20200101-235960", "00000101-000000", "2020010 -000000", "２0200101-000000"]
+_BAD_TIMES = [
+    "20200230-120000",
+    "20200101-240000",
+    "20200101-235960",
+    "00000101-000000",
+    "2020010 -000000",
+    "\N{FULLWIDTH DIGIT TWO}0200101-000000",
+]
 _DECIMALS = ["1.5", "-2.25", "0", "5.", ".5", "1.25E1", "+3e-2", "0007", "-0.0"]
-_BAD_DECIMALS = ["", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5", "1 5", "\t1", ".", "1e", "٣", "1\N{LINE SEPARATOR}"]
+_BAD_DECIMALS = ["", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5", "1 5", "\t1", ".", "1e", "٣", "1\x85"]
 
 
 def _time(rng: random.Random) -> str:
@@ -74,7 +81,8 @@ def _feed_line(rng: random.Random) -> str | None:
         start = f"{rng.choice([2019, 2020, 2021])}{rng.choice(['0101', '0401', '0515', '0701', '1001'])}"
         period = rng.choice([None] * 8 + ["20207", "2020 "])
         return filing_line(_time(rng), cited, start, _decimal(rng), _decimal(rng), period)
-    return rng.choice([None, "", "   ", "\t", "junk", _TIMES[2], _TIMES[2] + "NWS|news", _TIMES[3] + "cmp", _TIMES[3] + "CMP"])
+    other_tags = [_TIMES[2], _TIMES[2] + "NWS|news", _TIMES[3] + "cmp", _TIMES[3] + "CMP"]
+    return rng.choice([None, "", "   ", "\t", "junk", *other_tags])
 
 
 def _mangled(rng: random.Random, line: str | None) -> list[str | None]:
@@ -115,7 +123,8 @@ def _bars(rng: random.Random) -> list[tuple]:
 
 def _price_line(rng: random.Random) -> str | None:
     if rng.random() < 0.1:
-        return rng.choice([None, "", " ", "|||||", " | | | | | ", "date|symbol", "2020-01-01|A|1|1|1|1|", '"2020-01-01"|A|1|1|1|1'])
+        misshapen = ["date|symbol", "2020-01-01|A|1|1|1|1|", '"2020-01-01"|A|1|1|1|1']
+        return rng.choice([None, "", " ", "|||||", " | | | | | ", *misshapen])
     day = (date(2019, 1, 1) + timedelta(rng.choice([rng.randrange(700, 1040), 1002]))).isoformat()
     if rng.random() < 0.1:
         day = rng.choice(["", f" {day} ", "2020-02-30", "2020-1-5", "20200105", "0000-01-01", day + "T00"])

@@ -46,9 +46,8 @@ def test_summaries_stay_small_and_accurate_for_very_many_symbols(spark):
 
 
 def test_yield_quantiles_are_values_near_the_true_rank(spark, odd_archive):
-    ratings = dict(
-        defined_rows(odd_archive, "keyed_companies", "SELECT sk_company_id, sp_rating FROM result WHERE effective_timestamp <= end_timestamp")
-    )
+    valid = "SELECT sk_company_id, sp_rating FROM result WHERE effective_timestamp <= end_timestamp"
+    ratings = dict(defined_rows(odd_archive, "keyed_companies", valid))
     groups = {}
     facts = "SELECT sk_company_id, year(sk_date_id), yield FROM result WHERE yield IS NOT NULL ORDER BY yield"
     for company, year, value in defined_rows(odd_archive, "fact_market_daily", facts):
@@ -82,7 +81,7 @@ def test_flooding_keys_of_both_feeds_are_found(spark, odd_archive):
 
 
 def test_flooding_keys_are_found_among_more_keys_than_a_sketch_holds(spark):
-    symbol = "CASE WHEN id % 100 = 0 THEN 'warm' WHEN id % 250 = 1 THEN 'cool' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
+    symbol = "if(id % 100 = 0, 'warm', if(id % 250 = 1, 'cool', if(id % 3 = 0, 'hot', string(id))))"
     bars = spark.range(120_000, numPartitions=5).selectExpr(f"{symbol} AS dm_s_symb")
     no_securities = spark.range(0).selectExpr("id AS cik", "'' AS company_name")
     rows = keys.frequent_feed_keys(bars, no_securities).collect()

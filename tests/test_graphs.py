@@ -31,7 +31,7 @@ def test_walks_end_at_any_depth_unless_they_run_into_a_ring(spark):
     successors.update({100: 101, 101: 102, 102: 100, 103: 100, 104: 103, 105: 105, 106: 35})
     ends = {node: (70, 70 - node) for node in range(70)} | {106: (70, 36)}
     walks = follow_to_end(frame(spark, successors.items(), "node int, successor int"), "node", "successor")
-    assert_same_rows(walks, [(node, successor, *ends.get(node, (None, None))) for node, successor in successors.items()])
+    assert_same_rows(walks, [(node, successors[node], *ends.get(node, (None, None))) for node in successors])
 
 
 def test_empty_graphs(spark):

@@ -56,7 +56,8 @@ def test_no_task_gets_the_rows_of_a_hot_key(cluster_like):
 
 
 def test_merging_late_records_rebuilds_only_their_keys(spark):
-    old, late = random_records(seed=2, count=60), [("a", 7, datetime(1969, 12, 31, 23)), ("new", 1, datetime(2020, 1, 1))]
+    old = random_records(seed=2, count=60)
+    late = [("a", 7, datetime(1969, 12, 31, 23)), ("new", 1, datetime(2020, 1, 1))]
     merged = merge_history(build_history(frame(spark, old, RECORDS), ["id"]), frame(spark, late, RECORDS), ["id"])
     assert_same_rows(merged, versions_by_brute_force([row for row in old + late if row[0] in ("a", "new")]))
 
@@ -69,7 +70,8 @@ def test_neighbours_are_found_across_stretches_even_if_null(any_session, stretch
     offsets = {"back_3": -3, "back_1": -1, "ahead_2": 2}
     found = with_neighbours(frame(any_session, rows, "key int, position int, x int"), ordering, F.col("x"), offsets)
     values = dict(enumerate(row[2] for row in rows))
-    assert_same_rows(found, [(*row, *[values.get(i + step) for step in offsets.values()]) for i, row in enumerate(rows)])
+    expected = [(*row, *[values.get(i + offset) for offset in offsets.values()]) for i, row in enumerate(rows)]
+    assert_same_rows(found, expected)
 
 
 def test_trailing_sum_counts_copies_and_leaves_out_the_row_itself(any_session):
@@ -88,12 +90,17 @@ def test_runs_merge_equal_neighbours_and_skip_versions_never_valid(spark):
     history = build_history(frame(spark, zip("aaaaaa", [5, 5, 1, 5, None, 5], days), RECORDS), ["id"])
     assert_same_rows(
         unbroken_runs(history, ["id"], "state").select("state", "previous", "effective_timestamp", "end_timestamp"),
-        [(5, None, days[0], days[4] - MILLISECOND), (None, 5, days[4], days[5] - MILLISECOND), (5, None, days[5], OPEN_END)],
+        [
+            (5, None, days[0], days[4] - MILLISECOND),
+            (None, 5, days[4], days[5] - MILLISECOND),
+            (5, None, days[5], OPEN_END),
+        ],
     )
 
 
 def test_states_are_sampled_at_midnight(spark):
-    history = build_history(frame(spark, [("a", 1, datetime(2020, 1, 1)), ("a", 2, datetime(2020, 4, 1, 9))], RECORDS), ["id"])
+    records = [("a", 1, datetime(2020, 1, 1)), ("a", 2, datetime(2020, 4, 1, 9))]
+    history = build_history(frame(spark, records, RECORDS), ["id"])
     days = [date(2019, 10, 1), date(2020, 1, 1), date(2020, 4, 1), date(2020, 4, 1), date(2020, 7, 1), None]
     states = states_on(history, frame(spark, [(day,) for day in days], "day date"))
     assert_same_rows(states.select("day", "state"), [(days[1], 1), (days[2], 1), (days[4], 2)])

@@ -51,7 +51,12 @@ def test_a_late_company_record_shortens_the_version_before_it(spark, tmp_path, l
         CompanyHistory(spark, str(tmp_path), *lookups).merge(2, lines(spark, LATE))
     assert_same_rows(
         history.table.read().selectExpr("name", "date(end_timestamp)", "last_batch_no"),
-        [("Acme", date(2020, 2, 1), 2), ("Renamed", date(2020, 6, 1), 2), ("Acme", date.max, 2), ("Borealis", date.max, 1)],
+        [
+            ("Acme", date(2020, 2, 1), 2),
+            ("Renamed", date(2020, 6, 1), 2),
+            ("Acme", date.max, 2),
+            ("Borealis", date.max, 1),
+        ],
     )
     assert {row.company_id for row in history.table.read_step(2).collect()} == {"1"}
 
@@ -90,7 +95,8 @@ def test_a_delivered_bar_replaces_the_stored_one_whatever_its_volume(spark, tmp_
         bars.upsert(1, frame(spark, delivered, schemas.BARS))
     for batch_no in (1, 2, 2):
         bars.upsert(batch_no, frame(spark, delivered, schemas.BARS))
-    assert_same_rows(bars.table.read(), [(*kept, None, "kept"), (*delivered[0], 2, "replaced"), (*delivered[1], 2, "inserted")])
+    expected = [(*kept, None, "kept"), (*delivered[0], 2, "replaced"), (*delivered[1], 2, "inserted")]
+    assert_same_rows(bars.table.read(), expected)
     assert bars.table.partitions()[date(2020, 1, 1)] == bars.table.partitions(through=0)[date(2020, 1, 1)]
 
 

@@ -21,12 +21,14 @@ def random_versions(seed, count=150):
     for number in range(count):
         start = ORIGIN + rng.choice([timedelta(days=rng.randrange(40)), timedelta(seconds=rng.randrange(40 * 86400))])
         length = timedelta(seconds=rng.choice([0, 1, 2**9, 2**15, 2**21, rng.randrange(2 ** rng.randrange(1, 24))]))
-        versions.append((rng.choice(["a", "b", None]), number, start, rng.choice([start + length - MILLISECOND] * 9 + [OPEN_END])))
+        end = rng.choice([start + length - MILLISECOND] * 9 + [OPEN_END])
+        versions.append((rng.choice(["a", "b", None]), number, start, end))
     return versions
 
 
 def history(spark, versions, name="version"):
-    return frame(spark, versions, f"key string, {name} int, effective_timestamp timestamp_ntz, end_timestamp timestamp_ntz")
+    schema = f"key string, {name} int, effective_timestamp timestamp_ntz, end_timestamp timestamp_ntz"
+    return frame(spark, versions, schema)
 
 
 def by_brute_force(probes, versions, how, instant=lambda at: at):
@@ -38,10 +40,12 @@ def by_brute_force(probes, versions, how, instant=lambda at: at):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_as_of_join_finds_exactly_the_valid_versions(any_session, how):
     versions = random_versions(seed=1)
-    edges = [(v[0], edge + step * MILLISECOND) for v in versions for edge in v[2:] if edge != OPEN_END for step in (-1, 0, 1)]
+    ends = [(key, end) for key, _, *interval in versions for end in interval if end != OPEN_END]
+    edges = [(key, end + step * MILLISECOND) for key, end in ends for step in (-1, 0, 1)]
     probes = [*edges, *edges[:20], ("unknown", ORIGIN), ("a", None), ("a", OPEN_END)]
     rows = frame(any_session, probes, "key string, at timestamp_ntz")
-    assert_same_rows(join_as_of(rows, history(any_session, versions), ["key"], "at", how), by_brute_force(probes, versions, how))
+    joined = join_as_of(rows, history(any_session, versions), ["key"], "at", how)
+    assert_same_rows(joined, by_brute_force(probes, versions, how))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -57,14 +61,19 @@ def test_overlap_join_gives_each_pair_once_with_the_shared_interval(spark):
     pairs = join_overlapping(history(spark, left, "one"), history(spark, right, "other"), ["key"])
     shared = [(a[1], b[1], max(a[2], b[2]), min(a[3], b[3])) for a in left for b in right if a[0] and a[0] == b[0]]
     assert_same_rows(
-        pairs.select("one", "other", "effective_timestamp", "end_timestamp"), [row for row in shared if row[2] <= row[3]]
+        pairs.select("one", "other", "effective_timestamp", "end_timestamp"),
+        [row for row in shared if row[2] <= row[3]],
     )
 
 
 def test_a_key_with_very_many_rows_and_versions_is_not_joined_pair_by_pair(cluster_like):
     """Forty billion pairs would not finish."""
-    seconds = cluster_like.range(200_000).selectExpr("0 AS key", "id", "TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 1 SECOND AS at")
-    versions = seconds.selectExpr("key", "id AS version", "at AS effective_timestamp", "at + INTERVAL 999 MILLISECONDS AS end_timestamp")
+    seconds = cluster_like.range(200_000).selectExpr(
+        "0 AS key", "id", "TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 1 SECOND AS at"
+    )
+    versions = seconds.selectExpr(
+        "key", "id AS version", "at AS effective_timestamp", "at + INTERVAL 999 MILLISECONDS AS end_timestamp"
+    )
     joined = join_as_of(seconds, versions, ["key"], "at")
     assert joined.selectExpr("count(*)", "count_if(id = version)").first() == (200_000, 200_000)
 

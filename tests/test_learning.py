@@ -28,7 +28,8 @@ def test_lowgrade_scores_beat_leverage_alone_on_later_years(spark, medium_archiv
     assert sorted(row[:3] for row in rows) == sorted(leverage)
     assert all(0 <= row.score <= 1 for row in rows)
     labels = [row.is_lowgrade for row in rows]
-    assert area_under_roc(labels, [row.score for row in rows]) > area_under_roc(labels, [leverage[row[:3]] for row in rows])
+    baseline = area_under_roc(labels, [leverage[row[:3]] for row in rows])
+    assert area_under_roc(labels, [row.score for row in rows]) > baseline
 
 
 @pytest.mark.parametrize("labels", [[], [True, True]])
@@ -50,14 +51,17 @@ def test_eps_forecasts_beat_repeating_the_last_quarter_on_later_years(spark, med
             if number > 2024 * 4 and all((company, number - back) in filed for back in (1, 2, 3, 4))
         ],
     )
-    assert sum((row.forecast_eps - row.eps) ** 2 for row in rows) < sum((row.previous_eps - row.eps) ** 2 for row in rows)
+    baseline = sum((row.previous_eps - row.eps) ** 2 for row in rows)
+    assert sum((row.forecast_eps - row.eps) ** 2 for row in rows) < baseline
 
 
 def test_seasons_are_learned_despite_an_absurd_filing_and_the_same_way_each_time(spark):
     rng = random.Random(1)
     seasons = {str(company): [rng.uniform(-2, 5) for _ in range(4)] for company in range(60)}
-    rows = [(company, year, quarter + 1, eps[quarter]) for company, eps in seasons.items() for year in (2020, 2021, 2022) for quarter in range(4)]
-    examples = earnings.lagged_quarters(frame(spark, [*rows, ("0", 2023, 1, 1e300)], "company_id string, year int, quarter int, eps double"))
+    periods = [(year, quarter) for year in (2020, 2021, 2022) for quarter in (1, 2, 3, 4)]
+    rows = [(company, year, quarter, eps[quarter - 1]) for company, eps in seasons.items() for year, quarter in periods]
+    rows.append(("0", 2023, 1, 1e300))
+    examples = earnings.lagged_quarters(frame(spark, rows, "company_id string, year int, quarter int, eps double"))
     model = earnings.fit_eps_forecast(examples)
     assert list(model.weights.values()) == pytest.approx([0, 0, 0, 1], abs=0.01)
     assert earnings.fit_eps_forecast(examples.repartition(3)) == model
@@ -85,7 +89,8 @@ def test_clusters_are_settled_and_tighter_than_volume_classes(spark, medium_arch
 @pytest.mark.parametrize("symbols", [0, 7])
 def test_identical_symbols_need_only_one_cluster(spark, symbols):
     rows = [(date(2020, 1, day), str(symbol), 2.0, 3.0, 1.0, 7.0) for symbol in range(symbols) for day in range(1, 31)]
-    assert [row.cluster for row in clusters.symbol_clusters(frame(spark, rows, schemas.BARS)).collect()] == [0] * symbols
+    clustered = clusters.symbol_clusters(frame(spark, rows, schemas.BARS))
+    assert [row.cluster for row in clustered.collect()] == [0] * symbols
 
 
 @pytest.mark.parametrize("count", [3, 102])
@@ -115,7 +120,8 @@ def test_planted_errors_are_flagged_and_real_moves_are_not(spark):
     bars["WILD", 440][1:3] = reversed(bars["WILD", 440][1:3])
 
     first = date(2020, 1, 1)
-    rows = frame(spark, [(first + timedelta(offset), symbol, *bar) for (symbol, offset), bar in bars.items()], schemas.BARS)
+    dated = [(first + timedelta(offset), symbol, *bar) for (symbol, offset), bar in bars.items()]
+    rows = frame(spark, dated, schemas.BARS)
     scored = anomalies.score_bars(rows, anomalies.fit_profiles(rows.where("year(dm_date) = 2020"))).collect()
     assert len(scored) == len(bars) and all(row.anomaly_score >= 0 for row in scored)
     assert {(row.dm_s_symb, (row.dm_date - first).days): row.reason for row in scored if row.is_anomaly} == {

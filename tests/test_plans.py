@@ -27,7 +27,9 @@ def test_parsing_does_not_shuffle(spark, odd_archive, plan_of, name):
     assert "Exchange" not in plan_of(all_queries()[name](spark, odd_archive))
 
 
-@pytest.mark.parametrize("name", ["silver_daily_market", "market_52_week_calendar", "rolling_extremes", "daily_returns"])
+@pytest.mark.parametrize(
+    "name", ["silver_daily_market", "market_52_week_calendar", "rolling_extremes", "daily_returns"]
+)
 def test_bars_shrink_before_their_first_shuffle_and_all_frames_share_the_second(spark, odd_archive, plan_of, name):
     plan = plan_of(all_queries()[name](spark, odd_archive))
     assert plan.index("partial_max") < plan.index(") Exchange")
@@ -37,7 +39,8 @@ def test_bars_shrink_before_their_first_shuffle_and_all_frames_share_the_second(
 
 
 def test_scans_read_only_the_columns_in_use(spark, odd_archive, plan_of):
-    assert "ReadSchema: struct<dm_date:date,dm_s_symb:string>" in plan_of(all_queries()["price_gaps"](spark, odd_archive))
+    gaps = all_queries()["price_gaps"](spark, odd_archive)
+    assert "ReadSchema: struct<dm_date:date,dm_s_symb:string>" in plan_of(gaps)
     assert "ReadSchema: struct<line:string>" in plan_of(all_queries()["bronze_company"](spark, odd_archive))
 
 

@@ -33,7 +33,10 @@ def test_unknown_codes_drop_a_row_and_repeated_codes_repeat_it(spark):
 
 def test_repeated_dimension_keys_multiply_the_weight(spark):
     fact = frame(spark, [(1, 1, 10), (2, 9, 10)], "a int, b int, row_count int")
-    dimensions = {key: frame(spark, [(1, copies), (2, 1)], f"{key} int, row_count int") for key, copies in [("a", 2), ("b", 3)]}
+    dimensions = {
+        "a": frame(spark, [(1, 2), (2, 1)], "a int, row_count int"),
+        "b": frame(spark, [(1, 3), (2, 1)], "b int, row_count int"),
+    }
     assert_same_rows(join_dimensions(fact, dimensions), [(1, 1, 60)])
 
 
