@@ -7,6 +7,7 @@ from tapemart.functions.times import epoch_seconds
 from tapemart.functions.validity import END, START
 from tapemart.operators.graphs import connected_components, follow_to_end
 from tapemart.operators.history import with_previous
+from tapemart.operators.skew import splittable
 from tapemart.plans.silver import COMPANY_ATTRIBUTES
 
 
@@ -32,7 +33,7 @@ def company_identity_groups(companies: DataFrame, securities: DataFrame) -> Data
         .distinct()
         .join(linked, "company_id", "left")
         .withColumn("group_id", F.coalesce("component", "company_id"))
-        .join(sizes, "group_id", "left")
+        .join(splittable(sizes), "group_id", "left")
         .selectExpr("company_id", "group_id", "1 + coalesce(others, 0) AS group_size")
     )
 

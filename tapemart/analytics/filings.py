@@ -12,6 +12,7 @@ from tapemart.operators.aggregates import keep_greatest
 from tapemart.operators.history import start_hour
 from tapemart.operators.intervals import join_on_day
 from tapemart.operators.neighbours import Ordering, trailing_sum
+from tapemart.operators.skew import splittable
 from tapemart.plans.gold import with_company_version
 from tapemart.plans.prices import DAY, with_security_version
 from tapemart.plans.silver import FILING_FIGURES, FILING_PERIOD
@@ -50,7 +51,7 @@ def price_earnings_daily(market: DataFrame, securities: DataFrame, filings: Data
         .select("company_id", "sum_basic_eps", START, version_end("replaced_at").alias(END))
     )
     bars = with_security_version(market, securities, "company_id")
-    return join_on_day(bars, earnings, ["company_id"], DAY, "left").selectExpr(
+    return join_on_day(bars, splittable(earnings), ["company_id"], DAY, "left").selectExpr(
         "dm_s_symb AS symbol",
         "dm_date AS sk_date_id",
         "company_id",

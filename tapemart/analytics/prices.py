@@ -47,8 +47,9 @@ def symbol_beta(bars: DataFrame) -> DataFrame:
     """The least-squares line of each symbol's daily return on the mean return of all symbols."""
     returns = close_to_close(bars).where("daily_return IS NOT NULL")
     market = returns.groupBy(DAY).agg(F.avg("daily_return").alias("market_return"))
+    # The calendar bounds the market series, and broadcasting it keeps the returns grouped by symbol.
     moments = (
-        returns.join(market, DAY)
+        returns.join(F.broadcast(market), DAY)
         .groupBy(SYMBOL)
         .agg(
             F.expr("count(*) AS observations"),

@@ -10,6 +10,7 @@ from tapemart.analytics.filings import QUARTER_KEY, quarterly_filings, summarize
 from tapemart.functions.validity import VALIDITY
 from tapemart.operators.changes import count_changes
 from tapemart.operators.history import merge_history
+from tapemart.operators.joins import with_keys_in
 from tapemart.plans import bronze, silver
 from tapemart.plans.entities import CITATION, citation, with_citations
 from tapemart.session import materialize, run_together
@@ -29,8 +30,7 @@ def symbols_to_revisit(records: DataFrame, new_records: DataFrame, changed_compa
 
     ``changed_companies`` holds every version of those companies, so it includes former names.
     """
-    changed = with_citations(changed_companies).select(CITATION)
-    citing = records.select("symbol", citation().alias(CITATION)).join(changed, CITATION, "left_semi")
+    citing = with_keys_in(records.withColumn(CITATION, citation()), with_citations(changed_companies), [CITATION])
     return citing.select("symbol").union(new_records.select("symbol")).distinct()
 
 
@@ -91,7 +91,7 @@ class QuarterlyFilings:
 
     def upsert(self, batch_no: int, filings: DataFrame) -> None:
         """Fold resolved filings into their quarters. An old filing that comes late is only counted."""
-        stored = self.table.read().join(filings.select(*QUARTER_KEY), self.table.keys, "left_semi")
+        stored = with_keys_in(self.table.read(), filings, QUARTER_KEY)
         self.table.upsert(batch_no, summarize_quarters(filings, stored))
 
     def read(self) -> DataFrame:

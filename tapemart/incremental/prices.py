@@ -5,7 +5,18 @@ from pyspark.sql import functions as F
 
 from tapemart import schemas
 from tapemart.operators.changes import keyed_changes
-from tapemart.plans.prices import DAY, SYMBOL, daily_bars, market_52_week, usable_bars
+from tapemart.plans.prices import (
+    BY_DAY,
+    DAY,
+    LOOKBACK_BARS,
+    MARKET_COLUMNS,
+    SYMBOL,
+    daily_bars,
+    market_52_week,
+    usable_bars,
+    with_52_week_extremes,
+)
+from tapemart.session import materialize
 from tapemart.sources.tables import INITIAL_STEP, AppendTable, KeyedTable, MonthlyTable
 
 
@@ -21,8 +32,14 @@ def from_days(bars: DataFrame, earliest: DataFrame) -> DataFrame:
 
 
 def revised_52_week_rows(landed: DataFrame, earliest: DataFrame) -> DataFrame:
-    """The 52-week rows of the listed symbols from the listed date on. Other symbols are not sorted."""
-    return from_days(market_52_week(landed.join(earliest.select(SYMBOL), SYMBOL, "left_semi")), earliest)
+    """The 52-week rows of the listed symbols from the listed date on.
+
+    Extremes are computed only over those bars and the ones that they look back on.
+    """
+    bars = daily_bars(landed).join(earliest.withColumnRenamed(DAY, "_since"), SYMBOL)
+    last_reader = F.expr(f"lead({DAY}, {LOOKBACK_BARS}) OVER ({BY_DAY})")
+    needed = bars.withColumn("_last_reader", last_reader).where("_last_reader IS NULL OR _last_reader >= _since")
+    return with_52_week_extremes(needed).where(f"has_extreme_dates AND {DAY} >= _since").select(*MARKET_COLUMNS)
 
 
 class BarTable:
@@ -64,7 +81,9 @@ class FiftyTwoWeekTable:
 
     def update(self, batch_no: int, landed: DataFrame, delivered: DataFrame) -> None:
         """Replace each symbol's rows from its earliest ``delivered`` bar on; ``landed`` includes those bars."""
-        earliest = earliest_days(delivered)
+        if self.change_log.has(batch_no):
+            return
+        earliest = materialize(earliest_days(delivered), "earliest_days")
         self.table.replace(batch_no, earliest, revised_52_week_rows(landed, earliest))
         before = from_days(self.table.read(through=batch_no - 1), earliest)
         self.change_log.append(batch_no, keyed_changes(before, self.table.read_step(batch_no), [SYMBOL, DAY]))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemart import schemas
-from tapemart.functions.validity import END, START
+from tapemart.functions.validity import CURRENT, END, START
 from tapemart.incremental.histories import symbols_to_revisit
 from tapemart.incremental.prices import earliest_days, revised_52_week_rows
 from tapemart.operators.changes import count_changes
 from tapemart.operators.history import merge_history
+from tapemart.operators.joins import with_keys_in
 from tapemart.plans import bronze, gold, reports, silver
 from tapemart.plans.entities import resolve_entity
 from tapemart.plans.prices import DAY, SYMBOL
@@ -90,17 +91,20 @@ class StarSchema:
         """
 
         def counts(citations: DataFrame, companies: DataFrame) -> DataFrame:
-            matches = resolve_entity(citations, companies, "sk_company_id", how="inner")
-            return matches.selectExpr("company_id", "sk_company_id", "1L AS filing_count")
+            return gold.filing_counts(resolve_entity(citations, companies, "sk_company_id", how="inner"), companies)
 
         changed = self.dim_company.read_step(batch_no)
-        added = materialize(counts(self.filing_citations.read_step(batch_no), self.dim_company.read()), "filings")
+        changed_ids = changed.where(CURRENT).select("company_id")
+        added = materialize(counts(self.filing_citations.read_step(batch_no), self.dim_company.read()), "new_counts")
         recounted = counts(self.filing_citations.read(through=batch_no - 1), changed)
-        stored = self.filing_counts.read()
-        carried = stored.join(added, "company_id", "left_semi").join(changed, "company_id", "left_anti")
-        totals = added.union(recounted).union(carried).groupBy("company_id", "sk_company_id")
-        scope = added.select("company_id").union(changed.select("company_id"))
-        self.filing_counts.replace(batch_no, scope, totals.agg(F.sum("filing_count").alias("filing_count")))
+        unchanged = self.filing_counts.read().join(changed_ids, "company_id", "left_anti")
+        totals = (
+            added.union(recounted)
+            .union(with_keys_in(unchanged, added, ["company_id"]))
+            .groupBy("company_id", "sk_company_id")
+            .agg(F.sum("filing_count").alias("filing_count"))
+        )
+        self.filing_counts.replace(batch_no, changed_ids.union(added.select("company_id")), totals)
 
     def _versions(self, through: int) -> DataFrame:
         return gold.attach_filings(self.dim_security.read(through), self.filing_counts.read(through))

@@ -6,6 +6,7 @@ Every pass is written to the shared folder, so a lost executor costs at most one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemart.operators.skew import splittable
 from tapemart.session import materialize
 
 
@@ -17,7 +18,7 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
     alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     members = memberships.select(F.col(link).alias("link"), F.col(node).alias("child")).distinct()
-    edges = members.join(members.groupBy("link").agg(F.min("child").alias("parent")), "link")
+    edges = members.join(splittable(members.groupBy("link").agg(F.min("child").alias("parent"))), "link")
     while True:
         edges = materialize(edges.where("child != parent").select("child", "parent").distinct(), "edges")
         if _are_stars(edges):
@@ -28,12 +29,13 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each child to its parent's lowest parent."""
     grandparents = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("lowest"))
-    return edges.join(grandparents, "parent", "left").selectExpr("child", "coalesce(lowest, parent) AS parent")
+    joined = edges.join(splittable(grandparents), "parent", "left")
+    return joined.selectExpr("child", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each child, and all its other parents, to its lowest parent."""
-    lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"))
+    lowest = splittable(edges.groupBy("child").agg(F.min("parent").alias("lowest")))
     return edges.join(lowest, "child").selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
 
 

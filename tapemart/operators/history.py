@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemart.functions.times import epoch_seconds, timestamp_text
 from tapemart.functions.validity import CURRENT, END, START, ever_valid, is_current, version_end
+from tapemart.operators.joins import with_keys_in
 from tapemart.operators.neighbours import Ordering, with_neighbours
 
 SECONDS_PER_HOUR = 3600
@@ -36,7 +37,7 @@ def merge_history(history: DataFrame, records: DataFrame, keys: Sequence[str]) -
 
     A late record takes its place by its own time and shortens the version before it.
     """
-    earlier = history.join(records.select(*keys), list(keys), "left_semi")
+    earlier = with_keys_in(history, records, keys)
     return build_history(records.union(earlier.select(*records.columns)), keys)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapemart.functions.times import epoch_seconds, first_midnight
 from tapemart.functions.validity import END, START, ever_valid, valid_at
-from tapemart.operators.skew import spread_out
+from tapemart.operators.skew import splittable, spread_out
 
 # Widths of the time cells as powers of two seconds: 9 minutes, 9 hours, 24 days and all of time.
 _CELL_BITS = (9, 15, 21, 40)
@@ -43,7 +43,7 @@ def join_as_of(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str,
     """
     if how == "left":
         answers = join_as_of(df.select(*keys, at).distinct(), history, keys, at)
-        return df.join(answers, [*keys, at], "left")
+        return df.join(splittable(answers), [*keys, at], "left")
     if how != "inner":
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     versions = (

@@ -1,16 +1,16 @@
 """Equality joins with lookups and dimensions, and row repetition without a join.
 
-No join carries a broadcast hint: Spark broadcasts a side only when it has measured it to be small,
+None carries a broadcast hint: Spark broadcasts a side only when it has measured it to be small,
 and otherwise shuffles and splits skewed partitions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemart.operators.aggregates import ROW_COUNT
-from tapemart.operators.skew import spread_out
+from tapemart.operators.skew import splittable, spread_out
 
 # The most copies of one row that are made in one place.
 COPIES_PER_CHUNK = 1024
@@ -25,15 +25,21 @@ def lookup(df: DataFrame, column: str, table: DataFrame, code: str, name: str) -
     return df.join(names, column).drop(column).withColumnRenamed("_name", column)
 
 
+def with_keys_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``other``. A key may be hot on either side."""
+    return df.join(splittable(other.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def join_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Join a pre-aggregated fact to pre-aggregated dimensions, each on the key it is listed under.
 
     Every side says in ``row_count`` how many rows each of its rows stands for. The counts are
-    multiplied, so repeated keys weigh what they would in a plain join without producing the rows.
+    multiplied, so repeated keys weigh what they would in a plain join without producing the rows. The
+    product is a double, which cannot overflow however many copies there are.
     """
     for key, dimension in dimensions.items():
-        joined = fact.join(dimension.withColumnRenamed(ROW_COUNT, "_copies"), key)
-        fact = joined.withColumn(ROW_COUNT, F.expr(f"{ROW_COUNT} * _copies")).drop("_copies")
+        joined = fact.join(splittable(dimension.withColumnRenamed(ROW_COUNT, "_copies")), key)
+        fact = joined.withColumn(ROW_COUNT, F.expr(f"{ROW_COUNT} * double(_copies)")).drop("_copies")
     return fact
 
 

@@ -7,6 +7,8 @@ UNSPLIT_BYTES = "spark.tapemart.unsplitInputBytes"
 # Half of what Spark hands to a single scan task.
 DEFAULT_UNSPLIT_BYTES = 64 * 2**20
 
+_MORE_THAN_ANY_STAGE_HAS = 2**24
+
 
 def may_have_hot_key(df: DataFrame) -> bool:
     """False only if all that ``df`` reads is within ``spark.tapemart.unsplitInputBytes``.
@@ -27,3 +29,13 @@ def spread_out(df: DataFrame, *columns: str) -> DataFrame:
     spark = df.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(partitions, *columns)
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join, on its grouping key, with rows in which that key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. It would
+    reuse the aggregate's partitioning instead and send the hot key to one task. This hides that
+    partitioning, and merges nothing.
+    """
+    return per_key.coalesce(_MORE_THAN_ANY_STAGE_HAS)

@@ -18,6 +18,9 @@ BAR_PRECEDENCE = ("dm_vol", "dm_close", "dm_high", "dm_low")
 # The published 52 weeks are this many bars, however long they took to trade.
 FRAME_BARS = 365
 
+# Twelve months hold up to 367 days, so a bar this far back can still date an extreme.
+LOOKBACK_BARS = 366
+
 LOW = "fifty_two_week_low"
 HIGH = "fifty_two_week_high"
 MARKET_COLUMNS = (LOW, HIGH, *BAR_COLUMNS, f"{LOW}_date", f"{HIGH}_date")
@@ -51,10 +54,9 @@ def with_52_week_extremes(bars: DataFrame) -> DataFrame:
     365 bars of weekday trading span about 17 months, so an extreme can be older than twelve months.
     Its date is then null, and ``has_extreme_dates`` is false.
     """
-    # Twelve months hold up to 367 days, so two bars beyond the frame can still date an extreme.
-    beyond = {
+    beyond_frame = {
         f"_back_{back}": F.expr(f"lag(struct({DAY}, dm_low, dm_high), {back}) OVER ({BY_DAY})")
-        for back in (FRAME_BARS + 1, FRAME_BARS)
+        for back in (LOOKBACK_BARS, FRAME_BARS)
     }
     extremes = {
         LOW: rolling_min("dm_low", FRAME_BARS, dated=True),
@@ -64,14 +66,15 @@ def with_52_week_extremes(bars: DataFrame) -> DataFrame:
     }
 
     def first_seen(extreme: str, price: str) -> Column:
-        candidates = [(f"{bar}.{price}", f"{bar}.{DAY}") for bar in beyond]
+        """The first date in the twelve months among those that can hold the extreme, oldest first."""
+        candidates = [(f"{bar}.{price}", f"{bar}.{DAY}") for bar in beyond_frame]
         candidates += [(name, f"{name}_date") for name in (extreme, f"_year_{extreme}")]
         cases = [
             f"WHEN {value} = {extreme} AND {day} >= add_months({DAY}, -12) THEN {day}" for value, day in candidates
         ]
         return F.expr(f"CASE {' '.join(cases)} END AS {extreme}_date")
 
-    rows = with_extremes(bars.withColumns(beyond), SYMBOL, DAY, extremes)
+    rows = with_extremes(bars.withColumns(beyond_frame), SYMBOL, DAY, extremes)
     dated = F.expr(f"(_year_{LOW} <= {LOW} AND _year_{HIGH} >= {HIGH}) IS TRUE AS has_extreme_dates")
     return rows.select(*bars.columns, LOW, HIGH, first_seen(LOW, "dm_low"), first_seen(HIGH, "dm_high"), dated)
 

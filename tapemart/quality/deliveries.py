@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemart.operators.joins import with_keys_in
 from tapemart.plans import bronze, layouts
 from tapemart.plans.prices import DAY, SYMBOL, daily_bars
 
@@ -18,6 +19,7 @@ def delivery_lateness(lines: DataFrame) -> DataFrame:
     latest earlier posting, and so the least delay that a watermark would have to allow.
     """
     tagged = bronze.tag_lines(lines).where(F.col("rec_type").isin(*layouts.BODIES))
+    instants = tagged.groupBy("batch_no", "rec_type", "pts").agg(F.count("*").alias("copies"))
     earlier = "ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     marks = (
         tagged.groupBy("batch_no")
@@ -25,11 +27,11 @@ def delivery_lateness(lines: DataFrame) -> DataFrame:
         .selectExpr("batch_no", f"max(latest) OVER ({earlier}) AS reached")
     )
     return (
-        tagged.join(marks, "batch_no")
+        instants.join(marks, "batch_no")
         .groupBy("batch_no", "rec_type")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count_if(pts < reached) AS late_count"),
+            F.expr("sum(copies) AS line_count"),
+            F.expr("sum(if(pts < reached, copies, 0)) AS late_count"),
             F.expr("bigint(max(datediff(date(reached), date(pts))) FILTER (WHERE pts < reached)) AS max_days_late"),
         )
     )
@@ -41,7 +43,7 @@ def split_adjustments(daily_market: DataFrame, delivered: DataFrame) -> DataFram
     Their 52-week extremes mix both scales until the old bars leave the frame. ``factor`` is the
     median of landed close over delivered close, so 2 for a two-for-one split.
     """
-    landed = daily_bars(daily_market.join(delivered.select(SYMBOL, DAY).distinct(), [SYMBOL, DAY], "left_semi"))
+    landed = daily_bars(with_keys_in(daily_market, delivered, [SYMBOL, DAY]))
     resent = daily_bars(delivered).selectExpr(SYMBOL, DAY, "dm_close AS new_close")
     return (
         landed.join(resent, [SYMBOL, DAY])

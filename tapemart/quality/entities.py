@@ -9,6 +9,7 @@ from tapemart.functions.validity import END, START
 from tapemart.operators.fuzzy import near_matches
 from tapemart.operators.history import unbroken_runs
 from tapemart.operators.intervals import join_as_of
+from tapemart.operators.skew import splittable
 from tapemart.plans.entities import CITATION, citation, with_citations
 from tapemart.session import materialize
 
@@ -39,7 +40,7 @@ def entity_resolution_audit(security: DataFrame, financial: DataFrame, companies
     citing = tagged[0].union(tagged[1]).groupBy("rec_type", CITATION, "cik", "pts").agg(F.count("*").alias("records"))
     citing = materialize(citing, "citations")
     candidates = with_citations(companies).select(CITATION, START, END)
-    first_starts = candidates.groupBy(CITATION).agg(F.min(START).alias("first_start"))
+    first_starts = splittable(candidates.groupBy(CITATION).agg(F.min(START).alias("first_start")))
     matches = (
         join_as_of(citing, candidates, [CITATION], "pts")
         .groupBy("rec_type", CITATION, "pts")

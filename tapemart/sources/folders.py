@@ -8,6 +8,7 @@ ever renamed or removed.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,7 +58,7 @@ def read_parquet(spark: SparkSession, folders: Iterable[str], schema: str) -> Da
 
 
 def _label(folder: str) -> str:
-    return folder.rpartition("/")[2].rpartition("_")[0]
+    return basename(folder).rpartition("_")[0]
 
 
 @dataclass(frozen=True)

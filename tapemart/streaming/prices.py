@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemart.operators.aggregates import keep_first
+from tapemart.operators.joins import with_keys_in
 from tapemart.plans import bronze
 from tapemart.plans.prices import (
     BAR_PRECEDENCE,
@@ -16,6 +17,7 @@ from tapemart.plans.prices import (
     usable_bars,
     with_security_version,
 )
+from tapemart.session import materialize
 from tapemart.sources.streams import run_available, upsert_updates
 from tapemart.sources.tables import KeyedTable
 
@@ -90,26 +92,31 @@ class ExchangeTurnover:
         """Update the weeks for which bars have arrived."""
         bar = F.struct(*BAR_PRECEDENCE)
         winners = F.array(*[F.max(F.when(F.weekday(DAY) == weekday, bar)) for weekday in range(DAYS_PER_WEEK)])
-        weeks = (
-            with_security_version(usable_bars(bars), self._securities, "exchange_id")
-            .groupBy(F.trunc(DAY, "week").alias("week_start"), SYMBOL, "exchange_id")
-            .agg(F.array_compact(winners).alias("winners"))
+        weeks = usable_bars(bars).groupBy(F.trunc(DAY, "week").alias("week_start"), SYMBOL).agg(winners.alias("days"))
+        run_available(weeks, self._checkpoint, self._store, "update")
+
+    def _store(self, weeks: DataFrame, micro_batch: int) -> None:
+        # Writing the updates out advances the state even if no security matches them.
+        bars = (
+            materialize(weeks, "winning_bars")
+            .selectExpr(SYMBOL, "week_start", "posexplode(days) AS (weekday, bar)")
+            .where("bar IS NOT NULL")
+            .withColumn(DAY, F.expr("week_start + weekday"))
         )
-        totals = {"volume": _total("bar.dm_vol"), "turnover": _total("bar.dm_close * bar.dm_vol")}
-        shares = weeks.withColumns({"bars": F.size("winners").cast("bigint"), **totals}).drop("winners")
-        run_available(shares, self._checkpoint, self._store, "update")
-
-    def _store(self, shares: DataFrame, micro_batch: int) -> None:
-        upsert_updates(self._shares, shares, micro_batch)
-        week = self.table.keys
-        touched = self._shares.read_step(micro_batch).select(*week).distinct()
-        sums = [F.sum(total).alias(total) for total in ("bars", "volume", "turnover")]
-        self.table.upsert(micro_batch, self._shares.read().join(touched, week, "left_semi").groupBy(*week).agg(*sums))
-
+        shares = (
+            with_security_version(bars, self._securities, "exchange_id")
+            .groupBy(*self._shares.keys)
+            .agg(
+                F.expr("count(*) AS bars"),
+                F.expr("sum(bar.dm_vol) AS volume"),
+                F.expr("sum(bar.dm_close * bar.dm_vol) AS turnover"),
+            )
+        )
+        self._shares.upsert(micro_batch, shares)
 
-def _total(term: str) -> Column:
-    """Sum a term over a week's winning bars as SQL does: skipping nulls, and null if all are."""
-    return F.expr(f"aggregate(winners, double(NULL), (total, bar) -> coalesce(total + {term}, total, {term}))")
+        touched = with_keys_in(self._shares.read(), self._shares.read_step(micro_batch), self.table.keys)
+        sums = [F.sum(total).alias(total) for total in ("bars", "volume", "turnover")]
+        self.table.upsert(micro_batch, touched.groupBy(*self.table.keys).agg(*sums))
 
 
 class PricedPostings:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tapemart.operators.joins import with_keys_in
 from tapemart.plans import gold, reports
 from tapemart.plans.marts import Marts
 from tapemart.registry import all_queries
@@ -50,3 +51,14 @@ def test_the_report_needs_no_broadcast_no_python_and_no_further_shuffle_of_bars(
     assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Broadcast", "Python"))
     exchanges = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
     assert sum("dm_date" in exchange for exchange in exchanges) == 2
+
+
+def test_a_join_with_an_aggregate_splits_a_hot_key(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(50_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    kept = with_keys_in(rows, rows.where("id < 25"), ["key"])
+    assert len(kept.collect()) == 45_003
+    assert "SortMergeJoin(skew=true)" in plan_of(kept)

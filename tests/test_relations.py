@@ -37,7 +37,7 @@ def test_repeated_dimension_keys_multiply_the_weight(spark):
         "a": frame(spark, [(1, 2), (2, 1)], "a int, row_count int"),
         "b": frame(spark, [(1, 3), (2, 1)], "b int, row_count int"),
     }
-    assert_same_rows(join_dimensions(fact, dimensions), [(1, 1, 60)])
+    assert_same_rows(join_dimensions(fact, dimensions), [(1, 1, 60.0)])
 
 
 def test_a_much_repeated_row_is_written_by_many_tasks(spark):
