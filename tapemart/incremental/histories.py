@@ -14,6 +14,7 @@ from tapemart.operators.joins import with_keys_in
 from tapemart.plans import bronze, silver
 from tapemart.plans.entities import CITATION, citation, with_citations
 from tapemart.session import materialize, run_together
+from tapemart.sources.archive import with_batch_no
 from tapemart.sources.tables import AppendTable, KeyedTable
 
 _LOGGED_COLUMNS = ("symbol", "company_id", "company_name", *VALIDITY)
@@ -80,7 +81,7 @@ class SecurityHistory:
 
         before = self.table.read(through=batch_no - 1).join(symbols, "symbol", "left_semi")
         changes = count_changes(before, self.table.read_step(batch_no), _LOGGED_COLUMNS)
-        self.change_log.append(batch_no, changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+        self.change_log.append(batch_no, with_batch_no(changes, batch_no))
 
 
 class QuarterlyFilings:

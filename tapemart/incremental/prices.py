@@ -1,10 +1,13 @@
 """The stored bars and the stored 52-week table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemart import schemas
 from tapemart.operators.changes import keyed_changes
+from tapemart.plans import bronze
 from tapemart.plans.prices import (
     BY_DAY,
     DAY,
@@ -13,10 +16,10 @@ from tapemart.plans.prices import (
     SYMBOL,
     daily_bars,
     market_52_week,
-    usable_bars,
     with_52_week_extremes,
 )
-from tapemart.session import materialize
+from tapemart.session import materialize, run_together
+from tapemart.sources.archive import with_batch_no
 from tapemart.sources.tables import INITIAL_STEP, AppendTable, KeyedTable, MonthlyTable
 
 
@@ -49,23 +52,33 @@ class BarTable:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self.table = MonthlyTable(spark, f"{root}/bars", f"{schemas.BARS}, batch_no bigint, origin string", DAY)
+        self.quarantine = AppendTable(spark, f"{root}/rejects", schemas.REJECTS)
 
     def start(self, daily_market: DataFrame) -> None:
         """Store the final bars of what has landed so far."""
         bars = daily_bars(daily_market).selectExpr("*", "bigint(NULL) AS batch_no", "'kept' AS origin")
         self.table.replace(INITIAL_STEP, bars)
 
+    def load(self, batch_no: int, lines: DataFrame) -> None:
+        """Set a delivery's malformed price lines aside and upsert the bars of the others."""
+        run_together(
+            self._spark,
+            partial(self.quarantine.append, batch_no, bronze.price_line_rejects(lines)),
+            partial(self.upsert, batch_no, bronze.price_bars(lines)),
+        )
+
     def upsert(self, batch_no: int, delivered: DataFrame) -> None:
         """Apply a delivery, reading and writing only the months that it has bars for."""
-        stored = self.table.read(self.table.months_of(usable_bars(delivered)))
-        key = [SYMBOL, DAY]
-        paired = stored.select(*key, F.struct("*").alias("old")).join(
-            daily_bars(delivered).withColumn("batch_no", F.lit(batch_no).cast("bigint")), key, "full"
-        )
-        origin = F.expr("if(old.origin != 'inserted', 'replaced', 'inserted')")
+        if self.table.has(batch_no):
+            return
+        new = materialize(with_batch_no(daily_bars(delivered), batch_no), "delivered_bars")
+        old = self.table.read(self.table.months_of(new)).select(SYMBOL, DAY, F.struct("*").alias("old"))
+        paired = old.join(new, [SYMBOL, DAY], "full")
+        paired = paired.withColumn("origin", F.expr("if(old.origin != 'inserted', 'replaced', 'inserted')"))
         row = F.when(F.isnull("batch_no"), F.col("old")).otherwise(F.struct(*self.table.columns))
-        self.table.replace(batch_no, paired.withColumn("origin", origin).select(row.alias("row")).select("row.*"))
+        self.table.replace(batch_no, paired.select(row.alias("row")).select("row.*"))
 
 
 class FiftyTwoWeekTable:

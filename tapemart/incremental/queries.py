@@ -52,10 +52,10 @@ def quarterly_filings(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert each delivery of price files into the stored bars, and return the final table."""
     archive = Archive(spark, folder)
-    bars, delivered = BarTable(spark, scratch_folder(spark, "bars")), _delivered_bars(archive)
+    bars = BarTable(spark, scratch_folder(spark, "bars"))
     bars.start(archive.daily_market)
-    for batch_no in delivery_numbers(delivered):
-        bars.upsert(batch_no, delivery(delivered, batch_no))
+    for batch_no in delivery_numbers(archive.price_lines):
+        bars.load(batch_no, delivery(first_uploads(archive.price_lines), batch_no))
     return bars.table.read()
 
 

@@ -16,6 +16,7 @@ from tapemart.plans import bronze, gold, reports, silver
 from tapemart.plans.entities import resolve_entity
 from tapemart.plans.prices import DAY, SYMBOL
 from tapemart.session import materialize, run_together
+from tapemart.sources.archive import with_batch_no
 from tapemart.sources.tables import INITIAL_STEP, AppendTable, KeyedTable
 
 _FILING_CITATIONS = "pts timestamp_ntz, cik bigint, company_name string"
@@ -123,6 +124,6 @@ class StarSchema:
 
         def store(name: str) -> None:
             report = reports.ranked_report(totals, reports.REPORT_GROUPS[name])
-            self.reports[name].append(batch_no, report.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+            self.reports[name].append(batch_no, with_batch_no(report, batch_no))
 
         run_together(self._spark, *[partial(store, name) for name in self.reports])

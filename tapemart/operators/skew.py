@@ -7,22 +7,27 @@ UNSPLIT_BYTES = "spark.tapemart.unsplitInputBytes"
 # Half of what Spark hands to a single scan task.
 DEFAULT_UNSPLIT_BYTES = 64 * 2**20
 
+_TINY_BYTES = 4 * 2**20
+_ROW_GROUP_BYTES = 32 * 2**20
 _MORE_THAN_ANY_STAGE_HAS = 2**24
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """The size of all files that ``df`` reads, found without a job. A source of unknown size counts as huge."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def may_have_hot_key(df: DataFrame) -> bool:
     """False only if all that ``df`` reads is within ``spark.tapemart.unsplitInputBytes``.
 
-    Even if one key held all of such an input, it would be an ordinary load for one task. The sizes
-    are those of the files, so no job runs; Spark reports a source of unknown size as huge.
+    Even if one key held all of such an input, it would be an ordinary load for one task.
     """
-    limit = int(df.sparkSession.conf.get(UNSPLIT_BYTES, str(DEFAULT_UNSPLIT_BYTES)))
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) > limit
+    return _input_bytes(df) > int(df.sparkSession.conf.get(UNSPLIT_BYTES, str(DEFAULT_UNSPLIT_BYTES)))
 
 
 def spread_out(df: DataFrame, *columns: str) -> DataFrame:
-    """Hash rows over the whole cluster ahead of a step that multiplies them.
+    """Hash rows over the whole cluster ahead of a step that multiplies them or is costly per row.
 
     The number of partitions is fixed, because adaptive execution would merge the still small ones.
     """
@@ -31,6 +36,18 @@ def spread_out(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(partitions, *columns)
 
 
+def spread_if_few_files(scan: DataFrame, *columns: str) -> DataFrame:
+    """Spread a mid-sized table that has fewer files than the cluster has cores.
+
+    Parquet splits only between row groups, so one task could end up parsing all of it. A tiny table
+    is not worth the shuffle, and a large one has row groups enough.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if _TINY_BYTES < _input_bytes(scan) < cores * _ROW_GROUP_BYTES and len(scan.inputFiles()) < cores:
+        return spread_out(scan, *columns)
+    return scan
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join, on its grouping key, with rows in which that key may be hot.
 

@@ -6,7 +6,7 @@ Histories come with ``end_timestamp`` as text, so that any client can fetch the
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemart.operators.history import with_end_as_text
-from tapemart.plans import gold, reports
+from tapemart.plans import bronze, gold, reports
 from tapemart.plans.marts import Marts
 
 
@@ -26,6 +26,11 @@ def bronze_company(spark: SparkSession, folder: str) -> DataFrame:
     return Marts(spark, folder).company
 
 
+def bronze_company_padded(spark: SparkSession, folder: str) -> DataFrame:
+    """Company records with every text field exactly as wide as the feed sent it."""
+    return bronze.bronze_company(Marts(spark, folder).shared, trim=False)
+
+
 def bronze_security(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed security records as typed columns."""
     return Marts(spark, folder).security

@@ -1,18 +1,6 @@
 SELECT pts,
-    trim(substr(line, 19, 60), ' ') AS company_name,
-    trim(substr(line, 79, 10), ' ') AS cik,
-    trim(substr(line, 89, 4), ' ') AS status,
-    trim(substr(line, 93, 2), ' ') AS industry_id,
-    trim(substr(line, 95, 4), ' ') AS sp_rating,
-    CASE WHEN regexp_full_match(substr(line, 99, 8), '[0-9]{8}') AND substr(line, 99, 4) <> '0000'
-        THEN try_strptime(substr(line, 99, 8), '%Y%m%d')::DATE END AS founding_date,
-    trim(substr(line, 107, 80), ' ') AS address_line1,
-    trim(substr(line, 187, 80), ' ') AS address_line2,
-    trim(substr(line, 267, 12), ' ') AS postal_code,
-    trim(substr(line, 279, 25), ' ') AS city,
-    trim(substr(line, 304, 20), ' ') AS state_province,
-    trim(substr(line, 324, 24), ' ') AS country,
-    trim(substr(line, 348, 46), ' ') AS ceo_name,
-    trim(substr(line, 394, 150), ' ') AS description
-FROM finwire_shared
-WHERE rec_type = 'CMP'
+    trim(COLUMNS(['company_name', 'cik', 'status', 'industry_id', 'sp_rating']), ' '),
+    founding_date,
+    trim(COLUMNS(['address_line1', 'address_line2', 'postal_code', 'city', 'state_province', 'country']), ' '),
+    trim(COLUMNS(['ceo_name', 'description']), ' ')
+FROM bronze_company_padded

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemart import schemas
+from tapemart.operators.skew import spread_if_few_files
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,12 @@ class Archive:
     @cached_property
     def finwire(self) -> DataFrame:
         """Lines of the fixed-width company, security and filing feed."""
-        return self._read("finwire", schemas.UPLOAD_LINES)
+        return spread_if_few_files(self._read("finwire", schemas.UPLOAD_LINES), "line_no")
 
     @cached_property
     def price_lines(self) -> DataFrame:
         """Lines of the price files that have not been loaded yet."""
-        return self._read("price_lines", schemas.UPLOAD_LINES)
+        return spread_if_few_files(self._read("price_lines", schemas.UPLOAD_LINES), "line_no")
 
     @cached_property
     def daily_market(self) -> DataFrame:
@@ -62,6 +63,11 @@ def delivery(feed: DataFrame, batch_no: int) -> DataFrame:
     return feed.where(F.col("batch_no") == batch_no)
 
 
+def with_batch_no(rows: DataFrame, batch_no: int) -> DataFrame:
+    """Stamp rows with the number of a delivery."""
+    return rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+
+
 def first_uploads(lines: DataFrame) -> DataFrame:
     """The lines that a load accepts: those of the first upload under each file name."""
     first = lines.groupBy("file_name").agg(F.min("batch_no").alias("batch_no"))
