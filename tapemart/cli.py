@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tapemart.jobs import ingest, refresh, summaries
+from tapemart.jobs import ingest, merge, refresh, summaries
 from tapemart.registry import all_queries
 from tapemart.session import build_session
 from tapemart.sources.warehouse import Warehouse
@@ -22,6 +22,7 @@ _OPTIONS = {
     "industry": {"required": True, "help": "Parquet table of industry codes"},
     "strict": {"action": "store_true", "help": "fail on a malformed line instead of setting it aside"},
     "keep-padding": {"action": "store_true", "help": "leave the spaces around text fields"},
+    "layer": {"choices": (refresh.GOLD, merge.MERGED), "default": refresh.GOLD, "help": "which pair of reports"},
     "archive": {"required": True, "help": "folder of the five input tables"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -70,16 +71,21 @@ def _run(args: argparse.Namespace) -> None:
     refresh.run_all(_warehouse(args), args.finwire, args.prices, args.batch_no, *_lookup_sources(args))
 
 
+def _merge(args: argparse.Namespace) -> None:
+    """Update a second pair of reports from the deliveries loaded since the last merge, without a rebuild."""
+    merge.merge_deliveries(_warehouse(args))
+
+
 def _reports(args: argparse.Namespace) -> None:
     """Show the two published reports."""
-    reports = summaries.published_reports(_warehouse(args))
+    reports = summaries.published_reports(_warehouse(args), args.layer)
     reports.orderBy("report", "fifty_two_week_high_rank").show(_SHOWN_ROWS, truncate=False)
 
 
 def _retired(args: argparse.Namespace) -> None:
     """Print the folders of editions that are no longer published, for a retention job to remove."""
     warehouse = _warehouse(args)
-    for layer in (refresh.LOOKUPS, refresh.BRONZE, refresh.SILVER, refresh.GOLD):
+    for layer in (refresh.LOOKUPS, refresh.BRONZE, refresh.SILVER, refresh.GOLD, merge.MERGED):
         for folder in warehouse.retired_folders(layer):
             print(folder)
 
@@ -116,7 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     add("silver", _silver, *_WAREHOUSE)
     add("gold", _gold, *_WAREHOUSE)
     add("run", _run, *_WAREHOUSE, *_DELIVERY, *_LOOKUPS)
-    add("reports", _reports, *_WAREHOUSE)
+    add("merge", _merge, *_WAREHOUSE)
+    add("reports", _reports, *_WAREHOUSE, "layer")
     add("retired", _retired, *_WAREHOUSE)
     add("list", _list)
     add("query", _query, "archive", "output").add_argument("name", choices=all_queries(), metavar="name")

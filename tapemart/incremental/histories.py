@@ -68,6 +68,7 @@ class SecurityHistory:
         """Take in a delivery's company and security records and log the effect on the history."""
         if self.change_log.has(batch_no):
             return
+        self.companies.table.require_no_later_step(batch_no)
         run_together(
             self._spark,
             partial(self.companies.merge, batch_no, lines),

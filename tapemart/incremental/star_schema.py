@@ -55,10 +55,15 @@ class StarSchema:
         """Take in the bars that landed before the first delivery."""
         self.landed_bars.append(INITIAL_STEP, daily_market)
 
+    def has(self, batch_no: int) -> bool:
+        """Whether a delivery has been carried all the way to the reports."""
+        return all(report.has(batch_no) for report in self.reports.values())
+
     def merge(self, batch_no: int, lines: DataFrame, bars: DataFrame) -> None:
         """Carry one delivery of feed lines and price bars through to the reports."""
-        if all(report.has(batch_no) for report in self.reports.values()):
+        if self.has(batch_no):
             return
+        self.dim_company.require_no_later_step(batch_no)
         shared = bronze.finwire_shared(lines)
         run_together(
             self._spark,

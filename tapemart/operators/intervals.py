@@ -18,25 +18,34 @@ _CELL_BITS = (9, 15, 21, 40)
 
 
 def _cell(seconds: str, bits: int) -> str:
+    """SQL for the number of the cell of one width that holds a second; widths share no numbers."""
     return f"shiftright({seconds}, {bits}) * 64 + {bits}"
 
 
-_CELLS_OF_INSTANT = "explode(array({}))".format(", ".join(_cell("_second", bits) for bits in _CELL_BITS))
-_CELLS_OF_VERSION = "explode(array_distinct(CASE {} END))".format(
-    " ".join(
+def _in_instant_cells(df: DataFrame, at: str) -> DataFrame:
+    """Repeat each row for the ``_cell`` of every width that holds its instant."""
+    cells = ", ".join(_cell("_second", bits) for bits in _CELL_BITS)
+    timed = df.withColumn("_second", epoch_seconds(at))
+    return timed.selectExpr("*", f"explode(array({cells})) AS _cell").drop("_second")
+
+
+def _in_version_cells(history: DataFrame) -> DataFrame:
+    """Repeat each version for the one or two ``_cell`` values that it touches at the narrowest width it fits."""
+    by_length = " ".join(
         f"WHEN _last - _first < {2**bits} THEN array({_cell('_first', bits)}, {_cell('_last', bits)})"
         for bits in _CELL_BITS
     )
-)
+    timed = history.where(ever_valid()).withColumns({"_first": epoch_seconds(START), "_last": epoch_seconds(END)})
+    return timed.selectExpr("*", f"explode(array_distinct(CASE {by_length} END)) AS _cell").drop("_first", "_last")
 
 
 def join_as_of(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str, how: str = "inner") -> DataFrame:
     """Attach to each row every version of its key that is valid at its timestamp ``at``.
 
     Joining on the key alone would compare every row of a busy key with every one of its versions.
-    Here a version is filed under the one or two time cells, of the narrowest width that fits it,
-    which it touches, and a row looks into the one cell of each width that holds its instant. So a
-    row meets few versions beyond those it matches, however long or bursty the history is.
+    Here time is cut into cells of four widths. A version is filed under cells about as wide as it is
+    long, and a row looks into one cell of each width. So a row meets few versions beyond those it
+    matches, however long or bursty the history is.
 
     A left join looks up each distinct key and instant once and joins the answers back on both,
     which spreads a hot key over its instants.
@@ -46,18 +55,9 @@ def join_as_of(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str,
         return df.join(splittable(answers), [*keys, at], "left")
     if how != "inner":
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    versions = (
-        history.where(ever_valid())
-        .withColumns({"_first": epoch_seconds(START), "_last": epoch_seconds(END)})
-        .withColumnsRenamed({START: "_start", END: "_end"})
-        .selectExpr("*", f"{_CELLS_OF_VERSION} AS _cell")
-    )
-    probes = df.withColumn("_second", epoch_seconds(at)).selectExpr("*", f"{_CELLS_OF_INSTANT} AS _cell")
-    return (
-        probes.join(versions, [*keys, "_cell"])
-        .where(valid_at(at, "_start", "_end"))
-        .drop("_cell", "_second", "_first", "_last", "_start", "_end")
-    )
+    versions = _in_version_cells(history).withColumnsRenamed({START: "_start", END: "_end"})
+    candidates = _in_instant_cells(df, at).join(versions, [*keys, "_cell"])
+    return candidates.where(valid_at(at, "_start", "_end")).drop("_cell", "_start", "_end")
 
 
 def join_on_day(df: DataFrame, history: DataFrame, keys: Sequence[str], day: str, how: str = "inner") -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# How far apart the same day of two successive years is in the numbering of ``_day_number``.
 _YEAR_SPAN = 1000
 
 

@@ -32,7 +32,7 @@ def finwire_shared(lines: DataFrame) -> DataFrame:
 
 
 def _records(shared: DataFrame, tag: str, trim: bool) -> DataFrame:
-    """The well-formed records of one tag. Columns that ``shared`` has beyond its own three lead."""
+    """The well-formed records of one tag. Any further columns of ``shared`` are kept in front."""
     carried = [column for column in shared.columns if column not in (LINE, "rec_type", "pts")]
     layout = layouts.BODIES[tag]
     records = extract_fields(route_records(shared, [tag])[tag], layout, trim)
@@ -89,14 +89,10 @@ def check_price_lines(lines: DataFrame) -> DataFrame:
     return _excuse_blanks(split_fields(lines, layouts.PRICE_BAR, layouts.PRICE_SEPARATOR))
 
 
-def sound_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that are neither blank nor malformed."""
-    return checked.where(F.isnull(BAD_FIELD) & ~is_blank(F.col(LINE)))
-
-
 def price_bars(lines: DataFrame) -> DataFrame:
     """The bars of the sound price lines, with the file and delivery that brought them."""
-    return sound_lines(check_price_lines(lines)).select("file_name", "batch_no", *BAR_COLUMNS)
+    sound = check_price_lines(lines).where(F.isnull(BAD_FIELD) & ~is_blank(F.col(LINE)))
+    return sound.select("file_name", "batch_no", *BAR_COLUMNS)
 
 
 def price_line_rejects(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemart.functions.parsing import finite
+from tapemart.functions.validity import END, START
 from tapemart.operators.aggregates import keep_greatest
 from tapemart.operators.intervals import join_on_day
 from tapemart.operators.rolling import rolling_max, rolling_min, with_extremes
@@ -75,6 +76,7 @@ def with_52_week_extremes(bars: DataFrame) -> DataFrame:
         return F.expr(f"CASE {' '.join(cases)} END AS {extreme}_date")
 
     rows = with_extremes(bars.withColumns(beyond_frame), SYMBOL, DAY, extremes)
+    # An extreme lies in the twelve months exactly if they reach it; this spares filters the search above.
     dated = F.expr(f"(_year_{LOW} <= {LOW} AND _year_{HIGH} >= {HIGH}) IS TRUE AS has_extreme_dates")
     return rows.select(*bars.columns, LOW, HIGH, first_seen(LOW, "dm_low"), first_seen(HIGH, "dm_high"), dated)
 
@@ -97,5 +99,5 @@ def market_52_week(daily_market: DataFrame, frame: str = "bars") -> DataFrame:
 
 def with_security_version(bars: DataFrame, securities: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
     """Attach ``columns`` of the symbol's version that is valid at the midnight starting each bar's day."""
-    versions = securities.select(F.col("symbol").alias(SYMBOL), *columns, "effective_timestamp", "end_timestamp")
+    versions = securities.select(F.col("symbol").alias(SYMBOL), *columns, START, END)
     return join_on_day(bars, versions, [SYMBOL], DAY, how)

@@ -55,7 +55,7 @@ def delivery_numbers(first: DataFrame, *others: DataFrame) -> list[int]:
     numbers = first.select("batch_no")
     for feed in others:
         numbers = numbers.union(feed.select("batch_no"))
-    return sorted(row.batch_no for row in numbers.distinct().collect())
+    return sorted(row.batch_no for row in numbers.dropna().distinct().collect())
 
 
 def delivery(feed: DataFrame, batch_no: int) -> DataFrame:

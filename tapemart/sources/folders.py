@@ -17,6 +17,8 @@ from tapemart.session import unique_name
 
 MARKER = "_SUCCESS"
 
+_GLOB_CHARACTERS = "*?[]{}\\"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -68,6 +70,10 @@ class Commits:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        if any(character in self.path for character in _GLOB_CHARACTERS):
+            raise ValueError(f"Spark would read {self.path} as a pattern; avoid the characters {_GLOB_CHARACTERS}")
+
     def folders(self) -> dict[str, str]:
         """The folder of each label that has been committed."""
         finished = [marker.removesuffix(f"/{MARKER}") for marker in list_paths(self.spark, f"{self.path}/*/{MARKER}")]

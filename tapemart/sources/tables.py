@@ -2,7 +2,7 @@
 
 A step is a delivery or a micro-batch. Writing a step that is already stored does nothing, which
 makes every job built on these tables safe to repeat and to resume. Reading ``through`` a step gives
-the table as it stood then.
+the table as it stood then. A table has one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
@@ -29,12 +29,16 @@ class _Table:
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.commits = Commits(spark, f"{path}/steps")
 
+    def _labels(self) -> set[str]:
+        return set(self.commits.folders())
+
     def has(self, step: int | str) -> bool:
         """Whether this step is stored."""
-        return str(step) in self.commits.folders()
+        return str(step) in self._labels()
 
-    def _require_latest(self, step: int, stored: Collection[int]) -> None:
-        if any(later > step for later in stored):
+    def require_no_later_step(self, step: int) -> None:
+        """Refuse a numbered step that comes out of order."""
+        if any(int(label) > step for label in self._labels()):
             raise ValueError(f"{self.path} already holds a step after {step}; apply steps in ascending order.")
 
 
@@ -80,9 +84,8 @@ class KeyedTable(_Table):
         self._compact_after = compact_after
         self._snapshots = Commits(spark, f"{path}/snapshots")
 
-    def has(self, step: int) -> bool:
-        """Whether this step is stored."""
-        return super().has(step) or step in self._snapshots.steps()
+    def _labels(self) -> set[str]:
+        return super()._labels() | set(self._snapshots.folders())
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table now, or as it stood after step ``through``."""
@@ -107,8 +110,8 @@ class KeyedTable(_Table):
     def _write(self, step: int, changes: DataFrame) -> None:
         if self.has(step):
             return
+        self.require_no_later_step(step)
         live = self._live_folders(None)
-        self._require_latest(step, live)
         changes = changes.withColumn("_step", F.lit(step).cast("bigint"))
         compact = len(live) > self._compact_after
         if compact:
@@ -176,7 +179,7 @@ class MonthlyTable(_Table):
         """
         if self.has(step):
             return
-        self._require_latest(step, self.commits.steps())
+        self.require_no_later_step(step)
         folder = self.commits.new_folder(step)
         for month in clear:
             make_folder(self.spark, f"{folder}/month_start={month.isoformat()}")

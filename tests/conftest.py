@@ -1,14 +1,15 @@
 """The session and the archives that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tapemart.operators.skew import UNSPLIT_BYTES
 from tapemart.session import build_session
-from tapemart.sources import folders, tables, warehouse
+from tests.faults import stop_next_write
 from tests.feeds import write_archive
 from tests.odd_feeds import odd_tables
 
@@ -22,10 +23,6 @@ SETTINGS = {
 }
 
 
-class Stopped(Exception):
-    """A test has stopped a job on purpose."""
-
-
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session("local[*]", SETTINGS)
@@ -62,21 +59,6 @@ def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def stop_before(monkeypatch: pytest.MonkeyPatch):
-    """Make the next write to a table fail after its files are in place but before they are committed."""
-
-    def arm(table: str) -> None:
-        armed = [table]
-
-        def write_parquet(df, folder, partition_by=()):
-            if not (armed and f"/{table}" in folder):
-                return folders.write_parquet(df, folder, partition_by)
-            armed.clear()
-            writer = df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            writer.partitionBy(*partition_by).parquet(folder)
-            raise Stopped(table)
-
-        for module in (tables, warehouse):
-            monkeypatch.setattr(module, "write_parquet", write_parquet)
-
-    return arm
+def stop_before(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """A function that arms a stop for the next write to the named table."""
+    return partial(stop_next_write, monkeypatch)

@@ -15,7 +15,7 @@ from tapemart.plans.prices import market_52_week
 from tapemart.session import materialize
 from tapemart.sources.archive import Archive, delivery
 from tests.compare import assert_same_rows
-from tests.conftest import Stopped
+from tests.faults import Stopped
 from tests.feeds import INDUSTRIES, STATUSES, company_line, filing_line, frame, security_line, upload, write_archive
 
 FIRST = [
@@ -73,6 +73,9 @@ def test_a_late_company_record_renames_and_unresolves_stored_securities(spark, t
         history.change_log.read().where("batch_no = 2").select("symbol", "company_name", "row_change"),
         [("ACM", "Acme", -1), ("ACM", None, 1), ("AC2", "Acme", -1), ("AC2", "Renamed", 1)],
     )
+    with pytest.raises(ValueError, match="ascending"):
+        history.merge(0, lines(spark, FIRST))
+    assert not history.records.has(0)
 
 
 def test_an_older_filing_that_comes_late_is_counted_but_not_kept(spark, tmp_path):

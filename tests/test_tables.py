@@ -8,7 +8,7 @@ import pytest
 from tapemart.session import materialize, run_together, shared_folder
 from tapemart.sources.tables import INITIAL_STEP, AppendTable, KeyedTable, MonthlyTable
 from tests.compare import assert_same_rows
-from tests.conftest import Stopped
+from tests.faults import Stopped
 from tests.feeds import frame
 
 ROWS = "id string, day date"
