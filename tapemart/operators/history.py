@@ -14,7 +14,10 @@ SECONDS_PER_HOUR = 3600
 
 
 def start_hour() -> Column:
-    """The hour in which a version starts: the stretch into which a hot history is cut."""
+    """The hour in which a version starts: the stretch into which a hot history is cut.
+
+    Two rows per hour reach the pass over the whole key, so under 18,000 for each year of history.
+    """
     return F.floor(epoch_seconds(START) / SECONDS_PER_HOUR)
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tapemart.operators.skew import may_have_hot_key
 
+# Into how many groups a flood of ties is split at most.
+_SALTS = 1024
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -56,7 +59,7 @@ def _in_passes(df: DataFrame, ordering: Ordering, value: Column, offsets: Mappin
     rows = df.withColumns(
         {
             "_boxed": F.struct(value.alias("value")),
-            "_salt": F.spark_partition_id() if ordering.ties else F.lit(0),
+            "_salt": F.spark_partition_id() % _SALTS if ordering.ties else F.lit(0),
             "_place": F.lit(0),
             "_parked": F.lit(None).cast("bigint"),
         }
