@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tapemart.jobs.ingest import FINWIRE, PRICES, ingest_files
+from tapemart.operators.skew import is_large
 from tapemart.plans import bronze, gold, prices, reports, silver
 from tapemart.session import materialize, run_together
 from tapemart.sources.warehouse import Edition, Warehouse
@@ -71,20 +72,24 @@ def run_silver(warehouse: Warehouse) -> list[str]:
     """Rebuild the three histories and the 52-week price table."""
     if not warehouse.is_published(BRONZE, "daily_market"):
         publish_landed_bars(warehouse)
-    records, lookups = partial(warehouse.read_table, BRONZE), partial(warehouse.read_table, LOOKUPS)
+    company, security, financial, daily_market = (
+        warehouse.read_table(BRONZE, name) for name in ("company", "security", "financial", "daily_market")
+    )
+    status_type, industry = (warehouse.read_table(LOOKUPS, name) for name in ("status_type", "industry"))
     with warehouse.refresh(SILVER) as edition:
 
         def store_histories() -> None:
-            history = silver.companies(records("company"), lookups("status_type"), lookups("industry"))
-            companies = edition.replace_table("companies", history)
+            companies = edition.replace_table("companies", silver.companies(company, status_type, industry))
             dependants = {
-                "financials": silver.financials(records("financial"), companies),
-                "securities": silver.securities(records("security"), companies),
+                "financials": silver.financials(financial, companies),
+                "securities": silver.securities(security, companies),
             }
             _replace_together(warehouse, edition, dependants)
 
         def store_prices() -> None:
-            edition.replace_table("daily_market", prices.market_52_week(records("daily_market")))
+            # Gold joins the bars to the securities by symbol, which takes a shuffle once those are many.
+            bucket_by = prices.SYMBOL if is_large(security) else None
+            edition.replace_table("daily_market", prices.market_52_week(daily_market), bucket_by)
 
         run_together(warehouse.spark, store_histories, store_prices)
     return sorted(edition.schemas)

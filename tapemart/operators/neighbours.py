@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemart.operators.skew import may_have_hot_key
+from tapemart.operators.skew import is_large
 
 # Into how many groups a flood of ties is split at most.
 _SALTS = 1024
@@ -32,7 +32,7 @@ def with_neighbours(df: DataFrame, ordering: Ordering, value: Column, offsets: M
 
     A small input takes one window per key. In any other, no task sorts all rows of a key.
     """
-    if may_have_hot_key(df):
+    if is_large(df):
         return _in_passes(df, ordering, value, offsets)
     window = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
     return df.withColumns({name: _shifted(value, offset, window) for name, offset in offsets.items()})

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-UNSPLIT_BYTES = "spark.tapemart.unsplitInputBytes"
+SMALL_INPUT_BYTES = "spark.tapemart.smallInputBytes"
 
 # Half of what Spark hands to a single scan task.
-DEFAULT_UNSPLIT_BYTES = 64 * 2**20
+DEFAULT_SMALL_INPUT_BYTES = 64 * 2**20
 
 _TINY_BYTES = 4 * 2**20
 _ROW_GROUP_BYTES = 32 * 2**20
@@ -18,12 +18,12 @@ def _input_bytes(df: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def may_have_hot_key(df: DataFrame) -> bool:
-    """False only if all that ``df`` reads is within ``spark.tapemart.unsplitInputBytes``.
+def is_large(df: DataFrame) -> bool:
+    """Whether ``df`` reads more than ``spark.tapemart.smallInputBytes``.
 
-    Even if one key held all of such an input, it would be an ordinary load for one task.
+    If not, it needs no care for skew: a key that held all of it would be an ordinary load for one task.
     """
-    return _input_bytes(df) > int(df.sparkSession.conf.get(UNSPLIT_BYTES, str(DEFAULT_UNSPLIT_BYTES)))
+    return _input_bytes(df) > int(df.sparkSession.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
 
 
 def spread_out(df: DataFrame, *columns: str) -> DataFrame:

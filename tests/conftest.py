@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from tapemart.operators.skew import UNSPLIT_BYTES
+from tapemart.operators.skew import SMALL_INPUT_BYTES
 from tapemart.session import build_session
 from tests.faults import stop_next_write
 from tests.feeds import write_archive
@@ -35,7 +35,7 @@ def spark() -> Iterator[SparkSession]:
 def cluster_like(spark: SparkSession) -> SparkSession:
     """A session that takes every input for large: it splits all keys and broadcasts nothing."""
     session = spark.newSession()
-    session.conf.set(UNSPLIT_BYTES, "0")
+    session.conf.set(SMALL_INPUT_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
