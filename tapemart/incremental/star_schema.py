@@ -26,6 +26,16 @@ _FILING_COUNTS = "company_id string, sk_company_id string, filing_count bigint"
 _FACT_TERMS = ("symbol", "sk_security_id", "sk_company_id", "dividend", "filing_count", START, END)
 
 
+def _revised_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The symbol of each security version that differs, and the day from which that can reach a fact row.
+
+    A version whose end has merely moved keeps its rows up to the earlier of the two ends.
+    """
+    but_for_end = count_changes(before, after, _FACT_TERMS).groupBy(*[term for term in _FACT_TERMS if term != END])
+    since = F.expr(f"date(if(sum(row_change) = 0, min({END}), {START})) AS since")
+    return but_for_end.agg(since).select("symbol", "since")
+
+
 class StarSchema:
     """Both dimensions, the fact and both reports, with the records needed to revise them.
 
@@ -117,9 +127,9 @@ class StarSchema:
 
     def _merge_fact(self, batch_no: int) -> None:
         versions = materialize(self._versions(batch_no).selectExpr(*_FACT_TERMS), "security_versions")
-        revised = count_changes(self._versions(batch_no - 1), versions, _FACT_TERMS)
+        revised = _revised_days(self._versions(batch_no - 1), versions)
         delivered = self.landed_bars.read_step(batch_no).select(SYMBOL, DAY)
-        stale = materialize(earliest_days(delivered.union(revised.select("symbol", F.to_date(START)))), "stale_days")
+        stale = materialize(earliest_days(delivered.union(revised)), "stale_days")
         facts = gold.repeated_facts(revised_52_week_rows(self.landed_bars.read(), stale), versions)
         self.fact.replace(batch_no, stale.toDF("symbol", "sk_date_id"), facts)
 
