@@ -1,3 +1,4 @@
+-- The numbers are the start and width of each field of a CMP record.
 SELECT pts,
     substr(line, 19, 60) AS company_name,
     substr(line, 79, 10) AS cik,

@@ -1,3 +1,4 @@
+-- The numbers are the start and width of each text field of a SEC record.
 SELECT pts,
     trim(substr(line, 19, 15), ' ') AS symbol,
     trim(substr(line, 34, 6), ' ') AS issue_type,
