@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemart import schemas
 from tapemart.operators.changes import keyed_changes
+from tapemart.operators.skew import is_large
 from tapemart.plans import bronze
 from tapemart.plans.prices import (
     BY_DAY,
@@ -39,6 +40,9 @@ def revised_52_week_rows(landed: DataFrame, earliest: DataFrame) -> DataFrame:
 
     Extremes are computed only over those bars and the ones that they look back on.
     """
+    if not is_large(earliest):
+        # A short list drops other symbols right at the scan. A long one would cost a shuffle to do so.
+        landed = landed.join(earliest, SYMBOL, "left_semi")
     bars = daily_bars(landed).join(earliest.withColumnRenamed(DAY, "_since"), SYMBOL)
     last_reader = F.expr(f"lead({DAY}, {LOOKBACK_BARS}) OVER ({BY_DAY})")
     needed = bars.withColumn("_last_reader", last_reader).where("_last_reader IS NULL OR _last_reader >= _since")

@@ -1,11 +1,15 @@
 """Properties of the physical plans on which scaling depends."""
 
+from datetime import date
+
 import pytest
 
+from tapemart.incremental.prices import revised_52_week_rows
 from tapemart.operators.joins import with_keys_in
 from tapemart.plans import gold, reports
 from tapemart.plans.marts import Marts
 from tapemart.registry import all_queries
+from tests.feeds import frame
 
 
 @pytest.fixture
@@ -62,3 +66,9 @@ def test_a_join_with_an_aggregate_splits_a_hot_key(spark, plan_of):
     kept = with_keys_in(rows, rows.where("id < 25"), ["key"])
     assert len(kept.collect()) == 45_003
     assert "SortMergeJoin(skew=true)" in plan_of(kept)
+
+
+def test_a_small_delivery_shuffles_only_the_bars_of_its_symbols(spark, odd_archive, plan_of):
+    earliest = frame(spark, [("WEEK", date(2021, 1, 4))], "dm_s_symb string, dm_date date")
+    plan = plan_of(revised_52_week_rows(Marts(spark, odd_archive).archive.daily_market, earliest))
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_max")
