@@ -61,16 +61,16 @@ def price_earnings_daily(market: DataFrame, securities: DataFrame, filings: Data
     )
 
 
-def summarize_quarters(filings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per company and quarter: the ``first`` and ``latest`` filing by posting time, and their number.
-
-    ``earlier`` summaries are folded in, so filings may be summarized in any order and grouping.
-    """
+def summarize_quarters(filings: DataFrame) -> DataFrame:
+    """Per company and quarter: the ``first`` and ``latest`` filing by posting time, and their number."""
     filing = F.struct(START, *FILING_FIGURES)
-    parts = filings.select(*QUARTER_KEY, filing.alias("first"), filing.alias("latest"), F.expr("1L AS filing_count"))
-    if earlier is not None:
-        parts = parts.unionByName(earlier)
-    return parts.groupBy(*QUARTER_KEY).agg(
+    singles = filings.select(*QUARTER_KEY, filing.alias("first"), filing.alias("latest"), F.expr("1L AS filing_count"))
+    return combine_summaries(singles)
+
+
+def combine_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge summaries of the same quarter, so that filings may be summarized in any order and grouping."""
+    return summaries.groupBy(*QUARTER_KEY).agg(
         F.min("first").alias("first"), F.max("latest").alias("latest"), F.sum("filing_count").alias("filing_count")
     )
 

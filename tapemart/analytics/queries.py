@@ -126,9 +126,7 @@ def security_master_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def current_security_screen(spark: SparkSession, folder: str) -> DataFrame:
     """The active securities with their current rating, earnings and price."""
     marts = Marts(spark, folder, reuse=["companies"])
-    return securities.current_security_screen(
-        marts.securities, marts.dim_company, marts.financials, marts.calendar_market
-    )
+    return securities.current_security_screen(marts.securities, marts.dim_company, marts.financials, marts.bars)
 
 
 def top_yields(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,23 +85,29 @@ def security_master_snapshots(
     )
 
 
+def _latest_quotes(bars: DataFrame) -> DataFrame:
+    """Each symbol's latest close above zero, with the extremes of the twelve months that end on its day."""
+    last_date = f"max(if(dm_close > 0, {DAY}, NULL)) OVER (PARTITION BY {SYMBOL})"
+    return (
+        bars.withColumn("last_date", F.expr(last_date))
+        .where(f"{DAY} BETWEEN add_months(last_date, -12) AND last_date")
+        .groupBy(F.col(SYMBOL).alias("symbol"), "last_date")
+        .agg(F.max_by("dm_close", DAY).alias("last_close"), F.min("dm_low").alias(LOW), F.max("dm_high").alias(HIGH))
+    )
+
+
 def current_security_screen(
-    securities: DataFrame, dim_company: DataFrame, financials: DataFrame, market: DataFrame
+    securities: DataFrame, dim_company: DataFrame, financials: DataFrame, bars: DataFrame
 ) -> DataFrame:
     """Each active security with its issuer, latest filing, latest close and place in its 52-week range."""
     active = securities.where(f"{CURRENT} AND status = 'Active'").select("symbol", "exchange_id", "company_id")
     issuers = dim_company.where(CURRENT).selectExpr("company_id", "name AS company_name", "sp_rating", "is_lowgrade")
     earnings = financials.where(CURRENT).select("company_id", "eps")
-    latest = {"last_date": DAY, "last_close": "dm_close", LOW: LOW, HIGH: HIGH}
-    quotes = (
-        market.where("dm_close > 0")
-        .groupBy(F.col(SYMBOL).alias("symbol"))
-        .agg(*[F.max_by(column, DAY).alias(name) for name, column in latest.items()])
-    )
+    details = ("company_name", "sp_rating", "is_lowgrade", "eps", "last_date", "last_close", LOW, HIGH)
     return (
         active.join(issuers, "company_id", "left")
         .join(earnings, "company_id", "left")
-        .join(quotes, "symbol", "left")
-        .select(*active.columns, "company_name", "sp_rating", "is_lowgrade", "eps", *latest)
+        .join(_latest_quotes(bars), "symbol", "left")
+        .select(*active.columns, *details)
         .withColumn("range_position", F.expr(f"if({HIGH} > {LOW}, (last_close - {LOW}) / ({HIGH} - {LOW}), NULL)"))
     )

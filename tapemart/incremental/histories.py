@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemart import schemas
-from tapemart.analytics.filings import QUARTER_KEY, quarterly_filings, summarize_quarters
+from tapemart.analytics.filings import QUARTER_KEY, combine_summaries, quarterly_filings, summarize_quarters
 from tapemart.functions.validity import VALIDITY
 from tapemart.operators.changes import count_changes
 from tapemart.operators.history import merge_history
@@ -93,8 +93,11 @@ class QuarterlyFilings:
 
     def upsert(self, batch_no: int, filings: DataFrame) -> None:
         """Fold resolved filings into their quarters. An old filing that comes late is only counted."""
-        stored = with_keys_in(self.table.read(), filings, QUARTER_KEY)
-        self.table.upsert(batch_no, summarize_quarters(filings, stored))
+        if self.table.has(batch_no):
+            return
+        new = materialize(summarize_quarters(filings), "new_quarters")
+        stored = self.table.read().join(new, self.table.keys, "left_semi")
+        self.table.upsert(batch_no, combine_summaries(new.unionByName(stored)))
 
     def read(self) -> DataFrame:
         """Each quarter as last restated."""

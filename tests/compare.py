@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table of an archive."""
     connection = duckdb.connect(config={"threads": 2})
     for table in INPUT_TABLES:
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        path = Path(folder, f"{table}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
     return connection
 
 

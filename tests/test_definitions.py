@@ -1,6 +1,7 @@
 """Every query with an exact result returns what its SQL definition does, on awkward data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -59,3 +60,8 @@ def test_the_awkward_archive_reaches_every_outcome(odd_archive):
     assert len(outcomes("entity_resolution_audit", "outcome")) == 5
     assert len(outcomes("price_line_rejects", "bad_field")) == 6
     assert outcomes("update_52_week_table", "change") >= {"insert", "update"}
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
