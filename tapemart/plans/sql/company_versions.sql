@@ -5,7 +5,8 @@ WITH decoded AS (
     FROM bronze_company JOIN status_type ON status = st_id JOIN industry ON industry_id = in_id
 )
 SELECT *,
-    lead(effective_timestamp, 1, TIMESTAMP '10000-01-01') OVER history - INTERVAL 1 MILLISECOND AS end_timestamp,
+    coalesce(lead(effective_timestamp) OVER history - INTERVAL 1 MILLISECOND, TIMESTAMP '9999-12-31 23:59:59.999')
+        AS end_timestamp,
     lead(false, 1, true) OVER history AS is_current
 FROM decoded
 WINDOW history AS (

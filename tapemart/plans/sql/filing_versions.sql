@@ -5,7 +5,8 @@ WITH resolved AS (
         ON (cik = number OR record.company_name = filer.name) AND pts BETWEEN valid_from AND valid_to
 )
 SELECT *,
-    lead(effective_timestamp, 1, TIMESTAMP '10000-01-01') OVER history - INTERVAL 1 MILLISECOND AS end_timestamp,
+    coalesce(lead(effective_timestamp) OVER history - INTERVAL 1 MILLISECOND, TIMESTAMP '9999-12-31 23:59:59.999')
+        AS end_timestamp,
     lead(false, 1, true) OVER history AS is_current
 FROM resolved
 WINDOW history AS (

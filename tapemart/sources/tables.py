@@ -41,6 +41,9 @@ class _Table:
         if any(int(label) > step for label in self._labels()):
             raise ValueError(f"{self.path} already holds a step after {step}; apply steps in ascending order.")
 
+    def _step_before_latest(self) -> int:
+        return max(sorted(map(int, self._labels()))[:-1], default=INITIAL_STEP)
+
 
 class AppendTable(_Table):
     """A table to which each step adds rows. Its steps may have names instead of numbers."""
@@ -107,6 +110,12 @@ class KeyedTable(_Table):
             changes = changes.unionByName(keys, allowMissingColumns=True)
         self._write(step, changes)
 
+    def retired_folders(self) -> list[str]:
+        """The folders that reading through the last two steps does not need, for the operator to remove."""
+        needed_from = min(self._live_folders(self._step_before_latest()), default=INITIAL_STEP)
+        attempts = self._snapshots.attempts() + self.commits.attempts()
+        return [folder for label, folder in attempts if int(label) < needed_from]
+
     def _write(self, step: int, changes: DataFrame) -> None:
         if self.has(step):
             return
@@ -157,11 +166,7 @@ class MonthlyTable(_Table):
 
     def partitions(self, through: int | None = None) -> dict[date, str]:
         """The folder that holds each month."""
-        current = {}
-        for step_folder in self.commits.steps(through).values():
-            for folder in list_paths(self.spark, f"{step_folder}/month_start=*"):
-                current[date.fromisoformat(folder.rpartition("=")[2])] = folder
-        return current
+        return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in self._month_folders(through)}
 
     def months_of(self, rows: DataFrame) -> set[date]:
         """The partitions into which ``rows`` fall."""
@@ -186,3 +191,13 @@ class MonthlyTable(_Table):
         # Rebalancing gathers a small month into one file and splits a large one over many tasks.
         by_month = rows.select(*self.columns, self._month).hint("rebalance", "month_start")
         write_parquet(by_month, folder, ["month_start"])
+
+    def retired_folders(self) -> list[str]:
+        """The folders that reading through the last two steps does not need, for the operator to remove."""
+        previous = self._step_before_latest()
+        needed = set(self.partitions(previous).values())
+        return [folder for folder in self._month_folders(previous) if folder not in needed]
+
+    def _month_folders(self, through: int | None) -> list[str]:
+        steps = self.commits.steps(through).values()
+        return [folder for step in steps for folder in list_paths(self.spark, f"{step}/month_start=*")]

@@ -1,6 +1,7 @@
 """Stored tables and the shared folder."""
 
 from datetime import date
+from posixpath import basename, dirname
 from types import SimpleNamespace
 
 import pytest
@@ -47,6 +48,10 @@ def test_a_step_replaces_the_rows_in_its_scope(spark, tmp_path, compact_after):
         assert_same_rows(table.read(through=step), states[step])
         assert_same_rows(table.read_step(step), rows)
 
+    retired = {basename(folder) for folder in table.retired_folders()}
+    in_use = {basename(dirname(file)) for through in (2, 3) for file in table.read(through).inputFiles()}
+    assert len(retired) == (2 if compact_after == 1 else 0) and not retired & in_use
+
 
 def test_upserts_apply_once_and_in_order(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROWS, ["id"])
@@ -66,7 +71,10 @@ def test_replacing_months_leaves_the_files_of_the_others(spark, tmp_path):
     table.replace(2, frame(spark, [("b", date(2020, 1, 9)), ("b", MARCH)], ROWS), clear={JANUARY, FEBRUARY})
     assert_same_rows(table.read(), [("a", ancient), ("b", date(2020, 1, 9)), ("b", MARCH)])
     assert untouched and table.read({date(1, 1, 1)}).inputFiles() == untouched
-    assert table.read(through=1).count() == 3
+    assert table.read(through=1).count() == 3 and table.retired_folders() == []
+
+    table.replace(3, frame(spark, [("c", MARCH)], ROWS))
+    assert table.retired_folders() == [table.partitions(through=1)[month] for month in (JANUARY, FEBRUARY)]
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
