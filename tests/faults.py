@@ -1,6 +1,7 @@
-"""Stopping a job in the middle of a write."""
+"""Failures that tests inflict on jobs."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tapemart.sources import folders, tables, warehouse
 
@@ -24,3 +25,9 @@ def stop_next_write(monkeypatch: pytest.MonkeyPatch, table: str) -> None:
 
     for module in (tables, warehouse):
         monkeypatch.setattr(module, "write_parquet", write_parquet)
+
+
+def lose_shuffle_files(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output, as it does when the executor that holds it is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapemart.operators.history import build_history, merge_history, states_on, unbroken_runs
 from tapemart.operators.neighbours import Ordering, trailing_sum, with_neighbours
 from tests.compare import assert_same_rows
+from tests.faults import lose_shuffle_files
 from tests.feeds import frame
 
 RECORDS = "id string, state int, effective_timestamp timestamp_ntz"
@@ -45,6 +46,14 @@ def test_history_agrees_with_brute_force(any_session):
     assert_same_rows(build_history(frame(any_session, rows, RECORDS), ["id"]), versions_by_brute_force(rows))
 
 
+def test_a_split_history_is_recomputed_exactly_after_its_shuffle_files_are_lost(cluster_like):
+    rows = random_records(seed=5)
+    history = build_history(frame(cluster_like, rows, RECORDS), ["id"])
+    history.collect()
+    lose_shuffle_files(cluster_like)
+    assert_same_rows(history, versions_by_brute_force(rows))
+
+
 def test_no_task_gets_the_rows_of_a_hot_key(cluster_like):
     hot = cluster_like.range(60_000, numPartitions=24).selectExpr(
         "'hot' AS id", "TIMESTAMP_NTZ '2020-01-01' + if(id % 2 = 0, 0, id) * INTERVAL 10 SECONDS AS effective_timestamp"
