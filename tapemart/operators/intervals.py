@@ -6,37 +6,51 @@ column except its keys and its interval, so select what you need from it first.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemart.functions.times import epoch_seconds, first_midnight
 from tapemart.functions.validity import END, START, ever_valid, valid_at
-from tapemart.operators.skew import splittable, spread_out
+from tapemart.operators.skew import is_large, splittable, spread_out
 
 # Widths of the time cells as powers of two seconds: 9 minutes, 9 hours, 24 days and all of time.
 _CELL_BITS = (9, 15, 21, 40)
 
+# Comparing a row with this many versions costs less than shuffling it to the narrower cells.
+_SHORT_HISTORY = 256
+_KEY_BUCKETS = 1024
+
 
 def _cell(seconds: str, bits: int) -> str:
     """SQL for the number of the cell of one width that holds a second; widths share no numbers."""
     return f"shiftright({seconds}, {bits}) * 64 + {bits}"
 
 
-def _in_instant_cells(df: DataFrame, at: str) -> DataFrame:
-    """Repeat each row for the ``_cell`` of every width that holds its instant."""
-    cells = ", ".join(_cell("_second", bits) for bits in _CELL_BITS)
-    timed = df.withColumn("_second", epoch_seconds(at))
-    return timed.selectExpr("*", f"explode(array({cells})) AS _cell").drop("_second")
+def _has_long_history(history: DataFrame, keys: Sequence[str]) -> Column:
+    """True for every key with many versions, and for the few others that share its hash bucket.
 
+    Only bucket numbers reach the tasks, so the list is short however many such keys there are.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), F.lit(_KEY_BUCKETS))
+    long = history.where(ever_valid()).groupBy(*keys).count().where(F.col("count") > _SHORT_HISTORY)
+    return F.array_contains(long.agg(F.collect_set(bucket)).scalar(), bucket)
 
-def _in_version_cells(history: DataFrame) -> DataFrame:
-    """Repeat each version for the one or two ``_cell`` values that it touches at the narrowest width it fits."""
-    by_length = " ".join(
-        f"WHEN _last - _first < {2**bits} THEN array({_cell('_first', bits)}, {_cell('_last', bits)})"
-        for bits in _CELL_BITS
-    )
-    timed = history.where(ever_valid()).withColumns({"_first": epoch_seconds(START), "_last": epoch_seconds(END)})
-    return timed.selectExpr("*", f"explode(array_distinct(CASE {by_length} END)) AS _cell").drop("_first", "_last")
+
+def _in_instant_cells(df: DataFrame, at: str, fine: Column) -> DataFrame:
+    """Repeat each row for the ``_cell`` that holds its instant: of every width if ``fine``, else of the widest."""
+    cells = [_cell("_second", bits) for bits in _CELL_BITS]
+    timed = df.withColumns({"_second": epoch_seconds(at), "_fine": fine})
+    chosen = f"if(_fine, array({', '.join(cells)}), array({cells[-1]}))"
+    return timed.selectExpr("*", f"explode({chosen}) AS _cell").drop("_second", "_fine")
+
+
+def _in_version_cells(history: DataFrame, fine: Column) -> DataFrame:
+    """Repeat each version per ``_cell`` it touches: at the narrowest width it fits if ``fine``, else the widest."""
+    ends = {bits: f"array({_cell('_first', bits)}, {_cell('_last', bits)})" for bits in _CELL_BITS}
+    narrow = " ".join(f"WHEN _fine AND _last - _first < {2**bits} THEN {ends[bits]}" for bits in _CELL_BITS[:-1])
+    chosen = f"array_distinct(CASE {narrow} ELSE {ends[_CELL_BITS[-1]]} END)"
+    times = {"_first": epoch_seconds(START), "_last": epoch_seconds(END), "_fine": fine}
+    return history.where(ever_valid()).withColumns(times).selectExpr("*", f"explode({chosen}) AS _cell").drop(*times)
 
 
 def join_as_of(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str, how: str = "inner") -> DataFrame:
@@ -45,7 +59,7 @@ def join_as_of(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str,
     Joining on the key alone would compare every row of a busy key with every one of its versions.
     Here time is cut into cells of four widths. A version is filed under cells about as wide as it is
     long, and a row looks into one cell of each width. So a row meets few versions beyond those it
-    matches, however long or bursty the history is.
+    matches, however long or bursty the history is. Keys with a short history use the widest cell only.
 
     A left join looks up each distinct key and instant once and joins the answers back on both,
     which spreads a hot key over its instants.
@@ -55,8 +69,10 @@ def join_as_of(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str,
         return df.join(splittable(answers), [*keys, at], "left")
     if how != "inner":
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    versions = _in_version_cells(history).withColumnsRenamed({START: "_start", END: "_end"})
-    candidates = _in_instant_cells(df, at).join(versions, [*keys, "_cell"])
+    # For a small table, finding the long histories would cost more than treating all as long.
+    fine = _has_long_history(history, keys) if is_large(df) else F.lit(True)
+    versions = _in_version_cells(history, fine).withColumnsRenamed({START: "_start", END: "_end"})
+    candidates = _in_instant_cells(df, at, fine).join(versions, [*keys, "_cell"])
     return candidates.where(valid_at(at, "_start", "_end")).drop("_cell", "_start", "_end")
 
 

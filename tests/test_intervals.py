@@ -39,7 +39,8 @@ def by_brute_force(probes, versions, how, instant=lambda at: at):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_as_of_join_finds_exactly_the_valid_versions(any_session, how):
-    versions = random_versions(seed=1)
+    long_history = [("long", *version[1:]) for version in random_versions(seed=5, count=400)]
+    versions = random_versions(seed=1) + long_history
     ends = [(key, end) for key, _, *interval in versions for end in interval if end != OPEN_END]
     edges = [(key, end + step * MILLISECOND) for key, end in ends for step in (-1, 0, 1)]
     probes = [*edges, *edges[:20], ("unknown", ORIGIN), ("a", None), ("a", OPEN_END)]
