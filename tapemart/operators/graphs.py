@@ -14,15 +14,22 @@ def connected_components(memberships: DataFrame, node: str, link: str) -> DataFr
     """Group the nodes that share a ``link`` value, directly or through other nodes.
 
     Returns ``node`` and ``component``, the lowest node of its group, for all but those lowest nodes.
-    The members of a link are tied to its lowest node only, never to each other. The rest is the
-    alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    The members of a link are tied to its lowest node only, never to each other.
     """
     members = memberships.select(F.col(link).alias("link"), F.col(node).alias("child")).distinct()
     edges = members.join(splittable(members.groupBy("link").agg(F.min("child").alias("parent"))), "link")
+    return lowest_reachable(edges).toDF(node, "component")
+
+
+def lowest_reachable(edges: DataFrame) -> DataFrame:
+    """Contract edges, each from a ``child`` to a lower ``parent``, until every parent is the lowest of its group.
+
+    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    """
     while True:
         edges = materialize(edges.where("child != parent").select("child", "parent").distinct(), "edges")
         if _are_stars(edges):
-            return edges.toDF(node, "component")
+            return edges
         edges = _small_star(_large_star(edges))
 
 
