@@ -15,6 +15,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+# What a row counts for besides its text, so that batches of empty texts are bounded too.
+_ROW_BYTES = 64
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit integers one to one, so that every bit depends on all the others."""
@@ -77,7 +80,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int = 2**20) ->
     Working arrays are several times the size of the text, so this bounds a task's memory.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy() + _ROW_BYTES
         part = bounds_of(sizes)[:-1] // text_bytes
         for start, stop in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]):
             yield batch.slice(start, stop - start)

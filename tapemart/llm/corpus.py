@@ -52,13 +52,14 @@ def texts_of(docs: DataFrame, *carried: str) -> DataFrame:
 
 
 def join_by_id(docs: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents on ``doc_id`` with a stored table of ids and flags.
+    """An inner, semi or anti join of documents with a stored table of ids and flags, on ``doc_id``.
 
     The table is counted first. Up to ``MAX_BROADCAST_IDS`` rows it goes to the texts, which then need
     no shuffle; beyond that both sides are shuffled.
     """
     fits = narrow.count() <= MAX_BROADCAST_IDS
-    return docs.join(F.broadcast(narrow) if fits else narrow, "doc_id", how)
+    joined = docs.join(F.broadcast(narrow) if fits else narrow, "doc_id", how)
+    return joined.select(docs["*"], *(narrow.drop("doc_id").columns if how == "inner" else ()))
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
