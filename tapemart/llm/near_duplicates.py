@@ -117,6 +117,14 @@ def near_duplicate_groups(
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, hasher: MinMaxHasher = MinMaxHasher()) -> DataFrame:
+    """One row of each group of ``near_duplicate_groups``, that with the lowest id, also if it is repeated."""
+    kept = materialize(near_duplicate_groups(docs, threshold, hasher).where("kept").groupBy("doc_id").count(), "kept")
+    single, repeated = (kept.where(rows).select("doc_id") for rows in ("count = 1", "count > 1"))
+    once_each = join_by_id(docs, repeated, "left_semi").dropDuplicates(["doc_id"])
+    return join_by_id(docs, single, "left_semi").union(once_each)
+
+
 def _signed_nodes(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``node`` of every row, with ``bands`` on the row that names the node."""
 

@@ -1,23 +1,97 @@
 """Each operator applied to a whole table of a corpus folder."""
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapemart.llm import recipe
+from tapemart.llm.content_archive import ContentArchive
 from tapemart.llm.corpus import Corpus
+from tapemart.llm.decontamination import flag_contaminated
+from tapemart.llm.extraction import extract_main_text
 from tapemart.llm.near_duplicates import near_duplicate_groups
-from tapemart.llm.token_files import read_document_index, write_token_files
+from tapemart.llm.pseudonyms import pseudonymise
+from tapemart.llm.quality import score_quality
+from tapemart.llm.search import integer_vectors, top_inner_products
+from tapemart.llm.toxicity import score_toxicity, train_toxicity_model
+from tapemart.llm.warc import header_field, page_id_of, page_records
 from tapemart.session import scratch_folder
 
+# Spark hides settings with "secret" in their name from its logs. The fallback is public and protects nothing.
+PSEUDONYM_KEY = "spark.tapemart.pseudonym.secret"
+_TRIAL_KEY = "public key for trials"
+
+# The pages carry no time of capture, which a WARC record must have.
+_UNKNOWN_CAPTURE_TIME = "1970-01-01T00:00:00Z"
+
+
+def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in the setting ``PSEUDONYM_KEY``."""
+    key = spark.conf.get(PSEUDONYM_KEY, _TRIAL_KEY).encode()
+    replaced = pseudonymise(Corpus(spark, folder).documents.select("doc_id", "text"), key)
+    return replaced.withColumn("n_pseudonyms", F.size("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out."""
+    corpus = Corpus(spark, folder)
+    scored = score_quality(corpus.documents.select("doc_id", "text"), recipe.quality_model(corpus))
+    return _predictions(scored.drop("text"), recipe.held_out_for_quality())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out."""
+    corpus, held_out = Corpus(spark, folder), recipe.held_out_for_toxicity()
+    model = train_toxicity_model(corpus.documents, corpus.labels.where(~held_out))
+    return _predictions(score_toxicity(corpus.documents, model), held_out)
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    details = [name for name in scored.columns if name not in ("doc_id", "score")]
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *details)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its source's target and the words that the standard mix takes from it."""
+    return recipe.standard_mix(Corpus(spark, folder).documents).documents
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with whether it holds a benchmark item, verbatim or with other numbers, names or units."""
+    corpus = Corpus(spark, folder)
+    return flag_contaminated(corpus.documents, corpus.benchmark)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read those back, and give each document's place and checksum."""
+    return recipe.export_tokens(Corpus(spark, folder).documents).drop("folder")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    return extract_main_text(Corpus(spark, folder).pages.select("page_id", "url", "html"))
+
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of copies: five-word shingles, linked from a similarity of 0.85."""
     return near_duplicate_groups(Corpus(spark, folder).documents, threshold=0.85)
 
 
-def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as token files, read those back, and give each document's place and checksum."""
-    tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    output = scratch_folder(spark, "tokens")
-    write_token_files(Corpus(spark, folder).documents, output, tokenizer_path, end_id=0)
-    return read_document_index(spark, output)
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, the ten others with the highest inner product."""
+    vectors = integer_vectors(Corpus(spark, folder).embeddings)
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records, rebuild those, and report what each rebuilt record says."""
+    archive = ContentArchive(spark, scratch_folder(spark, "web_archive"))
+    archive.write(page_records(Corpus(spark, folder).pages, _UNKNOWN_CAPTURE_TIME))
+    record = F.col("record")
+    return archive.records().select(
+        page_id_of(header_field(record, "WARC-Record-ID")).alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        header_field(record, "WARC-Type").alias("record_type"),
+        page_id_of(header_field(record, "WARC-Refers-To")).alias("refers_to"),
+    )
