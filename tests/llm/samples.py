@@ -1,11 +1,18 @@
 """Builders of small tables. All texts in these tests are made up for them."""
 
+import io
 import random
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemart.definitions import definition
+from tests.feeds import frame
+
 # Names that the operators use for their own working and result columns.
 CLASHING_COLUMNS = (
     "label score node hub row bucket bands component_id kept n_shingles size start block shard item_id hash "
@@ -19,7 +26,7 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Ids and texts, beside extra columns that no operator may trip over."""
-    return with_clashing_columns(spark.createDataFrame(list(rows), "doc_id long, text string"))
+    return with_clashing_columns(frame(spark, rows, "doc_id long, text string"))
 
 
 def random_words(rng: random.Random, count: int) -> list[str]:
@@ -29,3 +36,17 @@ def random_words(rng: random.Random, count: int) -> list[str]:
 
 def prose(rng: random.Random, count: int) -> str:
     return " ".join(random_words(rng, count))
+
+
+def defined_rows(folder: str, name: str) -> list[tuple]:
+    """The rows of a query's SQL definition over a sample corpus."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for table in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+        return connection.sql(definition(name)).fetchall()
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()

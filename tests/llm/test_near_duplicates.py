@@ -8,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapemart.llm.near_duplicates import MinMaxHasher, near_duplicate_groups
-from tests.llm.samples import documents, prose, random_words
+from tapemart.llm import corpus as corpus_tables
+from tapemart.llm import queries
+from tapemart.llm.near_duplicates import MinMaxHasher, drop_near_duplicates, near_duplicate_groups
+from tests.compare import assert_same_rows
+from tests.llm.samples import defined_rows, documents, prose, random_words
 
 
 def shingles(text):
@@ -39,9 +42,8 @@ def found(docs, **options):
     return sorted(map(tuple, near_duplicate_groups(docs, **options).collect()))
 
 
-def test_sample_corpus_matches_all_pairs(corpus):
-    rows = [tuple(row) for row in corpus.documents.select("doc_id", "text").collect()]
-    assert found(corpus.documents, threshold=0.85) == brute_force(rows, 85)
+def test_sample_corpus_matches_the_definition(spark, medium_archive):
+    assert_same_rows(queries.near_duplicates(spark, medium_archive), defined_rows(medium_archive, "near_duplicates"))
 
 
 def test_a_flood_of_borderline_copies_is_exact_across_many_chunks(cluster_like):
@@ -72,6 +74,15 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert [row[2] for row in result[:3]] == [-12, -11, -11]
 
 
+def test_one_row_of_each_group_stays_also_when_ids_are_too_many_to_broadcast(cluster_like, monkeypatch):
+    monkeypatch.setattr(corpus_tables, "MAX_BROADCAST_IDS", 0)
+    text = prose(random.Random(4), 100)
+    docs = documents(cluster_like, [(5, text), (3, text + " more"), (3, text + " more"), (8, "alone"), (9, None)])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [3, 8, 9]
+
+
 def test_empty_table(spark):
     assert found(documents(spark, [])) == []
 
