@@ -16,6 +16,7 @@ from tapemart.operators.skew import splittable
 from tapemart.plans.gold import with_company_version
 from tapemart.plans.prices import DAY, with_security_version
 from tapemart.plans.silver import FILING_FIGURES, FILING_PERIOD
+from tapemart.session import materialize
 
 QUARTER_KEY = ("company_id", *FILING_PERIOD)
 TRAILING_FILINGS = 4
@@ -24,9 +25,10 @@ EPS_DECIMALS = 6
 _FILING_ORDER = ("quarter_start_date", START, "eps")
 
 
-def _with_trailing_eps(filings: DataFrame) -> DataFrame:
+def _with_trailing_eps(filings: DataFrame, *carried: str) -> DataFrame:
+    narrow = materialize(filings.select(*carried, "company_id", *_FILING_ORDER), "filings")
     ordering = Ordering(["company_id"], _FILING_ORDER, [F.col("quarter_start_date"), start_hour()], ties=_FILING_ORDER)
-    summed = trailing_sum(filings, ordering, "eps", TRAILING_FILINGS, "total")
+    summed = trailing_sum(narrow, ordering, "eps", TRAILING_FILINGS, "total")
     return summed.withColumn("sum_basic_eps", F.round("total", EPS_DECIMALS)).drop("total")
 
 
@@ -35,8 +37,7 @@ def trailing_eps(filings: DataFrame, dim_company: DataFrame) -> DataFrame:
 
     Filings are counted, not quarters: a restatement takes a place and a missing quarter does not.
     """
-    keyed = with_company_version(_with_trailing_eps(filings), dim_company)
-    return keyed.select("sk_company_id", "company_id", *_FILING_ORDER, "sum_basic_eps")
+    return _with_trailing_eps(with_company_version(filings, dim_company), "sk_company_id").drop("ends_ties")
 
 
 def price_earnings_daily(market: DataFrame, securities: DataFrame, filings: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def rating_periods(companies: DataFrame) -> DataFrame:
 
 def rating_spells(companies: DataFrame) -> DataFrame:
     """The rating periods with the number of company versions that each spans."""
-    periods = rating_periods(companies)
+    periods = materialize(rating_periods(companies), "rating_periods")
     versions = companies.where(ever_valid()).select("company_id", START)
     whole = periods.select("company_id", F.struct(*periods.columns).alias("period"), START, END)
     spanned = join_as_of(versions, whole, ["company_id"], START).select("period.*")

@@ -9,6 +9,7 @@ from tapemart.functions.times import epoch_seconds, timestamp_text
 from tapemart.functions.validity import CURRENT, END, START, ever_valid, is_current, version_end
 from tapemart.operators.joins import with_keys_in
 from tapemart.operators.neighbours import Ordering, with_neighbours
+from tapemart.session import materialize
 
 SECONDS_PER_HOUR = 3600
 
@@ -21,17 +22,20 @@ def start_hour() -> Column:
     return F.floor(epoch_seconds(START) / SECONDS_PER_HOUR)
 
 
-def build_history(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] | None = None) -> DataFrame:
+def build_history(
+    df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] | None = None, census: DataFrame | None = None
+) -> DataFrame:
     """Add ``end_timestamp`` and ``is_current`` to records that carry an ``effective_timestamp``.
 
     Every record becomes a version, changed or not. Records of one key and instant are ordered by
     ``tiebreak``, by default all other columns from left to right. All but the last of them end
-    before they start, so a key's versions never overlap and exactly one is current.
+    before they start, so a key's versions never overlap and exactly one is current. ``census`` is the
+    table on which keys are counted, if not ``df``.
     """
     if tiebreak is None:
         tiebreak = [column for column in df.columns if column not in (*keys, START)]
     ordering = Ordering(keys, [START, *tiebreak], stretch=[start_hour()], ties=[START])
-    versions = with_neighbours(df, ordering, F.col(START), {"_next": 1})
+    versions = with_neighbours(df, ordering, F.col(START), {"_next": 1}, census)
     return versions.withColumns({END: version_end("_next"), CURRENT: is_current("_next")}).drop("_next")
 
 
@@ -41,7 +45,8 @@ def merge_history(history: DataFrame, records: DataFrame, keys: Sequence[str]) -
     A late record takes its place by its own time and shortens the version before it.
     """
     earlier = with_keys_in(history, records, keys)
-    return build_history(records.union(earlier.select(*records.columns)), keys)
+    census = records.select(*keys).union(history.select(*keys))
+    return build_history(records.union(earlier.select(*records.columns)), keys, census=census)
 
 
 def with_previous(history: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -54,7 +59,8 @@ def unbroken_runs(history: DataFrame, keys: Sequence[str], column: str) -> DataF
     """The history of one attribute: a version per run of equal values, with the ``previous`` value."""
     versions = with_previous(history.select(*keys, column, START, END), keys, F.struct(column), "_before")
     starts = versions.where(f"NOT _before <=> struct(`{column}`)")
-    return build_history(starts.select(*keys, column, F.col("_before")[column].alias("previous"), START), keys, [])
+    runs = materialize(starts.select(*keys, column, F.col("_before")[column].alias("previous"), START), "runs")
+    return build_history(runs, keys, [])
 
 
 def states_on(history: DataFrame, days: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Point-in-time and overlap joins against histories.
 
 In all of them the key columns have the same names on both sides. A history contributes every
-column except its keys and its interval, so select what you need from it first.
+column except its keys and its interval, so select what you need from it first. Its versions are counted
+before an as-of join, so it should be a stored table.
 """
 
 from collections.abc import Sequence
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tapemart.functions.times import epoch_seconds, first_midnight
 from tapemart.functions.validity import END, START, ever_valid, valid_at
-from tapemart.operators.skew import is_large, splittable, spread_out
+from tapemart.operators.skew import crowded_keys, splittable, spread_out
 
 # Widths of the time cells as powers of two seconds: 9 minutes, 9 hours, 24 days and all of time.
 _CELL_BITS = (9, 15, 21, 40)
 
 # Comparing a row with this many versions costs less than shuffling it to the narrower cells.
 _SHORT_HISTORY = 256
-_KEY_BUCKETS = 1024
+
+# How many of the many parallel histories under one key share a lane of a spread join.
+_LANE_MEMBERS = 64
 
 
 def _cell(seconds: str, bits: int) -> str:
@@ -26,14 +29,8 @@ def _cell(seconds: str, bits: int) -> str:
     return f"shiftright({seconds}, {bits}) * 64 + {bits}"
 
 
-def _has_long_history(history: DataFrame, keys: Sequence[str]) -> Column:
-    """True for every key with many versions, and for the few others that share its hash bucket.
-
-    Only bucket numbers reach the tasks, so the list is short however many such keys there are.
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), F.lit(_KEY_BUCKETS))
-    long = history.where(ever_valid()).groupBy(*keys).count().where(F.col("count") > _SHORT_HISTORY)
-    return F.array_contains(long.agg(F.collect_set(bucket)).scalar(), bucket)
+def _long_histories(history: DataFrame, keys: Sequence[str]) -> Column | None:
+    return crowded_keys(history.where(ever_valid()), keys, _SHORT_HISTORY)
 
 
 def _in_instant_cells(df: DataFrame, at: str, fine: Column) -> DataFrame:
@@ -56,26 +53,56 @@ def _in_version_cells(history: DataFrame, fine: Column) -> DataFrame:
 def join_as_of(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str, how: str = "inner") -> DataFrame:
     """Attach to each row every version of its key that is valid at its timestamp ``at``.
 
-    Joining on the key alone would compare every row of a busy key with every one of its versions.
-    Here time is cut into cells of four widths. A version is filed under cells about as wide as it is
-    long, and a row looks into one cell of each width. So a row meets few versions beyond those it
-    matches, however long or bursty the history is. Keys with a short history use the widest cell only.
-
-    A left join looks up each distinct key and instant once and joins the answers back on both,
-    which spreads a hot key over its instants.
+    Keys with a short history are joined on the key alone. For a long one that would compare every row
+    with every version, so its time is cut into cells of four widths. A version is filed under cells
+    about as wide as it is long, and a row looks into one cell of each width. So a row meets few
+    versions beyond those it matches, however long or bursty the history is.
     """
-    if how == "left":
-        answers = join_as_of(df.select(*keys, at).distinct(), history, keys, at)
-        return df.join(splittable(answers), [*keys, at], "left")
-    if how != "inner":
+    if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    # For a small table, finding the long histories would cost more than treating all as long.
-    fine = _has_long_history(history, keys) if is_large(df) else F.lit(True)
-    versions = _in_version_cells(history, fine).withColumnsRenamed({START: "_start", END: "_end"})
-    candidates = _in_instant_cells(df, at, fine).join(versions, [*keys, "_cell"])
+    long = _long_histories(history, keys)
+    if long is None:
+        return _join_on_key(df, history, keys, at, how)
+    if how == "inner":
+        return _join_in_cells(_in_instant_cells(df, at, long), _in_version_cells(history, long), keys, at)
+    # A row must not come back unmatched from each of its cells, so its instant is looked up first.
+    instants = _in_instant_cells(df.where(long).select(*keys, at).distinct(), at, F.lit(True))
+    answers = _join_in_cells(instants, _in_version_cells(history.where(long), F.lit(True)), keys, at)
+    short = _join_on_key(df.where(~long), history.where(~long), keys, at, how)
+    return short.unionByName(df.where(long).join(splittable(answers), [*keys, at], how))
+
+
+def join_many_as_of(df: DataFrame, history: DataFrame, key: str, at: str, member: str) -> DataFrame:
+    """An inner as-of join in which a row matches many ``member`` histories at once, such as all of an issuer's symbols.
+
+    Adaptive execution sees only a join's input, not how it multiplies. So the members of a key are
+    dealt into lanes of bounded size, each row is repeated per lane, and the lanes are spread over the
+    cluster whichever side Spark may broadcast.
+    """
+    lanes = splittable(history.groupBy(key).agg(F.ceil(F.count_distinct(member) / _LANE_MEMBERS).alias("_lanes")))
+    versions = history.join(lanes, key).withColumn("_lane", F.pmod(F.xxhash64(member), "_lanes")).drop("_lanes")
+    rows = spread_out(df.join(lanes, key), *df.columns)
+    rows = rows.withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))")).drop("_lanes")
+
+    keys = [key, "_lane"]
+    long = _long_histories(versions, keys)
+    fine = F.lit(False) if long is None else long
+    sides = (_in_instant_cells(rows, at, fine), _in_version_cells(versions, fine))
+    return _join_in_cells(*[spread_out(side, *keys, "_cell") for side in sides], keys, at).drop("_lane")
+
+
+def _join_in_cells(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    candidates = rows.join(versions.withColumnsRenamed({START: "_start", END: "_end"}), [*keys, "_cell"])
     return candidates.where(valid_at(at, "_start", "_end")).drop("_cell", "_start", "_end")
 
 
+def _join_on_key(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str, how: str) -> DataFrame:
+    hidden = {column: f"_{column}" for column in (*keys, START, END)}
+    versions = history.where(ever_valid()).withColumnsRenamed(hidden)
+    same_key = [F.expr(f"`{key}` = `_{key}`") for key in keys]
+    return df.join(versions, [*same_key, valid_at(at, hidden[START], hidden[END])], how).drop(*hidden.values())
+
+
 def join_on_day(df: DataFrame, history: DataFrame, keys: Sequence[str], day: str, how: str = "inner") -> DataFrame:
     """Attach to each row the version of its key that is valid at the midnight starting ``day``.
 
@@ -83,15 +110,7 @@ def join_on_day(df: DataFrame, history: DataFrame, keys: Sequence[str], day: str
     whatever the size of the feed. That allows a join on the key alone, which reuses the
     partitioning of a preceding window over daily rows.
     """
-    versions = (
-        history.withColumns({"_first_day": first_midnight(START), "_last_day": F.to_date(END)})
-        .where("_first_day <= _last_day")
-        .withColumnsRenamed({key: f"_{key}" for key in keys})
-        .drop(START, END)
-    )
-    same_key = [F.expr(f"`{key}` = `_{key}`") for key in keys]
-    joined = df.join(versions, [*same_key, valid_at(day, "_first_day", "_last_day")], how)
-    return joined.drop("_first_day", "_last_day", *[f"_{key}" for key in keys])
+    return _join_on_key(df, history.withColumns({START: first_midnight(START), END: F.to_date(END)}), keys, day, how)
 
 
 def join_overlapping(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapemart.operators.skew import is_large
+from tapemart.operators.skew import crowded_keys
+from tapemart.session import materialize
+
+# A key with more rows than this is sorted in slices, and a longer run of ties in salted groups.
+CROWDED_ROWS = 1000
 
-# Into how many groups a flood of ties is split at most.
 _SALTS = 1024
 
 
@@ -18,7 +21,7 @@ class Ordering:
 
     ``stretch`` gives equal values only to rows that are adjacent in ``order``, as the hour does for
     rows ordered by time. ``ties`` names leading order columns that many rows may share; such rows
-    must also share the value that their neighbours read.
+    must also share their stretch and the value that their neighbours read.
     """
 
     keys: Sequence[str]
@@ -27,56 +30,72 @@ class Ordering:
     ties: Sequence[str] = ()
 
 
-def with_neighbours(df: DataFrame, ordering: Ordering, value: Column, offsets: Mapping[str, int]) -> DataFrame:
+def with_neighbours(
+    df: DataFrame, ordering: Ordering, value: Column, offsets: Mapping[str, int], census: DataFrame | None = None
+) -> DataFrame:
     """Add a column per offset that holds ``value`` of the row so many places later (or earlier).
 
-    A small input takes one window per key. In any other, no task sorts all rows of a key.
-    """
-    if is_large(df):
-        return _in_passes(df, ordering, value, offsets)
-    window = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
-    return df.withColumns({name: _shifted(value, offset, window) for name, offset in offsets.items()})
-
-
-def _shifted(value: Column, offset: int, window: WindowSpec) -> Column:
-    return (F.lead(value, offset) if offset > 0 else F.lag(value, -offset)).over(window)
-
-
-def _in_passes(df: DataFrame, ordering: Ordering, value: Column, offsets: Mapping[str, int]) -> DataFrame:
-    """Look for neighbours in ever wider groups: salted ties, then stretches, then the whole key.
+    Rows are shuffled and sorted once, by key and slice. An ordinary key is one slice and a crowded key
+    has one per stretch. What lies across the edges of those is found in a narrow table and sent along.
 
-    A row in the interior of a group has found all its neighbours and is parked in that group. Only
-    the few rows at either edge go on to meet the edges of other groups, so the last pass sorts a
-    few rows per stretch however many the key has. The salt is the input partition, which a
-    recomputed task reproduces.
+    Keys are counted first, so ``df`` should be cheap to read again. ``census`` may give a cheaper table
+    in which each key is about as frequent; the counts only steer the work, never the result.
     """
+    # The struct tells a neighbour whose value is null from none.
+    rows = df.withColumn("_boxed", F.struct(value.alias("value")))
     reach = max(abs(offset) for offset in offsets.values())
-    passes = [[*ordering.stretch], []]
-    if ordering.ties:
-        passes.insert(0, [*ordering.ties, "_salt"])
-
-    # The struct tells a neighbour whose value is null from one that is not found yet.
-    rows = df.withColumns(
-        {
-            "_boxed": F.struct(value.alias("value")),
-            "_salt": F.spark_partition_id() % _SALTS if ordering.ties else F.lit(0),
-            "_place": F.lit(0),
-            "_parked": F.lit(None).cast("bigint"),
-        }
-    )
-    for number, group in enumerate(passes):
-        window = Window.partitionBy(*ordering.keys, *group, "_parked").orderBy(*ordering.order, "_salt", "_place")
-        place = F.row_number().over(window)
-        found = {name: _shifted(F.col("_boxed"), offset, window) for name, offset in offsets.items()}
-        if number == 0:
-            found["_place"] = place
-        else:
-            found = {name: F.coalesce(name, column) for name, column in found.items()}
-        if group:
-            interior = (place > reach) & F.lead("_boxed", reach).over(window).isNotNull()
-            found["_parked"] = F.coalesce("_parked", F.when(interior, F.xxhash64(*group)))
-        rows = rows.withColumns(found)
-    return rows.select(*df.columns, *[F.col(name)["value"].alias(name) for name in offsets])
+    slices, order, settled = list(ordering.keys), list(ordering.order), None
+
+    crowded = crowded_keys(df if census is None else census, ordering.keys, CROWDED_ROWS)
+    if crowded is not None:
+        rows, settled = _thin_floods(rows, crowded, ordering, reach)
+        rows = rows.withColumns({"_slice": F.when(crowded, F.struct(*ordering.stretch)), "_side": F.lit(0)})
+        rows = rows.unionByName(_across_edges(rows.where(crowded), ordering, reach), allowMissingColumns=True)
+        slices, order = [*slices, "_slice"], ["_side", *order]
+
+    window = Window.partitionBy(*slices).orderBy(*order)
+    found = rows.withColumns({name: _neighbour(offset, window)["value"] for name, offset in offsets.items()})
+    found = (found if crowded is None else found.where("_side = 0")).select(*df.columns, *offsets)
+    if settled is None:
+        return found
+    return found.union(settled.select(*df.columns, *[value.alias(name) for name in offsets]))
+
+
+def _neighbour(offset: int, window: WindowSpec) -> Column:
+    return (F.lead("_boxed", offset) if offset > 0 else F.lag("_boxed", -offset)).over(window)
+
+
+def _is_interior(reach: int, window: WindowSpec) -> Column:
+    return _neighbour(-reach, window).isNotNull() & _neighbour(reach, window).isNotNull()
+
+
+def _thin_floods(rows: DataFrame, crowded: Column, ordering: Ordering, reach: int) -> tuple[DataFrame, DataFrame | None]:
+    """Split off the rows deep inside a flood of ties, if there is one. All their neighbours have their own value."""
+    run = [*ordering.keys, *ordering.ties]
+    flooded = crowded_keys(rows.where(crowded), run, CROWDED_ROWS) if ordering.ties else None
+    if flooded is None:
+        return rows, None
+    salted = rows.where(flooded).withColumn("_salt", F.spark_partition_id() % _SALTS)
+    interior = _is_interior(reach, Window.partitionBy(*run, "_salt").orderBy(*ordering.order))
+    marked = materialize(salted.withColumn("_interior", interior), "floods")
+    return rows.where(~flooded).union(marked.where("NOT _interior").select(*rows.columns)), marked.where("_interior")
+
+
+def _across_edges(rows: DataFrame, ordering: Ordering, reach: int) -> DataFrame:
+    """For each slice, the values just outside it. ``_side`` is their distance from it, negative before it."""
+    order = ordering.ties or ordering.order
+    in_slice = Window.partitionBy(*ordering.keys, "_slice").orderBy(*order)
+    ends = {"_opens": _neighbour(-1, in_slice).isNull(), "_closes": _neighbour(1, in_slice).isNull()}
+    edges = rows.withColumns({**ends, "_interior": _is_interior(reach, in_slice)}).where("NOT _interior")
+
+    in_key = Window.partitionBy(*ordering.keys).orderBy(*order)
+    outside = [
+        F.struct(F.lit(side).alias("_side"), F.when(F.col(end), _neighbour(side, in_key)).alias("_boxed"))
+        for distance in range(1, reach + 1)
+        for side, end in ((-distance, "_opens"), (distance, "_closes"))
+    ]
+    listed = edges.select(*ordering.keys, "_slice", F.array(*outside).alias("_outside"))
+    return listed.select(*ordering.keys, "_slice", F.inline("_outside")).where("_boxed IS NOT NULL")
 
 
 def trailing_sum(df: DataFrame, ordering: Ordering, column: str, count: int, name: str) -> DataFrame:

@@ -1,29 +1,24 @@
 """Helpers that keep one key, or one much-multiplied row, from overloading a task."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-SMALL_INPUT_BYTES = "spark.tapemart.smallInputBytes"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Half of what Spark hands to a single scan task.
-DEFAULT_SMALL_INPUT_BYTES = 64 * 2**20
-
-_TINY_BYTES = 4 * 2**20
-_ROW_GROUP_BYTES = 32 * 2**20
+_KEY_BUCKETS = 2**14
 _MORE_THAN_ANY_STAGE_HAS = 2**24
 
 
-def _input_bytes(df: DataFrame) -> int:
-    """The size of all files that ``df`` reads, found without a job. A source of unknown size counts as huge."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
+def crowded_keys(df: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
+    """Count the rows per key, and return a test for the keys with more than ``limit``; None if there is none.
 
-def is_large(df: DataFrame) -> bool:
-    """Whether ``df`` reads more than ``spark.tapemart.smallInputBytes``.
-
-    If not, it needs no care for skew: a key that held all of it would be an ordinary load for one task.
+    The test also holds for the few keys that share a hash bucket with one of those. Only bucket numbers
+    are collected, so their list is bounded however many keys are crowded.
     """
-    return _input_bytes(df) > int(df.sparkSession.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
+    bucket = f"pmod(xxhash64({', '.join(f'string(`{key}`)' for key in keys)}), {_KEY_BUCKETS})"
+    crowded = df.groupBy(*keys).agg(F.expr(f"count(*) > {limit} AS _crowded")).where("_crowded")
+    [(buckets,)] = crowded.selectExpr(f"collect_set({bucket})").collect()
+    return F.expr(f"{bucket} IN ({', '.join(map(str, sorted(buckets)))})") if buckets else None
 
 
 def spread_out(df: DataFrame, *columns: str) -> DataFrame:
@@ -36,18 +31,6 @@ def spread_out(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(partitions, *columns)
 
 
-def spread_if_few_files(scan: DataFrame, *columns: str) -> DataFrame:
-    """Spread a mid-sized table that has fewer files than the cluster has cores.
-
-    Parquet splits only between row groups, so one task could end up parsing all of it. A tiny table
-    is not worth the shuffle, and a large one has row groups enough.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _TINY_BYTES < _input_bytes(scan) < cores * _ROW_GROUP_BYTES and len(scan.inputFiles()) < cores:
-        return spread_out(scan, *columns)
-    return scan
-
-
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join, on its grouping key, with rows in which that key may be hot.
 

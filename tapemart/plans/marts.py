@@ -6,16 +6,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemart.plans import bronze, gold, prices, silver
-from tapemart.session import materialize
+from tapemart.session import materialize, run_together
 from tapemart.sources.archive import Archive
 
 
 class Marts:
     """The tables of all three layers, each planned when it is first asked for.
 
-    Spark plans every mention of a table anew. A query that leans on ``companies``, ``securities`` or
-    ``dim_security`` several times names them in ``reuse``, which computes them once into the shared
-    folder. Price tables, by far the largest, are never written.
+    Spark plans every mention of a table anew. So, as in a warehouse, the company history and the typed
+    records that are versioned against it are computed once into the shared folder. A query that also
+    leans on ``securities`` or ``dim_security`` several times names them in ``reuse``. Price tables, by
+    far the largest, are never written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reuse: Collection[str] = ()) -> None:
@@ -45,16 +46,27 @@ class Marts:
         """Bronze filings."""
         return bronze.bronze_financial(self.shared)
 
+    @cached_property
+    def company_history(self) -> DataFrame:
+        """Company versions, for a query that reads them only once."""
+        return silver.companies(self.company, self.archive.status_type, self.archive.industry)
+
     @cached_property
     def companies(self) -> DataFrame:
-        """Company versions."""
-        history = silver.companies(self.company, self.archive.status_type, self.archive.industry)
-        return self._reusable("companies", history)
+        """Company versions, stored."""
+        return materialize(self.company_history, "companies")
+
+    def _stored_with_companies(self, records: DataFrame) -> DataFrame:
+        return run_together(self.archive.spark, lambda: materialize(records, "records"), lambda: self.companies)[0]
+
+    @cached_property
+    def _stored_security(self) -> DataFrame:
+        return self._stored_with_companies(self.security)
 
     @cached_property
     def securities(self) -> DataFrame:
         """Security versions."""
-        return self._reusable("securities", silver.securities(self.security, self.companies))
+        return self._reusable("securities", silver.securities(self._stored_security, self.companies))
 
     @cached_property
     def issued_securities(self) -> DataFrame:
@@ -69,7 +81,7 @@ class Marts:
     @cached_property
     def financials(self) -> DataFrame:
         """All filings, as versions."""
-        return silver.financials(self.financial, self.companies)
+        return silver.financials(self._stored_with_companies(self.financial), self.companies)
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -94,7 +106,7 @@ class Marts:
     @cached_property
     def dim_security(self) -> DataFrame:
         """The security dimension."""
-        keyed = silver.securities(self.security, self.dim_company, "sk_company_id")
+        keyed = silver.securities(self._stored_security, self.dim_company, "sk_company_id")
         return self._reusable("dim_security", gold.dim_security(keyed, self.dim_company))
 
     @cached_property

@@ -12,7 +12,7 @@ from tapemart.plans.marts import Marts
 
 def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, str]:
     """The arguments of a report: the daily fact, both dimensions and the weight of a fact row."""
-    marts = Marts(spark, folder, reuse=["companies", "dim_security"])
+    marts = Marts(spark, folder, reuse=["dim_security"])
     return marts.daily_fact, marts.dim_company, marts.dim_security, gold.FACT_REPEATS
 
 
@@ -43,7 +43,7 @@ def bronze_financial(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Company versions with their codes spelled out."""
-    return with_end_as_text(Marts(spark, folder).companies)
+    return with_end_as_text(Marts(spark, folder).company_history)
 
 
 def silver_securities(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def market_52_week_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_company(spark: SparkSession, folder: str) -> DataFrame:
     """The company dimension."""
-    return with_end_as_text(Marts(spark, folder).dim_company)
+    return with_end_as_text(gold.dim_company(Marts(spark, folder).company_history))
 
 
 def dim_security(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,12 +83,12 @@ def dim_security(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_market_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The market fact with one row per symbol and day."""
-    return Marts(spark, folder, reuse=["companies"]).daily_fact
+    return Marts(spark, folder).daily_fact
 
 
 def fact_market_history(spark: SparkSession, folder: str) -> DataFrame:
     """The market fact as published, each row once per filing of its company version."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     return gold.fact_market_history(marts.market, marts.dim_security, marts.filings, marts.dim_company)
 
 

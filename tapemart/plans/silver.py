@@ -54,7 +54,8 @@ def companies(company: DataFrame, status_type: DataFrame, industry: DataFrame) -
 
     Codes are looked up before versioning, so the version before a dropped record stays in force.
     """
-    return build_history(decode_companies(company, status_type, industry), ["company_id"])
+    records = decode_companies(company, status_type, industry)
+    return build_history(records, ["company_id"], census=company.selectExpr("cik AS company_id"))
 
 
 def securities(security: DataFrame, companies: DataFrame, *issuer_columns: str) -> DataFrame:
@@ -78,7 +79,7 @@ def securities(security: DataFrame, companies: DataFrame, *issuer_columns: str)
         *issuer_columns,
         f"pts AS {START}",
     )
-    return build_history(records, ["symbol"])
+    return build_history(records, ["symbol"], census=security)
 
 
 def filings(financial: DataFrame, companies: DataFrame, *filer_columns: str, how: str = "inner") -> DataFrame:

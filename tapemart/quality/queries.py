@@ -30,7 +30,7 @@ def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every landed bar, counted per year and outcome."""
-    marts = Marts(spark, folder, reuse=["companies", "securities"])
+    marts = Marts(spark, folder, reuse=["securities"])
     dim_security = gold.dim_security(marts.securities, marts.dim_company)
     return bars.bar_reconciliation(marts.archive.daily_market, marts.securities, dim_security, marts.filing_counts)
 
@@ -62,7 +62,7 @@ def issuer_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension keys that occur more than once, with the fact rows that carry them."""
-    marts = Marts(spark, folder, reuse=["companies", "dim_security"])
+    marts = Marts(spark, folder, reuse=["dim_security"])
     return keys.surrogate_key_collisions(marts.daily_fact, marts.dim_company, marts.dim_security)
 
 

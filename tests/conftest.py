@@ -7,7 +7,6 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from tapemart.operators.skew import SMALL_INPUT_BYTES
 from tapemart.session import build_session
 from tests.faults import stop_next_write
 from tests.feeds import write_archive
@@ -33,9 +32,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def cluster_like(spark: SparkSession) -> SparkSession:
-    """A session that takes every input for large: it splits all keys and broadcasts nothing."""
+    """An untuned session in which, as with large inputs, nothing is broadcast and no partitions are merged."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES, "0")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
@@ -46,16 +45,21 @@ def any_session(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def sample_archive(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample archives sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def medium_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample archive together with the awkward rows."""
-    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return write_archive(tmp_path_factory.mktemp("archive"), sample, **odd_tables(seed=1))
+    return write_archive(tmp_path_factory.mktemp("archive"), sample_archive("sf0.001"), **odd_tables(seed=1))
 
 
 @pytest.fixture

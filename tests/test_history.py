@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tapemart.operators import neighbours
 from tapemart.operators.history import build_history, merge_history, states_on, unbroken_runs
 from tapemart.operators.neighbours import Ordering, trailing_sum, with_neighbours
 from tests.compare import assert_same_rows
@@ -18,6 +19,11 @@ OPEN_END = datetime(9999, 12, 31, 23, 59, 59, 999000)
 MILLISECOND = timedelta(milliseconds=1)
 
 
+@pytest.fixture(params=[10_000, 200, 2], ids=["whole keys", "slices", "floods"])
+def crowded_rows(request, monkeypatch):
+    monkeypatch.setattr(neighbours, "CROWDED_ROWS", request.param)
+
+
 def nulls_first(*values):
     return [(value is not None, value) for value in values]
 
@@ -41,12 +47,12 @@ def versions_by_brute_force(rows):
         yield (*current, OPEN_END, True)
 
 
-def test_history_agrees_with_brute_force(any_session):
+def test_history_agrees_with_brute_force(any_session, crowded_rows):
     rows = random_records(seed=1)
     assert_same_rows(build_history(frame(any_session, rows, RECORDS), ["id"]), versions_by_brute_force(rows))
 
 
-def test_a_split_history_is_recomputed_exactly_after_its_shuffle_files_are_lost(cluster_like):
+def test_a_split_history_is_recomputed_exactly_after_its_shuffle_files_are_lost(cluster_like, crowded_rows):
     rows = random_records(seed=5)
     history = build_history(frame(cluster_like, rows, RECORDS), ["id"])
     history.collect()
@@ -72,7 +78,8 @@ def test_merging_late_records_rebuilds_only_their_keys(spark):
 
 
 @pytest.mark.parametrize("stretch_length", [1, 5, 40])
-def test_neighbours_are_found_across_stretches_even_if_null(any_session, stretch_length):
+def test_neighbours_are_found_across_stretches_even_if_null(any_session, monkeypatch, stretch_length):
+    monkeypatch.setattr(neighbours, "CROWDED_ROWS", 100)
     rng = random.Random(3)
     rows = [(0, position, rng.choice([None, position])) for position in sorted(rng.sample(range(400), 150))]
     ordering = Ordering(["key"], ["position"], [F.floor(F.col("position") / stretch_length)])
@@ -83,7 +90,7 @@ def test_neighbours_are_found_across_stretches_even_if_null(any_session, stretch
     assert_same_rows(found, expected)
 
 
-def test_trailing_sum_counts_copies_and_leaves_out_the_row_itself(any_session):
+def test_trailing_sum_counts_copies_and_leaves_out_the_row_itself(any_session, crowded_rows):
     amounts = [1, 2, 3, 4, 5, 6] + [7] * 40 + [30, 31, 31]
     rows = [(0, amount) for amount in random.Random(4).sample(amounts, len(amounts))]
     ordering = Ordering(["key"], ["amount"], [F.floor(F.col("amount") / 5)], ties=["amount"])

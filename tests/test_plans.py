@@ -1,15 +1,12 @@
 """Properties of the physical plans on which scaling depends."""
 
-from datetime import date
-
 import pytest
 
-from tapemart.incremental.prices import revised_52_week_rows
+from tapemart.operators import neighbours
 from tapemart.operators.joins import with_keys_in
-from tapemart.plans import gold, reports
-from tapemart.plans.marts import Marts
+from tapemart.plans import gold, marts, reports
 from tapemart.registry import all_queries
-from tests.feeds import frame
+from tapemart.session import materialize
 
 
 @pytest.fixture
@@ -50,8 +47,8 @@ def test_scans_read_only_the_columns_in_use(spark, odd_archive, plan_of):
 
 
 def test_the_report_needs_no_broadcast_no_python_and_no_further_shuffle_of_bars(cluster_like, odd_archive, plan_of):
-    marts = Marts(cluster_like, odd_archive)
-    plan = plan_of(reports.rep_exchange(marts.daily_fact, marts.dim_company, marts.dim_security, gold.FACT_REPEATS))
+    star = marts.Marts(cluster_like, odd_archive)
+    plan = plan_of(reports.rep_exchange(star.daily_fact, star.dim_company, star.dim_security, gold.FACT_REPEATS))
     assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Broadcast", "Python"))
     exchanges = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
     assert sum("dm_date" in exchange for exchange in exchanges) == 2
@@ -68,7 +65,13 @@ def test_a_join_with_an_aggregate_splits_a_hot_key(spark, plan_of):
     assert "SortMergeJoin(skew=true)" in plan_of(kept)
 
 
-def test_a_small_delivery_shuffles_only_the_bars_of_its_symbols(spark, odd_archive, plan_of):
-    earliest = frame(spark, [("WEEK", date(2021, 1, 4))], "dm_s_symb string, dm_date date")
-    plan = plan_of(revised_52_week_rows(Marts(spark, odd_archive).archive.daily_market, earliest))
-    assert plan.index("Join type: LeftSemi") < plan.index("partial_max")
+@pytest.mark.parametrize("crowded_rows", [10**6, 30])
+def test_filings_are_parsed_once_and_versioned_in_one_shuffle(spark, odd_archive, plan_of, monkeypatch, crowded_rows):
+    monkeypatch.setattr(neighbours, "CROWDED_ROWS", crowded_rows)
+    stored = []
+    monkeypatch.setattr(marts, "materialize", lambda df, purpose: stored.append(plan_of(df)) or materialize(df, purpose))
+    plan = plan_of(all_queries()["silver_financials"](spark, odd_archive))
+    assert sum("= FIN)" in step for step in stored) == 1 and "finwire" not in plan
+    exchanges = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert sum("liabilities" in exchange and "hashpartitioning(company_id" in exchange for exchange in exchanges) == 1
+    assert ("_slice" in plan) == (crowded_rows == 30)
