@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapemart.analytics.ratings import rating_periods
 from tapemart.functions.market import INVESTMENT_GRADES
 from tapemart.functions.validity import END, START
-from tapemart.operators.intervals import join_as_of
+from tapemart.operators.intervals import join_many_as_of
 from tapemart.plans.prices import DAY, SYMBOL
 
 DOWNGRADE_DAYS = 30
@@ -22,7 +22,7 @@ def _with_nearby_closes(events: DataFrame, at: str, securities: DataFrame, bars:
     issues = securities.select("company_id", "symbol", START, END)
     block = 2 * days
     affected = (
-        join_as_of(events, issues, ["company_id"], at)
+        join_many_as_of(events, issues, "company_id", at, member="symbol")
         .withColumn("event_day", F.unix_date(F.to_date(at)))
         .withColumn("first_block", F.expr(f"floor((event_day - {days}) / {block})"))
         .withColumn("block", F.expr("explode(array(first_block, first_block + 1))"))

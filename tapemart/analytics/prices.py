@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapemart.operators.rolling import rolling_max, rolling_min, with_extremes
 from tapemart.plans.prices import BY_DAY, DAY, FRAME_BARS, SYMBOL, with_security_version
+from tapemart.session import materialize
 
 # Bars in a trading month, in a trading quarter and in the published 52-week frame.
 FRAMES = (20, 65, FRAME_BARS)
@@ -45,11 +46,11 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 def symbol_beta(bars: DataFrame) -> DataFrame:
     """The least-squares line of each symbol's daily return on the mean return of all symbols."""
-    returns = close_to_close(bars).where("daily_return IS NOT NULL")
+    returns = close_to_close(bars).where("daily_return IS NOT NULL").select(SYMBOL, DAY, "daily_return")
+    returns = materialize(returns, "returns")
     market = returns.groupBy(DAY).agg(F.avg("daily_return").alias("market_return"))
-    # The calendar bounds the market series, and broadcasting it keeps the returns grouped by symbol.
     moments = (
-        returns.join(F.broadcast(market), DAY)
+        returns.join(market, DAY)
         .groupBy(SYMBOL)
         .agg(
             F.expr("count(*) AS observations"),

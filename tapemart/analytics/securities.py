@@ -12,6 +12,7 @@ from tapemart.functions.validity import CURRENT, END, START
 from tapemart.operators.aggregates import ROW_COUNT, average_by
 from tapemart.operators.history import states_on
 from tapemart.operators.intervals import join_overlapping
+from tapemart.operators.skew import splittable
 from tapemart.plans.prices import DAY, HIGH, LOW, SYMBOL, with_security_version
 from tapemart.plans.reports import MEANS, with_ranks
 
@@ -68,7 +69,8 @@ def security_master_snapshots(
 ) -> DataFrame:
     """Every security with its issuer and latest filing at the start of each quarter that has prices.
 
-    All three histories are sampled on those days first, which leaves plain one-to-one joins.
+    All three histories are sampled on those days first, which leaves plain joins. The securities come
+    last and are joined once, so that adaptive execution can split a hot issuer.
     """
     quarters = daily_market.select(F.trunc(DAY, "quarter").alias("snapshot_date"))
 
@@ -77,12 +79,10 @@ def security_master_snapshots(
 
     listing = ("symbol", "status", "exchange_id", "shares_outstanding", "company_id")
     issuer_day = ["company_id", "snapshot_date"]
-    return (
-        sampled(securities, *listing)
-        .join(sampled(companies, "company_id", "name AS company_name", "industry", "sp_rating"), issuer_day, "left")
-        .join(sampled(financials, "company_id", "eps"), issuer_day, "left")
-        .select("snapshot_date", *listing, "company_name", "industry", "sp_rating", "eps")
-    )
+    issuers = sampled(companies, "company_id", "name AS company_name", "industry", "sp_rating")
+    issuers = issuers.join(sampled(financials, "company_id", "eps"), issuer_day, "left")
+    snapshots = sampled(securities, *listing).join(splittable(issuers), issuer_day, "left")
+    return snapshots.select("snapshot_date", *listing, "company_name", "industry", "sp_rating", "eps")
 
 
 def _latest_quotes(bars: DataFrame) -> DataFrame:
@@ -105,8 +105,7 @@ def current_security_screen(
     earnings = financials.where(CURRENT).select("company_id", "eps")
     details = ("company_name", "sp_rating", "is_lowgrade", "eps", "last_date", "last_close", LOW, HIGH)
     return (
-        active.join(issuers, "company_id", "left")
-        .join(earnings, "company_id", "left")
+        active.join(splittable(issuers.join(earnings, "company_id", "left")), "company_id", "left")
         .join(_latest_quotes(bars), "symbol", "left")
         .select(*active.columns, *details)
         .withColumn("range_position", F.expr(f"if({HIGH} > {LOW}, (last_close - {LOW}) / ({HIGH} - {LOW}), NULL)"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapemart.functions.validity import END, START
 from tapemart.operators.fuzzy import near_matches
 from tapemart.operators.history import unbroken_runs
-from tapemart.operators.intervals import join_as_of
+from tapemart.operators.intervals import join_as_of, join_many_as_of
 from tapemart.operators.skew import splittable
 from tapemart.plans.entities import CITATION, citation, with_citations
 from tapemart.session import materialize
@@ -71,10 +71,10 @@ def ambiguous_company_names(companies: DataFrame) -> DataFrame:
 
     Each company is matched only at the moments it takes a name, and only with those holding it then.
     """
-    holdings = unbroken_runs(companies, ["company_id"], "name").drop("previous")
+    holdings = materialize(unbroken_runs(companies, ["company_id"], "name").drop("previous"), "names")
     holders = holdings.withColumnsRenamed({"company_id": "holder", "is_current": "still_holds"})
     return (
-        join_as_of(holdings, holders, ["name"], START)
+        join_many_as_of(holdings, holders, "name", START, member="holder")
         .where("company_id != holder")
         .groupBy(
             "name",
