@@ -14,6 +14,12 @@ from tapemart.plans.prices import BY_DAY, SYMBOL
 FLAG_SCORE = 8.0
 MIN_PROFILE_BARS = 20
 
+# A close is held against the median of this many before it, so up to two errors in a row cannot hide.
+_NEARBY_CLOSES = 5
+
+# A move has lasted, and so is real, once this many later closes are known and their median confirms it.
+_CONFIRMING_CLOSES = 3
+
 # The signals, each with the least spread that is assumed for it, so that the first tick of a flat
 # symbol is no error, and the spread that is assumed for a symbol without a profile.
 _SPREADS = {
@@ -35,16 +41,27 @@ _NORMAL_QUARTILE_RANGE = 1.349
 
 
 def _with_signals(bars: DataFrame) -> DataFrame:
-    """A price spike is a move that the next bar takes back, which a split or a real crash is not."""
+    """A price spike needs only earlier bars, so the newest bar is judged too.
+
+    ``taken_back`` is the share of the move that later closes undo: none of a split or a real crash, and
+    all of it until there are enough of them.
+    """
     level = "ln(dm_close)"
-    moves = bars.selectExpr(
-        "*",
-        f"{level} - lag({level}) IGNORE NULLS OVER ({BY_DAY}) AS above_previous",
-        f"{level} - lead({level}) IGNORE NULLS OVER ({BY_DAY}) AS above_next",
-    )
+
+    def nearby(shift: str) -> str:
+        levels = [f"{shift}({level}, {step}) IGNORE NULLS OVER ({BY_DAY})" for step in range(1, _NEARBY_CLOSES + 1)]
+        return f"sort_array(array_compact(array({', '.join(levels)})))"
+
+    def above(levels: str, at_least: int) -> str:
+        median = f"(get({levels}, int((size({levels}) - 1) / 2)) + get({levels}, int(size({levels}) / 2))) / 2"
+        return f"if(size({levels}) >= {at_least}, {level} - {median}, NULL)"
+
+    around = bars.selectExpr("*", f"{nearby('lag')} AS earlier", f"{nearby('lead')} AS later")
+    moves = around.selectExpr("*", f"{above('earlier', 1)} AS rise", f"{above('later', _CONFIRMING_CLOSES)} AS fall")
     return moves.selectExpr(
         *BAR_COLUMNS,
-        "(sign(above_previous) + sign(above_next)) / 2 * least(abs(above_previous), abs(above_next)) AS price_spike",
+        "rise AS price_spike",
+        "greatest(0, least(1, try_divide(fall, rise))) AS taken_back",
         f"{level} - (ln(dm_high) + ln(dm_low)) / 2 AS close_off_range",
         "ln(dm_high) - ln(dm_low) AS unusual_range",
         "ln(dm_vol) AS unusual_volume",
@@ -72,6 +89,7 @@ def score_bars(bars: DataFrame, profiles: DataFrame, flag_score: float = FLAG_SC
     impossible = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in _IMPOSSIBLE.items())
     return (
         _with_signals(bars)
+        .withColumn("price_spike", F.expr("price_spike * taken_back"))
         .join(profiles, SYMBOL, "left")
         .selectExpr(*BAR_COLUMNS, f"inline(array(greatest({', '.join(departures)})))")
         .withColumn("reason", F.expr(f"CASE {impossible} WHEN score >= {flag_score} THEN signal END"))

@@ -1,6 +1,6 @@
 """Forecasting a quarter's earnings per share from the company's four quarters before it."""
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,9 @@ _PREVIOUS = "eps_1_back"
 # Just enough to make the equations solvable when earlier quarters are all alike.
 _REGULARIZATION = 1e-4
 
+# A quarter this many times beyond all four before it is taken for a feed error and not learned from.
+_MAX_JUMP = 5
+
 
 def lagged_quarters(quarterly: DataFrame) -> DataFrame:
     """The quarters whose four predecessors were all filed, each with the earnings per share of those."""
@@ -24,16 +27,16 @@ def lagged_quarters(quarterly: DataFrame) -> DataFrame:
 def fit_eps_forecast(examples: DataFrame) -> LinearModel:
     """Fit one autoregression across companies. Without examples the model repeats the last quarter.
 
-    Each example is scaled to at most 1, so that a few companies with very high earnings per share,
-    or a misplaced decimal point, do not decide the weights for all.
+    Each example is scaled by its earlier quarters, so that a few companies with very high earnings per
+    share do not decide the weights for all. One aggregation gives the normal equations. Where those
+    leave a choice, as with constant earnings or a single example, the model leans to the last quarter.
     """
-    if examples.isEmpty():
-        return LinearModel(0.0, {_PREVIOUS: 1.0})
-    values = ["eps", *LAGS]
-    scale = F.greatest(F.lit(1.0), *[F.abs(value) for value in values])
-    scaled = examples.select(*[(F.col(value) / scale).alias(value) for value in values])
-    estimator = LinearRegression(solver="normal", fitIntercept=False, regParam=_REGULARIZATION)
-    return LinearModel.fit(estimator, scaled, list(LAGS), "eps")
+    scale = F.greatest(F.lit(1.0), *[F.abs(lag) for lag in LAGS])
+    scaled = examples.select(*[(F.col(value) / scale).alias(value) for value in (*LAGS, "eps")])
+    products = [F.coalesce(F.avg(F.col(lag) * F.col(value)), F.lit(0.0)) for lag in LAGS for value in (*LAGS, "eps")]
+    moments = np.array(scaled.where(F.abs("eps") <= _MAX_JUMP).agg(*products).first()).reshape(len(LAGS), -1)
+    pull = _REGULARIZATION * np.eye(len(LAGS))
+    return LinearModel.rounded(0.0, list(LAGS), np.linalg.solve(moments[:, :-1] + pull, moments[:, -1] + pull[0]))
 
 
 def forecast_eps(examples: DataFrame, model: LinearModel) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Linear models that MLlib fits and a column expression applies."""
+"""Linear models that a column expression applies."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -26,8 +26,13 @@ class LinearModel:
             array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label")
         )
         fitted = estimator.fit(training)
-        weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients]
-        return cls(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights)))
+        return cls.rounded(fitted.intercept, features, fitted.coefficients)
+
+    @classmethod
+    def rounded(cls, intercept: float, features: Sequence[str], weights: Iterable[float]) -> "LinearModel":
+        """The model with these fitted terms."""
+        terms = {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in zip(features, weights)}
+        return cls(round(intercept, _WEIGHT_DECIMALS), terms)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as a one-row table into a folder that does not exist yet."""

@@ -12,7 +12,7 @@ from tapemart import schemas
 from tapemart.learning import anomalies, clusters, earnings, lowgrade, queries
 from tapemart.operators.clustering import equal_groups
 from tests.compare import assert_same_rows, defined_rows
-from tests.feeds import frame
+from tests.feeds import company_line, filing_line, frame, upload, write_archive
 
 
 def area_under_roc(labels, scores):
@@ -70,6 +70,15 @@ def test_seasons_are_learned_despite_an_absurd_filing_and_the_same_way_each_time
     assert untrained.where("forecast_eps != previous_eps").isEmpty()
 
 
+@pytest.mark.parametrize("earned", [range(1, 13), [3] * 12, [0] * 12, range(4, 13)], ids=["rising", "flat", "zero", "one"])
+def test_forecasts_are_sound_however_little_the_training_years_vary(spark, tmp_path, earned):
+    starts = [f"{year}{month:02}01" for year in (2022, 2023, 2024) for month in (1, 4, 7, 10)][-len(earned) :]
+    feed = [filing_line(f"{start}-080000", "1", start, str(eps)) for start, eps in zip(starts, earned)]
+    folder = write_archive(tmp_path, finwire=upload("wire.txt", 1, [company_line("20200101-090000", "Acme", "1"), *feed]))
+    rows = queries.eps_forecast(spark, folder).orderBy("quarter").collect()
+    assert [row.forecast_eps for row in rows] == pytest.approx(list(earned[-4:]), rel=0.1)
+
+
 def test_clusters_are_settled_and_tighter_than_volume_classes(spark, medium_archive):
     rows = queries.symbol_clusters(spark, medium_archive).orderBy("mean_log_volume", "dm_s_symb").collect()
     traits = """
@@ -115,6 +124,8 @@ def test_planted_errors_are_flagged_and_real_moves_are_not(spark):
     bars["WILD", 400][0] *= 10
     bars["CALM", 410][:3] = [value * 1.3 for value in bars["CALM", 410][:3]]
     bars["WILD", 410][:3] = [value * 1.3 for value in bars["WILD", 410][:3]]
+    for tenfold in (("CALM", 499), ("WILD", 499), ("WILD", 470), ("WILD", 471)):
+        bars[tenfold][:3] = [value * 10 for value in bars[tenfold][:3]]
     bars["CALM", 420][3] *= 1000
     bars["CALM", 430][0] = 0.0
     bars["WILD", 440][1:3] = reversed(bars["WILD", 440][1:3])
@@ -128,6 +139,10 @@ def test_planted_errors_are_flagged_and_real_moves_are_not(spark):
         ("NEW", 400): "close_off_range",
         ("WILD", 400): "close_off_range",
         ("CALM", 410): "price_spike",
+        ("CALM", 499): "price_spike",
+        ("WILD", 499): "price_spike",
+        ("WILD", 470): "price_spike",
+        ("WILD", 471): "price_spike",
         ("CALM", 420): "unusual_volume",
         ("CALM", 430): "nonpositive_price",
         ("WILD", 440): "high_below_low",
