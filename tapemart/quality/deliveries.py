@@ -11,6 +11,9 @@ from tapemart.plans.prices import DAY, SYMBOL, daily_bars
 MIN_SPLIT_FACTOR = 1.25
 MIN_SPLIT_BARS = 5
 
+# Prices are rounded, so the bars of one split agree on its factor only to about this share.
+SPLIT_TOLERANCE = 0.05
+
 
 def delivery_lateness(lines: DataFrame) -> DataFrame:
     """Per delivery and tag: how many lines were posted before a line that an earlier delivery brought.
@@ -41,20 +44,24 @@ def split_adjustments(daily_market: DataFrame, delivered: DataFrame) -> DataFram
     """The symbols whose past closes were delivered again on another scale, as happens after a stock split.
 
     Their 52-week extremes mix both scales until the old bars leave the frame. ``factor`` is the
-    median of landed close over delivered close, so 2 for a two-for-one split.
+    median of landed close over delivered close, so 2 for a two-for-one split. At least five bars must
+    agree on it, and they must be most of those resent from ``first_date`` to ``last_date``; scattered
+    errors are no split.
     """
     landed = daily_bars(with_keys_in(daily_market, delivered, [SYMBOL, DAY]))
     resent = daily_bars(delivered).selectExpr(SYMBOL, DAY, "dm_close AS new_close")
+    rescaled = f"greatest(dm_close, new_close) >= {MIN_SPLIT_FACTOR} * least(dm_close, new_close)"
+    by_symbol = f"OVER (PARTITION BY {SYMBOL})"
     return (
         landed.join(resent, [SYMBOL, DAY])
         .where("dm_close > 0 AND new_close > 0")
-        .where(f"greatest(dm_close, new_close) >= {MIN_SPLIT_FACTOR} * least(dm_close, new_close)")
-        .groupBy(SYMBOL)
-        .agg(
-            F.expr("count(*) AS bars"),
-            F.expr(f"min({DAY}) AS first_date"),
-            F.expr(f"max({DAY}) AS last_date"),
-            F.expr("median(dm_close / new_close) AS factor"),
-        )
-        .where(f"bars >= {MIN_SPLIT_BARS}")
+        .selectExpr(SYMBOL, DAY, f"if({rescaled}, dm_close / new_close, NULL) AS ratio")
+        .selectExpr("*", f"median(ratio) {by_symbol} AS factor")
+        .selectExpr("*", f"if(abs(ratio - factor) <= {SPLIT_TOLERANCE} * factor, {DAY}, NULL) AS agreed")
+        .selectExpr("*", f"min(agreed) {by_symbol} AS first_date", f"max(agreed) {by_symbol} AS last_date")
+        .where(f"{DAY} BETWEEN first_date AND last_date")
+        .groupBy(SYMBOL, "first_date", "last_date", "factor")
+        .agg(F.expr("count(agreed) AS bars"), F.expr("count(*) AS resent"))
+        .where(f"bars >= {MIN_SPLIT_BARS} AND 2 * bars > resent")
+        .select(SYMBOL, "bars", "first_date", "last_date", "factor")
     )
