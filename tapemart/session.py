@@ -77,6 +77,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     All of them end before the first failure is raised, so no write outlives the call.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
