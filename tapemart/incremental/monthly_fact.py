@@ -1,13 +1,15 @@
 """The market fact stored by month, for price deliveries that leave the dimensions as they are."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemart import schemas
-from tapemart.incremental.prices import earliest_days, revised_52_week_rows
+from tapemart.incremental.prices import FinalBars
 from tapemart.operators.changes import count_changes
 from tapemart.plans import gold
-from tapemart.plans.prices import DAY, SYMBOL, market_52_week
+from tapemart.plans.prices import DAY, SYMBOL, extremes_of_bars
 from tapemart.session import materialize
 from tapemart.sources.tables import INITIAL_STEP, MonthlyTable
 
@@ -21,6 +23,7 @@ class MonthlyFact:
 
     def __init__(self, spark: SparkSession, root: str, versions: DataFrame) -> None:
         self._versions = versions
+        self.bars = FinalBars(spark, root)
         self.table = MonthlyTable(spark, f"{root}/fact_market_history", schemas.MARKET_FACT, "sk_date_id")
 
     def _facts(self, market: DataFrame) -> DataFrame:
@@ -28,22 +31,26 @@ class MonthlyFact:
 
     def start(self, daily_market: DataFrame) -> None:
         """Store the fact over what has landed so far."""
-        self.table.replace(INITIAL_STEP, self._facts(market_52_week(daily_market)))
+        self.bars.add(INITIAL_STEP, daily_market)
+        self.table.replace(INITIAL_STEP, self._facts(extremes_of_bars(self.bars.table.read(through=INITIAL_STEP))))
 
-    def refresh(self, batch_no: int, landed: DataFrame, delivered: DataFrame) -> None:
-        """Replace the months in which ``delivered`` changes any row; ``landed`` includes those bars.
+    def refresh(self, batch_no: int, delivered: DataFrame) -> None:
+        """Replace the months in which the ``delivered`` bars change any row.
 
         Only the rows that the bars can reach are computed again and compared with the stored ones.
         """
         if self.table.has(batch_no):
             return
-        earliest = materialize(earliest_days(delivered), "earliest_days")
-        fresh = materialize(self._facts(revised_52_week_rows(landed, earliest)), "fresh_facts")
+        self.bars.add(batch_no, delivered)
+        earliest = self.bars.delivered.read_step(batch_no)
+        fresh = materialize(self._facts(self.bars.revised_52_week_rows(earliest)), "fresh_facts")
         reach = self._versions.join(earliest, F.col("symbol") == F.col(SYMBOL))
         reach = reach.selectExpr("sk_security_id AS _security", f"{DAY} AS _since")
         reached = F.expr("sk_security_id = _security AND sk_date_id >= _since")
 
-        stale = self.table.read().join(reach, reached, "left_semi")
+        first_month = min(self.bars.table.months_of(earliest), default=date.max)
+        later_months = [month for month in self.table.partitions() if month >= first_month]
+        stale = self.table.read(later_months).join(reach, reached, "left_semi")
         months = self.table.months_of(count_changes(stale, fresh, self.table.columns))
         unreached = self.table.read(months).join(reach, reached, "left_anti")
         rows = unreached.unionByName(fresh.where(F.trunc("sk_date_id", "month").isin(months)))

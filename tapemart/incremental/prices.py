@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tapemart import schemas
 from tapemart.operators.changes import keyed_changes
-from tapemart.operators.skew import is_large
 from tapemart.plans import bronze
 from tapemart.plans.prices import (
     BY_DAY,
@@ -16,13 +15,15 @@ from tapemart.plans.prices import (
     MARKET_COLUMNS,
     SYMBOL,
     daily_bars,
-    market_52_week,
+    extremes_of_bars,
     with_52_week_extremes,
 )
 from tapemart.session import materialize, run_together
 from tapemart.sources.archive import with_batch_no
 from tapemart.sources.tables import INITIAL_STEP, AppendTable, KeyedTable, MonthlyTable
 
+_BAR_COUNTS = f"{SYMBOL} string, month date, count bigint"
+
 
 def earliest_days(bars: DataFrame) -> DataFrame:
     """Each symbol's earliest date among some bars: nothing before it can change because of them."""
@@ -35,18 +36,44 @@ def from_days(bars: DataFrame, earliest: DataFrame) -> DataFrame:
     return bars.join(bounds, F.expr(f"{SYMBOL} = _symbol AND {DAY} >= _since"), "left_semi")
 
 
-def revised_52_week_rows(landed: DataFrame, earliest: DataFrame) -> DataFrame:
-    """The 52-week rows of the listed symbols from the listed date on.
+class FinalBars:
+    """The final bar of each symbol and day among all that have landed, stored by month.
 
-    Extremes are computed only over those bars and the ones that they look back on.
+    A second table counts each symbol's bars per month. It tells which months a 52-week frame reaches,
+    however long the symbol was halted, without reading any bar.
     """
-    if not is_large(earliest):
-        # A short list drops other symbols right at the scan. A long one would cost a shuffle to do so.
-        landed = landed.join(earliest, SYMBOL, "left_semi")
-    bars = daily_bars(landed).join(earliest.withColumnRenamed(DAY, "_since"), SYMBOL)
-    last_reader = F.expr(f"lead({DAY}, {LOOKBACK_BARS}) OVER ({BY_DAY})")
-    needed = bars.withColumn("_last_reader", last_reader).where("_last_reader IS NULL OR _last_reader >= _since")
-    return with_52_week_extremes(needed).where(f"has_extreme_dates AND {DAY} >= _since").select(*MARKET_COLUMNS)
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.delivered = AppendTable(spark, f"{root}/delivered_days", f"{SYMBOL} string, {DAY} date")
+        self.table = MonthlyTable(spark, f"{root}/final_bars", schemas.BARS, DAY)
+        self._counts = KeyedTable(spark, f"{root}/bar_counts", _BAR_COUNTS, [SYMBOL, "month"])
+
+    def add(self, step: int, bars: DataFrame) -> None:
+        """Fold a delivery into the months that it has bars for, and note each symbol's earliest day in ``delivered``."""
+        if self.delivered.has(step):
+            return
+        new = materialize(daily_bars(bars), "delivered_bars")
+        months = self.table.months_of(new)
+        stored = months & self.table.partitions().keys()
+        self.table.replace(step, daily_bars(self.table.read(stored).union(new)) if stored else new)
+        counts = self.table.read(months).groupBy(SYMBOL, F.trunc(DAY, "month").alias("month")).count()
+        self._counts.upsert(step, counts)
+        self.delivered.append(step, earliest_days(new))
+
+    def revised_52_week_rows(self, earliest: DataFrame) -> DataFrame:
+        """The 52-week rows of the listed symbols from the listed date on.
+
+        Only the months that those rows look back on are read.
+        """
+        listed = self._counts.read().join(earliest.withColumnRenamed(DAY, "_since"), SYMBOL)
+        earlier = listed.withColumn("count", F.expr("if(month < trunc(_since, 'month'), count, 0)"))
+        nearer = F.expr(f"sum(count) OVER (PARTITION BY {SYMBOL} ORDER BY month DESC) - count")
+        reached = earlier.withColumn("nearer", nearer).where(F.col("nearer") < LOOKBACK_BARS)
+        reached = materialize(reached.select(SYMBOL, "month", "_since"), "reached_months")
+        bars = self.table.read(self.table.months_of(reached.select(F.col("month").alias(DAY))))
+        starts = reached.groupBy(SYMBOL).agg(F.min("month").alias("_from"), F.min("_since").alias("_since"))
+        needed = bars.join(starts, SYMBOL).where(f"{DAY} >= _from")
+        return with_52_week_extremes(needed).where(f"has_extreme_dates AND {DAY} >= _since").select(*MARKET_COLUMNS)
 
 
 class BarTable:
@@ -89,18 +116,22 @@ class FiftyTwoWeekTable:
     """The stored 52-week table, with a log of what each delivery changed in it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.bars = FinalBars(spark, root)
         self.table = KeyedTable(spark, f"{root}/market_52_week", schemas.MARKET_52_WEEK, [SYMBOL], since=DAY)
         self.change_log = AppendTable(spark, f"{root}/market_changes", f"change string, {schemas.MARKET_52_WEEK}")
 
     def start(self, daily_market: DataFrame) -> None:
         """Store the table over what has landed so far."""
-        self.table.replace(INITIAL_STEP, earliest_days(daily_market), market_52_week(daily_market))
+        self.bars.add(INITIAL_STEP, daily_market)
+        market = extremes_of_bars(self.bars.table.read(through=INITIAL_STEP))
+        self.table.replace(INITIAL_STEP, self.bars.delivered.read_step(INITIAL_STEP), market)
 
-    def update(self, batch_no: int, landed: DataFrame, delivered: DataFrame) -> None:
-        """Replace each symbol's rows from its earliest ``delivered`` bar on; ``landed`` includes those bars."""
+    def update(self, batch_no: int, delivered: DataFrame) -> None:
+        """Replace each symbol's rows from its earliest ``delivered`` bar on."""
         if self.change_log.has(batch_no):
             return
-        earliest = materialize(earliest_days(delivered), "earliest_days")
-        self.table.replace(batch_no, earliest, revised_52_week_rows(landed, earliest))
+        self.bars.add(batch_no, delivered)
+        earliest = self.bars.delivered.read_step(batch_no)
+        self.table.replace(batch_no, earliest, self.bars.revised_52_week_rows(earliest))
         before = from_days(self.table.read(through=batch_no - 1), earliest)
         self.change_log.append(batch_no, keyed_changes(before, self.table.read_step(batch_no), [SYMBOL, DAY]))

@@ -17,8 +17,8 @@ _ONE_DELIVERY = 1
 
 
 def _delivered_bars(archive: Archive) -> DataFrame:
-    """The bars that loading the price files yields, parsed once."""
-    return materialize(bronze.price_bars(first_uploads(archive.price_lines)), "delivered_bars")
+    """The bars that loading the price files yields."""
+    return bronze.price_bars(first_uploads(archive.price_lines))
 
 
 def merge_company_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def merge_security_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarterly_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert each delivery's filings, resolved against all companies, and return one row per quarter."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     quarters = QuarterlyFilings(spark, scratch_folder(spark, "quarters"))
     for batch_no in delivery_numbers(marts.archive.finwire):
         records = bronze.bronze_financial(bronze.finwire_shared(delivery(marts.archive.finwire, batch_no)))
@@ -64,19 +64,17 @@ def update_52_week_table(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     market = FiftyTwoWeekTable(spark, scratch_folder(spark, "market"))
     market.start(archive.daily_market)
-    delivered = _delivered_bars(archive).select(*bronze.BAR_COLUMNS)
-    market.update(_ONE_DELIVERY, archive.daily_market.union(delivered), delivered)
+    market.update(_ONE_DELIVERY, _delivered_bars(archive))
     return market.change_log.read()
 
 
 def refresh_fact_months(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the price files to the fact stored by month, and report which months were replaced."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     versions = materialize(gold.attach_filings(marts.dim_security, marts.filing_counts), "security_versions")
     fact = MonthlyFact(spark, scratch_folder(spark, "fact"), versions)
     fact.start(marts.archive.daily_market)
-    delivered = _delivered_bars(marts.archive).select(*bronze.BAR_COLUMNS)
-    fact.refresh(_ONE_DELIVERY, marts.archive.daily_market.union(delivered), delivered)
+    fact.refresh(_ONE_DELIVERY, _delivered_bars(marts.archive))
     return fact.refresh_report(_ONE_DELIVERY)
 
 
@@ -85,7 +83,7 @@ def merge_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     star = StarSchema(spark, scratch_folder(spark, "star_schema"), archive.status_type, archive.industry)
     star.start(archive.daily_market)
-    delivered = _delivered_bars(archive)
+    delivered = materialize(_delivered_bars(archive), "delivered_bars")
     for batch_no in delivery_numbers(archive.finwire, archive.price_lines):
         star.merge(batch_no, delivery(archive.finwire, batch_no), delivery(delivered, batch_no))
     return star.reports["rep_sp_rating"].read()

@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from tapemart import schemas
 from tapemart.functions.validity import CURRENT, END, START
 from tapemart.incremental.histories import symbols_to_revisit
-from tapemart.incremental.prices import earliest_days, revised_52_week_rows
+from tapemart.incremental.prices import FinalBars, earliest_days
+from tapemart.operators.aggregates import ROW_COUNT, average_by
 from tapemart.operators.changes import count_changes
 from tapemart.operators.history import merge_history
 from tapemart.operators.joins import with_keys_in
 from tapemart.plans import bronze, gold, reports, silver
 from tapemart.plans.entities import resolve_entity
-from tapemart.plans.prices import DAY, SYMBOL
+from tapemart.plans.prices import DAY, HIGH, LOW
 from tapemart.session import materialize, run_together
 from tapemart.sources.archive import with_batch_no
 from tapemart.sources.tables import INITIAL_STEP, AppendTable, KeyedTable
 
 _FILING_CITATIONS = "pts timestamp_ntz, cik bigint, company_name string"
 _FILING_COUNTS = "company_id string, sk_company_id string, filing_count bigint"
+_FACT_TOTALS = f"""
+    symbol string, month date, sk_security_id string, sk_company_id string, {ROW_COUNT} bigint,
+    {HIGH} double, {LOW} double
+"""
 
 # What a fact row takes from its security version.
 _FACT_TERMS = ("symbol", "sk_security_id", "sk_company_id", "dividend", "filing_count", START, END)
@@ -40,14 +45,15 @@ class StarSchema:
     """Both dimensions, the fact and both reports, with the records needed to revise them.
 
     A delivery rewrites the versions of the companies it mentions, then of the securities that cite
-    those or are mentioned themselves, and then the fact rows of a symbol from the first day on
-    which its versions, filing counts or bars changed. The reports keep one edition per delivery.
+    those or are mentioned themselves, and then the fact rows of a symbol from the first month in
+    which its versions, filing counts or bars changed. The means of those rows per version and month
+    are replaced with them, and the reports, one edition per delivery, come from these means alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, status_type: DataFrame, industry: DataFrame) -> None:
         self._spark = spark
         self._lookups = (status_type, industry)
-        self.landed_bars = AppendTable(spark, f"{root}/landed_bars", schemas.BARS)
+        self.bars = FinalBars(spark, root)
         self.security_records = AppendTable(spark, f"{root}/security_records", schemas.SECURITY_RECORDS)
         self.filing_citations = AppendTable(spark, f"{root}/filing_citations", _FILING_CITATIONS)
         self.filing_counts = KeyedTable(spark, f"{root}/filing_counts", _FILING_COUNTS, ["company_id"])
@@ -56,6 +62,7 @@ class StarSchema:
         self.fact = KeyedTable(
             spark, f"{root}/fact_market_history", f"symbol string, {schemas.MARKET_FACT}", ["symbol"], "sk_date_id"
         )
+        self.fact_totals = KeyedTable(spark, f"{root}/fact_totals", _FACT_TOTALS, ["symbol"], "month")
         self.reports = {
             name: AppendTable(spark, f"{root}/{name}", f"batch_no bigint, {group} string, {schemas.REPORT_MEASURES}")
             for name, group in reports.REPORT_GROUPS.items()
@@ -63,7 +70,7 @@ class StarSchema:
 
     def start(self, daily_market: DataFrame) -> None:
         """Take in the bars that landed before the first delivery."""
-        self.landed_bars.append(INITIAL_STEP, daily_market)
+        self.bars.add(INITIAL_STEP, daily_market)
 
     def has(self, batch_no: int) -> bool:
         """Whether a delivery has been carried all the way to the reports."""
@@ -80,7 +87,7 @@ class StarSchema:
             partial(self._merge_companies, batch_no, bronze.bronze_company(shared)),
             partial(self.security_records.append, batch_no, bronze.bronze_security(shared)),
             partial(self.filing_citations.append, batch_no, bronze.bronze_financial(shared)),
-            partial(self.landed_bars.append, batch_no, bars),
+            partial(self.bars.add, batch_no, bars),
         )
         run_together(self._spark, partial(self._merge_securities, batch_no), partial(self._recount_filings, batch_no))
         self._merge_fact(batch_no)
@@ -128,14 +135,18 @@ class StarSchema:
     def _merge_fact(self, batch_no: int) -> None:
         versions = materialize(self._versions(batch_no).selectExpr(*_FACT_TERMS), "security_versions")
         revised = _revised_days(self._versions(batch_no - 1), versions)
-        delivered = self.landed_bars.read_step(batch_no).select(SYMBOL, DAY)
-        stale = materialize(earliest_days(delivered.union(revised)), "stale_days")
-        facts = gold.repeated_facts(revised_52_week_rows(self.landed_bars.read(), stale), versions)
+        stale = earliest_days(self.bars.delivered.read_step(batch_no).union(revised))
+        stale = materialize(stale.withColumn(DAY, F.trunc(DAY, "month")), "stale_months")
+        facts = gold.repeated_facts(self.bars.revised_52_week_rows(stale), versions)
         self.fact.replace(batch_no, stale.toDF("symbol", "sk_date_id"), facts)
 
+        monthly = self.fact.read_step(batch_no).withColumn("month", F.trunc("sk_date_id", "month"))
+        totals = average_by(monthly, ["symbol", "month", "sk_security_id", "sk_company_id"], {HIGH: HIGH, LOW: LOW})
+        self.fact_totals.replace(batch_no, stale.toDF("symbol", "month"), totals)
+
     def _refresh_reports(self, batch_no: int) -> None:
-        totals = reports.report_totals(self.fact.read(), self.dim_company.read(), self.dim_security.read())
-        totals = materialize(totals, "report_totals")
+        dimensions = (self.dim_company.read(), self.dim_security.read())
+        totals = materialize(reports.report_totals(self.fact_totals.read(), *dimensions, ROW_COUNT), "report_totals")
 
         def store(name: str) -> None:
             report = reports.ranked_report(totals, reports.REPORT_GROUPS[name])

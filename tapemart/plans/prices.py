@@ -81,6 +81,11 @@ def with_52_week_extremes(bars: DataFrame) -> DataFrame:
     return rows.select(*bars.columns, LOW, HIGH, first_seen(LOW, "dm_low"), first_seen(HIGH, "dm_high"), dated)
 
 
+def extremes_of_bars(bars: DataFrame) -> DataFrame:
+    """The published 52-week rows of bars that are final already."""
+    return with_52_week_extremes(bars).where("has_extreme_dates").select(*MARKET_COLUMNS)
+
+
 def market_52_week(daily_market: DataFrame, frame: str = "bars") -> DataFrame:
     """The final bars with their 52-week low and high and the earliest date of each.
 
@@ -90,7 +95,7 @@ def market_52_week(daily_market: DataFrame, frame: str = "bars") -> DataFrame:
     """
     bars = daily_bars(daily_market)
     if frame == "bars":
-        return with_52_week_extremes(bars).where("has_extreme_dates").select(*MARKET_COLUMNS)
+        return extremes_of_bars(bars)
     if frame == "calendar":
         extremes = {LOW: rolling_min("dm_low", dated=True), HIGH: rolling_max("dm_high", dated=True)}
         return with_extremes(bars, SYMBOL, DAY, extremes).select(*MARKET_COLUMNS)

@@ -1,19 +1,20 @@
 """Incremental jobs under stops, repeats and late records."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tapemart import schemas
 from tapemart.incremental.histories import CompanyHistory, QuarterlyFilings, SecurityHistory
 from tapemart.incremental.monthly_fact import MonthlyFact
-from tapemart.incremental.prices import BarTable, FiftyTwoWeekTable
+from tapemart.incremental.prices import BarTable, FiftyTwoWeekTable, FinalBars
 from tapemart.incremental.star_schema import StarSchema
 from tapemart.plans import gold, queries
 from tapemart.plans.marts import Marts
 from tapemart.plans.prices import market_52_week
 from tapemart.session import materialize
 from tapemart.sources.archive import Archive, delivery
+from tapemart.sources.tables import MonthlyTable
 from tests.compare import assert_same_rows
 from tests.faults import Stopped
 from tests.feeds import INDUSTRIES, STATUSES, company_line, filing_line, frame, security_line, upload, write_archive
@@ -110,7 +111,7 @@ def test_a_late_bar_inserts_updates_and_deletes_52_week_rows(spark, tmp_path):
     market = FiftyTwoWeekTable(spark, str(tmp_path))
     market.start(landed)
     for _ in range(2):
-        market.update(1, landed.union(late), late)
+        market.update(1, late)
     assert_same_rows(
         market.change_log.read().selectExpr("change", "dm_s_symb", "string(dm_date)", "fifty_two_week_low"),
         [("insert", "A", "2019-02-01", 1.0), ("update", "A", days[1], 1.0), ("delete", "A", days[2], 5.0)],
@@ -119,14 +120,45 @@ def test_a_late_bar_inserts_updates_and_deletes_52_week_rows(spark, tmp_path):
     assert market.table.read_step(1).count() == 2
 
 
-def test_only_changed_fact_months_get_new_files(spark, tmp_path):
+@pytest.fixture
+def months_read(monkeypatch):
+    """The months that each table, by the last part of its path, has been asked for."""
+    asked, read = {}, MonthlyTable.read
+
+    def watched(table, months=None, through=None):
+        asked.setdefault(table.path.rpartition("/")[2], set()).update(table.partitions() if months is None else months)
+        return read(table, months, through)
+
+    monkeypatch.setattr(MonthlyTable, "read", watched)
+    return asked
+
+
+def test_a_delivery_reads_only_the_months_that_its_symbols_look_back_on(spark, tmp_path, months_read):
+    days = [date(2018, 1, 1) + timedelta(offset) for offset in range(1096)]
+    landed = [(day, "LIVE", 9.0, 9.0, 2000.0 - i, 1.0) for i, day in enumerate(days)]
+    landed += [(day, "HALTED", 9.0, 9.0, 1.0 if i == 36 else 5.0, 1.0) for i, day in enumerate(days[:400])]
+    bars = FinalBars(spark, str(tmp_path))
+    bars.add(0, frame(spark, landed, schemas.BARS))
+
+    # The halted symbol's old low is still in the frame of its first new bar, and has left that of its second.
+    for step, symbol, oldest, count, rows in ((1, "LIVE", date(2020, 1, 1), 13, 2), (2, "HALTED", date(2018, 2, 1), 14, 1)):
+        months_read.clear()
+        delivered = [bar(symbol, day, 5.0) for day in ("2021-01-04", "2021-01-05")]
+        bars.add(step, frame(spark, delivered, schemas.BARS))
+        revised = bars.revised_52_week_rows(bars.delivered.read_step(step)).collect()
+        assert (min(months_read["final_bars"]), len(months_read["final_bars"]), len(revised)) == (oldest, count, rows)
+        assert_same_rows(revised, market_52_week(frame(spark, landed + delivered, schemas.BARS)).where("year(dm_date) = 2021"))
+
+
+def test_only_changed_fact_months_get_new_files(spark, tmp_path, months_read):
     landed = [bar("BOR", day, 5.0) for day in ("2020-04-01", "2020-05-01", "2020-06-01", "2021-09-01")]
     marts = Marts(spark, write_archive(tmp_path, finwire=upload("wire.txt", 1, FIRST), daily_market=landed))
     fact = MonthlyFact(spark, str(tmp_path), materialize(gold.attach_filings(marts.dim_security, marts.filing_counts)))
     fact.start(marts.archive.daily_market)
     late = frame(spark, [landed[1], bar("BOR", "2020-06-01", 1.0, volume=2.0)], schemas.BARS)
     for _ in range(2):
-        fact.refresh(1, marts.archive.daily_market.union(late), late)
+        fact.refresh(1, late)
+    assert min(months_read["fact_market_history"]) == date(2020, 5, 1)
     assert_same_rows(
         fact.refresh_report(1),
         [
@@ -138,7 +170,7 @@ def test_only_changed_fact_months_get_new_files(spark, tmp_path):
     )
 
 
-def test_a_resumed_star_schema_equals_a_rebuild_and_spares_other_securities(spark, tmp_path, stop_before):
+def test_a_resumed_star_schema_equals_a_rebuild_and_spares_other_securities(spark, tmp_path, stop_before, monkeypatch):
     folder = write_archive(
         tmp_path / "archive",
         finwire=upload("first.txt", 1, FIRST) + upload("late.txt", 2, LATE),
@@ -151,8 +183,10 @@ def test_a_resumed_star_schema_equals_a_rebuild_and_spares_other_securities(spar
     stop_before("filing_counts")
     with pytest.raises(Stopped):
         star.merge(2, delivery(archive.finwire, 2), no_bars)
-    for batch_no in (1, 2, 2):
-        star.merge(batch_no, delivery(archive.finwire, batch_no), no_bars)
+    with monkeypatch.context() as patch:
+        patch.setattr(star.fact, "read", lambda: pytest.fail("The reports must come from the stored totals."))
+        for batch_no in (1, 2, 2):
+            star.merge(batch_no, delivery(archive.finwire, batch_no), no_bars)
 
     assert_same_rows(star.fact.read().drop("symbol"), queries.fact_market_history(spark, folder))
     assert_same_rows(star.fact.read().select("symbol"), [("AC2",), ("AC2",), ("BOR",)])
