@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemart.analytics import activity, companies, events, filings, prices, ratings, securities, yields
+from tapemart.analytics import activity, backtest, companies, events, filings, peers, prices, ratings, securities, yields
 from tapemart.operators.history import with_end_as_text
 from tapemart.plans.marts import Marts
 from tapemart.session import scratch_folder
@@ -36,6 +36,18 @@ def exchange_index(spark: SparkSession, folder: str) -> DataFrame:
     return prices.exchange_index(marts.bars, marts.issued_securities)
 
 
+def backtest_52_week_high(spark: SparkSession, folder: str) -> DataFrame:
+    """The growth of ten portfolios, sorted each month by nearness to the 52-week high."""
+    marts = Marts(spark, folder, reuse=["securities"])
+    return backtest.backtest_52_week_high(marts.calendar_market, marts.issued_securities)
+
+
+def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each security, the five of other issuers in its industry that move most like it."""
+    marts = Marts(spark, folder)
+    return peers.correlated_peers(marts.bars, marts.securities, marts.companies)
+
+
 def trailing_eps(spark: SparkSession, folder: str) -> DataFrame:
     """Earnings per share summed over each filing's four predecessors."""
     marts = Marts(spark, folder)
@@ -44,7 +56,7 @@ def trailing_eps(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_earnings_daily(spark: SparkSession, folder: str) -> DataFrame:
     """A price/earnings ratio for every row of the daily fact."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     return filings.price_earnings_daily(marts.market, marts.issued_securities, marts.filings)
 
 
@@ -76,48 +88,48 @@ def company_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Company ids grouped by shared names and securities."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     return companies.company_identity_groups(marts.companies, marts.securities)
 
 
 def ultimate_successor(spark: SparkSession, folder: str) -> DataFrame:
     """Where each company's securities finally went."""
-    return companies.ultimate_successor(Marts(spark, folder).securities)
+    return companies.ultimate_successor(Marts(spark, folder, reuse=["securities"]).securities)
 
 
 def downgrade_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Prices before and after an issuer's fall to low grade."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder, reuse=["securities"])
     return events.downgrade_price_impact(marts.companies, marts.securities, marts.bars)
 
 
 def filing_price_reaction(spark: SparkSession, folder: str) -> DataFrame:
     """The move of each security's close across its issuer's filings."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder, reuse=["securities"])
     return events.filing_price_reaction(marts.filings, marts.securities, marts.bars)
 
 
 def dim_security_split(spark: SparkSession, folder: str) -> DataFrame:
     """Security versions, split wherever the issuer changes."""
-    marts = Marts(spark, folder, reuse=["companies", "securities"])
+    marts = Marts(spark, folder, reuse=["securities"])
     return with_end_as_text(securities.dim_security_split(marts.securities, marts.dim_company))
 
 
 def rep_sp_rating_on_trade_date(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked 52-week means by the rating in force on each trading day."""
-    marts = Marts(spark, folder, reuse=["companies", "securities"])
+    marts = Marts(spark, folder, reuse=["securities"])
     return securities.rep_sp_rating_on_trade_date(marts.calendar_market, marts.securities, marts.companies)
 
 
 def industry_market_value(spark: SparkSession, folder: str) -> DataFrame:
     """Month-end market value per industry."""
-    marts = Marts(spark, folder, reuse=["companies", "securities"])
+    marts = Marts(spark, folder, reuse=["securities"])
     return securities.industry_market_value(marts.bars, marts.securities, marts.companies)
 
 
 def security_master_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every security, its issuer and its latest filing at the start of each quarter."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     return securities.security_master_snapshots(
         marts.archive.daily_market, marts.securities, marts.companies, marts.financials
     )
@@ -125,7 +137,7 @@ def security_master_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_security_screen(spark: SparkSession, folder: str) -> DataFrame:
     """The active securities with their current rating, earnings and price."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     return securities.current_security_screen(marts.securities, marts.dim_company, marts.financials, marts.bars)
 
 
@@ -137,7 +149,7 @@ def top_yields(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated spread of dividend yields per rating and year."""
-    marts = Marts(spark, folder, reuse=["companies"])
+    marts = Marts(spark, folder)
     return yields.approx_yield_quantiles(marts.market, marts.dim_security, marts.dim_company)
 
 

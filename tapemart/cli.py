@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tapemart.jobs import ingest, merge, refresh, summaries
+from tapemart.jobs import ingest, merge, refresh, summaries, withdraw
 from tapemart.registry import all_queries
 from tapemart.session import build_session
 from tapemart.sources.warehouse import Warehouse
 
+_FEEDS = {"finwire": ingest.FINWIRE, "prices": ingest.PRICES}
 _OPTIONS = {
     "warehouse": {"required": True, "help": "folder that holds the landing tables and all layers"},
     "prefix": {"default": "market", "help": "start of the names of the catalog namespaces (default: market)"},
@@ -23,6 +24,8 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on a malformed line instead of setting it aside"},
     "keep-padding": {"action": "store_true", "help": "leave the spaces around text fields"},
     "layer": {"choices": (refresh.GOLD, merge.MERGED), "default": refresh.GOLD, "help": "which pair of reports"},
+    "feed": {"required": True, "choices": _FEEDS, "help": "the feed that the files came with"},
+    "files": {"required": True, "nargs": "+", "help": "names of the uploaded files"},
     "archive": {"required": True, "help": "folder of the five input tables"},
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -76,6 +79,20 @@ def _merge(args: argparse.Namespace) -> None:
     merge.merge_deliveries(_warehouse(args))
 
 
+def _withdraw(args: argparse.Namespace) -> None:
+    """Back files of one delivery out of their landing table, and rebuild all three layers without them."""
+    warehouse = _warehouse(args)
+    uploads = warehouse.spark.createDataFrame([(name, args.batch_no) for name in args.files], ingest.UPLOAD)
+    withdraw.withdraw_uploads(warehouse, {_FEEDS[args.feed]: uploads})
+
+
+def _adjust(args: argparse.Namespace) -> None:
+    """Publish the price history on the scale of the bars that came with this delivery or later."""
+    warehouse = _warehouse(args)
+    bars, is_new = ingest.PRICES.table(warehouse).read(), f"(batch_no >= {args.batch_no}) IS TRUE"
+    refresh.adjust_for_splits(warehouse, bars.where(f"NOT {is_new}"), bars.where(is_new))
+
+
 def _reports(args: argparse.Namespace) -> None:
     """Show the two published reports."""
     reports = summaries.published_reports(_warehouse(args), args.layer)
@@ -83,11 +100,14 @@ def _reports(args: argparse.Namespace) -> None:
 
 
 def _retired(args: argparse.Namespace) -> None:
-    """Print the folders of editions that are no longer published, for a retention job to remove."""
+    """Print the folders of editions and loads that are no longer in use, for a retention job to remove."""
     warehouse = _warehouse(args)
-    for layer in (refresh.LOOKUPS, refresh.BRONZE, refresh.SILVER, refresh.GOLD, merge.MERGED):
+    for layer in (refresh.LOOKUPS, refresh.BRONZE, refresh.SILVER, refresh.GOLD, refresh.ADJUSTED, merge.MERGED):
         for folder in warehouse.retired_folders(layer):
             print(folder)
+    for feed in _FEEDS.values():
+        for folder in feed.table(warehouse).retired_folders():
+            print(folder)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -123,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", _gold, *_WAREHOUSE)
     add("run", _run, *_WAREHOUSE, *_DELIVERY, *_LOOKUPS)
     add("merge", _merge, *_WAREHOUSE)
+    add("withdraw", _withdraw, *_WAREHOUSE, "feed", "batch-no", "files")
+    add("adjust", _adjust, *_WAREHOUSE, "batch-no")
     add("reports", _reports, *_WAREHOUSE, "layer")
     add("retired", _retired, *_WAREHOUSE)
     add("list", _list)

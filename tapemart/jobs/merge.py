@@ -1,32 +1,61 @@
 """Bringing the reports up to date between full refreshes."""
 
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tapemart.incremental.star_schema import StarSchema
 from tapemart.jobs.ingest import FINWIRE, PRICES
 from tapemart.jobs.refresh import LOOKUPS
-from tapemart.sources.archive import delivery, delivery_numbers
+from tapemart.sources.archive import delivery
+from tapemart.sources.tables import INITIAL_STEP, AppendTable
 from tapemart.sources.warehouse import Warehouse
 
 MERGED = "merged"
 
+_LEDGER = "batch_no bigint, contents bigint"
+
 
 def merge_deliveries(warehouse: Warehouse) -> list[int]:
     """Carry the landed deliveries that are not merged yet through a stored star schema.
 
     Publishes both reports, as they stand after the last delivery, in the layer ``merged``, and returns
-    the numbers of the deliveries that it applied. A delivery is merged once, so run this after its
-    load has finished. Records keep the lookup names of the day on which they were merged.
+    the numbers of the deliveries that it applied. Records keep the lookup names of the day on which
+    they were merged.
+
+    A ledger notes what each delivery held when it was merged. If rows have since landed under its
+    number or an earlier one, or were withdrawn, all deliveries are merged again into a new star schema.
     """
-    lookups = [warehouse.read_table(LOOKUPS, name) for name in ("status_type", "industry")]
-    star = StarSchema(warehouse.spark, f"{warehouse.root}/star_schema", *lookups)
     lines, bars = FINWIRE.table(warehouse).read(), PRICES.table(warehouse).read()
-    star.start(bars.where("batch_no IS NULL"))
+    landed = _contents(lines, bars)
+    for generation in count(1):
+        root = f"{warehouse.root}/star_schema/{generation}"
+        ledger = AppendTable(warehouse.spark, f"{root}/ledger", _LEDGER)
+        merged = sorted(map(tuple, ledger.read().collect()))
+        if merged == landed[: len(merged)]:
+            break
 
-    landed = delivery_numbers(lines, bars)
-    pending = [batch_no for batch_no in landed if not star.has(batch_no)]
-    for batch_no in pending:
-        star.merge(batch_no, delivery(lines, batch_no), delivery(bars, batch_no))
-    if landed:
+    lookups = [warehouse.read_table(LOOKUPS, name) for name in ("status_type", "industry")]
+    star, applied = StarSchema(warehouse.spark, root, *lookups), []
+    for batch_no, contents in landed:
+        entry = [F.lit(value).cast("bigint") for value in (batch_no, contents)]
+        ledger.append(batch_no, warehouse.spark.range(1, numPartitions=1).select(*entry).toDF(*ledger.columns))
+        if batch_no == INITIAL_STEP:
+            star.start(bars.where("batch_no IS NULL"))
+        elif not star.has(batch_no):
+            star.merge(batch_no, delivery(lines, batch_no), delivery(bars, batch_no))
+            applied.append(batch_no)
+    if len(landed) > 1:
         with warehouse.refresh(MERGED) as edition:
             for name, report in star.reports.items():
-                edition.replace_table(name, report.read_step(landed[-1]).drop("batch_no"))
-    return pending
+                edition.replace_table(name, report.read_step(landed[-1][0]).drop("batch_no"))
+    return applied
+
+
+def _contents(lines: DataFrame, bars: DataFrame) -> list[tuple[int, int]]:
+    """The starting rows and then each delivery, with a checksum of its files and their numbers of rows."""
+    step = F.coalesce("batch_no", F.lit(INITIAL_STEP)).alias("step")
+    files = lines.select(step, "file_name").union(bars.select(step, "file_name")).groupBy("step", "file_name").count()
+    checksums = files.groupBy("step").agg(F.bit_xor(F.xxhash64("file_name", "count"))).collect()
+    return sorted({INITIAL_STEP: 0, **dict(checksums)}.items())

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemart.jobs import ingest, refresh, summaries
+from tapemart.jobs import ingest, refresh, summaries, withdraw
 from tapemart.jobs.ingest import FINWIRE, PRICES, Feed, land_rows
 from tapemart.plans import bronze, gold, reports
 from tapemart.plans.marts import Marts
@@ -165,9 +165,33 @@ def resume_stopped_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.stack("phase", seen)
 
 
+def withdraw_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all layers, back out every upload with a malformed line, and count what that changed in each table."""
+    archive = Archive(spark, folder)
+    warehouse = _landed_warehouse(archive, archive.finwire)
+    land_rows(warehouse, PRICES, "delivered", bronze.price_bars(first_uploads(archive.price_lines)))
+    refresh.snapshot_lookups(warehouse, archive.status_type, archive.industry)
+    refresh.refresh_layers(warehouse)
+    before = summaries.modelled_tables(warehouse)
+    faulty = {
+        FINWIRE: warehouse.read_table(refresh.BRONZE, "rejects"),
+        PRICES: bronze.price_line_rejects(archive.price_lines),
+    }
+    withdraw.withdraw_uploads(warehouse, faulty)
+    return summaries.table_changes(before, summaries.modelled_tables(warehouse))
+
+
+def split_adjusted_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return every symbol's bars on the scale of the waiting price files, with 52-week extremes."""
+    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
+    delivered = materialize(bronze.price_bars(first_uploads(archive.price_lines)), "delivered_bars")
+    refresh.adjust_for_splits(warehouse, archive.daily_market, delivered)
+    return warehouse.read_table(refresh.ADJUSTED, "daily_market")
+
+
 def exchange_performance(spark: SparkSession, folder: str, rank_below: int | None = None) -> DataFrame:
     """Store and publish the exchange report, and serve the dashboard's two series from its view."""
-    marts, warehouse = Marts(spark, folder, reuse=["companies", "dim_security"]), Warehouse.scratch(spark)
+    marts, warehouse = Marts(spark, folder, reuse=["dim_security"]), Warehouse.scratch(spark)
     with warehouse.refresh(refresh.GOLD) as edition:
         report = reports.rep_exchange(marts.daily_fact, marts.dim_company, marts.dim_security, gold.FACT_REPEATS)
         edition.replace_table("rep_exchange", report)

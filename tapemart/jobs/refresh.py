@@ -9,8 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tapemart.analytics.splits import split_adjusted_history
 from tapemart.jobs.ingest import FINWIRE, PRICES, ingest_files
-from tapemart.operators.skew import is_large
 from tapemart.plans import bronze, gold, prices, reports, silver
 from tapemart.session import materialize, run_together
 from tapemart.sources.warehouse import Edition, Warehouse
@@ -19,6 +19,7 @@ LOOKUPS = "reference"
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
+ADJUSTED = "adjusted"
 
 
 class MalformedLineError(ValueError):
@@ -87,30 +88,48 @@ def run_silver(warehouse: Warehouse) -> list[str]:
             _replace_together(warehouse, edition, dependants)
 
         def store_prices() -> None:
-            # Gold joins the bars to the securities by symbol, which takes a shuffle once those are many.
-            bucket_by = prices.SYMBOL if is_large(security) else None
-            edition.replace_table("daily_market", prices.market_52_week(daily_market), bucket_by)
+            # Gold joins the bars to the securities by symbol.
+            edition.replace_table("daily_market", prices.market_52_week(daily_market), bucket_by=prices.SYMBOL)
 
         run_together(warehouse.spark, store_histories, store_prices)
     return sorted(edition.schemas)
 
 
 def run_gold(warehouse: Warehouse) -> list[str]:
-    """Rebuild the two dimensions, then the fact, then the two reports."""
-    histories = partial(warehouse.read_table, SILVER)
+    """Rebuild the two dimensions, then the fact, then the two reports.
+
+    The reports weigh each bar by its repeats instead of reading the much larger fact back.
+    """
+    companies, securities, financials, market = (
+        warehouse.read_table(SILVER, name) for name in ("companies", "securities", "financials", "daily_market")
+    )
     with warehouse.refresh(GOLD) as edition:
-        dim_company = edition.replace_table("dim_company", gold.dim_company(histories("companies")))
-        dim_security = edition.replace_table("dim_security", gold.dim_security(histories("securities"), dim_company))
-        fact = edition.replace_table(
-            "fact_market_history",
-            gold.fact_market_history(histories("daily_market"), dim_security, histories("financials"), dim_company),
+        keyed = gold.dim_company(companies)
+        dim_company, dim_security, filing_counts = run_together(
+            warehouse.spark,
+            lambda: edition.replace_table("dim_company", keyed),
+            lambda: edition.replace_table("dim_security", gold.dim_security(securities, keyed)),
+            lambda: materialize(gold.filing_counts(financials, keyed), "filing_counts"),
+        )
+        versions = gold.attach_filings(dim_security, filing_counts)
+        weighted = gold.market_facts(market, versions, "filing_count")
+        _, totals = run_together(
+            warehouse.spark,
+            lambda: edition.replace_table("fact_market_history", gold.repeated_facts(market, versions).drop("symbol")),
+            lambda: materialize(reports.report_totals(weighted, dim_company, dim_security, gold.FACT_REPEATS), "totals"),
         )
-        totals = materialize(reports.report_totals(fact, dim_company, dim_security), "report_totals")
         ranked = {name: reports.ranked_report(totals, group) for name, group in reports.REPORT_GROUPS.items()}
         _replace_together(warehouse, edition, ranked)
     return sorted(edition.schemas)
 
 
+def adjust_for_splits(warehouse: Warehouse, daily_market: DataFrame, delivered: DataFrame) -> list[str]:
+    """Publish, beside the layers, the price history on the scale of the ``delivered`` bars."""
+    with warehouse.refresh(ADJUSTED) as edition:
+        edition.replace_table("daily_market", split_adjusted_history(daily_market, delivered))
+    return sorted(edition.schemas)
+
+
 def refresh_layers(warehouse: Warehouse) -> list[str]:
     """Rebuild bronze, silver and gold from whatever has landed."""
     return [*run_bronze(warehouse), *run_silver(warehouse), *run_gold(warehouse)]

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapemart.session import materialize
+
 ROW_COUNT = "row_count"
 
 
@@ -53,3 +55,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """
     numbered = df.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col("place") <= count).withColumn("place", F.col("place").cast("bigint"))
+
+
+def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, and the ``group_size``. Keys must not be null.
+
+    No task sorts a whole group: rows are cut into ranges of the order, and the ranges are counted.
+    """
+    ranges = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    group, size = Window.partitionBy(*keys), F.col("count")
+    before = F.sum(size).over(group.orderBy("_range")) - size
+    offsets = ranges.groupBy(*keys, "_range").count()
+    offsets = offsets.select(*keys, "_range", before.alias("_before"), F.sum(size).over(group).alias("group_size"))
+    position = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order)) - 1
+    return ranges.join(offsets, [*keys, "_range"]).select(*df.columns, position.alias("position"), "group_size")

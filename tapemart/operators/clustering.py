@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemart.session import materialize
+from tapemart.operators.aggregates import with_positions
 
 CLUSTER = "cluster"
 
@@ -15,17 +15,10 @@ _CENTRE_DECIMALS = 9
 
 def equal_groups(df: DataFrame, order: Sequence[str], groups: int) -> DataFrame:
     """Add ``cluster``: SQL's ``ntile`` counted from 0, without sorting all rows in one task."""
-    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("size"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size AS _before", "sum(size) OVER () AS _total")
-    )
-    position = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    # The first ``_total % groups`` groups hold one row more than the others.
-    passed = [f"int(_position > {n} * (_total div {groups}) + least({n}, _total % {groups}))" for n in range(1, groups)]
-    numbered = ranges.join(offsets, "_range").withColumn("_position", position)
-    return numbered.select(*df.columns, F.expr(" + ".join(["0L", *passed])).alias(CLUSTER))
+    # The first ``group_size % groups`` groups hold one row more than the others.
+    starts = [f"{n} * (group_size div {groups}) + least({n}, group_size % {groups})" for n in range(1, groups)]
+    passed = " + ".join(["0L", *[f"int(position >= {start})" for start in starts]])
+    return with_positions(df, [], order).select(*df.columns, F.expr(passed).alias(CLUSTER))
 
 
 def improve_clusters(points: DataFrame, features: Sequence[str], tolerance: float = 0.01) -> DataFrame:

@@ -17,6 +17,7 @@ from tapemart.session import unique_name
 
 MARKER = "_SUCCESS"
 
+_REVISED = "-revision-"
 _GLOB_CHARACTERS = "*?[]{}\\"
 
 
@@ -63,6 +64,12 @@ def _label(folder: str) -> str:
     return basename(folder).rpartition("_")[0]
 
 
+def revision(folder: str) -> int:
+    """How many finished writes of the same label the one in ``folder`` supersedes."""
+    number, marked, _ = basename(folder).rpartition("_")[2].partition(_REVISED)
+    return int(number) if marked else 0
+
+
 @dataclass(frozen=True)
 class Commits:
     """The finished writes under one path. Each has a label, and lies in ``<label>_<attempt>``."""
@@ -75,9 +82,9 @@ class Commits:
             raise ValueError(f"Spark would read {self.path} as a pattern; avoid the characters {_GLOB_CHARACTERS}")
 
     def folders(self) -> dict[str, str]:
-        """The folder of each label that has been committed."""
+        """The folder of each label that has been committed, in its latest revision."""
         finished = [marker.removesuffix(f"/{MARKER}") for marker in list_paths(self.spark, f"{self.path}/*/{MARKER}")]
-        return {_label(folder): folder for folder in finished}
+        return {_label(folder): folder for folder in sorted(finished, key=revision)}
 
     def attempts(self) -> list[tuple[str, str]]:
         """The label and folder of every attempt, finished or not."""
@@ -92,6 +99,11 @@ class Commits:
         """A fresh path for an attempt at writing ``label``."""
         return f"{self.path}/{unique_name(str(label))}"
 
+    def revised_folder(self, folder: str) -> str:
+        """A fresh path for an attempt at superseding the finished write in ``folder``."""
+        label, _, attempt = self.new_folder(_label(folder)).rpartition("_")
+        return f"{label}_{revision(folder) + 1}{_REVISED}{attempt}"
+
     def commit(self, folder: str) -> None:
         """Mark as finished a folder that was filled by several writes."""
         file_system, marker = _locate(self.spark, f"{folder}/{MARKER}")

@@ -7,6 +7,8 @@ the table as it stood then. A table has one writer at a time.
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,20 @@ class AppendTable(_Table):
         """The rows of one stored step."""
         return read_parquet(self.spark, [self.commits.folders()[str(step)]], self.schema)
 
+    def remove(self, unwanted: DataFrame) -> None:
+        """Take out the rows that equal a row of ``unwanted`` in its columns, rewriting only the steps that hold any."""
+        files = self.read().withColumn("_file", F.input_file_name()).join(unwanted, unwanted.columns, "left_semi")
+        affected = {row[0] for row in files.selectExpr("split_part(_file, '/', -2)").distinct().collect()}
+        for folder in self.commits.folders().values():
+            if basename(folder) in map(unquote, affected):
+                kept = read_parquet(self.spark, [folder], self.schema).join(unwanted, unwanted.columns, "left_anti")
+                write_parquet(kept.select(*self.columns), self.commits.revised_folder(folder))
+
+    def retired_folders(self) -> list[str]:
+        """The superseded and abandoned folders of stored steps, for the operator to remove."""
+        current = self.commits.folders()
+        return [folder for label, folder in self.commits.attempts() if current.get(label, folder) != folder]
+
 
 class KeyedTable(_Table):
     """A table in which each step replaces the rows of some keys, its scope.

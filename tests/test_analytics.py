@@ -1,12 +1,14 @@
 """Analyses and checks on inputs small enough to work out by hand."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tapemart import schemas
-from tapemart.analytics import filings, prices, ratings
+from tapemart.analytics import backtest, filings, prices, ratings, splits
+from tapemart.operators.correlation import best_correlated
 from tapemart.operators.history import build_history
 from tapemart.quality.bars import price_gaps, stale_prices
 from tapemart.quality.deliveries import split_adjustments
@@ -94,3 +96,60 @@ def test_a_split_is_told_from_corrections(spark):
     landed = bars(spark, SPLIT=[10] * 6, NUDGED=[10] * 6, FIXED=[10] * 5 + [100])
     delivered = bars(spark, SPLIT=[5] * 7, NUDGED=[11] * 6, FIXED=[10] * 6)
     assert_same_rows(split_adjustments(landed, delivered), [("SPLIT", 6, MONDAY, MONDAY + timedelta(5), 2.0)])
+
+
+def test_scattered_errors_are_no_split(spark):
+    errors = dict.fromkeys(range(5, 200, 35), 100)
+    landed = bars(spark, ALIKE=[errors.get(day, 10) for day in range(200)], MIXED=[100, 1] * 3, SPLIT=[10] * 8 + [100])
+    delivered = bars(spark, ALIKE=[10] * 200, MIXED=[10] * 6, SPLIT=[5, 5, 5, 10, 5, 5, 5, 5, 5])
+    assert_same_rows(split_adjustments(landed, delivered), [("SPLIT", 7, MONDAY, MONDAY + timedelta(7), 2.0)])
+
+
+def test_only_landed_bars_before_the_end_of_a_split_are_rescaled(spark):
+    def traded(**closes):
+        return bars(spark, **closes).selectExpr("dm_date", "dm_s_symb", *["dm_close"] * 3, "100D").toDF(*bars(spark).columns)
+
+    history = splits.split_adjusted_history(traded(A=[20] + [10] * 7, B=[3]), traded(A=[None, 5, 5, None, 5, 5, 5], C=[4]))
+    figures = history.orderBy("dm_s_symb", "dm_date").select("dm_close", "dm_vol", "applied_factor", "fifty_two_week_high")
+    resent, rescaled = (5, 100, 1, 10), (5, 200, 2, 10)
+    expected = [(10, 200, 2, 10), resent, resent, rescaled, resent, resent, resent, (10, 100, 1, 10)]
+    assert figures.collect() == [*expected, (3, 100, 1, 3), (4, 100, 1, 4)]
+
+
+def test_portfolios_are_sorted_by_nearness_and_a_holding_without_a_next_close_stays_level(spark):
+    closes = {"FAR": [2, 4, 8], "NEAR": [10, 5, 5], "HALTED": [10, None, 1]}
+    rows = [(date(2020, month, 28), s, float(c)) for s, series in closes.items() for month, c in enumerate(series, 1) if c]
+    rows += [(date(2020, 1, 2), "FAR", 9.0), (date(2020, 1, 31), "FAR", 0.0), (date(2020, 1, 28), "UNLISTED", 1.0)]
+    market = frame(spark, rows, "dm_date date, dm_s_symb string, dm_close double").selectExpr("*", "10D AS fifty_two_week_high")
+    listed = securities(spark, **dict.fromkeys(closes, 1)).selectExpr("*", "'Active' AS status")
+    january, february = date(2020, 1, 1), date(2020, 2, 1)
+    assert_same_rows(
+        backtest.backtest_52_week_high(market, listed),
+        [
+            (january, 1, 1, 0, 2.0, 200.0),
+            (january, 4, 1, 1, 1.0, 100.0),
+            (january, 7, 1, 0, 0.5, 50.0),
+            (february, 1, 1, 0, 2.0, 400.0),
+            (february, 6, 1, 0, 1.0, 100.0),
+        ],
+    )
+
+
+def test_correlated_partners_across_many_tiles_equal_those_found_pair_by_pair(cluster_like):
+    rng = random.Random(1)
+    values = {f"s{i:02}": {day: rng.gauss(0, 1) for day in rng.sample(range(30), rng.randint(8, 30))} for i in range(40)}
+    values |= {"copy": values["s00"], "twin": values["s00"], "flat": dict.fromkeys(range(30), 0.1) | {99: 5.0}}
+    values["offset"] = {day: 1e7 + value for day, value in values["s01"].items()}
+    rows = [("small" if name == "s39" else "large", name[-1], name, list(points.items())) for name, points in values.items()]
+
+    expected = []
+    for pool, family, name, _ in rows:
+        pairs = []
+        for peer in (other[2] for other in rows if other[0] == pool and other[1] != family):
+            both = np.array([(value, values[peer][day]) for day, value in values[name].items() if day in values[peer]])
+            if len(both) >= 10 and np.ptp(both, axis=0).all():
+                pairs.append((name, peer, len(both), float(np.corrcoef(both.T)[0, 1])))
+        pairs.sort(key=lambda pair: (-round(pair[3], 6), pair[1]))
+        expected += [(*pair, place) for place, pair in enumerate(pairs[:3], start=1)]
+    series = frame(cluster_like, rows, "pool string, family string, name string, points array<struct<day int, value double>>")
+    assert_same_rows(best_correlated(series, 3, min_shared_days=10, block_series=7), expected)

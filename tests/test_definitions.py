@@ -16,7 +16,7 @@ DEFINED = [name for name in QUERIES if is_defined(name)]
 ESTIMATED = {"approx_traded_symbols", "approx_yield_quantiles", "frequent_feed_keys"}
 LEARNED = {"lowgrade_model", "eps_forecast", "symbol_clusters", "price_anomaly_model"}
 
-# Between them, these reach every use of the operators that have a second plan for large inputs.
+# Between them, these reach every use of the operators that split keys, here without any broadcast.
 SPLITTING = [
     "silver_securities",
     "silver_financials",
@@ -24,6 +24,9 @@ SPLITTING = [
     "rating_spells",
     "company_attribute_changes",
     "ultimate_successor",
+    "filing_price_reaction",
+    "backtest_52_week_high",
+    "update_52_week_table",
 ]
 CASES = [("spark", name) for name in DEFINED] + [("cluster_like", name) for name in SPLITTING]
 
