@@ -14,6 +14,13 @@ NO_SCORE = np.iinfo(np.int64).min
 _ROUNDING_SLACK = 1e-9
 
 
+def highest_scores(centres: np.ndarray, radii: np.ndarray, others: np.ndarray, other_radii: np.ndarray) -> np.ndarray:
+    """For each ball of one side and each of the other, a bound on the scores between their points."""
+    norms, other_norms = np.linalg.norm(centres, axis=1), np.linalg.norm(others, axis=1)
+    longest = np.outer(norms + radii, other_norms + other_radii) * (1 + _ROUNDING_SLACK)
+    return np.maximum(centres @ others.T + longest - np.outer(norms, other_norms), NO_SCORE)
+
+
 class CoverTree:
     """A cover tree over integer vectors, held in arrays by node; node 0 is the root.
 
@@ -45,7 +52,6 @@ class CoverTree:
         centres, self.radius, self._start, self.size = map(np.array, zip(*nodes))
         self._first_child, self.child_count = map(np.array, zip(*children))
         self.centre = self.points[centres]
-        self.centre_norm = np.linalg.norm(self.centre, axis=1)
 
     def _distances(self, members: np.ndarray, centre: int) -> np.ndarray:
         offsets = self.points[members]
@@ -62,16 +68,17 @@ class CoverTree:
 
 
 class DualTreeSearch:
-    """Each query's ``k`` best data ``rows`` with their ``scores``, ties to the lower row, padded with ``NO_SCORE``.
+    """Each query's ``k`` best data ``rows`` with their ``scores``, ties to the lower row, padded with row -1.
 
-    A pair of nodes is dropped when its bound is below the worst k-th score in the query node, so equal
-    scores survive. ``scored_pairs`` counts the inner products that were needed.
+    Only scores of at least the query's ``to_reach`` count. A pair of nodes is dropped when its bound is
+    below the worst k-th score in the query node, so equal scores survive. ``scored_pairs`` counts the
+    inner products that were needed.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, to_reach: np.ndarray | int = NO_SCORE + 1) -> None:
         self._queries, self._data, self._k = queries, data, k
-        self.scores = np.full((len(queries.vectors), k), NO_SCORE)
-        self.rows = np.zeros_like(self.scores)
+        self.scores = np.full((len(queries.vectors), k), np.reshape(to_reach, (-1, 1)) - 1)
+        self.rows = np.full_like(self.scores, -1)
         self.scored_pairs = 0
         self._fits_doubles = np.abs(queries.points).sum(axis=1).max() * np.abs(data.points).max(initial=0) < 2**52
 
@@ -83,10 +90,8 @@ class DualTreeSearch:
                 pending += [(child, frontier) for child in queries.children(np.array([group]))]
 
     def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        norm, radius = self._queries.centre_norm[group], self._queries.radius[group]
-        norms, radii = self._data.centre_norm[nodes], self._data.radius[nodes]
-        spread = radius * norms + radii * (norm + radius) + _ROUNDING_SLACK * (norm + radius) * (norms + radii)
-        return np.maximum(self._data.centre[nodes] @ self._queries.centre[group] + spread, NO_SCORE)
+        queries, data = self._queries, self._data
+        return highest_scores(queries.centre[[group]], queries.radius[[group]], data.centre[nodes], data.radius[nodes])[0]
 
     def _descend(self, group: int, frontier: np.ndarray) -> np.ndarray:
         """Prune and open the data nodes of one query node; return those that its children must still meet.

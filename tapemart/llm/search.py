@@ -1,10 +1,17 @@
-"""Exact top-k search by inner product, with a dual cover-tree search in every tile.
+"""Exact top-k search by inner product, as a dual-tree search whose top level runs on Spark.
 
-Queries and data are both dealt into blocks of bounded size by id, so a flood of equal vectors spreads
-like any other rows. Each task indexes one block of each, searches one tree with the other and returns
-k candidates per query; Spark then keeps the best k of all tiles.
+Queries and data are each covered by balls around sampled centres, and a ball is dealt by id into blocks
+of bounded size, so a flood of equal vectors spreads like any other rows. A *tile* is one block of each
+side. Its task builds a cover tree on both and searches one with the other.
+
+Every query block first meets its most promising data block, which gives each query a k-th score to
+beat. A pair of balls whose bound is below the worst of those in the query ball is pruned, and its
+vectors are never shuffled. The other tiles return only what reaches a query's score.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,8 +19,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemart.llm.arrays import rows_of, runs
-from tapemart.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from tapemart.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, highest_scores
 from tapemart.operators.skew import spread_out
+from tapemart.session import materialize, run_together
+
+# The centres of a side go to every task, so their number is bounded. More blocks than this share balls.
+MAX_BALLS = 1024
+
+_TILE = ("query_ball", "query_block", "data_ball", "data_block")
+
+
+@dataclass(frozen=True)
+class _Cover:
+    """``rows`` has ``vec_id``, ``vector``, ``ball`` and ``block``; the arrays describe the balls that hold any."""
+
+    rows: DataFrame
+    balls: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    blocks: np.ndarray
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -33,55 +57,103 @@ def top_inner_products(
     """Each query's ``k`` highest scores, or all if there are fewer, ties going to the lower ``vec_id``.
 
     Both tables are as ``integer_vectors`` makes them. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
-    and ``score``. A block holds about ``block_values`` components, which has no effect on the result.
+    and ``score``. A block holds about ``block_values`` components at most, which has no effect on the result.
 
     A shorter vector counts as padded with zeros, and scores beyond a long stop at its limit. Of rows
     with one id the lowest vector counts. Other columns are ignored; an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
+    spark = data.sparkSession
+    asking, held = run_together(spark, lambda: _cover(queries, block_values), lambda: _cover(data, block_values))
+
+    first_tiles = _tiles(asking, held, np.full(len(asking.balls), np.inf)).where("is_first")
+    unbounded = asking.rows.withColumn("to_reach", F.lit(None).cast("long"))
+    first = materialize(_best(_search(unbounded, held.rows, first_tiles, k, skip_own_id), k), "first_scores")
+
+    kth = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_reach")
+    bounded = asking.rows.join(kth, "vec_id", "left")
+    worst = dict(bounded.groupBy("ball").agg(F.min(F.coalesce("to_reach", F.lit(NO_SCORE)))).collect())
+    other_tiles = _tiles(asking, held, np.array([worst[ball] for ball in asking.balls])).where("NOT is_first")
+    return _best(_search(bounded, held.rows, other_tiles, k, skip_own_id).unionByName(first.drop("rank")), k)
+
+
+def _cover(vectors: DataFrame, block_values: int) -> _Cover:
+    """Put every vector in the ball of its nearest centre, with about one centre per block's worth of vectors."""
+    distinct = materialize(vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    count, width = distinct.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    block_rows = max(block_values // width, 1)
+    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(min(1 + count // block_rows, MAX_BALLS))
+    centres = _matrix(sample.toArrow()["vector"], width).astype(np.float64)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _matrix(batch["vector"], width).astype(np.float64)
+            ball = (points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+            distance = np.linalg.norm(points - centres[ball], axis=1)
+            yield pa.record_batch([*batch.columns, ball, distance], ["vec_id", "vector", "ball", "distance"])
+
+    rows = materialize(distinct.mapInArrow(assign, "vec_id long, vector array<long>, ball long, distance double"), "balls")
+    extents = rows.groupBy("ball").agg(F.max("distance"), F.ceil(F.count("*") / block_rows).alias("blocks")).toArrow()
+    balls, radii, blocks = (column.to_numpy() for column in extents.columns)
+    dealt = rows.join(F.broadcast(vectors.sparkSession.createDataFrame(extents)), "ball")
+    dealt = dealt.selectExpr("vec_id", "vector", "ball", "pmod(xxhash64(vec_id), blocks) AS block")
+    return _Cover(dealt, balls, centres[balls], radii, blocks)
+
+
+def _tiles(queries: _Cover, data: _Cover, worst_scores: np.ndarray) -> DataFrame:
+    """The tiles of the pairs of balls that can reach the query ball's worst score, or that promise most.
+
+    ``is_first`` marks one tile of the most promising pair for each query block.
+    """
+    width = max(queries.centres.shape[1], data.centres.shape[1])
+    asking, held = (np.pad(side.centres, [(0, 0), (0, width - side.centres.shape[1])]) for side in (queries, data))
+    promising = np.argsort(np.argsort(-asking @ held.T, axis=1, kind="stable"), axis=1) == 0
+    row, column = np.nonzero(promising | (highest_scores(asking, queries.radii, held, data.radii) >= worst_scores[:, None]))
+    pairs = {
+        "query_ball": queries.balls[row],
+        "query_blocks": queries.blocks[row],
+        "data_ball": data.balls[column],
+        "data_blocks": data.blocks[column],
+        "promising": promising[row, column],
+    }
+    tiles = data.rows.sparkSession.createDataFrame(pa.table(pairs))
+    for side in ("query", "data"):
+        tiles = tiles.withColumn(f"{side}_block", F.expr(f"explode(sequence(0, {side}_blocks - 1))"))
+    return tiles.selectExpr(*_TILE, "promising AND data_block = query_block % data_blocks AS is_first")
+
+
+def _search(queries: DataFrame, data: DataFrame, tiles: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """In each tile, each query's best ``k`` candidates among those that have its score ``to_reach``."""
 
     def search(tile: pa.Table) -> pa.Table:
         width = max(pc.max(pc.list_value_length(tile["vector"])).as_py(), 1)
-        query_ids, query_vectors = _matrix(tile.filter(tile["is_query"]), width)
-        vec_ids, vectors = _matrix(tile.filter(pc.invert(tile["is_query"])), width)
-        columns = [np.zeros(0, np.int64)] * 3
-        if len(query_ids) and len(vec_ids):
-            found = DualTreeSearch(CoverTree(query_vectors), CoverTree(vectors), k + skip_own_id)
-            filled = found.scores != NO_SCORE
-            columns = [query_ids[np.nonzero(filled)[0]], vec_ids[found.rows[filled]], found.scores[filled]]
+        asking, held = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id")
+        trees = [CoverTree(_matrix(side["vector"], width)) for side in (asking, held)]
+        found = DualTreeSearch(*trees, k + skip_own_id, asking["to_reach"].fill_null(NO_SCORE + 1).to_numpy())
+        filled = found.rows >= 0
+        columns = [asking["vec_id"].take(np.nonzero(filled)[0]), held["vec_id"].take(found.rows[filled]), found.scores[filled]]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    blocks = {"query_block": _block_count(queries, block_values), "data_block": _block_count(data, block_values)}
-    tiles = _deal(queries, "query_block", blocks).unionByName(_deal(data, "data_block", blocks))
-    candidates = spread_out(tiles, *blocks).groupBy(*blocks).applyInArrow(search, "query_id long, vec_id long, score long")
-    if skip_own_id:
-        candidates = candidates.where("query_id != vec_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
+    # The tiles grow from a short list, so Spark would take them for small enough to broadcast.
+    sides = [
+        rows.withColumnsRenamed({"ball": f"{side}_ball", "block": f"{side}_block"})
+        .join(tiles.hint("merge"), [f"{side}_ball", f"{side}_block"])
+        .withColumn("is_query", F.lit(side == "query"))
+        for side, rows in (("query", queries), ("data", data))
+    ]
+    filled_tiles = spread_out(sides[0].unionByName(sides[1], allowMissingColumns=True), *_TILE)
+    candidates = filled_tiles.groupBy(*_TILE).applyInArrow(search, "query_id long, vec_id long, score long")
+    return candidates.where("query_id != vec_id") if skip_own_id else candidates
 
-def _block_count(vectors: DataFrame, block_values: int) -> int:
-    return 1 + (vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // block_values
 
-
-def _deal(vectors: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
-    """Put each vector in one block of its own side, and repeat it for every block of the other."""
-    [other] = blocks.keys() - {own}
-    return vectors.select(
-        "vec_id",
-        "vector",
-        F.lit(own == "query_block").alias("is_query"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other),
-    )
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors as the rows of a matrix."""
-    lengths, ids = pc.list_value_length(rows["vector"]).to_numpy(), rows["vec_id"].to_numpy()
-    vectors = np.zeros((len(rows), width), np.int64)
-    vectors[rows_of(lengths), runs(0, lengths)] = pc.list_flatten(rows["vector"]).to_numpy()
-    order = np.lexsort([*vectors.T[::-1], ids])
-    distinct, firsts = np.unique(ids[order], return_index=True)
-    return distinct, vectors[order[firsts]]
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[rows_of(lengths), runs(0, lengths)] = pc.list_flatten(vectors).to_numpy()
+    return matrix
