@@ -1,26 +1,33 @@
 """The main text of web pages, labelled block by block through a minimum cut.
 
-A linear classifier gives each block log odds of being content. Those are its capacities to the two
+A logistic classifier gives each block log odds of being content. Those are its capacities to the two
 terminals. Edges between consecutive blocks and between siblings in the tree make it costly to label
 neighbours differently, the more so the closer they are. The minimum cut is the labelling of least total
 cost: a short line stays with its article, and a wordy one goes with its menu.
+
+The classifier needs no labelled pages. It learns from blocks whose markup says what they are, such as
+those in ``article`` or ``nav``, how to judge by their text and position the blocks whose markup does not.
 """
 
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from operator import mul
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemart.llm.html_blocks import ARTICLE, FRAME, PARAGRAPHS, Block, Box, read_blocks
+from tapemart.llm.html_blocks import ARTICLE, FRAME, NEUTRAL, PARAGRAPHS, Block, Box, read_blocks
 
 Edge = tuple[int, int, int]
 
 _CAPACITY_UNITS = 20
+_FIT_STEPS = 200
 _SENTENCE_ENDS = tuple('.!?…:"”»。！？')
 _NOTICE_CHARACTERS = 300
 _NOTICE = re.compile(
@@ -29,24 +36,70 @@ _NOTICE = re.compile(
 )
 
 
+class Traits(NamedTuple):
+    """What the classifier sees of a block, or the weight that it gives to each of those."""
+
+    bias: float
+    log_words: float
+    ends_sentence: float
+    is_paragraph: float
+    is_title: float
+    link_share: float
+    reads_like_notice: float
+    in_densest_box: float
+
+
 @dataclass(frozen=True)
 class BlockCosts:
-    """The classifier's weights, in log odds of content, and the cost of a label change between two siblings."""
-
-    bias: float = -3.2
-    log_words: float = 0.6
-    ends_sentence: float = 0.7
-    is_paragraph: float = 0.7
-    is_title: float = 1.5
-    link_share: float = -5.5
-    reads_like_notice: float = -3.0
-    in_densest_box: float = 3.7
+    """Log odds of content for a block's traits and its markup, and the cost of a label change between siblings.
+
+    The default ``weights`` are the prior from which ``fit_block_costs`` starts.
+    """
+
+    weights: Traits = Traits(-3.2, 0.6, 0.7, 0.7, is_title=1.5, link_share=-5.5, reads_like_notice=-3, in_densest_box=3.7)
     in_article: float = 2.5
     beside_article: float = -3.0
     in_furniture: float = -12.0
     smoothness: float = 1.2
 
 
+def fit_block_costs(
+    pages: DataFrame, prior: BlockCosts = BlockCosts(), max_pages: int = 2000, prior_strength: float = 0.1
+) -> BlockCosts:
+    """Fit the classifier on the marked blocks of a sample of at most ``max_pages`` page ids.
+
+    The fit minimises the mean log loss plus ``prior_strength`` times half the squared distance
+    from the prior, so what the sample does not show stays as it is. Without marked blocks that is all.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for html in (html.as_py() for batch in batches for html in batch["html"]):
+            blocks, boxes = read_blocks(html or "")
+            described = zip(_traits(blocks, boxes), blocks)
+            rows = [[*traits, block.zone == ARTICLE] for traits, block in described if block.zone != NEUTRAL]
+            if rows:
+                yield pa.record_batch({"example": list(np.array(rows, float).round(1))})
+
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(max_pages)
+    sample = pages.join(F.broadcast(chosen), "page_id", "left_semi").select(_valid_html())
+    # Rounded, the traits have a few thousand combinations at most.
+    counted = sorted(sample.mapInArrow(describe, "example array<double>").groupBy("example").count().collect())
+    if not counted:
+        return prior
+    examples, counts = map(np.array, zip(*counted))
+    traits, labels, shares, weights = examples[:, :-1], examples[:, -1], counts / counts.sum(), np.array(prior.weights)
+    # This bounds the curvature everywhere, so every step lowers the loss.
+    curvature = (traits.T * shares / 4) @ traits + prior_strength * np.eye(len(weights))
+    for _ in range(_FIT_STEPS):
+        errors = shares * (1 / (1 + np.exp(-traits @ weights)) - labels)
+        weights -= np.linalg.solve(curvature, errors @ traits + prior_strength * (weights - prior.weights))
+    return replace(prior, weights=Traits(*weights.round(3).tolist()))
+
+
+def _valid_html() -> Column:
+    return F.make_valid_utf8(F.col("html").cast("string")).alias("html")
+
+
 def extract_main_text(pages: DataFrame, costs: BlockCosts = BlockCosts()) -> DataFrame:
     """Replace ``html`` by ``text``, the page's article, and ``n_chars``, its code points. There is no shuffle.
 
@@ -63,7 +116,7 @@ def extract_main_text(pages: DataFrame, costs: BlockCosts = BlockCosts()) -> Dat
         for htmls in batches:
             yield pa.array([main_text(html.as_py() or "", costs) for html in htmls], pa.string())
 
-    extracted = pages.withColumn("text", extract(F.make_valid_utf8(F.col("html").cast("string")))).drop("html")
+    extracted = pages.withColumn("text", extract(_valid_html())).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -90,23 +143,28 @@ def _densest_box(blocks: list[Block], boxes: list[Box]) -> range:
     return range(len(blocks))[densest.first : densest.stop]
 
 
-def _log_odds(blocks: list[Block], boxes: list[Box], costs: BlockCosts) -> Iterator[float]:
+def _traits(blocks: list[Block], boxes: list[Box]) -> list[Traits]:
     densest = _densest_box(blocks, boxes)
-    is_marked = any(blocks[index].zone == ARTICLE for index in densest)
-    by_zone = (costs.beside_article * is_marked, costs.in_article, costs.in_furniture, costs.in_furniture)
-    for index, block in enumerate(blocks):
-        text, tag = block.text, boxes[block.box].tag
-        yield (
-            costs.bias
-            + by_zone[block.zone]
-            + costs.log_words * min(math.log1p(len(text) / 6), 4)
-            + costs.ends_sentence * text.endswith(_SENTENCE_ENDS)
-            + costs.is_paragraph * (tag in PARAGRAPHS)
-            + costs.is_title * (tag == "h1" and abs(index - densest.start) <= 2)
-            + costs.link_share * block.link_share
-            + costs.reads_like_notice * (len(text) < _NOTICE_CHARACTERS and bool(_NOTICE.search(text.lower())))
-            + costs.in_densest_box * (index in densest)
+    return [
+        Traits(
+            bias=1,
+            log_words=min(math.log1p(len(block.text) / 6), 4),
+            ends_sentence=block.text.endswith(_SENTENCE_ENDS),
+            is_paragraph=boxes[block.box].tag in PARAGRAPHS,
+            is_title=boxes[block.box].tag == "h1" and abs(index - densest.start) <= 2,
+            link_share=block.link_share,
+            reads_like_notice=len(block.text) < _NOTICE_CHARACTERS and bool(_NOTICE.search(block.text.lower())),
+            in_densest_box=index in densest,
         )
+        for index, block in enumerate(blocks)
+    ]
+
+
+def _log_odds(blocks: list[Block], boxes: list[Box], costs: BlockCosts) -> list[float]:
+    described = list(zip(_traits(blocks, boxes), blocks))
+    is_marked = any(traits.in_densest_box and block.zone == ARTICLE for traits, block in described)
+    by_zone = (costs.beside_article * is_marked, costs.in_article, costs.in_furniture, costs.in_furniture)
+    return [by_zone[block.zone] + sum(map(mul, costs.weights, traits)) for traits, block in described]
 
 
 def _smoothness_edges(blocks: list[Block], boxes: list[Box], sibling_capacity: float) -> list[Edge]:

@@ -7,7 +7,7 @@ from tapemart.llm import recipe
 from tapemart.llm.content_archive import ContentArchive
 from tapemart.llm.corpus import Corpus
 from tapemart.llm.decontamination import flag_contaminated
-from tapemart.llm.extraction import extract_main_text
+from tapemart.llm.extraction import extract_main_text, fit_block_costs
 from tapemart.llm.near_duplicates import near_duplicate_groups
 from tapemart.llm.pseudonyms import pseudonymise
 from tapemart.llm.quality import score_quality
@@ -69,7 +69,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page."""
-    return extract_main_text(Corpus(spark, folder).pages.select("page_id", "url", "html"))
+    pages = Corpus(spark, folder).pages.select("page_id", "url", "html")
+    return extract_main_text(pages, fit_block_costs(pages))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

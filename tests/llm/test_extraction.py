@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 
 from tapemart.llm import queries
-from tapemart.llm.extraction import BlockCosts, extract_main_text, main_text, minimum_cut
+from tapemart.llm.extraction import BlockCosts, extract_main_text, fit_block_costs, main_text, minimum_cut
 from tests.compare import assert_same_rows
 from tests.feeds import frame
 from tests.llm.samples import plan_of, with_clashing_columns
@@ -34,9 +34,23 @@ LAYOUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def fitted(corpus):
+    return fit_block_costs(corpus.pages)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_only_the_article_is_left(layout):
-    assert main_text(LAYOUTS[layout]) == f"High water {ONE} {TWO}"
+def test_only_the_article_is_left_also_of_layouts_never_learned_from(layout, fitted):
+    assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout], fitted) == f"High water {ONE} {TWO}"
+
+
+def test_what_marked_pages_teach_applies_to_unmarked_ones(spark):
+    linked = f"<p><a href='/1'>{ONE}</a><p><a href='/2'>{TWO}</a>"
+    rows = [(i, f"<nav><div>Start</div></nav><article>{linked}</article>") for i in range(5)] + [(5, None), (None, ONE)]
+    pages = with_clashing_columns(frame(spark, rows, "page_id long, html string"))
+    assert main_text(f"<div>{linked}</div>") == ""
+    assert main_text(f"<div>{linked}</div>", fit_block_costs(pages)) == f"{ONE} {TWO}"
+    assert fit_block_costs(pages.limit(0)) == BlockCosts()
 
 
 def test_references_are_decoded_and_only_blocks_and_breaks_part_words():
