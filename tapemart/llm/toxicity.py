@@ -4,9 +4,9 @@ Each class has its own trigram counts and its own bigram continuation counts. Bo
 continuation counts that they share, so an expression that one class has never seen is rare for it but
 not impossible.
 
-The vocabulary is closed. It holds the words and stems whose document frequency differs between the
-classes by more than chance explains; every other word is the token ``OTHER``. Both classes would spell
-out such a word alike, so it cancels in the comparison instead of adding sampling noise at every
+The vocabulary is closed. It holds the words and stems that toxic text uses several times as often as
+ordinary text, beyond what chance explains; every other word is the token ``OTHER``. Both classes would
+spell out such a word alike, so it cancels in the comparison instead of adding sampling noise at every
 position of a long text. All counts cover all labelled documents and stay in Spark tables.
 """
 
@@ -83,23 +83,26 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label_column: str = "toxic",
-    min_evidence: float = 10.83,
+    min_ratio: float = 5.0,
+    min_evidence: float | None = None,
     max_vocabulary: int = 500_000,
 ) -> ToxicityModel:
     """Count both classes over every labelled document.
 
-    A term enters the vocabulary if its G statistic reaches ``min_evidence``; the default is a chance of
-    one in a thousand. Tasks hold the vocabulary, so it is bounded: beyond ``max_vocabulary`` terms the
-    weakest count as ``OTHER``. Null labels and labels without a document are ignored; without any
-    label the model scores everything one half.
+    A term enters the vocabulary if toxic text uses it ``min_ratio`` times as often and its G statistic
+    reaches ``min_evidence``, by default the price of one more parameter under the Bayesian information
+    criterion. Evidence alone would admit every word of a much-copied document. Tasks hold the vocabulary,
+    so it is bounded: beyond ``max_vocabulary`` terms the weakest count as ``OTHER``.
+
+    Null labels and labels without a document are ignored; without any the model scores everything one half.
     """
     if max_vocabulary + FIRST_TERM > _MASK:
         raise ValueError(f"The vocabulary can hold {_MASK - FIRST_TERM} terms at most.")
     labelled = join_by_id(texts_of(docs), materialize(binary_labels(labels, label_column), "labels"))
     sizes = labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
 
-    terms = _document_frequencies(labelled).withColumn("evidence", _g_statistic(sizes))
-    chosen = terms.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_vocabulary)
+    telling = _telling_terms(materialize(_word_uses(labelled), "word_uses"), min_ratio, min_evidence)
+    chosen = telling.orderBy(F.desc("evidence"), "term").limit(max_vocabulary)
     vocabulary = np.sort(np.array([row.term for row in chosen.select("term").collect()], np.int64))
 
     per_class = [F.sum(F.when(F.col("label") == i, F.col("n")).otherwise(0)).alias(c) for i, c in enumerate(CLASSES)]
@@ -139,30 +142,35 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.counts, (hashes >> np.uint64(_BITS + 1)).view(np.int64)
 
 
-def _document_frequencies(labelled: DataFrame) -> DataFrame:
-    """Each ``term`` with the number of documents of each class that hold it."""
+def _word_uses(labelled: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``stem`` and the number of documents of each class that use it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2**22):
-            counts, terms = _terms(batch["text"])
-            held = np.sort((terms << _BITS) | rows_of(counts), axis=None)
-            held = held[np.diff(held, prepend=-1) != 0]
-            firsts = np.flatnonzero(np.diff(held >> _BITS, prepend=-1))
-            toxic = np.add.reduceat(batch["label"].to_numpy().astype(np.int64)[held & _MASK], firsts)
-            ordinary = np.diff(firsts, append=len(held)) - toxic
-            yield pa.record_batch({"term": held[firsts] >> _BITS, "ordinary": ordinary, "toxic": toxic})
-
-    partial = labelled.select("text", "label").mapInArrow(count, "term long, ordinary long, toxic long")
-    return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in CLASSES))
-
-
-def _g_statistic(class_sizes: tuple[int, int]) -> Column:
-    """Twice the log-likelihood ratio against a term being equally common in both classes."""
-    share = (F.col("ordinary") + F.col("toxic")) / max(sum(class_sizes), 1)
-    cells = []
-    for name, size in zip(CLASSES, class_sizes):
-        cells += [(F.col(name), size * share), (size - F.col(name), size * (1 - share))]
-    return 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
+            counts, (stems, words) = _terms(batch["text"])
+            uses, places = np.unique((words << _BITS) | rows_of(counts), return_index=True)
+            firsts = np.flatnonzero(np.diff(uses >> _BITS, prepend=-1))
+            toxic = np.add.reduceat(batch["label"].to_numpy().astype(np.int64)[uses & _MASK], firsts)
+            columns = [words[places[firsts]], stems[places[firsts]], np.diff(firsts, append=len(uses)) - toxic, toxic]
+            yield pa.record_batch(columns, ["word", "stem", *CLASSES])
+
+    partial = labelled.select("text", "label").mapInArrow(count, "word long, stem long, ordinary long, toxic long")
+    return partial.groupBy("word", "stem").agg(*(F.sum(name).alias(name) for name in CLASSES))
+
+
+def _telling_terms(uses: DataFrame, min_ratio: float, min_evidence: float | None) -> DataFrame:
+    """The words and stems that mark toxic text, each a ``term`` with its G statistic as ``evidence``.
+
+    A stem gathers the uses of all its words, so a family of rare words can tell where none of them does.
+    """
+    per_class = [F.sum(name).alias(name) for name in CLASSES]
+    totals = [total or 1 for total in uses.agg(*per_class).first()]
+    terms = uses.withColumn("term", F.explode(F.array_distinct(F.array("word", "stem")))).groupBy("term").agg(*per_class)
+    rates = {name: F.col(name) / total for name, total in zip(CLASSES, totals)}
+    pooled = (F.col("ordinary") + F.col("toxic")) / sum(totals)
+    evidence = 2 * sum(F.coalesce(F.col(name) * F.log(rate / pooled), F.lit(0)) for name, rate in rates.items())
+    differing = terms.where(rates["toxic"] >= min_ratio * rates["ordinary"]).select("term", evidence.alias("evidence"))
+    return differing.where(F.col("evidence") >= (math.log(sum(totals)) if min_evidence is None else min_evidence))
 
 
 def _trigram_counts(texts: DataFrame, key: str, vocabulary: np.ndarray) -> DataFrame:
