@@ -93,7 +93,8 @@ def mix_sources(
     quotas = _shard_quotas(spark, demands, shard_blocks).join(sources, "source_no")
     numbered = sized.withColumnRenamed("source", "name").join(sources, F.col("name").eqNullSafe(F.col("source")))
 
-    selected = _select_blocks(quotas, block_words, seed)
+    # Spark would take the blocks for as small as the range of shards that they grow from, and broadcast them.
+    selected = _select_blocks(quotas, block_words, seed).hint("merge")
     pieces = _pieces(_lay_out(numbered.where("size > 0"), seed), block_words).join(selected, ["source_no", "block"], "left")
     described = ["doc_id", "size", "source_size", "target"]
     taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("words")).otherwise(0)).alias("taken")
