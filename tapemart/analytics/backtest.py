@@ -30,7 +30,8 @@ def backtest_52_week_high(market: DataFrame, securities: DataFrame, portfolios:
         "month_ends",
     )
     followed = F.col("month_start") < month_ends.agg(F.max("month_start")).scalar()
-    holdings = with_security_version(month_ends.where(followed & (F.col(HIGH) > 0)), securities.where("status = 'Active'"))
+    candidates = month_ends.where(followed & (F.col(HIGH) > 0))
+    holdings = with_security_version(candidates, securities.where("status = 'Active'"))
     holdings = holdings.selectExpr("month_start", f"dm_close / {HIGH} AS nearness", SYMBOL, "ratio")
     so_far = "OVER (PARTITION BY portfolio ORDER BY month_start)"
     return (

@@ -20,7 +20,8 @@ def correlated_peers(bars: DataFrame, securities: DataFrame, companies: DataFram
     neither may be flat on them. A symbol without any such peer has one row, with place 0.
     """
     industries = companies.where(f"{CURRENT} AND industry IS NOT NULL").select("company_id", "industry")
-    listed = materialize(securities.where(CURRENT).select("symbol", "company_id").join(industries, "company_id"), "listed")
+    issuers = securities.where(CURRENT).select("symbol", "company_id")
+    listed = materialize(issuers.join(industries, "company_id"), "listed")
     returns = close_to_close(bars).where("daily_return IS NOT NULL")
     points = F.collect_list(F.struct(F.unix_date(DAY).alias("day"), F.col("daily_return").alias("value")))
     series = returns.groupBy(F.col(SYMBOL).alias("symbol")).agg(points.alias("points")).join(listed, "symbol")

@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemart.analytics import activity, backtest, companies, events, filings, peers, prices, ratings, securities, yields
+from tapemart.analytics import (
+    activity,
+    backtest,
+    companies,
+    events,
+    filings,
+    peers,
+    prices,
+    ratings,
+    securities,
+    yields,
+)
 from tapemart.operators.history import with_end_as_text
 from tapemart.plans.marts import Marts
 from tapemart.session import scratch_folder

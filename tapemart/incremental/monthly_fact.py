@@ -27,7 +27,7 @@ class MonthlyFact:
         self.table = MonthlyTable(spark, f"{root}/fact_market_history", schemas.MARKET_FACT, "sk_date_id")
 
     def _facts(self, market: DataFrame) -> DataFrame:
-        return gold.repeated_facts(market, self._versions).drop("symbol")
+        return gold.fact_market_history(market, self._versions)
 
     def start(self, daily_market: DataFrame) -> None:
         """Store the fact over what has landed so far."""

@@ -9,7 +9,6 @@ from tapemart import schemas
 from tapemart.operators.changes import keyed_changes
 from tapemart.plans import bronze
 from tapemart.plans.prices import (
-    BY_DAY,
     DAY,
     LOOKBACK_BARS,
     MARKET_COLUMNS,
@@ -49,7 +48,7 @@ class FinalBars:
         self._counts = KeyedTable(spark, f"{root}/bar_counts", _BAR_COUNTS, [SYMBOL, "month"])
 
     def add(self, step: int, bars: DataFrame) -> None:
-        """Fold a delivery into the months that it has bars for, and note each symbol's earliest day in ``delivered``."""
+        """Fold a delivery into the months that it has bars for; ``delivered`` gets each symbol's first day."""
         if self.delivered.has(step):
             return
         new = materialize(daily_bars(bars), "delivered_bars")

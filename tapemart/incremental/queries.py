@@ -7,7 +7,7 @@ from tapemart.incremental.monthly_fact import MonthlyFact
 from tapemart.incremental.prices import BarTable, FiftyTwoWeekTable
 from tapemart.incremental.star_schema import StarSchema
 from tapemart.operators.history import with_end_as_text
-from tapemart.plans import bronze, gold, silver
+from tapemart.plans import bronze, silver
 from tapemart.plans.marts import Marts
 from tapemart.session import materialize, scratch_folder
 from tapemart.sources.archive import Archive, delivery, delivery_numbers, first_uploads
@@ -71,7 +71,7 @@ def update_52_week_table(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_fact_months(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the price files to the fact stored by month, and report which months were replaced."""
     marts = Marts(spark, folder)
-    versions = materialize(gold.attach_filings(marts.dim_security, marts.filing_counts), "security_versions")
+    versions = materialize(marts.security_versions, "security_versions")
     fact = MonthlyFact(spark, scratch_folder(spark, "fact"), versions)
     fact.start(marts.archive.daily_market)
     fact.refresh(_ONE_DELIVERY, _delivered_bars(marts.archive))

@@ -1,8 +1,10 @@
 """The jobs, each run over an archive into a new warehouse and answered from what it stored."""
 
+from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from dataclasses import replace
 from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tapemart.plans import bronze, gold, reports
 from tapemart.plans.marts import Marts
 from tapemart.session import materialize, run_together
 from tapemart.sources.archive import Archive, delivery, delivery_numbers, first_uploads
-from tapemart.sources.files import place_uploads
+from tapemart.sources.files import place_uploads, upload_layouts
 from tapemart.sources.warehouse import Warehouse
 
 
@@ -25,23 +27,34 @@ def _landing_folder(warehouse: Warehouse, feed: Feed) -> str:
     return f"{warehouse.root}/uploads/{feed.name}"
 
 
+def _deliveries(warehouse: Warehouse, feeds: Mapping[Feed, DataFrame]) -> Iterator[int]:
+    """Place the archived uploads in their landing folders, and pause with each delivery's number once it is there."""
+    layouts = run_together(warehouse.spark, *[partial(upload_layouts, lines) for lines in feeds.values()])
+    for batch_no in sorted(set().union(*layouts)):
+        placements = [
+            partial(place_uploads, delivery(lines, batch_no), _landing_folder(warehouse, feed), layout[batch_no])
+            for (feed, lines), layout in zip(feeds.items(), layouts)
+            if batch_no in layout
+        ]
+        run_together(warehouse.spark, *placements)
+        yield batch_no
+
+
 def _load_deliveries(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
-    folder = _landing_folder(warehouse, feed)
-    for batch_no in delivery_numbers(lines):
-        place_uploads(delivery(lines, batch_no), folder)
-        ingest.load_new_files(warehouse, feed, folder, batch_no)
+    for batch_no in _deliveries(warehouse, {feed: lines}):
+        ingest.load_new_files(warehouse, feed, _landing_folder(warehouse, feed), batch_no)
     return feed.table(warehouse).read()
 
 
-def _place_delivery(warehouse: Warehouse, archive: Archive, batch_no: int) -> tuple[str, str]:
-    """Place both feeds' uploads of one delivery and return the two landing folders."""
-    finwire_folder, price_folder = _landing_folder(warehouse, FINWIRE), _landing_folder(warehouse, PRICES)
-    run_together(
-        warehouse.spark,
-        partial(place_uploads, delivery(archive.finwire, batch_no), finwire_folder),
-        partial(place_uploads, delivery(archive.price_lines, batch_no), price_folder),
-    )
-    return finwire_folder, price_folder
+def _ingest_archive(warehouse: Warehouse, archive: Archive) -> tuple[str, str, int]:
+    """Land the archived bars and run the load job after each delivery; return the arguments of its last run."""
+    folders, batch_no = (_landing_folder(warehouse, FINWIRE), _landing_folder(warehouse, PRICES)), 0
+    deliveries = _deliveries(warehouse, {FINWIRE: archive.finwire, PRICES: archive.price_lines})
+    land_bars = partial(land_rows, warehouse, PRICES, "archive", archive.daily_market)
+    first, _ = run_together(warehouse.spark, lambda: list(islice(deliveries, 1)), land_bars)
+    for batch_no in chain(first, deliveries):
+        ingest.ingest_files(warehouse, *folders, batch_no)
+    return *folders, batch_no
 
 
 def _landed_warehouse(archive: Archive, lines: DataFrame) -> Warehouse:
@@ -68,10 +81,8 @@ def ingest_price_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load job after each delivery, on top of the archived bars, and report what it loaded."""
-    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    land_rows(warehouse, PRICES, "archive", archive.daily_market)
-    for batch_no in delivery_numbers(archive.finwire, archive.price_lines):
-        ingest.ingest_files(warehouse, *_place_delivery(warehouse, archive, batch_no), batch_no)
+    warehouse = Warehouse.scratch(spark)
+    _ingest_archive(warehouse, Archive(spark, folder))
     return ingest.load_report(warehouse)
 
 
@@ -123,11 +134,7 @@ def run_gold(spark: SparkSession, folder: str) -> DataFrame:
 def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivery from files, run the whole job after the last, and return both reports."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    land_rows(warehouse, PRICES, "archive", archive.daily_market)
-    *earlier, last = delivery_numbers(archive.finwire, archive.price_lines) or [0]
-    for batch_no in earlier:
-        ingest.ingest_files(warehouse, *_place_delivery(warehouse, archive, batch_no), batch_no)
-    refresh.run_all(warehouse, *_place_delivery(warehouse, archive, last), last, archive.status_type, archive.industry)
+    refresh.run_all(warehouse, *_ingest_archive(warehouse, archive), archive.status_type, archive.industry)
     return summaries.published_reports(warehouse)
 
 

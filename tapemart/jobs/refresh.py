@@ -81,11 +81,11 @@ def run_silver(warehouse: Warehouse) -> list[str]:
 
         def store_histories() -> None:
             companies = edition.replace_table("companies", silver.companies(company, status_type, industry))
-            dependants = {
-                "financials": silver.financials(financial, companies),
-                "securities": silver.securities(security, companies),
-            }
-            _replace_together(warehouse, edition, dependants)
+            run_together(
+                warehouse.spark,
+                lambda: edition.replace_table("financials", silver.financials(financial, companies)),
+                lambda: edition.replace_table("securities", silver.securities(security, companies)),
+            )
 
         def store_prices() -> None:
             # Gold joins the bars to the securities by symbol.
@@ -112,13 +112,14 @@ def run_gold(warehouse: Warehouse) -> list[str]:
             lambda: materialize(gold.filing_counts(financials, keyed), "filing_counts"),
         )
         versions = gold.attach_filings(dim_security, filing_counts)
-        weighted = gold.market_facts(market, versions, "filing_count")
-        _, totals = run_together(
+        weighted = gold.fact_market_daily(market, versions)
+        totals = reports.report_totals(weighted, dim_company, dim_security, gold.FACT_REPEATS)
+        _, stored_totals = run_together(
             warehouse.spark,
-            lambda: edition.replace_table("fact_market_history", gold.repeated_facts(market, versions).drop("symbol")),
-            lambda: materialize(reports.report_totals(weighted, dim_company, dim_security, gold.FACT_REPEATS), "totals"),
+            lambda: edition.replace_table("fact_market_history", gold.fact_market_history(market, versions)),
+            lambda: materialize(totals, "report_totals"),
         )
-        ranked = {name: reports.ranked_report(totals, group) for name, group in reports.REPORT_GROUPS.items()}
+        ranked = {name: reports.ranked_report(stored_totals, group) for name, group in reports.REPORT_GROUPS.items()}
         _replace_together(warehouse, edition, ranked)
     return sorted(edition.schemas)
 

@@ -18,8 +18,9 @@ def count_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -
 def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``rows_removed``, ``rows_added`` and ``rows_after``. A changed row counts in both."""
     both = before.withColumn("_is_old", F.lit(True)).union(after.withColumn("_is_old", F.lit(False)))
-    copies = both.groupBy(*before.columns).agg(F.expr("count_if(_is_old) AS _old"), F.expr("count_if(NOT _is_old) AS _new"))
-    totals = {"before": "_old", "removed": "greatest(_old - _new, 0)", "added": "greatest(_new - _old, 0)", "after": "_new"}
+    counts = [F.expr("count_if(_is_old) AS _old"), F.expr("count_if(NOT _is_old) AS _new")]
+    copies = both.groupBy(*before.columns).agg(*counts).withColumn("_kept", F.least("_old", "_new"))
+    totals = {"before": "_old", "removed": "_old - _kept", "added": "_new - _kept", "after": "_new"}
     return copies.selectExpr(*[f"coalesce(sum({rows}), 0) AS rows_{name}" for name, rows in totals.items()])
 
 

@@ -69,7 +69,9 @@ def _is_interior(reach: int, window: WindowSpec) -> Column:
     return _neighbour(-reach, window).isNotNull() & _neighbour(reach, window).isNotNull()
 
 
-def _thin_floods(rows: DataFrame, crowded: Column, ordering: Ordering, reach: int) -> tuple[DataFrame, DataFrame | None]:
+def _thin_floods(
+    rows: DataFrame, crowded: Column, ordering: Ordering, reach: int
+) -> tuple[DataFrame, DataFrame | None]:
     """Split off the rows deep inside a flood of ties, if there is one. All their neighbours have their own value."""
     run = [*ordering.keys, *ordering.ties]
     flooded = crowded_keys(rows.where(crowded), run, CROWDED_ROWS) if ordering.ties else None

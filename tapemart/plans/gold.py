@@ -10,7 +10,6 @@ from tapemart.operators.intervals import join_as_of
 from tapemart.operators.joins import COPIES_PER_CHUNK, repeat_rows
 from tapemart.plans.prices import with_security_version
 from tapemart.plans.silver import COMPANY_ATTRIBUTES
-from tapemart.session import materialize
 
 # How often the published fact holds a row of the daily fact.
 FACT_REPEATS = "greatest(filing_count, 1)"
@@ -88,9 +87,9 @@ def market_facts(market: DataFrame, dim_security: DataFrame, *columns: str) -> D
     )
 
 
-def fact_market_daily(market: DataFrame, dim_security: DataFrame, filing_counts: DataFrame) -> DataFrame:
-    """The fact with one row per symbol and day, and the number of filings of its company version."""
-    return market_facts(market, attach_filings(dim_security, filing_counts), "filing_count")
+def fact_market_daily(market: DataFrame, versions: DataFrame) -> DataFrame:
+    """The fact with one row per symbol and day, and the ``filing_count`` from :func:`attach_filings`."""
+    return market_facts(market, versions, "filing_count")
 
 
 def repeated_facts(market: DataFrame, versions: DataFrame) -> DataFrame:
@@ -100,22 +99,14 @@ def repeated_facts(market: DataFrame, versions: DataFrame) -> DataFrame:
     should be stored.
     """
     spread = not versions.where(F.col("filing_count") > COPIES_PER_CHUNK).isEmpty()
-    return repeat_rows(market_facts(market, versions, "filing_count"), FACT_REPEATS, spread).drop("filing_count")
+    return repeat_rows(fact_market_daily(market, versions), FACT_REPEATS, spread).drop("filing_count")
 
 
-def fact_market_history(
-    market: DataFrame,
-    dim_security: DataFrame,
-    financials: DataFrame,
-    dim_company: DataFrame,
-    repeat_per_filing: bool = True,
-) -> DataFrame:
+def fact_market_history(market: DataFrame, versions: DataFrame, repeat_per_filing: bool = True) -> DataFrame:
     """The published fact: bars keyed to security and company versions, with yield and extremes.
 
     A bar appears once per filing of its company version, which weights the reports towards
     companies that file often. ``repeat_per_filing=False`` gives each bar once.
     """
-    if not repeat_per_filing:
-        return market_facts(market, dim_security).drop("symbol")
-    versions = attach_filings(dim_security, filing_counts(financials, dim_company))
-    return repeated_facts(market, materialize(versions, "security_versions")).drop("symbol")
+    facts = repeated_facts(market, versions) if repeat_per_filing else market_facts(market, versions)
+    return facts.drop("symbol")

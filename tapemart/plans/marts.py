@@ -1,11 +1,12 @@
 """All table models wired together over an archive, for queries that need no stored warehouse."""
 
 from collections.abc import Collection
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemart.plans import bronze, gold, prices, silver
+from tapemart.plans.entities import resolve_entity
 from tapemart.session import materialize, run_together
 from tapemart.sources.archive import Archive
 
@@ -112,9 +113,18 @@ class Marts:
     @cached_property
     def filing_counts(self) -> DataFrame:
         """The number of filings of each company version."""
-        return gold.filing_counts(self.filings, self.dim_company)
+        citations = partial(materialize, self.financial.select("pts", "cik", "company_name"), "citations")
+        stored, _ = run_together(self.archive.spark, citations, lambda: self._stored_security)
+        resolved = resolve_entity(stored, self.dim_company, "sk_company_id", how="inner")
+        return gold.filing_counts(resolved, self.dim_company)
+
+    @cached_property
+    def security_versions(self) -> DataFrame:
+        """The security dimension with the filing count of each row's company version."""
+        counts = self.filing_counts
+        return gold.attach_filings(self.dim_security, counts)
 
     @cached_property
     def daily_fact(self) -> DataFrame:
         """The market fact with each row once."""
-        return gold.fact_market_daily(self.market, self.dim_security, self.filing_counts)
+        return gold.fact_market_daily(self.market, self.security_versions)

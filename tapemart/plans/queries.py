@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapemart.operators.history import with_end_as_text
 from tapemart.plans import bronze, gold, reports
 from tapemart.plans.marts import Marts
+from tapemart.session import materialize
 
 
 def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, str]:
@@ -89,7 +90,7 @@ def fact_market_daily(spark: SparkSession, folder: str) -> DataFrame:
 def fact_market_history(spark: SparkSession, folder: str) -> DataFrame:
     """The market fact as published, each row once per filing of its company version."""
     marts = Marts(spark, folder)
-    return gold.fact_market_history(marts.market, marts.dim_security, marts.filings, marts.dim_company)
+    return gold.fact_market_history(marts.market, materialize(marts.security_versions, "security_versions"))
 
 
 def rep_exchange(spark: SparkSession, folder: str) -> DataFrame:

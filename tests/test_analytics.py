@@ -107,10 +107,12 @@ def test_scattered_errors_are_no_split(spark):
 
 def test_only_landed_bars_before_the_end_of_a_split_are_rescaled(spark):
     def traded(**closes):
-        return bars(spark, **closes).selectExpr("dm_date", "dm_s_symb", *["dm_close"] * 3, "100D").toDF(*bars(spark).columns)
+        rows = bars(spark, **closes)
+        return rows.selectExpr("dm_date", "dm_s_symb", *["dm_close"] * 3, "100D").toDF(*rows.columns)
 
-    history = splits.split_adjusted_history(traded(A=[20] + [10] * 7, B=[3]), traded(A=[None, 5, 5, None, 5, 5, 5], C=[4]))
-    figures = history.orderBy("dm_s_symb", "dm_date").select("dm_close", "dm_vol", "applied_factor", "fifty_two_week_high")
+    landed, delivered = traded(A=[20] + [10] * 7, B=[3]), traded(A=[None, 5, 5, None, 5, 5, 5], C=[4])
+    history = splits.split_adjusted_history(landed, delivered).orderBy("dm_s_symb", "dm_date")
+    figures = history.select("dm_close", "dm_vol", "applied_factor", "fifty_two_week_high")
     resent, rescaled = (5, 100, 1, 10), (5, 200, 2, 10)
     expected = [(10, 200, 2, 10), resent, resent, rescaled, resent, resent, resent, (10, 100, 1, 10)]
     assert figures.collect() == [*expected, (3, 100, 1, 3), (4, 100, 1, 4)]
@@ -118,9 +120,10 @@ def test_only_landed_bars_before_the_end_of_a_split_are_rescaled(spark):
 
 def test_portfolios_are_sorted_by_nearness_and_a_holding_without_a_next_close_stays_level(spark):
     closes = {"FAR": [2, 4, 8], "NEAR": [10, 5, 5], "HALTED": [10, None, 1]}
-    rows = [(date(2020, month, 28), s, float(c)) for s, series in closes.items() for month, c in enumerate(series, 1) if c]
+    rows = [(date(2020, m, 28), s, float(c)) for s, series in closes.items() for m, c in enumerate(series, 1) if c]
     rows += [(date(2020, 1, 2), "FAR", 9.0), (date(2020, 1, 31), "FAR", 0.0), (date(2020, 1, 28), "UNLISTED", 1.0)]
-    market = frame(spark, rows, "dm_date date, dm_s_symb string, dm_close double").selectExpr("*", "10D AS fifty_two_week_high")
+    market = frame(spark, rows, "dm_date date, dm_s_symb string, dm_close double")
+    market = market.selectExpr("*", "10D AS fifty_two_week_high")
     listed = securities(spark, **dict.fromkeys(closes, 1)).selectExpr("*", "'Active' AS status")
     january, february = date(2020, 1, 1), date(2020, 2, 1)
     assert_same_rows(
@@ -137,10 +140,11 @@ def test_portfolios_are_sorted_by_nearness_and_a_holding_without_a_next_close_st
 
 def test_correlated_partners_across_many_tiles_equal_those_found_pair_by_pair(cluster_like):
     rng = random.Random(1)
-    values = {f"s{i:02}": {day: rng.gauss(0, 1) for day in rng.sample(range(30), rng.randint(8, 30))} for i in range(40)}
+    days = [rng.sample(range(30), rng.randint(8, 30)) for _ in range(40)]
+    values = {f"s{i:02}": {day: rng.gauss(0, 1) for day in own} for i, own in enumerate(days)}
     values |= {"copy": values["s00"], "twin": values["s00"], "flat": dict.fromkeys(range(30), 0.1) | {99: 5.0}}
     values["offset"] = {day: 1e7 + value for day, value in values["s01"].items()}
-    rows = [("small" if name == "s39" else "large", name[-1], name, list(points.items())) for name, points in values.items()]
+    rows = [("small" if name == "s39" else "large", name[-1], name, list(values[name].items())) for name in values]
 
     expected = []
     for pool, family, name, _ in rows:
@@ -151,5 +155,6 @@ def test_correlated_partners_across_many_tiles_equal_those_found_pair_by_pair(cl
                 pairs.append((name, peer, len(both), float(np.corrcoef(both.T)[0, 1])))
         pairs.sort(key=lambda pair: (-round(pair[3], 6), pair[1]))
         expected += [(*pair, place) for place, pair in enumerate(pairs[:3], start=1)]
-    series = frame(cluster_like, rows, "pool string, family string, name string, points array<struct<day int, value double>>")
+    schema = "pool string, family string, name string, points array<struct<day int, value double>>"
+    series = frame(cluster_like, rows, schema)
     assert_same_rows(best_correlated(series, 3, min_shared_days=10, block_series=7), expected)

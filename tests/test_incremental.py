@@ -141,13 +141,15 @@ def test_a_delivery_reads_only_the_months_that_its_symbols_look_back_on(spark, t
     bars.add(0, frame(spark, landed, schemas.BARS))
 
     # The halted symbol's old low is still in the frame of its first new bar, and has left that of its second.
-    for step, symbol, oldest, count, rows in ((1, "LIVE", date(2020, 1, 1), 13, 2), (2, "HALTED", date(2018, 2, 1), 14, 1)):
+    deliveries = [(1, "LIVE", date(2020, 1, 1), 13, 2), (2, "HALTED", date(2018, 2, 1), 14, 1)]
+    for step, symbol, oldest, count, rows in deliveries:
         months_read.clear()
         delivered = [bar(symbol, day, 5.0) for day in ("2021-01-04", "2021-01-05")]
         bars.add(step, frame(spark, delivered, schemas.BARS))
         revised = bars.revised_52_week_rows(bars.delivered.read_step(step)).collect()
         assert (min(months_read["final_bars"]), len(months_read["final_bars"]), len(revised)) == (oldest, count, rows)
-        assert_same_rows(revised, market_52_week(frame(spark, landed + delivered, schemas.BARS)).where("year(dm_date) = 2021"))
+        rebuilt = market_52_week(frame(spark, landed + delivered, schemas.BARS))
+        assert_same_rows(revised, rebuilt.where("year(dm_date) = 2021"))
 
 
 def test_only_changed_fact_months_get_new_files(spark, tmp_path, months_read):

@@ -70,11 +70,12 @@ def test_seasons_are_learned_despite_an_absurd_filing_and_the_same_way_each_time
     assert untrained.where("forecast_eps != previous_eps").isEmpty()
 
 
-@pytest.mark.parametrize("earned", [range(1, 13), [3] * 12, [0] * 12, range(4, 13)], ids=["rising", "flat", "zero", "one"])
+@pytest.mark.parametrize("earned", [range(1, 13), [3] * 12, [0] * 12, range(4, 13)], ids=str)
 def test_forecasts_are_sound_however_little_the_training_years_vary(spark, tmp_path, earned):
     starts = [f"{year}{month:02}01" for year in (2022, 2023, 2024) for month in (1, 4, 7, 10)][-len(earned) :]
     feed = [filing_line(f"{start}-080000", "1", start, str(eps)) for start, eps in zip(starts, earned)]
-    folder = write_archive(tmp_path, finwire=upload("wire.txt", 1, [company_line("20200101-090000", "Acme", "1"), *feed]))
+    feed.append(company_line("20200101-090000", "Acme", "1"))
+    folder = write_archive(tmp_path, finwire=upload("wire.txt", 1, feed))
     rows = queries.eps_forecast(spark, folder).orderBy("quarter").collect()
     assert [row.forecast_eps for row in rows] == pytest.approx(list(earned[-4:]), rel=0.1)
 

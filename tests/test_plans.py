@@ -69,7 +69,7 @@ def test_a_join_with_an_aggregate_splits_a_hot_key(spark, plan_of):
 def test_filings_are_parsed_once_and_versioned_in_one_shuffle(spark, odd_archive, plan_of, monkeypatch, crowded_rows):
     monkeypatch.setattr(neighbours, "CROWDED_ROWS", crowded_rows)
     stored = []
-    monkeypatch.setattr(marts, "materialize", lambda df, purpose: stored.append(plan_of(df)) or materialize(df, purpose))
+    monkeypatch.setattr(marts, "materialize", lambda df, _: stored.append(plan_of(df)) or materialize(df))
     plan = plan_of(all_queries()["silver_financials"](spark, odd_archive))
     assert sum("= FIN)" in step for step in stored) == 1 and "finwire" not in plan
     exchanges = [step for step in plan.split("\n\n") if ") Exchange\n" in step]

@@ -1,5 +1,7 @@
 """Joins stay spread when one issuer or name holds a third of the rows, without broadcasts or tuning."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def test_adaptive_execution_can_split_a_hot_issuer(spark, capsys, analysis):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     details = ("'' AS name", "'' AS industry", "'' AS sp_rating", "false AS is_lowgrade", "1D AS eps")
     issuers = session.range(30_000).selectExpr("string(id) AS company_id", *details, *VALID)
-    bars = session.range(1).selectExpr("DATE '2021-01-04'", "'A'", *["1D"] * 4).toDF(*frame(session, [], schemas.BARS).columns)
+    bars = frame(session, [(date(2021, 1, 4), "A", 1.0, 1.0, 1.0, 1.0)], schemas.BARS)
     if analysis == "screen":
         result = securities.current_security_screen(listings(session, 30_000), issuers, issuers, bars)
     else:
