@@ -1,8 +1,8 @@
 """From raw documents to token files: filter by quality, remove copies and benchmark items, mix and encode.
 
 Every stage takes the session, what the stage before it kept, and the corpus folder, which also holds
-the labels and the benchmark. All but the last return the columns that they were given. A row without
-a ``doc_id`` goes with the copies, a text without words is not mixed, and an empty table stays empty.
+the labels and the benchmark. All but the last return the columns that they were given. The mix
+takes no row that lacks words or a ``doc_id``, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,17 @@ from tapemart.llm.near_duplicates import drop_near_duplicates
 from tapemart.llm.quality import keep_good_documents
 from tapemart.session import materialize
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Being the first stage, it also gives a session without a limit of its own small Arrow batches. Tasks
+    work on a megabyte of text at a time, so Spark's 64 MB would only take memory from the executors.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
     return keep_good_documents(docs, recipe.quality_model(Corpus(spark, sf_dir)))
 
 
