@@ -118,11 +118,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, hasher: MinMaxHasher = MinMaxHasher()) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``, that with the lowest id, also if it is repeated."""
-    kept = materialize(near_duplicate_groups(docs, threshold, hasher).where("kept").groupBy("doc_id").count(), "kept")
-    single, repeated = (kept.where(rows).select("doc_id") for rows in ("count = 1", "count > 1"))
-    once_each = join_by_id(docs, repeated, "left_semi").dropDuplicates(["doc_id"])
-    return join_by_id(docs, single, "left_semi").union(once_each)
+    """One row of each group, that with the lowest id, also if it is repeated. Rows without an id all stay."""
+    rows_per_id = near_duplicate_groups(docs, threshold, hasher).groupBy("doc_id", "kept").count()
+    surplus = materialize(rows_per_id.where("NOT kept OR count > 1"), "surplus")
+    once_each = join_by_id(docs, surplus.where("kept").select("doc_id"), "left_semi").dropDuplicates(["doc_id"])
+    return join_by_id(docs, surplus.select("doc_id"), "left_anti").union(once_each)
 
 
 def _signed_nodes(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
