@@ -11,7 +11,9 @@ No step lists the pairs of a group:
    a shingle set travels about once instead of once per band.
 3. A neighbourhood is cut into chunks of bounded size. A task compares the full sets of a chunk and
    returns a spanning forest of the links. This already joins a flood of copies, at linear cost.
-4. Whatever is left outside a neighbourhood's largest component is compared with all of its chunks,
+4. In a neighbourhood of several chunks, nodes with too many shingles of their own to match any other
+   are ruled out. This settles, also at linear cost, a crowd that only shares a passage.
+5. Whatever is left outside a neighbourhood's largest component is compared with all of its chunks,
    tile by tile, so no candidate pair that could change a component goes unchecked.
 """
 
@@ -36,6 +38,7 @@ from tapemart.session import materialize
 # A node weighs this many shingles more than it has, which also bounds the number of nodes in a chunk.
 _NODE_WEIGHT = 1000
 _MATRIX_COLUMNS = 4096
+_SLICE_SCHEMA = "hub long, slice long, shingles array<long>, holders array<long>, alone array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -108,9 +111,11 @@ def near_duplicate_groups(
     sets = _full_sets(join_by_id(texts, members.selectExpr("node AS doc_id"), "left_semi"), hasher)
 
     components = lowest_reachable(_links(_chunks(members.join(sets, "node")), threshold))
-    unsettled = _unsettled(members, components, chunk_shingles)
-    if not unsettled.isEmpty():
-        components = lowest_reachable(components.union(_links(_tiles(unsettled.join(sets, "node")), threshold)))
+    large = members.where("chunks > 1")
+    if not large.isEmpty():
+        linkable = _linkable(large.join(sets, "node"), threshold)
+        tiles = _tiles(_unsettled(linkable, components, chunk_shingles).join(sets, "node"))
+        components = lowest_reachable(components.union(_links(tiles, threshold)))
 
     placed = signed.join(components.withColumnRenamed("child", "node"), "node", "left")
     groups = placed.selectExpr("doc_id", "n_shingles", "coalesce(parent, node) AS component_id")
@@ -154,10 +159,10 @@ def _signed_nodes(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
 
 
 def _neighbourhoods(signed: DataFrame, chunk_shingles: int) -> DataFrame:
-    """``hub``, ``node``, ``weight`` and the hub's number of ``chunks``. Any two nodes of a bucket share a hub.
+    """``hub``, ``node`` and ``weight``, with the hub's number of ``chunks`` and its ``smallest`` set's size.
 
-    A bucket's hub is the lowest node that shares any bucket with its own lowest node. Stopping after
-    those two steps keeps chance collisions from chaining the whole corpus together.
+    All nodes of a bucket share a hub: the lowest node that shares any bucket with the bucket's own lowest.
+    Stopping after those two steps keeps chance collisions from chaining the whole corpus together.
     """
     entries = signed.selectExpr("node", f"n_shingles + {_NODE_WEIGHT} AS weight", "explode(bands) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
@@ -166,7 +171,10 @@ def _neighbourhoods(signed: DataFrame, chunk_shingles: int) -> DataFrame:
 
     hubs = stars.groupBy("node").agg(F.min("lowest").alias("hub")).withColumnRenamed("node", "lowest")
     members = stars.join(splittable(hubs), "lowest").select("hub", "node", "weight").distinct()
-    sizes = members.groupBy("hub").agg(F.ceil(F.sum("weight") / chunk_shingles).alias("chunks"))
+    sizes = members.groupBy("hub").agg(
+        _chunk_count(F.sum("weight"), F.count("*"), chunk_shingles).alias("chunks"),
+        (F.min("weight") - _NODE_WEIGHT).alias("smallest"),
+    )
     return materialize(members.join(splittable(sizes), "hub"), "neighbourhoods")
 
 
@@ -181,6 +189,10 @@ def _full_sets(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     return materialize(texts.distinct().mapInArrow(shingle, "node long, shingles array<long>"), "shingles")
 
 
+def _chunk_count(weight: Column, nodes: Column, chunk_shingles: int) -> Column:
+    return F.least(F.ceil(weight / chunk_shingles), nodes)
+
+
 def _chunk_of_node(chunks: str, deal: Column) -> Column:
     return F.pmod(F.xxhash64("node", deal), F.col(chunks))
 
@@ -193,19 +205,61 @@ def _chunks(members: DataFrame) -> DataFrame:
     )
 
 
+def _linkable(members: DataFrame, threshold: float) -> DataFrame:
+    """``hub``, ``node`` and ``weight`` of the members that share enough shingles with the rest to match any.
+
+    Sets of a and b shingles must have ``threshold * (a + b) / (1 + threshold)`` in common, and b is at
+    least ``threshold * a`` and the hub's smallest. Each chunk sends on a shingle once, so none is a hot key.
+    """
+
+    def slice_chunk(key: tuple, chunk: pa.Table) -> pa.Table:
+        sizes, slices = pc.list_value_length(chunk["shingles"]).to_numpy(), chunk["chunks"][0].as_py()
+        shingles, firsts, counts = np.unique(_flat(chunk["shingles"]), return_index=True, return_counts=True)
+        order = np.argsort(shingles % slices, kind="stable")
+        numbers, lengths = np.unique(shingles % slices, return_counts=True)
+        holders = np.repeat(chunk["node"].to_numpy(), sizes)[firsts]
+        listed = {"shingles": shingles, "holders": holders, "alone": counts == 1}
+        columns = {name: list_array(values[order], bounds_of(lengths)) for name, values in listed.items()}
+        return pa.table({"hub": pa.repeat(key[0], len(numbers)), "slice": numbers, **columns})
+
+    def count_own(key: tuple, part: pa.Table) -> pa.Table:
+        _, firsts, counts = np.unique(_flat(part["shingles"]), return_index=True, return_counts=True)
+        own = firsts[(counts == 1) & _flat(part["alone"])[firsts]]
+        nodes, totals = np.unique(_flat(part["holders"])[own], return_counts=True)
+        return pa.table([pa.repeat(key[0], len(nodes)), nodes, totals], ["hub", "node", "own"])
+
+    own_counts = (
+        members.withColumn("chunk", _chunk_of_node("chunks", F.lit(0)))
+        .groupBy("hub", "chunk")
+        .applyInArrow(slice_chunk, _SLICE_SCHEMA)
+        .groupBy("hub", "slice")
+        .applyInArrow(count_own, "hub long, node long, own long")
+    )
+    counted = members.select("hub", "node", "weight", "smallest").unionByName(own_counts, allowMissingColumns=True)
+    totals = counted.groupBy("hub", "node").agg(
+        F.max("weight").alias("weight"), F.max("smallest").alias("smallest"), F.sum("own").alias("own")
+    )
+    size = F.col("weight") - _NODE_WEIGHT
+    needed = F.floor(threshold * (size + F.greatest("smallest", threshold * size)) / (1 + threshold))
+    linkable = totals.where(size - F.coalesce("own", F.lit(0)) >= needed)
+    return materialize(linkable.select("hub", "node", "weight"), "linkable")
+
+
 def _unsettled(members: DataFrame, components: DataFrame, chunk_shingles: int) -> DataFrame:
-    """The members of neighbourhoods that have both several chunks and several components.
+    """The members of the neighbourhoods that have several components.
 
-    Adds each one's ``component``, the hub's ``largest``, and the ``stray_chunks`` that the others fill.
+    Adds each one's ``component``, the hub's ``largest``, its ``chunks``, and the ``stray_chunks`` that the
+    other components fill.
     """
-    large = members.where("chunks > 1").join(components.withColumnRenamed("child", "node"), "node", "left")
-    large = large.selectExpr("hub", "node", "weight", "chunks", "coalesce(parent, node) AS component")
-    weights = large.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
+    placed = members.join(components.withColumnRenamed("child", "node"), "node", "left")
+    placed = placed.selectExpr("hub", "node", "weight", "coalesce(parent, node) AS component")
+    weights = placed.groupBy("hub", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("nodes"))
     strays = weights.groupBy("hub").agg(
         F.max_by("component", F.struct("weight", "component")).alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / chunk_shingles).alias("stray_chunks"),
+        _chunk_count(F.sum("weight"), F.sum("nodes"), chunk_shingles).alias("chunks"),
+        _chunk_count(F.sum("weight") - F.max("weight"), F.sum("nodes"), chunk_shingles).alias("stray_chunks"),
     )
-    return materialize(large.join(splittable(strays.where("stray_chunks > 0")), "hub"), "unsettled")
+    return materialize(placed.join(splittable(strays.where("stray_chunks > 0")), "hub"), "unsettled")
 
 
 def _tiles(unsettled: DataFrame) -> DataFrame:
@@ -226,7 +280,7 @@ def _links(tiles: DataFrame, threshold: float) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
         probe, target, component = (tile[name].to_numpy() for name in ("probe", "target", "component"))
-        common = _intersection_sizes(pc.list_flatten(tile["shingles"]).to_numpy(), sizes, probe, target)
+        common = _intersection_sizes(_flat(tile["shingles"]), sizes, probe, target)
         united = sizes[probe, None] + sizes[target] - common
         left, right = np.nonzero(least.denominator * common >= least.numerator * united)
         return pa.table(_spanning_stars(component[probe][left], component[target][right]), ["child", "parent"])
@@ -234,6 +288,10 @@ def _links(tiles: DataFrame, threshold: float) -> DataFrame:
     return tiles.groupBy("hub", "row", "column").applyInArrow(link, "child long, parent long")
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray, probe: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The shingles that each probe has in common with each other target, as a product of incidence matrices."""
     order = np.argsort(shingles)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tapemart.llm import corpus as corpus_tables
-from tapemart.llm import queries
+from tapemart.llm import near_duplicates, queries
 from tapemart.llm.near_duplicates import MinMaxHasher, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows
 from tests.llm.samples import defined_rows, documents, prose, random_words
@@ -60,6 +60,17 @@ def test_a_flood_of_borderline_copies_is_exact_across_many_chunks(cluster_like):
     assert found(documents(cluster_like, rows), threshold=0.85, chunk_shingles=20_000) == brute_force(rows, 85)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_tile_by_tile(spark, monkeypatch):
+    compared, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda rows: compared.append(rows.count()) or tiles(rows))
+    rng = random.Random(5)
+    passage = prose(rng, 120)
+    texts = [f"{passage} {prose(rng, 30)}" for _ in range(600)]
+    rows = list(enumerate(texts + [f"{text} again" for text in texts[:10]]))
+    assert found(documents(spark, rows), threshold=0.85, chunk_shingles=20_000) == brute_force(rows, 85)
+    assert 0 < sum(compared) < 200
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rng = random.Random(2)
     long = random_words(rng, 200_000)
