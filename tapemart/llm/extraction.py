@@ -47,6 +47,7 @@ class Traits(NamedTuple):
     link_share: float
     reads_like_notice: float
     in_densest_box: float
+    is_insert: float
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,20 @@ class BlockCosts:
     The default ``weights`` are the prior from which ``fit_block_costs`` starts.
     """
 
-    weights: Traits = Traits(-3.2, 0.6, 0.7, 0.7, is_title=1.5, link_share=-5.5, reads_like_notice=-3, in_densest_box=3.7)
-    in_article: float = 2.5
+    weights: Traits = Traits(
+        bias=-3.9,
+        log_words=0.6,
+        ends_sentence=0.7,
+        is_paragraph=0.7,
+        is_title=6.5,
+        link_share=-5.5,
+        reads_like_notice=-3.0,
+        in_densest_box=4.4,
+        is_insert=-9.0,
+    )
+    in_article: float = 3.2
     beside_article: float = -3.0
-    in_furniture: float = -12.0
+    in_furniture: float = -15.0
     smoothness: float = 1.2
 
 
@@ -128,33 +139,46 @@ def main_text(html: str, costs: BlockCosts = BlockCosts()) -> str:
     return " ".join(block.text for index, block in enumerate(blocks) if index in content)
 
 
-def _densest_box(blocks: list[Block], boxes: list[Box]) -> range:
-    """The blocks of the box that most directly holds the most unlinked text, a marked article preferred."""
+def _densest_blocks(blocks: list[Block], boxes: list[Box]) -> set[int]:
+    """The blocks of the box that most directly holds the most unlinked text, a marked article preferred.
+
+    An article may go on in siblings of the same kind, so those count as well.
+    """
     mass = Counter()
     for block in blocks:
         if block.zone < FRAME:
             holder = boxes[block.box].parent if boxes[block.box].tag in PARAGRAPHS else block.box
             weight = math.sqrt(len(block.text)) * (1 - block.link_share) * (8 if block.zone == ARTICLE else 1)
             mass[holder] += weight
-            mass[boxes[holder].parent] += weight / 2
+            if boxes[boxes[holder].parent].tag not in ("html", "body"):
+                mass[boxes[holder].parent] += weight / 2
     if not mass:
-        return range(0)
+        return set()
     densest = boxes[max(mass, key=mass.get)]
-    return range(len(blocks))[densest.first : densest.stop]
+    kind = (densest.tag, densest.classes, densest.parent)
+    has_kind = densest.classes or densest.tag == "section"
+    parts = [box for box in boxes if (box.tag, box.classes, box.parent) == kind] if has_kind else [densest]
+    return {index for box in parts for index in range(len(blocks))[box.first : box.stop]}
 
 
 def _traits(blocks: list[Block], boxes: list[Box]) -> list[Traits]:
-    densest = _densest_box(blocks, boxes)
+    """An insert is text in a styled ``div`` amid an article that is otherwise written in paragraphs."""
+    densest = _densest_blocks(blocks, boxes)
+    start, length_by_tag = min(densest, default=0), Counter()
+    for index in densest:
+        length_by_tag[boxes[blocks[index].box].tag] += len(blocks[index].text)
+    in_paragraphs = length_by_tag["p"] > length_by_tag["div"]
     return [
         Traits(
             bias=1,
             log_words=min(math.log1p(len(block.text) / 6), 4),
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             is_paragraph=boxes[block.box].tag in PARAGRAPHS,
-            is_title=boxes[block.box].tag == "h1" and abs(index - densest.start) <= 2,
+            is_title=boxes[block.box].tag == "h1" and abs(index - start) <= 2,
             link_share=block.link_share,
             reads_like_notice=len(block.text) < _NOTICE_CHARACTERS and bool(_NOTICE.search(block.text.lower())),
             in_densest_box=index in densest,
+            is_insert=in_paragraphs and boxes[block.box].tag == "div" and bool(boxes[block.box].classes),
         )
         for index, block in enumerate(blocks)
     ]
@@ -168,11 +192,15 @@ def _log_odds(blocks: list[Block], boxes: list[Box], costs: BlockCosts) -> list[
 
 
 def _smoothness_edges(blocks: list[Block], boxes: list[Box], sibling_capacity: float) -> list[Edge]:
-    """Tie each block to the one before it, and more loosely to an earlier sibling from which others part it."""
+    """Tie each block to the one before it, and more loosely to an earlier sibling from which others part it.
+
+    A tie weakens with the distance in the tree, and a change of class counts as two more steps.
+    """
     edges, last_child = [], {}
     for index, block in enumerate(blocks):
         if index:
-            edges.append((index - 1, index, round(sibling_capacity / max(block.steps - 1, 1))))
+            restyled = boxes[block.box].classes != boxes[blocks[index - 1].box].classes
+            edges.append((index - 1, index, round(sibling_capacity / (max(block.steps - 1, 1) + 2 * restyled))))
         parent = boxes[block.box].parent
         if last_child.get(parent, index) < index - 1:
             edges.append((last_child[parent], index, round(sibling_capacity / 2)))

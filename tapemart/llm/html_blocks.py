@@ -16,7 +16,9 @@ _BLOCKS = PARAGRAPHS | frozenset(
     header hgroup hr html legend li main menu nav ol section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open blocks that a start tag ends by itself, innermost first.
 _IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
@@ -38,12 +40,16 @@ _LAYOUT_WORDS = frozenset("and category has layout no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+
 
 @dataclass(slots=True)
 class Box:
     """A block-level element. It holds the blocks from ``first`` up to ``stop``; ``parent`` indexes the boxes."""
 
     tag: str
+    classes: str | None
     parent: int
     depth: int
     first: int
@@ -73,7 +79,7 @@ class _Open:
 def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
     """The visible blocks of a page in order, and its boxes. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_block()
     return reader.blocks, reader.boxes
@@ -88,7 +94,11 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     if attributes and tag not in HEADINGS:
         for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split():
             parts = {part.lower() for part in _NAME_WORD.findall(name)}
-            words |= parts if parts.isdisjoint(_LAYOUT_WORDS) else set()
+            if parts & _ARTICLE_WORDS and parts & _FURNITURE_WORDS:
+                # A name such as "content-sidebar" may be that of a wrapper around both.
+                words |= _FRAME_WORDS
+            elif parts.isdisjoint(_LAYOUT_WORDS):
+                words |= parts
     if outer == FURNITURE or not words.isdisjoint(_FURNITURE_WORDS):
         return FURNITURE
     if not words.isdisjoint(_FRAME_WORDS):
@@ -100,7 +110,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.boxes = [Box("html", 0, 0, 0)]
+        self.boxes = [Box("html", None, 0, 0, 0)]
         self._open = [_Open("", 0, NEUTRAL, False, False)]
         self._levels = defaultdict(list)
         self._parts, self._link_characters, self._zone = [], 0, None
@@ -121,8 +131,8 @@ class _BlockReader(HTMLParser):
         outer, attributes = self._open[-1], dict(attrs)
         box, zone = outer.box, _zone(tag, attributes, outer.zone)
         if tag in _BLOCKS:
-            box = len(self.boxes)
-            self.boxes.append(Box(tag, outer.box, self.boxes[outer.box].depth + 1, len(self.blocks)))
+            box, depth = len(self.boxes), self.boxes[outer.box].depth + 1
+            self.boxes.append(Box(tag, attributes.get("class"), outer.box, depth, len(self.blocks)))
         if tag in HEADINGS and zone == FRAME and self._articles and not self._levels["form"]:
             zone = ARTICLE
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"

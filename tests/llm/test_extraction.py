@@ -30,6 +30,13 @@ LAYOUTS = {
     "title beside body": f"<div><h1>High water</h1><div><p>{ONE}</p><p>{TWO}</p></div></div><div>{LINKS}</div>",
     "long comments": f"<main>{STORY}<section id=comments>{f'<article><p class=content>{CHAT}</article>' * 9}</section>",
     "inserts": f"<article><h1>High water</h1><p>{ONE}<div class=ad>{CHAT}</div><form><p>{CHAT}</form><p>{TWO}{LINKS}",
+    "unnamed comments": f"<div class=a>{STORY}</div><div class=b>{f'<div class=c><b>Jo</b><p>{CHAT} {CHAT}</div>' * 2}",
+    "unnamed advert": f"<div class=a><h1>High water</h1><p>{ONE}</p><div class=b>{CHAT}</div><p>{TWO}</p></div>",
+    "in sections": f"<h1>High water</h1><div class=a><p>{ONE}</div>{LINKS}<div class=a><p>{TWO}</div><div>Top</div>",
+    "in lines": f"<div class=a>{LINKS}</div><div class=b>High water<br><br>{ONE}<br>{TWO}</div><div class=c>{CHAT}",
+    "in divs": f"<div class=a><h1>High water</h1><div class=b>{ONE}</div><div class=b>{TWO}</div></div>{LINKS}",
+    "title above": f"{LINKS}<h1>High water</h1><div class=entry-content><p>{ONE}<p>{TWO}</div><div><p>{CHAT}</div>",
+    "wrapper": f"<div class=content-sidebar><article>{STORY}</article><div class=sidebar><p>{CHAT}</div></div>",
     "unseen": f"<title>T</title><script>'<p>x</p>'</script>{STORY}<p hidden>{CHAT}</p><p style='display: none'>{CHAT}",
 }
 
@@ -56,6 +63,7 @@ def test_what_marked_pages_teach_applies_to_unmarked_ones(spark):
 def test_references_are_decoded_and_only_blocks_and_breaks_part_words():
     page = "<article><p> R&amp;D\n\t<b>bo</b>ld<br>caf&eacute; &#x1F600; &lt;p&gt; 1 < 2<!-- <p>no --><![odd]><p>next"
     assert main_text(page) == "R&D bold café 😀 <p> 1 < 2 next"
+    assert main_text(f"<article><p>a&#{'1' * 5000};b") == "a\N{REPLACEMENT CHARACTER}b"
 
 
 def test_neighbours_keep_a_block_that_the_classifier_alone_rejects():
