@@ -117,8 +117,9 @@ def _parse_date(value: str) -> tuple[int, str] | None:
     for pattern, order, notation in _DATE_NOTATIONS:
         if match := re.fullmatch(pattern, value):
             year, month, day = (match[order.index(field) + 1] for field in "ymd")
+            month_number = int(month) if month.isdigit() else _MONTHS.index(month) + 1
             try:
-                ordinal = date(int(year), int(month) if month.isdigit() else _MONTHS.index(month) + 1, int(day)).toordinal()
+                ordinal = date(int(year), month_number, int(day)).toordinal()
             except ValueError:
                 continue
             if _FIRST_DAY <= ordinal < _END_DAY:
@@ -136,7 +137,10 @@ def _date(value: str, cipher: Feistel) -> str | None:
         day = date.fromordinal(_FIRST_DAY + number)
         return notation.format(y=day.year, m=day.month, d=day.day, month=_MONTHS[day.month - 1])
 
-    return written(cipher.permute(days, _END_DAY - _FIRST_DAY, "date", lambda n: _parse_date(written(n)) == (n, notation)))
+    def reads_back(number: int) -> bool:
+        return _parse_date(written(number)) == (number, notation)
+
+    return written(cipher.permute(days, _END_DAY - _FIRST_DAY, "date", reads_back))
 
 
 def _email(value: str, cipher: Feistel) -> str:
@@ -184,13 +188,14 @@ _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 def _rewrite(text: str, cipher: Feistel) -> dict | None:
     """The text with its values replaced, and their spans; None if it has no valid value."""
-    parts, spans, read, written = [], [], 0, 0
-    for match in _CANDIDATE.finditer(text):
-        kind = match.lastgroup
+    parts, spans, searched, read, written = [], [], 0, 0, 0
+    while match := _CANDIDATE.search(text, searched):
+        # A failed candidate may overlap a valid one, as a year does with the card number after it.
+        kind, searched = match.lastgroup, match.start() + 1
         if (value := _REPLACERS[kind](match[kind], cipher)) is not None:
             start = written + match.start(kind) - read
             parts += [text[read : match.start(kind)], value]
-            read, written = match.end(kind), start + len(value)
+            searched, read, written = match.end(), match.end(), start + len(value)
             spans.append({"kind": kind, "start": start, "end": written, "value": value})
     return {"text": "".join([*parts, text[read:]]), "spans": spans} if spans else None
 
@@ -200,8 +205,8 @@ def pseudonymise(docs: DataFrame, key: bytes, reveal: bool = False) -> DataFrame
 
     Returns the rows with ``text`` rewritten and with ``spans``: the ``kind``, ``start``, ``end`` and new
     ``value`` of each replacement, in code points of the new text. Numbers that fail their checksum and
-    impossible dates stay as they are. With the same key, ``reveal`` restores the original values; only
-    a date's optional leading zeros are not remembered.
+    impossible dates stay as they are. With the same key, ``reveal`` restores the original values,
+    except for a date's optional leading zeros and for runs of numbers that can be read in two ways.
 
     A null text stays null, an empty one empty, both without spans. Rows are treated one by one, so
     repeated rows stay and an empty table stays empty. Other columns pass through, except that one

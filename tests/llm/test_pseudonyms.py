@@ -66,14 +66,19 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
 
 
 def test_what_fails_validation_is_left_alone(spark):
-    text = "4111111111111112 DE00370400440532013000 666-45-6789 300.1.2.3 1.2.3.4.5 2021-02-30 v4.0 in 1999 for 12,000 @home"
+    text = "4111111111111112 DE00370400440532013000 666-45-6789 300.1.2.3 1.2.3.4.5 2021-02-30 v4.0 1999 12,000 @home"
     [row] = replaced(spark, [text])
     assert (row.text, row.spans) == (text, [])
 
 
+def test_a_card_is_found_behind_a_number_that_looks_like_its_start(spark):
+    [row] = replaced(spark, ["since 2021 4111 1111 1111 1111"])
+    assert [(span.kind, span.start) for span in row.spans] == [("card", 11)]
+
+
 def test_odd_rows_round_trip_with_their_columns(spark):
     everything = " ".join(value for _, value in VALUES) + ' token = "0123456789abcdef0123456789abcdef"'
-    rows = [(1, None), (2, ""), (None, everything), (3, everything), (3, everything), (4, "7" * 10**6 + " " + everything)]
+    rows = [(1, None), (2, ""), (None, everything), *[(3, everything)] * 2, (4, "7" * 10**6 + " " + everything)]
     docs = documents(spark, rows)
     hidden = pseudonymise(docs.withColumn("spans", docs.doc_id), KEY)
     assert sorted(len(row.spans) for row in hidden.collect()) == [0, 0, 12, 12, 12, 12]
