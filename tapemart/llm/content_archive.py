@@ -51,7 +51,8 @@ class ContentArchive:
         payloads = records.payloads.select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"])
         writer = payloads.write.bucketBy(buckets, "digest").options(path=self._payload_folder, compression="zstd")
         writer.saveAsTable(self._payload_table, format="parquet")
-        self.spark.range(1, numPartitions=1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{self.folder}/layout")
+        layout = self.spark.range(1, numPartitions=1).select(F.lit(buckets).alias("buckets"))
+        layout.write.parquet(f"{self.folder}/layout")
 
     def heads(self) -> DataFrame:
         """The stored heads, for questions that need no payload."""

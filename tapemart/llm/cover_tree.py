@@ -90,8 +90,8 @@ class DualTreeSearch:
                 pending += [(child, frontier) for child in queries.children(np.array([group]))]
 
     def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        queries, data = self._queries, self._data
-        return highest_scores(queries.centre[[group]], queries.radius[[group]], data.centre[nodes], data.radius[nodes])[0]
+        ball = (self._queries.centre[[group]], self._queries.radius[[group]])
+        return highest_scores(*ball, self._data.centre[nodes], self._data.radius[nodes])[0]
 
     def _descend(self, group: int, frontier: np.ndarray) -> np.ndarray:
         """Prune and open the data nodes of one query node; return those that its children must still meet.

@@ -95,7 +95,8 @@ def mix_sources(
 
     # Spark would take the blocks for as small as the range of shards that they grow from, and broadcast them.
     selected = _select_blocks(quotas, block_words, seed).hint("merge")
-    pieces = _pieces(_lay_out(numbered.where("size > 0"), seed), block_words).join(selected, ["source_no", "block"], "left")
+    pieces = _pieces(_lay_out(numbered.where("size > 0"), seed), block_words)
+    pieces = pieces.join(selected, ["source_no", "block"], "left")
     described = ["doc_id", "size", "source_size", "target"]
     taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("words")).otherwise(0)).alias("taken")
     filled = pieces.groupBy(*described, "source", "offset").agg(taken).select(*described, "taken", "source")
@@ -132,7 +133,7 @@ def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
     Rounding moves a party by half a seat at most, so only the quotients near the last seat are ranked.
     """
     shares, doubt = votes / votes.sum(), len(votes) / 2 + 1
-    sure, possible = (np.floor(shares * max(house, 0) + 0.5).astype(np.int64) for house in (seats - doubt, seats + doubt))
+    sure, possible = np.floor(np.outer([max(seats - doubt, 0), seats + doubt], shares) + 0.5).astype(np.int64)
     party = rows_of(possible - sure)
     quotients = votes[party] / (2 * runs(sure, possible - sure) + 1)
     winners = party[np.argsort(-quotients, kind="stable")[: seats - sure.sum()]]
@@ -170,7 +171,8 @@ def _shard_quotas(spark: SparkSession, demands: np.ndarray, shard_blocks: int) -
             columns = [np.full(len(present), shard), present, won[present], quota[present]]
             yield pa.record_batch(columns, ["shard", "source_no", "won", "quota"])
 
-    return spark.range(-(-house // shard_blocks)).mapInArrow(apportion, "shard long, source_no long, won long, quota long")
+    shards = spark.range(-(-house // shard_blocks))
+    return shards.mapInArrow(apportion, "shard long, source_no long, won long, quota long")
 
 
 def _select_blocks(quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -203,4 +205,5 @@ def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
     blocks = F.expr(f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})")
     start = F.col("block") * block_words - F.col("offset")
     first_word, stop = F.greatest(start, F.lit(0)), F.least(start + block_words, F.col("size"))
-    return placed.withColumn("block", F.explode(blocks)).withColumns({"first_word": first_word, "words": stop - first_word})
+    pieces = placed.withColumn("block", F.explode(blocks))
+    return pieces.withColumns({"first_word": first_word, "words": stop - first_word})

@@ -99,7 +99,8 @@ def train_quality_model(
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "bag": bags})
 
     sample = binary_labels(labels, label_column).orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_documents)
-    encoded = texts_of(docs).join(F.broadcast(sample), "doc_id").mapInArrow(encode, "doc_id long, label int, bag binary")
+    labelled = texts_of(docs).join(F.broadcast(sample), "doc_id")
+    encoded = labelled.mapInArrow(encode, "doc_id long, label int, bag binary")
     rows = sorted(encoded.groupBy("doc_id", "label").agg(F.max("bag").alias("bag")).collect())
     features = np.frombuffer(b"".join(row.bag for row in rows), np.uint8).reshape(-1, _FEATURES)
     bounds = bounds_of(np.array([len(row.bag) // _FEATURES for row in rows]))

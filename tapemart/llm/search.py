@@ -93,7 +93,8 @@ def _cover(vectors: DataFrame, block_values: int) -> _Cover:
             distance = np.linalg.norm(points - centres[ball], axis=1)
             yield pa.record_batch([*batch.columns, ball, distance], ["vec_id", "vector", "ball", "distance"])
 
-    rows = materialize(distinct.mapInArrow(assign, "vec_id long, vector array<long>, ball long, distance double"), "balls")
+    assigned = distinct.mapInArrow(assign, "vec_id long, vector array<long>, ball long, distance double")
+    rows = materialize(assigned, "balls")
     extents = rows.groupBy("ball").agg(F.max("distance"), F.ceil(F.count("*") / block_rows).alias("blocks")).toArrow()
     balls, radii, blocks = (column.to_numpy() for column in extents.columns)
     dealt = rows.join(F.broadcast(vectors.sparkSession.createDataFrame(extents)), "ball")
@@ -109,7 +110,8 @@ def _tiles(queries: _Cover, data: _Cover, worst_scores: np.ndarray) -> DataFrame
     width = max(queries.centres.shape[1], data.centres.shape[1])
     asking, held = (np.pad(side.centres, [(0, 0), (0, width - side.centres.shape[1])]) for side in (queries, data))
     promising = np.argsort(np.argsort(-asking @ held.T, axis=1, kind="stable"), axis=1) == 0
-    row, column = np.nonzero(promising | (highest_scores(asking, queries.radii, held, data.radii) >= worst_scores[:, None]))
+    in_reach = highest_scores(asking, queries.radii, held, data.radii) >= worst_scores[:, None]
+    row, column = np.nonzero(promising | in_reach)
     pairs = {
         "query_ball": queries.balls[row],
         "query_blocks": queries.blocks[row],
@@ -131,9 +133,9 @@ def _search(queries: DataFrame, data: DataFrame, tiles: DataFrame, k: int, skip_
         asking, held = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id")
         trees = [CoverTree(_matrix(side["vector"], width)) for side in (asking, held)]
         found = DualTreeSearch(*trees, k + skip_own_id, asking["to_reach"].fill_null(NO_SCORE + 1).to_numpy())
-        filled = found.rows >= 0
-        columns = [asking["vec_id"].take(np.nonzero(filled)[0]), held["vec_id"].take(found.rows[filled]), found.scores[filled]]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+        query, place = np.nonzero(found.rows >= 0)
+        ids = [asking["vec_id"].take(query), held["vec_id"].take(found.rows[query, place])]
+        return pa.table([*ids, found.scores[query, place]], ["query_id", "vec_id", "score"])
 
     # The tiles grow from a short list, so Spark would take them for small enough to broadcast.
     sides = [

@@ -126,8 +126,9 @@ def read_warc_files(spark: SparkSession, path: str) -> Records:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             with open_file(file) as raw:
+                stream = gzip.GzipFile(fileobj=raw) if file.endswith(".gz") else io.BufferedReader(raw)
                 rows, size = [], 0
-                for row in _split_records(gzip.GzipFile(fileobj=raw) if file.endswith(".gz") else io.BufferedReader(raw), file):
+                for row in _split_records(stream, file):
                     rows.append(row)
                     size += len(row["head"]) + len(row["payload"])
                     if size >= _BATCH_BYTES:

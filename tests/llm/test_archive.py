@@ -55,7 +55,8 @@ def test_files_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_
     body = bytes(range(256)) * 40 + b"\r\n\r\n"
     named = b"WARC-Payload-Digest: sha256:" + hashlib.sha256(body).hexdigest().encode()
     first = [record(b"warcinfo", b"software: test\r\n"), response(body), response(b""), response(body)]
-    second = [response(body), record(b"revisit", HTTP, b"Content-Type: application/http", named), record(b"revisit", b"")]
+    revisit = record(b"revisit", HTTP, b"Content-Type: application/http", named)
+    second = [response(body), revisit, record(b"revisit", b"")]
     (tmp_path / "in put").mkdir()
     (tmp_path / "in put" / "a.warc").write_bytes(b"".join(first))
     (tmp_path / "in put" / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
@@ -68,10 +69,13 @@ def test_files_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_
     assert [row.payload for row in reopened.records().orderBy("origin", "position").tail(2)] == [body, None]
 
     manifest = write_warc_files(reopened.records(), f"{tmp_path}/out").orderBy("file").collect()
-    assert b"".join(gzip.decompress(Path(tmp_path, "out", row.file).read_bytes()) for row in manifest) == b"".join(first + second)
+    written = b"".join(Path(tmp_path, "out", row.file).read_bytes() for row in manifest)
+    assert gzip.decompress(written) == b"".join(first + second)
 
 
-@pytest.mark.parametrize(("content", "complaint"), [(response(b"x", b"y"), "its digest"), (response(b"xyz")[:-5], "no whole")])
+@pytest.mark.parametrize(
+    ("content", "complaint"), [(response(b"x", b"y"), "its digest"), (response(b"xyz")[:-5], "no whole")]
+)
 def test_a_damaged_file_is_refused(spark, tmp_path, content, complaint):
     (tmp_path / "damaged.warc").write_bytes(content)
     with pytest.raises(Exception, match=complaint):

@@ -44,7 +44,7 @@ def test_changed_parameters_are_caught_only_if_their_slots_are_consistent(cluste
         (FIGURES, True, False),
         (" ".join(map(str, range(500, 530))), False, False),
     ]
-    docs = documents(cluster_like, [(i, f"{prose(rng, 30)}. {case[0]} {prose(rng, 30)}") for i, case in enumerate(cases)])
+    docs = documents(cluster_like, enumerate(f"{prose(rng, 30)}. {case[0]} {prose(rng, 30)}" for case in cases))
     flagged = flag_contaminated(docs, items(cluster_like, [(1, ORIGINAL), (2, FIGURES)])).orderBy("doc_id")
     assert flagged.select("contaminated", "reparameterised").collect() == [case[1:] for case in cases]
 
@@ -53,7 +53,8 @@ def test_odd_rows_and_short_items(spark):
     short, (head, tail) = "name the longest river on Mars", ORIGINAL.split(" there")
     benchmark = items(spark, [(1, ORIGINAL), (1, ORIGINAL), (None, short), (3, None), (4, ""), (5, "to the market")])
     long = f"{prose(random.Random(2), 300_000)} {ORIGINAL}"
-    rows = [(1, None), (2, ""), (3, long), (4, f"{short}. " * 500), (4, short), (5, head), (6, f"there{tail}"), (None, short)]
+    rows = [(1, None), (2, ""), (3, long), (4, f"{short}. " * 500), (4, short)]
+    rows += [(5, head), (6, f"there{tail}"), (None, short)]
     docs = documents(spark, rows)
     assert_same_rows(
         benchmark_matches(docs, benchmark), [(3, 1, 22, 22, False), (4, None, 6, 6, False), (None, None, 6, 6, False)]

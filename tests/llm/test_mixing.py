@@ -45,7 +45,8 @@ def test_the_sample_corpus_comes_near_its_targets(spark, corpus):
 
     weights, capped = dict(zip(sorted(totals), cycle((3, 1, 2)))), {}
     for _ in totals:
-        unit = (1.5 * totals.total() - sum(capped.values())) / sum(w for name, w in weights.items() if name not in capped)
+        weight_left = sum(weight for name, weight in weights.items() if name not in capped)
+        unit = (1.5 * totals.total() - sum(capped.values())) / weight_left
         capped |= {name: 2 * totals[name] for name in totals if unit * weights[name] > 2 * totals[name]}
     assert sorted(row.doc_id for row in rows) == sorted(docs) and capped
     for row in rows:
