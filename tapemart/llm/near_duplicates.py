@@ -17,6 +17,7 @@ No step lists the pairs of a group:
    tile by tile, so no candidate pair that could change a component goes unchecked.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -38,18 +39,29 @@ from tapemart.session import materialize
 # A node weighs this many shingles more than it has, which also bounds the number of nodes in a chunk.
 _NODE_WEIGHT = 1000
 _MATRIX_COLUMNS = 4096
+_AFFORDABLE_BANDS = 70
 _SLICE_SCHEMA = "hub long, slice long, shingles array<long>, holders array<long>, alone array<boolean>"
 
 
 @dataclass(frozen=True)
 class MinMaxHasher:
-    """Shingles and banded signatures. With the defaults, a pair at 0.85 shares no band 3 times in a million."""
+    """Shingles and banded signatures."""
 
     shingle_words: int = 5
     bands: int = 40
     permutations_per_band: int = 4
     seed: int = 0
 
+    @classmethod
+    def for_threshold(cls, threshold: float, miss_chance: float = 4e-6) -> "MinMaxHasher":
+        """The widest bands, and enough of them, with which a pair at ``threshold`` shares none so rarely."""
+        for permutations in (4, 3, 2, 1):
+            agreeing = min(threshold, 0.99) ** (2 * permutations)
+            bands = math.ceil(math.log(miss_chance) / math.log1p(-agreeing))
+            if bands <= _AFFORDABLE_BANDS:
+                break
+        return cls(bands=bands, permutations_per_band=permutations)
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as a ragged array of 64-bit hashes."""
         words = split_on_space(texts, fold_case=True)
@@ -91,7 +103,7 @@ class MinMaxHasher:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.8, hasher: MinMaxHasher = MinMaxHasher(), chunk_shingles: int = 2**19
+    docs: DataFrame, threshold: float = 0.8, hasher: MinMaxHasher | None = None, chunk_shingles: int = 2**19
 ) -> DataFrame:
     """Group the documents that a chain of Jaccard similarities of at least ``threshold`` connects.
 
@@ -105,7 +117,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
+    texts, hasher = texts_of(docs).where("doc_id IS NOT NULL"), hasher or MinMaxHasher.for_threshold(threshold)
     signed = _signed_nodes(texts, hasher)
     members = _neighbourhoods(signed, chunk_shingles)
     sets = _full_sets(join_by_id(texts, members.selectExpr("node AS doc_id"), "left_semi"), hasher)
@@ -122,7 +134,7 @@ def near_duplicate_groups(
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, hasher: MinMaxHasher = MinMaxHasher()) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, hasher: MinMaxHasher | None = None) -> DataFrame:
     """One row of each group, that with the lowest id, also if it is repeated. Rows without an id all stay."""
     rows_per_id = near_duplicate_groups(docs, threshold, hasher).groupBy("doc_id", "kept").count()
     surplus = materialize(rows_per_id.where("NOT kept OR count > 1"), "surplus")

@@ -98,6 +98,12 @@ def test_empty_table(spark):
     assert found(documents(spark, [])) == []
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 0.85, 1.0])
+def test_the_bands_follow_the_threshold(threshold):
+    hasher = MinMaxHasher.for_threshold(threshold)
+    assert (1 - threshold ** (2 * hasher.permutations_per_band)) ** hasher.bands <= 4e-6
+
+
 def test_minima_and_maxima_estimate_the_similarity_without_bias():
     rng = random.Random(3)
     hasher, agreement = MinMaxHasher(shingle_words=1), []
