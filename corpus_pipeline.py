@@ -15,6 +15,9 @@ from tapemart.llm.near_duplicates import drop_near_duplicates
 from tapemart.llm.quality import keep_good_documents
 from tapemart.session import materialize
 
+# The setting that names a new folder for the token files. Without it they go to the shared scratch folder.
+TOKEN_FOLDER = "spark.tapemart.tokenFolder"
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -47,7 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files; return each document's place in them, its checksum and their ``folder``."""
-    return recipe.export_tokens(docs)
+    return recipe.export_tokens(docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
