@@ -29,9 +29,6 @@ from tapemart.sources.folders import full_path, make_folder
 
 _MANIFEST_SCHEMA = "file string, n_documents long, n_sequences long, n_tokens long"
 
-# Text that is encoded together. More of it repeats more words, and takes about five times its size in memory.
-_ENCODED_BYTES = 24 * 2**20
-
 
 def write_token_files(
     docs: DataFrame,
@@ -54,10 +51,13 @@ def write_token_files(
     spark = docs.sparkSession
     folder = full_path(spark, folder)
     make_folder(spark, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shipped = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(definition.value)
+        # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = BatchEncoder(shipped.value["definition"])
+        encoder = shipped.value["encoder"]
         id_type = np.uint16 if max(encoder.highest_id, end_id) < 2**16 else np.uint32
         packed = _pack(_encode(batches, encoder, end_id), id_type, sequence_length, batch_sequences)
         if (first := next(packed, None)) is None:
@@ -79,10 +79,9 @@ def write_token_files(
 
 def _encode(batches: Iterable[pa.RecordBatch], encoder: BatchEncoder, end_id: int) -> Iterator[tuple]:
     """Runs of documents, each as its ids, its document ids and the position after each document."""
-    for large in small_batches(batches, _ENCODED_BYTES):
-        parts = list(small_batches([large]))
-        for part, (ids, bounds) in zip(parts, encoder.encode([part["text"] for part in parts])):
-            yield np.insert(ids, bounds[1:], end_id), part["doc_id"], bounds[1:] + np.arange(1, len(bounds))
+    for batch in small_batches(batches):
+        ids, bounds = encoder.encode(batch["text"])
+        yield np.insert(ids, bounds[1:], end_id), batch["doc_id"], bounds[1:] + np.arange(1, len(bounds))
 
 
 def _pack(encoded: Iterable[tuple], id_type: type, length: int, batch_sequences: int) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,6 @@
 """Token ids for batches of texts, exactly as the tokenizers library gives them, but each distinct word only once."""
 
 import json
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -13,12 +12,15 @@ from tapemart.llm.arrays import bounds_of, runs, string_array, string_bytes
 
 _PIECES_PER_CALL = 2000
 
+# When the remembered pieces outgrow this, only their older half stays, which holds the common ones.
+_MEMORY_BYTES = 6 * 2**20
+
 
 class BatchEncoder:
     """Encodes whole texts without special tokens, truncation or padding. Null counts as empty.
 
     A byte-level tokenizer merges only inside the matches of its split pattern. Texts can therefore be
-    cut wherever a match is sure to end, and the few distinct pieces encoded instead. Any other
+    cut wherever a match is sure to end, and only the pieces not seen before encoded. Any other
     tokenizer is given the texts as they are.
     """
 
@@ -30,25 +32,39 @@ class BatchEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._by_pieces = _keeps_to_split_pattern(json.loads(definition))
+        self._pieces, self._ids, self._bounds = pa.array([], pa.large_string()), np.zeros(0, np.uint32), bounds_of([])
 
     @property
     def highest_id(self) -> int:
         """The highest id that the tokenizer can give."""
         return len(self._token_bytes) - 1
 
-    def encode(self, batches: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each batch of texts, their ids as a ragged array. The batches share the work on common words."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts as a ragged array."""
         if not self._by_pieces:
-            yield from map(self._encode_whole, batches)
-            return
-        pieces, piece_bounds = zip(*map(_cut, batches))
-        coded = pa.concat_arrays(pieces).dictionary_encode()
-        ids, bounds = self._encode_pieces(coded.dictionary)
-        codes = np.split(coded.indices.to_numpy(), np.cumsum([len(part) for part in pieces])[:-1])
-        id_counts = np.diff(bounds)
-        for code, of_text in zip(codes, piece_bounds):
-            counts = id_counts[code]
-            yield ids[runs(bounds[code], counts)], bounds_of(counts)[of_text]
+            return self._encode_whole(texts)
+        pieces, text_bounds = _cut(texts)
+        coded = pieces.dictionary_encode()
+        places = self._remember(coded.dictionary)[coded.indices.to_numpy()]
+        counts = np.diff(self._bounds)[places]
+        return self._ids[runs(self._bounds[places], counts)], bounds_of(counts)[text_bounds]
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Encode the pieces that are new, and give every piece's place among the remembered ones."""
+        if self._pieces.nbytes > _MEMORY_BYTES:
+            kept = len(self._pieces) // 2
+            self._pieces, self._bounds = self._pieces[:kept], self._bounds[: kept + 1]
+        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places, known = np.full(len(distinct), -1), np.flatnonzero(wanted_as >= 0)
+        places[wanted_as[known]] = known
+
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._pieces) + np.arange(len(new))
+        ids, bounds = self._encode_pieces(distinct.take(new))
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(new)])
+        self._ids = np.concatenate([self._ids[: self._bounds[-1]], ids])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + bounds[1:]])
+        return places
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(pc.fill_null(texts, "").to_pylist(), add_special_tokens=False)
@@ -100,4 +116,4 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[2:-1] |= letter & ((here == ord(".")) | (here == ord(",")))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return string_array(data, cuts).cast(pa.string()), np.searchsorted(cuts, bounds)
+    return string_array(data, cuts), np.searchsorted(cuts, bounds)

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tapemart.llm import tokenizing
 from tapemart.llm.token_files import TokenFile, read_document_index, write_token_files
-from tapemart.llm.tokenizing import BatchEncoder
 from tests.llm.samples import documents, prose
 
 
@@ -21,12 +21,14 @@ def plain_ids(path, texts):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_pieces_changes_no_id(name):
+def test_encoding_by_pieces_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 20_000)
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(1)
     alphabet = [*"  \n\n\t\r.,'!aZs09é×ß漢😀\u00a0\u0085\u2003\u3000\x00\x1c", "'ll", "the", "<|endoftext|>", "..."]
     texts = [None, "", "a", " "] + ["".join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(4000)]
-    batches = [pa.array(part, pa.string()) for part in (texts[:2], texts[2:3], texts[3:900], texts[900:])]
-    encoded = BatchEncoder(Path(path).read_text(encoding="utf-8")).encode(batches)
+    parts = [texts[:2], *(texts[at : at + 300] for at in range(2, len(texts), 300))]
+    batches = [pa.array(part, pa.string()) for part in parts]
+    encoded = map(tokenizing.BatchEncoder(Path(path).read_text(encoding="utf-8")).encode, batches)
     assert [part.tolist() for ids, bounds in encoded for part in np.split(ids, bounds[1:-1])] == plain_ids(path, texts)
 
 
