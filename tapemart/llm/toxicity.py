@@ -98,7 +98,8 @@ def train_toxicity_model(
     """
     if max_vocabulary + FIRST_TERM > _MASK:
         raise ValueError(f"The vocabulary can hold {_MASK - FIRST_TERM} terms at most.")
-    labelled = join_by_id(texts_of(docs), materialize(binary_labels(labels, label_column), "labels"))
+    marks = materialize(binary_labels(labels, label_column), "labels")
+    labelled = materialize(join_by_id(texts_of(docs), marks).select("text", "label"), "labelled")
     sizes = labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
 
     telling = _telling_terms(materialize(_word_uses(labelled), "word_uses"), min_ratio, min_evidence)
@@ -154,7 +155,7 @@ def _word_uses(labelled: DataFrame) -> DataFrame:
             columns = [words[places[firsts]], stems[places[firsts]], np.diff(firsts, append=len(uses)) - toxic, toxic]
             yield pa.record_batch(columns, ["word", "stem", *CLASSES])
 
-    partial = labelled.select("text", "label").mapInArrow(count, "word long, stem long, ordinary long, toxic long")
+    partial = labelled.mapInArrow(count, "word long, stem long, ordinary long, toxic long")
     return partial.groupBy("word", "stem").agg(*(F.sum(name).alias(name) for name in CLASSES))
 
 
@@ -165,7 +166,8 @@ def _telling_terms(uses: DataFrame, min_ratio: float, min_evidence: float | None
     """
     per_class = [F.sum(name).alias(name) for name in CLASSES]
     totals = [total or 1 for total in uses.agg(*per_class).first()]
-    terms = uses.withColumn("term", F.explode(F.array_distinct(F.array("word", "stem")))).groupBy("term").agg(*per_class)
+    terms = uses.withColumn("term", F.explode(F.array_distinct(F.array("word", "stem"))))
+    terms = terms.groupBy("term").agg(*per_class)
     rates = {name: F.col(name) / total for name, total in zip(CLASSES, totals)}
     pooled = (F.col("ordinary") + F.col("toxic")) / sum(totals)
     evidence = 2 * sum(F.coalesce(F.col(name) * F.log(rate / pooled), F.lit(0)) for name, rate in rates.items())
