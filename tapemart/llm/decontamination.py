@@ -1,16 +1,19 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units were changed.
 
-Texts become templates: case and punctuation go, and each number, name, unit and pronoun becomes a
-placeholder of its type. Windows of the templates are hash-joined with those of the benchmark. Matches
-at one offset between a document and an item form an *alignment*, which counts only if its slots are
-consistent: a value of the item always stands against the same value of the document, and two names
-never against one. Text that merely has the shape of a question rarely passes that.
+Texts become templates: case and punctuation go, and each number, name, unit and pronoun becomes one
+placeholder of its type, also if it has several words, like "Mary Ann" or "twenty-five". Windows of the
+templates are hash-joined with those of the benchmark. Matches at one offset between a document and an
+item form an *alignment*, which counts only if its slots are consistent: a value of the item always stands
+against the same value of the document, and two names never against one. Text that merely has the shape
+of a question rarely passes that.
 
 The windows of the plain words are joined too, since a change of case hides which words are names. A
 Bloom filter of the benchmark stops nearly all windows of the corpus before they leave their task.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemart.llm.arrays import bounds_of, list_array, scramble, small_batches, window_hashes
+from tapemart.llm.arrays import list_array, runs, scramble, small_batches, window_hashes
+from tapemart.llm.bloom import HashFilter, bloom_filter
 from tapemart.llm.corpus import texts_of
-from tapemart.llm.words import split_on_punctuation, split_on_space
+from tapemart.llm.words import Words, split_on_punctuation, split_on_space
 from tapemart.session import materialize
 
 LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
@@ -44,15 +48,32 @@ _PRONOUNS = "he she him her his hers himself herself".split()
 _OPENERS = """a after all an and are as at before but by calculate can each every find for from given how i if in is
     it of on so suppose that the then there these they this to we what when where which who why with you""".split()
 
-_MAX_FILTER_WORDS = 2**20
-_FILTER_SHIFTS = (40, 46, 52, 58)
+# One of these characters, alone between two words of a type, makes them one value.
+_TIES = list(b" \n-/'")
 
-_WINDOW_SCHEMA = "id long, length long, position long, hash long, slots array<tinyint>, fillers array<long>"
+_WINDOW_SCHEMA = """
+    id long, words long, length long, position long, hash long,
+    slots array<tinyint>, fillers array<long>, first_words array<long>
+"""
 
 
-def _canonical_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slot type and the caseless hash of every word, and the bounds of each text's words."""
-    words = split_on_punctuation(texts)
+class _Tokens(NamedTuple):
+    """Texts as a ragged array of tokens: plain words, or those of a template.
+
+    ``symbols`` is what windows are hashed from, and ``fillers`` the caseless hash of what a token stands for.
+    ``first_words`` gives the word at which each token starts, and lastly the number of words.
+    """
+
+    is_template: bool
+    symbols: np.ndarray
+    slots: np.ndarray
+    fillers: np.ndarray
+    first_words: np.ndarray
+    bounds: np.ndarray
+
+
+def _typed_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The slot type and the caseless hash of every word."""
     coded = words.strings().dictionary_encode()
     folded = pc.replace_substring(pc.utf8_lower(coded.dictionary), "ß", "ss")
     distinct = split_on_space(folded)
@@ -65,65 +86,75 @@ def _canonical_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     unit = among([*_UNITS, *(f"{unit}s" for unit in _UNITS)])
     slots = np.select([number, unit, among(_PRONOUNS), name], [NUMBER, UNIT, PRONOUN, NAME], LITERAL).astype(np.int8)
     codes = coded.indices.to_numpy()
-    return slots[codes], distinct.hashes()[codes], words.bounds
+    return slots[codes], distinct.hashes()[codes]
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], passes: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The template and plain windows of each text whose positions ``passes`` returns, given their hashes."""
+def _views(texts: pa.Array) -> tuple[_Tokens, _Tokens]:
+    """The texts as templates, in which a value of several words is one token, and as plain words."""
+    words = split_on_punctuation(texts)
+    slots, hashes = _typed_words(words)
+    plain = _Tokens(False, hashes, slots, hashes, np.arange(len(slots) + 1), words.bounds)
+
+    later = np.flatnonzero((slots[1:] == slots[:-1]) & (slots[1:] != LITERAL)) + 1
+    gap = words.starts[later - 1] + words.lengths[later - 1]
+    opens = np.ones(len(slots) + 1, bool)
+    opens[later[(words.starts[later] == gap + 1) & np.isin(words.data[gap], _TIES)]] = False
+    opens[words.bounds] = True
+    firsts = np.flatnonzero(opens)
+
+    fillers = np.add.reduceat(hashes * (2 * runs(0, np.diff(firsts)) + 1).view(np.uint64), firsts[:-1])
+    types, placeholders = slots[firsts[:-1]], scramble(np.arange(PRONOUN + 1, dtype=np.uint64))
+    symbols = np.where(types, placeholders[types], fillers)
+    return _Tokens(True, symbols, types, fillers, firsts, np.searchsorted(firsts, words.bounds)), plain
+
+
+def _windows(texts: DataFrame, widths: Sequence[int], passes: HashFilter) -> DataFrame:
+    """The template and plain windows of each text that pass the filter. ``length`` and ``position`` count tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        placeholders = scramble(np.arange(PRONOUN + 1, dtype=np.uint64))
         for batch in small_batches(batches):
-            slots, fillers, bounds = _canonical_words(batch["text"])
-            template, literals_before = np.where(slots, placeholders[slots], fillers), bounds_of(slots == LITERAL)
-            for width, view in ((width, view) for width in widths for view in (template, fillers)):
-                hashes = window_hashes(view, width).view(np.int64)
-                starts = passes(hashes)
-                text = np.searchsorted(bounds, starts, "right") - 1
-                literals = literals_before[starts + width] - literals_before[starts]
-                telling = literals >= MIN_LITERALS if view is template else literals < width
-                wanted = telling & (starts + width <= bounds[text + 1])
-                starts, text = starts[wanted], text[wanted]
-                inside, ends = (starts[:, None] + np.arange(width)).ravel(), width * np.arange(len(starts) + 1)
-                yield pa.record_batch(
-                    {
-                        "id": batch["doc_id"].take(text),
-                        "length": np.diff(bounds)[text],
-                        "position": starts - bounds[text],
-                        "hash": hashes[starts],
-                        "slots": list_array(slots[inside], ends),
-                        "fillers": list_array(fillers[inside].view(np.int64), ends),
-                    }
-                )
+            for view, width in product(_views(batch["text"]), widths):
+                yield _cut_windows(batch["doc_id"], view, width, passes)
 
     return texts.mapInArrow(cut, _WINDOW_SCHEMA)
 
 
-def _bloom_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that passes every hash of ``windows`` and few others. It takes 8 MB at most, whatever the benchmark."""
-    size = min(2 ** (16 * count).bit_length(), _MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = windows.groupBy(F.expr(f"hash & {size - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
-    table = np.zeros(size, np.int64)
-    table[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
-    shipped = windows.sparkSession.sparkContext.broadcast(table)
-
-    def passes(hashes: np.ndarray) -> np.ndarray:
-        cells = shipped.value[hashes & (size - 1)]
-        found = np.flatnonzero(cells)
-        for shift in _FILTER_SHIFTS:
-            found = found[(cells[found] >> (hashes[found] >> shift & 63)) & 1 == 1]
-        return found
-
-    return passes
+def _cut_windows(ids: pa.Array, view: _Tokens, width: int, passes: HashFilter) -> pa.RecordBatch:
+    hashes = window_hashes(view.symbols, width).view(np.int64)
+    starts = passes(hashes)
+    text = np.searchsorted(view.bounds, starts, "right") - 1
+    inside = starts[:, None] + np.arange(width)
+    literals = (view.slots[inside] == LITERAL).sum(axis=1)
+    # A plain window without a slot is also a window of the template.
+    telling = literals >= MIN_LITERALS if view.is_template else literals < width
+    wanted = telling & (starts + width <= view.bounds[text + 1])
+    starts, text, inside = starts[wanted], text[wanted], inside[wanted]
+
+    def listed(rows: np.ndarray) -> pa.Array:
+        return list_array(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))
+
+    word_bounds = view.first_words[view.bounds]
+    return pa.record_batch(
+        {
+            "id": ids.take(text),
+            "words": np.diff(word_bounds)[text],
+            "length": np.diff(view.bounds)[text],
+            "position": starts - view.bounds[text],
+            "hash": hashes[starts],
+            "slots": listed(view.slots[inside]),
+            "fillers": listed(view.fillers[inside].view(np.int64)),
+            "first_words": listed(view.first_words[starts[:, None] + np.arange(width + 1)] - word_bounds[text, None]),
+        }
+    )
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13) -> DataFrame:
     """Pair documents with the items (``item_id``, ``text``) of which they hold ``min_words`` words, or all.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``matched_words`` (of the item, in consistent or
-    verbatim windows) and ``reparameterised`` (whether slots were filled differently). An item shorter
-    than ``window`` must match whole, and one of fewer than ``MIN_LITERALS`` words matches nothing.
+    verbatim windows) and ``reparameterised`` (whether slots were filled differently). Towards ``min_words``
+    a changed value counts as one word, however long. An item shorter than ``window`` must match whole, and
+    one of fewer than ``MIN_LITERALS`` words matches nothing.
     """
     if window < MIN_LITERALS:
         raise ValueError(f"A window needs {MIN_LITERALS} words at least.")
@@ -131,20 +162,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
     every_window = _windows(items, range(MIN_LITERALS, window + 1), lambda hashes: np.arange(len(hashes)))
     known = materialize(every_window.where(f"size(slots) = least(length, {window})"), "benchmark_windows")
     widths = dict(known.groupBy(F.size("slots")).count().collect())
-    seen = _windows(texts_of(docs), sorted(widths), _bloom_filter(known, sum(widths.values())))
+    seen = _windows(texts_of(docs), sorted(widths), bloom_filter(known, sum(widths.values())))
 
     seen = seen.selectExpr("id AS doc_id", "position AS doc_position", "hash", "fillers AS found")
     matches = seen.join(known, "hash").selectExpr(
         "doc_id",
         "id AS item_id",
-        "length AS item_words",
+        "words AS item_words",
         "doc_position - position AS shift",
-        "sequence(position, position + size(slots) - 1) AS covered",
+        "sequence(first_words[0], first_words[size(slots)] - 1) AS covered",
+        "slice(first_words, 1, size(slots)) AS counted",
         "fillers = found AS verbatim",
         f"filter(arrays_zip(slots, fillers, found), p -> p.slots IN ({NUMBER}, {UNIT}, {NAME})) AS pairs",
     )
     alignments = matches.groupBy("doc_id", "item_id", "item_words", "shift").agg(
         F.expr(f"{_union('covered')} AS covered"),
+        F.expr(f"{_union('if(verbatim, covered, counted)')} AS counted"),
         F.expr(f"{_union('if(verbatim, covered, NULL)')} AS verbatim"),
         F.expr(f"{_union('pairs')} AS pairs"),
     )
@@ -152,9 +185,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
     consistent = f"size(array_distinct(pairs.fillers)) = size(pairs) AND size(array_distinct({names})) = size({names})"
     found = alignments.groupBy("doc_id", "item_id", "item_words").agg(
         F.expr(f"size({_union(f'if({consistent}, covered, verbatim)')}) AS matched_words"),
+        F.expr(f"size({_union(f'if({consistent}, counted, verbatim)')}) AS counted_words"),
         F.expr(f"any({consistent} AND pairs.fillers != pairs.found) AS reparameterised"),
     )
-    return found.where(f"matched_words >= least(item_words, {min_words})")
+    return found.where(f"matched_words = item_words OR counted_words >= {min_words}").drop("counted_words")
 
 
 def _union(arrays: str) -> str:

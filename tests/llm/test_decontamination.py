@@ -49,6 +49,19 @@ def test_changed_parameters_are_caught_only_if_their_slots_are_consistent(cluste
     assert flagged.select("contaminated", "reparameterised").collect() == [case[1:] for case in cases]
 
 
+def test_a_value_may_have_more_or_fewer_words_than_the_one_it_replaces(spark):
+    wordy = QUESTION.format("Mary Ann Lee", "two hundred twenty-five", "km", "Jo O'Neil", "km", "Mary Ann Lee", "she")
+    swapped = QUESTION.format("Ann Lee", "1/2", "km", "Lee Ann", "km", "Ann Lee", "she")
+    muddled = QUESTION.format("Ann Lee", "1/2", "km", "Tom", "km", "Ann Roe", "she")
+    docs = documents(spark, enumerate([ORIGINAL, wordy, swapped, muddled, "Signed by Al", ORIGINAL]))
+    for item, words, verbatim in ((ORIGINAL, 22, (0, 5)), (wordy, 31, (1,))):
+        expected = [(doc_id, 1, words, words, doc_id not in verbatim) for doc_id in (0, 1, 2, 5)]
+        assert_same_rows(benchmark_matches(docs, items(spark, [(1, item)])), expected)
+
+    opening = documents(spark, [(1, "Bo walks 7 km to the market and meets Al")])
+    assert benchmark_matches(opening, items(spark, [(1, wordy)])).collect() == []
+
+
 def test_odd_rows_and_short_items(spark):
     short, (head, tail) = "name the longest river on Mars", ORIGINAL.split(" there")
     benchmark = items(spark, [(1, ORIGINAL), (1, ORIGINAL), (None, short), (3, None), (4, ""), (5, "to the market")])
