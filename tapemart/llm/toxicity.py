@@ -4,10 +4,10 @@ Each class has its own trigram counts and its own bigram continuation counts. Bo
 continuation counts that they share, so an expression that one class has never seen is rare for it but
 not impossible.
 
-The vocabulary is closed. It holds the words and stems that toxic text uses several times as often as
-ordinary text, beyond what chance explains; every other word is the token ``OTHER``. Both classes would
-spell out such a word alike, so it cancels in the comparison instead of adding sampling noise at every
-position of a long text. All counts cover all labelled documents and stay in Spark tables.
+The vocabulary is learned. It holds the words, stems and expressions that mark toxic text (see
+``toxic_terms``); every other word is the token ``OTHER``. Both classes would spell out such a word alike,
+so it cancels in the comparison instead of adding sampling noise at every position of a long text. All
+counts cover all labelled documents and stay in Spark tables.
 """
 
 import math
@@ -20,18 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemart.llm.arrays import rows_of, runs, small_batches
+from tapemart.llm.arrays import rows_of, small_batches
 from tapemart.llm.corpus import binary_labels, join_by_id, texts_of
-from tapemart.llm.words import split_on_punctuation
+from tapemart.llm.toxic_terms import CLASSES, Terms, choose_vocabulary
 from tapemart.operators.skew import splittable
 from tapemart.session import materialize
 
 OTHER, START, FIRST_TERM = 0, 1, 2
-CLASSES = ("ordinary", "toxic")
 
-_STEM_BYTES = 6
-
-# A term is a hash with this many bits left free for a row number, and three tokens of this width make a trigram.
+# Three tokens of this many bits make a trigram.
 _BITS = 20
 _MASK = 2**_BITS - 1
 
@@ -40,7 +37,7 @@ _MASK = 2**_BITS - 1
 class ToxicityModel:
     """``trigrams`` has the tokens ``first``, ``second`` and ``word`` and a count for each of the ``CLASSES``.
 
-    Token ``FIRST_TERM + i`` stands for the hashed word or stem ``vocabulary[i]``.
+    Token ``FIRST_TERM + i`` stands for the hashed word, stem or expression ``vocabulary[i]``.
     """
 
     vocabulary: np.ndarray
@@ -90,9 +87,8 @@ def train_toxicity_model(
     """Count both classes over every labelled document.
 
     A term enters the vocabulary if toxic text uses it ``min_ratio`` times as often and its G statistic
-    reaches ``min_evidence``, by default the price of one more parameter under the Bayesian information
-    criterion. Evidence alone would admit every word of a much-copied document. Tasks hold the vocabulary,
-    so it is bounded: beyond ``max_vocabulary`` terms the weakest count as ``OTHER``.
+    reaches ``min_evidence``; evidence alone would admit every word of a much-copied document. Tasks hold
+    the vocabulary, so it is bounded: beyond ``max_vocabulary`` terms the weakest count as ``OTHER``.
 
     Null labels and labels without a document are ignored; without any the model scores everything one half.
     """
@@ -101,10 +97,7 @@ def train_toxicity_model(
     marks = materialize(binary_labels(labels, label_column), "labels")
     labelled = materialize(join_by_id(texts_of(docs), marks).select("text", "label"), "labelled")
     sizes = labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-
-    telling = _telling_terms(materialize(_word_uses(labelled), "word_uses"), min_ratio, min_evidence)
-    chosen = telling.orderBy(F.desc("evidence"), "term").limit(max_vocabulary)
-    vocabulary = np.sort(np.array([row.term for row in chosen.select("term").collect()], np.int64))
+    vocabulary = choose_vocabulary(labelled, min_ratio, min_evidence, max_vocabulary)
 
     per_class = [F.sum(F.when(F.col("label") == i, F.col("n")).otherwise(0)).alias(c) for i, c in enumerate(CLASSES)]
     counts = _trigram_counts(labelled, "label", vocabulary).where("n > 0").groupBy("trigram").agg(*per_class)
@@ -136,55 +129,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, reference_words: int =
     return scored.withColumn("score", F.round(1 / (1 + F.exp(-log_odds)), 9))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words in each text, and two rows of terms: the stem and the whole of every word."""
-    words = split_on_punctuation(pc.utf8_lower(texts))
-    hashes = np.stack([words.hashes(_STEM_BYTES), words.hashes()])
-    return words.counts, (hashes >> np.uint64(_BITS + 1)).view(np.int64)
-
-
-def _word_uses(labelled: DataFrame) -> DataFrame:
-    """Each ``word`` with its ``stem`` and the number of documents of each class that use it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2**22):
-            counts, (stems, words) = _terms(batch["text"])
-            uses, places = np.unique((words << _BITS) | rows_of(counts), return_index=True)
-            firsts = np.flatnonzero(np.diff(uses >> _BITS, prepend=-1))
-            toxic = np.add.reduceat(batch["label"].to_numpy().astype(np.int64)[uses & _MASK], firsts)
-            columns = [words[places[firsts]], stems[places[firsts]], np.diff(firsts, append=len(uses)) - toxic, toxic]
-            yield pa.record_batch(columns, ["word", "stem", *CLASSES])
-
-    partial = labelled.mapInArrow(count, "word long, stem long, ordinary long, toxic long")
-    return partial.groupBy("word", "stem").agg(*(F.sum(name).alias(name) for name in CLASSES))
-
-
-def _telling_terms(uses: DataFrame, min_ratio: float, min_evidence: float | None) -> DataFrame:
-    """The words and stems that mark toxic text, each a ``term`` with its G statistic as ``evidence``.
-
-    A stem gathers the uses of all its words, so a family of rare words can tell where none of them does.
-    """
-    per_class = [F.sum(name).alias(name) for name in CLASSES]
-    totals = [total or 1 for total in uses.agg(*per_class).first()]
-    terms = uses.withColumn("term", F.explode(F.array_distinct(F.array("word", "stem"))))
-    terms = terms.groupBy("term").agg(*per_class)
-    rates = {name: F.col(name) / total for name, total in zip(CLASSES, totals)}
-    pooled = (F.col("ordinary") + F.col("toxic")) / sum(totals)
-    evidence = 2 * sum(F.coalesce(F.col(name) * F.log(rate / pooled), F.lit(0)) for name, rate in rates.items())
-    differing = terms.where(rates["toxic"] >= min_ratio * rates["ordinary"]).select("term", evidence.alias("evidence"))
-    return differing.where(F.col("evidence") >= (math.log(sum(totals)) if min_evidence is None else min_evidence))
-
-
 def _trigram_counts(texts: DataFrame, key: str, vocabulary: np.ndarray) -> DataFrame:
     """For each row its ``key`` and how often, ``n``, it holds each ``trigram``. No words give one count of zero."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms_by_token = pa.array(np.concatenate([np.full(FIRST_TERM, -1), vocabulary]))
         for batch in small_batches(batches):
-            counts, terms = _terms(batch["text"])
-            stems, wholes = (pc.index_in(row, terms_by_token) for row in terms)
-            tokens = pc.coalesce(wholes, stems, OTHER).to_numpy().astype(np.int64)
-            trigrams, place = tokens.copy(), runs(0, counts)
+            terms = Terms.of(batch["text"])
+            readings = (pc.index_in(reading, terms_by_token) for reading in terms.readings())
+            tokens = pc.coalesce(*readings, OTHER).to_numpy().astype(np.int64)
+            trigrams, counts, place = tokens.copy(), terms.counts, terms.place
             for back in (1, 2):
                 trigrams |= np.where(place >= back, np.roll(tokens, back), START) << (back * _BITS)
 
