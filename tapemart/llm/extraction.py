@@ -32,7 +32,7 @@ _SENTENCE_ENDS = tuple('.!?…:"”»。！？')
 _NOTICE_CHARACTERS = 300
 _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|our newsletter"
-    r"|^(?:advertisement|sponsored|share this|leave a (?:comment|reply)|skip to)\b"
+    r"|^(?:advertisement|copyright \d{4}|sponsored|share this|leave a (?:comment|reply)|skip to)\b"
 )
 
 
@@ -139,6 +139,18 @@ def main_text(html: str, costs: BlockCosts = BlockCosts()) -> str:
     return " ".join(block.text for index, block in enumerate(blocks) if index in content)
 
 
+def _sole_article(blocks: list[Block], boxes: list[Box]) -> range:
+    """The blocks of the page's only outermost ``article`` element. One that opens with a link may be a teaser."""
+    found, stop = [], 0
+    for box in boxes:
+        if box.tag == "article" and box.first >= stop:
+            span = range(len(blocks))[box.first : box.stop]
+            stop = span.stop
+            if any(blocks[index].zone == ARTICLE for index in span) and blocks[span[0]].link_share < 0.9:
+                found.append(span)
+    return found[0] if len(found) == 1 else range(0)
+
+
 def _densest_blocks(blocks: list[Block], boxes: list[Box]) -> set[int]:
     """The blocks of the box that most directly holds the most unlinked text, a marked article preferred.
 
@@ -162,33 +174,40 @@ def _densest_blocks(blocks: list[Block], boxes: list[Box]) -> set[int]:
 
 
 def _traits(blocks: list[Block], boxes: list[Box]) -> list[Traits]:
-    """An insert is text in a styled ``div`` amid an article that is otherwise written in paragraphs."""
-    densest = _densest_blocks(blocks, boxes)
+    """An insert is text in a styled ``div`` amid an article that is otherwise written in paragraphs.
+
+    A main heading just above the article is its title only if the article has none, and else the site's name.
+    """
+    densest = _sole_article(blocks, boxes) or _densest_blocks(blocks, boxes)
     start, length_by_tag = min(densest, default=0), Counter()
     for index in densest:
         length_by_tag[boxes[blocks[index].box].tag] += len(blocks[index].text)
     in_paragraphs = length_by_tag["p"] > length_by_tag["div"]
+    title_places = range(start if length_by_tag["h1"] else start - 2, start + 3)
     return [
         Traits(
             bias=1,
             log_words=min(math.log1p(len(block.text) / 6), 4),
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             is_paragraph=boxes[block.box].tag in PARAGRAPHS,
-            is_title=boxes[block.box].tag == "h1" and abs(index - start) <= 2,
+            is_title=boxes[block.box].tag == "h1" and index in title_places,
             link_share=block.link_share,
             reads_like_notice=len(block.text) < _NOTICE_CHARACTERS and bool(_NOTICE.search(block.text.lower())),
             in_densest_box=index in densest,
-            is_insert=in_paragraphs and boxes[block.box].tag == "div" and bool(boxes[block.box].classes),
+            is_insert=in_paragraphs and boxes[block.box].is_styled_apart,
         )
         for index, block in enumerate(blocks)
     ]
 
 
 def _log_odds(blocks: list[Block], boxes: list[Box], costs: BlockCosts) -> list[float]:
-    described = list(zip(_traits(blocks, boxes), blocks))
-    is_marked = any(traits.in_densest_box and block.zone == ARTICLE for traits, block in described)
+    """An ``article`` element is a closer mark than a ``main`` around it, whose other blocks then count as unmarked."""
+    marked = _sole_article(blocks, boxes) or range(len(blocks))
+    zones = [NEUTRAL if block.zone == ARTICLE and i not in marked else block.zone for i, block in enumerate(blocks)]
+    described = list(zip(_traits(blocks, boxes), zones))
+    is_marked = any(traits.in_densest_box and zone == ARTICLE for traits, zone in described)
     by_zone = (costs.beside_article * is_marked, costs.in_article, costs.in_furniture, costs.in_furniture)
-    return [by_zone[block.zone] + sum(map(mul, costs.weights, traits)) for traits, block in described]
+    return [by_zone[zone] + sum(map(mul, costs.weights, traits)) for traits, zone in described]
 
 
 def _smoothness_edges(blocks: list[Block], boxes: list[Box], sibling_capacity: float) -> list[Edge]:

@@ -17,7 +17,7 @@ _BLOCKS = PARAGRAPHS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
 
 # The open blocks that a start tag ends by itself, innermost first.
@@ -27,19 +27,29 @@ _IMPLIED_ENDS["tr"] = ("td", "th", "tr")
 # Words in tags, roles, classes and ids that tell what an element is for.
 _ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 _FRAME_WORDS = frozenset("form header masthead widget".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    foot footer gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar""".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle adsense advert advertisement advertising adverts sponsored".split())
+_COLUMN_WORDS = frozenset("rail side sidebar".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | _COLUMN_WORDS | frozenset(
+    """alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply respond share
+    sharing signup social sponsor subscribe toolbar topbar""".split()
 )
-# With one of these, a name such as "has-sidebar" describes the layout and not the element.
-_LAYOUT_WORDS = frozenset("and category has layout no tag with without".split())
+_WRAPPER_WORDS = _ARTICLE_WORDS | {"page", "site"}
+_PROSE_WORDS = _ARTICLE_WORDS | frozenset("abstract intro lead lede para paragraph quote summary text".split())
+# With one of these, a name such as "has-sidebar" or "comments-open" describes the page and not the element.
+_LAYOUT_WORDS = frozenset("and category closed enabled has layout no open tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Headings under which readers' comments and links to other articles are listed.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments|replies)(?: \(\d+\))?|\d+ (?:comment|responses?)"
+    r"|leave a (?:comment|reply)|(?:more|related|popular|recent) (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 
@@ -55,6 +65,11 @@ class Box:
     first: int
     stop: int | None = None
 
+    @property
+    def is_styled_apart(self) -> bool:
+        """Whether it is a ``div`` with a class that does not call it running text."""
+        return self.tag == "div" and bool(self.classes) and _name_words(self.classes).isdisjoint(_PROSE_WORDS)
+
 
 @dataclass(slots=True)
 class Block:
@@ -82,25 +97,45 @@ def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_block()
+    _mark_headed_furniture(reader.blocks, reader.boxes)
     return reader.blocks, reader.boxes
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
-    if tag in ("html", "body"):
-        return NEUTRAL
-    if "main" in (tag, attributes.get("role")):
-        return ARTICLE
+def _mark_headed_furniture(blocks: list[Block], boxes: list[Box]) -> None:
+    """A subheading such as "3 comments" makes furniture of the rest of the element that holds it."""
+    stop = 0
+    for index, block in enumerate(blocks):
+        box = boxes[block.box]
+        if box.tag in HEADINGS and box.tag != "h1" and _FURNITURE_HEADING.fullmatch(block.text):
+            stop = max(stop, boxes[box.parent].stop or len(blocks))
+        if index < stop:
+            block.zone = FURNITURE
+
+
+def _name_words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _purpose_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The tag, and the words in those of the element's names that are about the element itself."""
     words = {tag}
     if attributes and tag not in HEADINGS:
         for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split():
-            parts = {part.lower() for part in _NAME_WORD.findall(name)}
-            if parts & _ARTICLE_WORDS and parts & _FURNITURE_WORDS:
-                # A name such as "content-sidebar" may be that of a wrapper around both.
-                words |= _FRAME_WORDS
-            elif parts.isdisjoint(_LAYOUT_WORDS):
+            if (parts := _name_words(name)).isdisjoint(_LAYOUT_WORDS):
                 words |= parts
-    if outer == FURNITURE or not words.isdisjoint(_FURNITURE_WORDS):
+    return words
+
+
+def _zone(tag: str, role: str | None, words: set[str], outer: int) -> int:
+    if tag in ("html", "body"):
+        return NEUTRAL
+    if "main" in (tag, role):
+        return ARTICLE
+    if outer == FURNITURE:
         return FURNITURE
+    if furniture := words & _FURNITURE_WORDS:
+        # A name such as "content-sidebar" may be that of a wrapper around both columns.
+        return FRAME if furniture <= _COLUMN_WORDS and words & _WRAPPER_WORDS else FURNITURE
     if not words.isdisjoint(_FRAME_WORDS):
         return FRAME
     return outer if words.isdisjoint(_ARTICLE_WORDS) else ARTICLE
@@ -129,13 +164,16 @@ class _BlockReader(HTMLParser):
             return
 
         outer, attributes = self._open[-1], dict(attrs)
-        box, zone = outer.box, _zone(tag, attributes, outer.zone)
+        words = _purpose_words(tag, attributes)
+        box, zone = outer.box, _zone(tag, attributes.get("role"), words, outer.zone)
         if tag in _BLOCKS:
             box, depth = len(self.boxes), self.boxes[outer.box].depth + 1
             self.boxes.append(Box(tag, attributes.get("class"), outer.box, depth, len(self.blocks)))
         if tag in HEADINGS and zone == FRAME and self._articles and not self._levels["form"]:
             zone = ARTICLE
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        # An advert inside a line is no block of its own, so no label could remove it later.
+        hidden |= tag in ("a", "ins", "span") and not words.isdisjoint(_ADVERT_WORDS)
         unseen = outer.unseen or hidden or tag in _UNSEEN or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         self._articles += zone == ARTICLE
         self._levels[tag].append(len(self._open))

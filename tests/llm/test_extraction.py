@@ -19,6 +19,7 @@ TWO = "Nobody could remember a wetter spring, although the miller claimed that h
 CHAT = "I liked this piece a great deal, and I have sent it on to all of my friends and to most of my relatives."
 LINKS = "<ul>" + "".join(f"<li><a href='/{name}'>{name} and more</a>" for name in ("Home", "News", "Sport")) + "</ul>"
 STORY = f"<h1>High water</h1><p>{ONE}</p><p>{TWO}</p>"
+TEASER = f"<article><h3><a href='/other'>Another story</a></h3><p>{CHAT}</p></article>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><aside><p>{CHAT}</aside>",
@@ -37,6 +38,16 @@ LAYOUTS = {
     "in divs": f"<div class=a><h1>High water</h1><div class=b>{ONE}</div><div class=b>{TWO}</div></div>{LINKS}",
     "title above": f"{LINKS}<h1>High water</h1><div class=entry-content><p>{ONE}<p>{TWO}</div><div><p>{CHAT}</div>",
     "wrapper": f"<div class=content-sidebar><article>{STORY}</article><div class=sidebar><p>{CHAT}</div></div>",
+    "named lead": f"<article><h1>High water</h1><div class=lead>{ONE}</div><p>{TWO}</p></article>",
+    "advert in a line": f"<article><h1>High water</h1><p>{ONE} <span class=ad>Buy boats</span> {TWO}</p></article>",
+    "site name in h1": f"<div class=a><h1>Aldwick Post</h1></div><div class=b>{STORY}</div>",
+    "teaser in main": f"<main><article>{STORY}</article><section>{TEASER}</section></main>",
+    "column in content": f"<div id=content><article>{STORY}</article><div class=right><p>{CHAT}</p></div></div>",
+    "named column": f"<div id=main><div class=text>{STORY}</div><div class=side><p>{CHAT}</p></div></div>",
+    "headed comments": f"<div class=a>{STORY}</div><div class=b><h3>6 Comments</h3>{f'<p>{CHAT}</p>' * 6}</div>",
+    "post comments": f"<div class=post>{STORY}</div><div class=post-comments><article><p>{CHAT}</article></div>",
+    "state in class": f"<div class='page sidebar-left'><article class='post comments-open'>{STORY}</article></div>",
+    "outweighed": f"<div class=a>{f'<p>{CHAT}</p>' * 40}</div><article>{STORY}<label>Your name</label></article>",
     "unseen": f"<title>T</title><script>'<p>x</p>'</script>{STORY}<p hidden>{CHAT}</p><p style='display: none'>{CHAT}",
 }
 
