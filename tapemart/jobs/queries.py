@@ -58,12 +58,13 @@ def _ingest_archive(warehouse: Warehouse, archive: Archive) -> tuple[str, str, i
 
 
 def _landed_warehouse(archive: Archive, lines: DataFrame) -> Warehouse:
-    """A new warehouse with ``lines`` and the archived bars landed."""
+    """A new warehouse with ``lines`` and the archived bars landed, and the lookups copied."""
     warehouse = Warehouse.scratch(archive.spark)
     run_together(
         archive.spark,
         partial(land_rows, warehouse, FINWIRE, "archive", lines),
         partial(land_rows, warehouse, PRICES, "archive", archive.daily_market),
+        partial(refresh.snapshot_lookups, warehouse, archive.status_type, archive.industry),
     )
     return warehouse
 
@@ -116,7 +117,6 @@ def run_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Build bronze and silver, and return the row, key and current counts of the silver tables."""
     archive = Archive(spark, folder)
     warehouse = _landed_warehouse(archive, archive.finwire)
-    refresh.snapshot_lookups(warehouse, archive.status_type, archive.industry)
     refresh.run_bronze(warehouse)
     refresh.run_silver(warehouse)
     return summaries.silver_summary(warehouse)
@@ -126,7 +126,6 @@ def run_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Build all three layers and return the row and key counts of the gold tables."""
     archive = Archive(spark, folder)
     warehouse = _landed_warehouse(archive, archive.finwire)
-    refresh.snapshot_lookups(warehouse, archive.status_type, archive.industry)
     refresh.refresh_layers(warehouse)
     return summaries.gold_summary(warehouse)
 
@@ -161,7 +160,6 @@ def resume_stopped_refresh(spark: SparkSession, folder: str) -> DataFrame:
         land_rows(target, PRICES, "later", bronze.price_bars(first_uploads(archive.price_lines)))
         refresh.refresh_layers(target)
 
-    refresh.snapshot_lookups(warehouse, archive.status_type, archive.industry)
     refresh.refresh_layers(warehouse)
     seen = {"first": published_report()}
     with suppress(RefreshStopped):
@@ -177,7 +175,6 @@ def withdraw_uploads(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     warehouse = _landed_warehouse(archive, archive.finwire)
     land_rows(warehouse, PRICES, "delivered", bronze.price_bars(first_uploads(archive.price_lines)))
-    refresh.snapshot_lookups(warehouse, archive.status_type, archive.industry)
     refresh.refresh_layers(warehouse)
     before = summaries.modelled_tables(warehouse)
     faulty = {
