@@ -39,6 +39,8 @@ _WRAPPER_WORDS = _ARTICLE_WORDS | {"page", "site"}
 _PROSE_WORDS = _ARTICLE_WORDS | frozenset("abstract intro lead lede para paragraph quote summary text".split())
 # With one of these, a name such as "has-sidebar" or "comments-open" describes the page and not the element.
 _LAYOUT_WORDS = frozenset("and category closed enabled has layout no open tag with without".split())
+# A heading made only of these, such as "Share this", names no subject of its own.
+_APPEAL_WORDS = _FURNITURE_WORDS | _FRAME_WORDS | _WRAPPER_WORDS | frozenset("a join links our the this to us".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -50,6 +52,9 @@ _FURNITURE_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# A short line that opens with a claim of copyright.
+_LEGAL_LINE = re.compile(r"(?:©|(?:copyright )?\(c\) \d{4}|copyright (?:©|\d{4})).{0,200}", re.IGNORECASE)
+
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 
@@ -60,6 +65,7 @@ class Box:
 
     tag: str
     classes: str | None
+    id: str | None
     parent: int
     depth: int
     first: int
@@ -93,14 +99,50 @@ class _Open:
 
 def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
     """The visible blocks of a page in order, and its boxes. Unclosed and stray tags are tolerated."""
-    reader = _BlockReader()
+    blocks, boxes = _parse(html, set())
+    if anchors := _heading_anchors(blocks, boxes):
+        blocks, boxes = _parse(html, anchors)
+    _mark_headed_furniture(blocks, boxes)
+    _unmark_bare_headings(blocks, boxes)
+    _mark_legal_lines(blocks)
+    return blocks, boxes
+
+
+def _parse(html: str, ignored_ids: set[str]) -> tuple[list[Block], list[Box]]:
+    reader = _BlockReader(ignored_ids)
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_block()
-    _mark_headed_furniture(reader.blocks, reader.boxes)
     return reader.blocks, reader.boxes
 
 
+def _heading_anchors(blocks: list[Block], boxes: list[Box]) -> set[str]:
+    """Ids such as "market-share" that read like furniture, but only repeat the heading of their section."""
+    anchors = set()
+    for block in blocks:
+        box = boxes[block.box]
+        if block.zone >= FRAME and box.tag in HEADINGS and (anchor := boxes[box.parent].id):
+            words = _name_words(anchor)
+            if words == _name_words(block.text) and words - _APPEAL_WORDS:
+                anchors.add(anchor)
+    return anchors
+
+
+def _unmark_bare_headings(blocks: list[Block], boxes: list[Box]) -> None:
+    """Markup that calls nothing but headings the article does not tell where its text is."""
+    marked = [block for block in blocks if block.zone == ARTICLE]
+    if all(boxes[block.box].tag in HEADINGS for block in marked):
+        for block in marked:
+            block.zone = NEUTRAL
+
+
+def _mark_legal_lines(blocks: list[Block]) -> None:
+    """A copyright line is furniture, unless the markup makes it part of the article."""
+    for block in blocks:
+        if block.zone == NEUTRAL and _LEGAL_LINE.fullmatch(block.text):
+            block.zone = FURNITURE
+
+
 def _mark_headed_furniture(blocks: list[Block], boxes: list[Box]) -> None:
     """A subheading such as "3 comments" makes furniture of the rest of the element that holds it."""
     stop = 0
@@ -142,10 +184,11 @@ def _zone(tag: str, role: str | None, words: set[str], outer: int) -> int:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, ignored_ids: set[str]) -> None:
         super().__init__()
+        self._ignored_ids = ignored_ids
         self.blocks: list[Block] = []
-        self.boxes = [Box("html", None, 0, 0, 0)]
+        self.boxes = [Box("html", None, None, 0, 0, 0)]
         self._open = [_Open("", 0, NEUTRAL, False, False)]
         self._levels = defaultdict(list)
         self._parts, self._link_characters, self._zone = [], 0, None
@@ -164,11 +207,14 @@ class _BlockReader(HTMLParser):
             return
 
         outer, attributes = self._open[-1], dict(attrs)
+        if attributes.get("id") in self._ignored_ids:
+            del attributes["id"]
         words = _purpose_words(tag, attributes)
         box, zone = outer.box, _zone(tag, attributes.get("role"), words, outer.zone)
         if tag in _BLOCKS:
             box, depth = len(self.boxes), self.boxes[outer.box].depth + 1
-            self.boxes.append(Box(tag, attributes.get("class"), outer.box, depth, len(self.blocks)))
+            names = attributes.get("class"), attributes.get("id")
+            self.boxes.append(Box(tag, *names, outer.box, depth, len(self.blocks)))
         if tag in HEADINGS and zone == FRAME and self._articles and not self._levels["form"]:
             zone = ARTICLE
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"

@@ -47,6 +47,9 @@ LAYOUTS = {
     "headed comments": f"<div class=a>{STORY}</div><div class=b><h3>6 Comments</h3>{f'<p>{CHAT}</p>' * 6}</div>",
     "post comments": f"<div class=post>{STORY}</div><div class=post-comments><article><p>{CHAT}</article></div>",
     "state in class": f"<div class='page sidebar-left'><article class='post comments-open'>{STORY}</article></div>",
+    "marked title only": f"<article><h1>High water</h1></article><div class=a><p>{ONE}</p><p>{TWO}</p></div>",
+    "legal line": f"<div class=a>{STORY}<p>© 2020 The Aldwick Post and its writers. All rights reserved.</p></div>",
+    "named appeal": f"<article>{STORY}<section id=share-this><h2>Share this</h2><p>{CHAT}</p></section></article>",
     "outweighed": f"<div class=a>{f'<p>{CHAT}</p>' * 40}</div><article>{STORY}<label>Your name</label></article>",
     "unseen": f"<title>T</title><script>'<p>x</p>'</script>{STORY}<p hidden>{CHAT}</p><p style='display: none'>{CHAT}",
 }
@@ -62,6 +65,12 @@ def test_only_the_article_is_left_also_of_layouts_never_learned_from(layout, fit
     assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout], fitted) == f"High water {ONE} {TWO}"
 
 
+def test_an_id_that_repeats_its_heading_is_a_link_target_and_names_no_purpose():
+    section = f"<section id=market-share><h2>Market share</h2><p>{TWO}</p><div class=ad>{CHAT}</div></section>"
+    assert main_text(f"<article><p>{ONE}</p>{section}</article>") == f"{ONE} Market share {TWO}"
+    assert main_text(f"<article><p>{ONE}</p></article><aside>{section}</aside>") == ONE
+
+
 def test_what_marked_pages_teach_applies_to_unmarked_ones(spark):
     linked = f"<p><a href='/1'>{ONE}</a><p><a href='/2'>{TWO}</a>"
     rows = [(i, f"<nav><div>Start</div></nav><article>{linked}</article>") for i in range(5)] + [(5, None), (None, ONE)]
