@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tapemart.llm.feistel import Feistel
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = "|".join(_MONTHS)
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH, _SHORT_MONTH = "|".join(_MONTHS), "|".join(_SHORT_MONTHS)
 _FIRST_DAY, _END_DAY = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
 
 # Date notations: the pattern, the order of its fields, and how it is written. The first that fits counts.
@@ -28,10 +29,37 @@ _DATE_NOTATIONS = (
     (r"(\d\d?)\.(\d\d?)\.(\d{4})", "dmy", "{d:02}.{m:02}.{y}"),
     (r"(\d\d?)/(\d\d?)/(\d{4})", "mdy", "{m:02}/{d:02}/{y}"),
     (r"(\d\d?)/(\d\d?)/(\d{4})", "dmy", "{d:02}/{m:02}/{y}"),
+    (r"(\d\d?)-(\d\d?)-(\d{4})", "mdy", "{m:02}-{d:02}-{y}"),
+    (r"(\d\d?)-(\d\d?)-(\d{4})", "dmy", "{d:02}-{m:02}-{y}"),
     (rf"(\d\d?) ({_MONTH}) (\d{{4}})", "dmy", "{d} {month} {y}"),
     (rf"({_MONTH}) (\d\d?), (\d{{4}})", "mdy", "{month} {d}, {y}"),
+    (rf"({_MONTH}) (\d\d?) (\d{{4}})", "mdy", "{month} {d} {y}"),
+    (rf"(\d\d?) ({_SHORT_MONTH}) (\d{{4}})", "dmy", "{d} {month:.3} {y}"),
+    (rf"(\d\d?)-({_SHORT_MONTH})-(\d{{4}})", "dmy", "{d:02}-{month:.3}-{y}"),
+    (rf"({_SHORT_MONTH}) (\d\d?), (\d{{4}})", "mdy", "{month:.3} {d}, {y}"),
 )
 
+# Countries by the number of characters in their IBANs (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+_IBAN_LENGTHS = {country: length for length, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+
 # The values of an IPv4 octet with one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
 
@@ -117,7 +145,7 @@ def _parse_date(value: str) -> tuple[int, str] | None:
     for pattern, order, notation in _DATE_NOTATIONS:
         if match := re.fullmatch(pattern, value):
             year, month, day = (match[order.index(field) + 1] for field in "ymd")
-            month_number = int(month) if month.isdigit() else _MONTHS.index(month) + 1
+            month_number = int(month) if month.isdigit() else _SHORT_MONTHS.index(month[:3]) + 1
             try:
                 ordinal = date(int(year), month_number, int(day)).toordinal()
             except ValueError:
@@ -128,7 +156,7 @@ def _parse_date(value: str) -> tuple[int, str] | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """Keeps the notation. A day-first date with slashes moves among the days that cannot be read month-first."""
+    """Keeps the notation. With slashes or dashes, a day-first date stays one that cannot be read month-first."""
     if (parsed := _parse_date(value)) is None:
         return None
     days, notation = parsed
@@ -138,7 +166,7 @@ def _date(value: str, cipher: Feistel) -> str | None:
         return notation.format(y=day.year, m=day.month, d=day.day, month=_MONTHS[day.month - 1])
 
     def reads_back(number: int) -> bool:
-        return _parse_date(written(number)) == (number, notation)
+        return "month" in notation or _parse_date(written(number)) == (number, notation)
 
     return written(cipher.permute(days, _END_DAY - _FIRST_DAY, "date", reads_back))
 
@@ -170,14 +198,16 @@ _REPLACERS = {
 
 _CANDIDATE = re.compile(
     r"(?u:(?<![\w.%+-])(?P<email>[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}))"
-    r"|(?i:token|secret|password|api[_-]?key|access[_-]?key)[\"']? ?[:=] ?[\"']?(?P<secret>[\w/+-]{16,512})"
+    r"|(?:(?i:token|secret|password|api[_-]?key|access[_-]?key)[\"']? ?[:=] ?[\"']?|Bearer )"
+    r"(?P<secret>[\w/+-]{16,512}(?:\.[\w/+-]{16,2048}){0,2})"
     r"|(?<![A-Za-z0-9])(?<!\d\.)(?:"
-    r"(?P<iban>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?))"
+    r"(?P<iban>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?))"
     r"|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})"
     r"|(?P<ipv4>\d{1,3}(?:\.\d{1,3}){3})"
     rf"|(?P<date>{'|'.join(pattern for pattern, _, _ in _DATE_NOTATIONS)})"
-    r"|(?P<phone>(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,12})"
+    r"|(?P<phone>(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+\d{1,3}(?:(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,12}|(?:\.\d{1,4}){3,6}))"
     r")(?:(?=T\d\d:)|(?![A-Za-z0-9]|\.\d))",
     re.ASCII,
 )
@@ -186,17 +216,27 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(),
 _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
+def _readings(match: re.Match) -> Iterator[str]:
+    """What a candidate's value may be. Groups beyond an IBAN's national length may be an amount or a word."""
+    value = match[match.lastgroup]
+    if match.lastgroup == "iban" and (length := _IBAN_LENGTHS.get(value[:2])):
+        yield " ".join(value.split()[: -(-length // 4)])
+    yield value
+
+
 def _rewrite(text: str, cipher: Feistel) -> dict | None:
     """The text with its values replaced, and their spans; None if it has no valid value."""
     parts, spans, searched, read, written = [], [], 0, 0, 0
     while match := _CANDIDATE.search(text, searched):
         # A failed candidate may overlap a valid one, as a year does with the card number after it.
         kind, searched = match.lastgroup, match.start() + 1
-        if (value := _REPLACERS[kind](match[kind], cipher)) is not None:
-            start = written + match.start(kind) - read
-            parts += [text[read : match.start(kind)], value]
-            searched, read, written = match.end(), match.end(), start + len(value)
-            spans.append({"kind": kind, "start": start, "end": written, "value": value})
+        for reading in _readings(match):
+            if (value := _REPLACERS[kind](reading, cipher)) is not None:
+                start, end = written + match.start(kind) - read, match.start(kind) + len(reading)
+                parts += [text[read : match.start(kind)], value]
+                searched, read, written = end, end, start + len(value)
+                spans.append({"kind": kind, "start": start, "end": written, "value": value})
+                break
     return {"text": "".join([*parts, text[read:]]), "spans": spans} if spans else None
 
 
@@ -206,7 +246,8 @@ def pseudonymise(docs: DataFrame, key: bytes, reveal: bool = False) -> DataFrame
     Returns the rows with ``text`` rewritten and with ``spans``: the ``kind``, ``start``, ``end`` and new
     ``value`` of each replacement, in code points of the new text. Numbers that fail their checksum and
     impossible dates stay as they are. With the same key, ``reveal`` restores the original values,
-    except for a date's optional leading zeros and for runs of numbers that can be read in two ways.
+    except for a date's optional leading zeros, a short month whose pseudonym is May, which comes back in
+    full, and runs of numbers that can be read in two ways.
 
     A null text stays null, an empty one empty, both without spans. Rows are treated one by one, so
     repeated rows stay and an empty table stays empty. Other columns pass through, except that one

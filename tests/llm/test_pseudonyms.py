@@ -24,6 +24,10 @@ VALUES = [
     ("date", "2020-02-29"),
     ("date", "25/12/1999"),
     ("email", "Jo.Doe42@mail.example.com"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+    ("phone", "+33.1.99.00.67.89"),
+    ("date", "15-03-1980"),
+    ("date", "15-Mar-1980"),
 ]
 
 
@@ -65,6 +69,32 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
     assert replaced(spark, [one], b"another made-up key")[0].spans[0].value != first[0]
 
 
+def test_an_iban_is_found_before_an_amount_or_a_word_that_looks_like_its_end(spark):
+    endings = ["", " 250 euros", " 2500 2021", " ASAP"]
+    rows = replaced(spark, [f"BE68 5390 0754 7034{ending}" for ending in endings])
+    [span] = rows[0].spans
+    assert [(row.text, row.spans) for row in rows] == [(span.value + ending, [span]) for ending in endings]
+
+
+def test_every_day_stays_linked_with_a_long_or_a_short_month(spark):
+    def notations(day, month="%b"):
+        return f"{day}; {day.day} {day:{month} %Y}; {day:{month}} {day.day}, {day.year}; {day:%B} {day.day} {day.year}"
+
+    days = [date.fromordinal(date(1980, 1, 1).toordinal() + number) for number in range(366)]
+    for day, row in zip(days, replaced(spark, map(notations, days)), strict=True):
+        # May has no shorter name, so it reads as a month written in full.
+        expected = notations(date.fromisoformat(row.spans[0].value), "%B" if day.month == 5 else "%b")
+        assert row.text == expected and len(row.spans) == 4
+
+
+def test_all_parts_of_a_bearer_token_are_replaced(spark):
+    token = "madeUpHeader00000001.madeUpClaims00000002.madeUpSignature00003"
+    [row] = replaced(spark, [f"Authorization: Bearer {token}. Next"])
+    [span] = row.spans
+    assert row.text == f"Authorization: Bearer {span.value}. Next" and shape(span.value) == shape(token)
+    assert set(span.value.split(".")).isdisjoint(token.split("."))
+
+
 def test_what_fails_validation_is_left_alone(spark):
     text = "4111111111111112 DE00370400440532013000 666-45-6789 300.1.2.3 1.2.3.4.5 2021-02-30 v4.0 1999 12,000 @home"
     [row] = replaced(spark, [text])
@@ -81,7 +111,7 @@ def test_odd_rows_round_trip_with_their_columns(spark):
     rows = [(1, None), (2, ""), (None, everything), *[(3, everything)] * 2, (4, "7" * 10**6 + " " + everything)]
     docs = documents(spark, rows)
     hidden = pseudonymise(docs.withColumn("spans", docs.doc_id), KEY)
-    assert sorted(len(row.spans) for row in hidden.collect()) == [0, 0, 12, 12, 12, 12]
+    assert sorted(len(row.spans) for row in hidden.collect()) == [0, 0, 16, 16, 16, 16]
     assert_same_rows(pseudonymise(hidden, KEY, reveal=True).drop("spans"), docs)
     assert replaced(spark, []) == []
 
