@@ -3,7 +3,8 @@
 A term marks it if toxic text uses it several times as often as ordinary text, beyond what chance explains.
 An *expression* is a run of two to four words none of which does so alone, and which toxic text has several
 times as often in this order as backwards: a threat made of everyday words, for instance.
-All counts cover all labelled documents and stay in Spark tables.
+Copies of a text say nothing new about its words, so each group of exact or near copies counts once per class.
+All counts stay in Spark tables.
 """
 
 import math
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tapemart.llm.arrays import rows_of, runs, small_batches, window_hashes
 from tapemart.llm.bloom import HashFilter, bloom_filter
+from tapemart.llm.corpus import join_by_id
+from tapemart.llm.near_duplicates import MinMaxHasher, near_duplicate_groups
 from tapemart.llm.words import split_on_punctuation
 from tapemart.session import materialize
 
@@ -26,6 +29,10 @@ CLASSES = ("ordinary", "toxic")
 _STEM_BYTES = 6
 _EXPRESSION_WORDS = (4, 3, 2)
 
+# Texts are copies if this share of their word pairs agrees. Longer shingles would part short texts after one edit.
+_COPY_SIMILARITY = 0.8
+_COPY_HASHER = replace(MinMaxHasher.for_threshold(_COPY_SIMILARITY), shingle_words=2)
+
 # The hash of a word leaves this many bits free for a row number.
 _ROW_BITS = 20
 
@@ -86,7 +93,8 @@ def choose_vocabulary(labelled: DataFrame, min_ratio: float, min_evidence: float
     Evidence is the G statistic. By default a word or stem needs the price of one more parameter under the
     Bayesian information criterion. There are far more expressions, so those need twice as much.
     """
-    uses = materialize(_word_uses(labelled), "word_uses")
+    distinct = _without_copies(labelled)
+    uses = materialize(_word_uses(distinct), "word_uses")
     totals = [total or 1 for total in uses.agg(*_class_sums()).first()]
     price = math.log(sum(totals)) if min_evidence is None else min_evidence
 
@@ -100,7 +108,7 @@ def choose_vocabulary(labelled: DataFrame, min_ratio: float, min_evidence: float
 
     # With fewer toxic uses than this, an expression lacks the evidence even if ordinary text never has it.
     least_uses = price / math.log(sum(totals) / totals[1])
-    ordinary, toxic = (labelled.where(F.col("label") == label).select("text") for label in (0, 1))
+    ordinary, toxic = (distinct.where(F.col("label") == label).select("text") for label in (0, 1))
     collocations = _collocations(toxic, words, min_ratio, least_uses)
     candidates = _toxic_uses(toxic, words, collocations).where(F.col("toxic") / F.col("echo") >= least_uses)
     counted = _with_ordinary_uses(ordinary, materialize(candidates, "expressions"))
@@ -109,6 +117,17 @@ def choose_vocabulary(labelled: DataFrame, min_ratio: float, min_evidence: float
     return np.union1d(words, expressions)
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """``text`` and ``label`` of the lowest ``doc_id`` that each group of copies has in each class.
+
+    An insult added to an ordinary text makes a near copy with the other label, and both must count.
+    """
+    groups = near_duplicate_groups(labelled, _COPY_SIMILARITY, _COPY_HASHER)
+    members = groups.join(labelled.select("doc_id", "label"), "doc_id")
+    firsts = members.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    return join_by_id(labelled, materialize(firsts, "distinct_texts"), "left_semi").select("text", "label")
+
+
 def _class_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in CLASSES]
 

@@ -6,8 +6,8 @@ not impossible.
 
 The vocabulary is learned. It holds the words, stems and expressions that mark toxic text (see
 ``toxic_terms``); every other word is the token ``OTHER``. Both classes would spell out such a word alike,
-so it cancels in the comparison instead of adding sampling noise at every position of a long text. All
-counts cover all labelled documents and stay in Spark tables.
+so it cancels in the comparison instead of adding sampling noise at every position of a long text. Copies
+count once towards the vocabulary. The trigram counts cover all labelled documents and stay in Spark tables.
 """
 
 import math
@@ -87,7 +87,7 @@ def train_toxicity_model(
     """Count both classes over every labelled document.
 
     A term enters the vocabulary if toxic text uses it ``min_ratio`` times as often and its G statistic
-    reaches ``min_evidence``; evidence alone would admit every word of a much-copied document. Tasks hold
+    reaches ``min_evidence``, with each group of exact or near copies counted once per class. Tasks hold
     the vocabulary, so it is bounded: beyond ``max_vocabulary`` terms the weakest count as ``OTHER``.
 
     Null labels and labels without a document are ignored; without any the model scores everything one half.
@@ -95,7 +95,7 @@ def train_toxicity_model(
     if max_vocabulary + FIRST_TERM > _MASK:
         raise ValueError(f"The vocabulary can hold {_MASK - FIRST_TERM} terms at most.")
     marks = materialize(binary_labels(labels, label_column), "labels")
-    labelled = materialize(join_by_id(texts_of(docs), marks).select("text", "label"), "labelled")
+    labelled = materialize(join_by_id(texts_of(docs), marks), "labelled")
     sizes = labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     vocabulary = choose_vocabulary(labelled, min_ratio, min_evidence, max_vocabulary)
 
