@@ -1,14 +1,14 @@
 """The vocabulary of the toxicity models: the words, stems and expressions that mark toxic text.
 
 A term marks it if toxic text uses it several times as often as ordinary text, beyond what chance explains.
-An *expression* is a run of two to four words none of which does so alone, and which toxic text has several
-times as often in this order as backwards: a threat made of everyday words, for instance.
+An *expression* is a run of two to four words none of which does so alone: a threat made of everyday words,
+for instance. A longer phrase is learned through the runs that it is made of.
 Copies of a text say nothing new about its words, so each group of exact or near copies counts once per class.
 All counts stay in Spark tables.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -36,6 +36,9 @@ _COPY_HASHER = replace(MinMaxHasher.for_threshold(_COPY_SIMILARITY), shingle_wor
 # The hash of a word leaves this many bits free for a row number.
 _ROW_BITS = 20
 
+# A task adds up the counts of expressions until it holds this many, and then sends them on.
+_HELD_COUNTS = 2**19
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -54,32 +57,20 @@ class Terms:
         return cls(found.counts, runs(0, found.counts), *hashes.view(np.int64))
 
     def expressions(self, width: int) -> np.ndarray:
-        """A hash of the ``width`` words that end at each word; that of their reversal differs in the last bit.
-
-        It is zero where there are not that many words, or where they read the same backwards.
-        """
-        padded = np.pad(self.words, (width - 1, 0)).view(np.uint64)
-        forwards, backwards = window_hashes(padded, width), window_hashes(padded[::-1], width)[::-1]
-        hashes = (forwards ^ backwards).view(np.int64) & -2 | (forwards < backwards)
+        """A hash of the ``width`` words that end at each word. It is zero where there are not that many."""
+        hashes = window_hashes(np.pad(self.words, (width - 1, 0)).view(np.uint64), width).view(np.int64)
         return np.where(self.place >= width - 1, hashes, 0)
 
     def readings(self) -> list[np.ndarray]:
         """What each word may stand for, in order of preference: itself, its stem, or an expression that it ends."""
         return [self.words, self.stems, *map(self.expressions, _EXPRESSION_WORDS)]
 
-    def first_uses(self, width: int, wanted: HashFilter) -> tuple[np.ndarray, np.ndarray]:
-        """The wanted expressions of each text, once each, and the word that ends the first use."""
+    def uses(self, width: int, wanted: HashFilter) -> np.ndarray:
+        """The wanted expressions of each text, once each."""
         hashes = self.expressions(width)
         ends = wanted(hashes)
         ends = ends[hashes[ends] != 0]
-        ends = ends[np.unique(hashes[ends] ^ rows_of(self.counts)[ends], return_index=True)[1]]
-        return hashes[ends], ends
-
-    def beside(self, positions: np.ndarray, step: int) -> np.ndarray:
-        """The words ``step`` places on. Where there is none, the text's length tells copies from other texts."""
-        rows, there = rows_of(self.counts), np.clip(positions + step, 0, len(self.words) - 1)
-        exists = (self.place[there] == self.place[positions] + step) & (rows[there] == rows[positions])
-        return np.where(exists, self.words[there], self.counts[rows[positions]])
+        return hashes[ends[np.unique(hashes[ends] ^ rows_of(self.counts)[ends], return_index=True)[1]]]
 
     def parted_at(self, known: np.ndarray) -> "Terms":
         """The same words with places counted afresh after each ``known`` one, which no expression then holds."""
@@ -109,11 +100,11 @@ def choose_vocabulary(labelled: DataFrame, min_ratio: float, min_evidence: float
     # With fewer toxic uses than this, an expression lacks the evidence even if ordinary text never has it.
     least_uses = price / math.log(sum(totals) / totals[1])
     ordinary, toxic = (distinct.where(F.col("label") == label).select("text") for label in (0, 1))
-    collocations = _collocations(toxic, words, min_ratio, least_uses)
-    candidates = _toxic_uses(toxic, words, collocations).where(F.col("toxic") / F.col("echo") >= least_uses)
-    counted = _with_ordinary_uses(ordinary, materialize(candidates, "expressions"))
-    independent = counted.selectExpr("hash AS term", *(f"{name} / echo AS {name}" for name in CLASSES))
-    expressions = strongest(independent, 2 * price, max_terms - len(words))
+    toxic_uses = _expression_uses(toxic, "toxic", words, np.flatnonzero)
+    candidates = materialize(toxic_uses.where(F.col("toxic") >= least_uses), "expressions")
+    ordinary_uses = _expression_uses(ordinary, "ordinary", words, bloom_filter(candidates, candidates.count()))
+    counted = candidates.join(ordinary_uses, "hash", "left").fillna(0, ["ordinary"])
+    expressions = strongest(counted.withColumnRenamed("hash", "term"), 2 * price, max_terms - len(words))
     return np.union1d(words, expressions)
 
 
@@ -158,60 +149,24 @@ def _word_uses(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("word", "stem").agg(*_class_sums())
 
 
-def _expression_counts(texts: DataFrame, find: Callable[[Terms, int], np.ndarray]) -> DataFrame:
-    """Partial counts ``n`` of each ``hash`` that ``find`` returns for some texts and a width."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            terms = Terms.of(batch["text"])
-            hashes = np.concatenate([find(terms, width) for width in _EXPRESSION_WORDS])
-            yield pa.record_batch(list(np.unique(hashes[hashes != 0], return_counts=True)), ["hash", "n"])
-
-    return texts.mapInArrow(count, "hash long, n long")
-
+def _expression_uses(texts: DataFrame, name: str, known: np.ndarray, wanted: HashFilter) -> DataFrame:
+    """The ``hash`` of each wanted run without a ``known`` word, and as ``name`` the number of texts that use it."""
 
-def _collocations(texts: DataFrame, known: np.ndarray, min_ratio: float, least_uses: float) -> DataFrame:
-    """The ``hash`` of each frequent run without a ``known`` word that is ``min_ratio`` times as common as backwards.
-
-    Words that meet only because they share a language or a topic are as likely in either order.
-    """
-    counts = _expression_counts(texts, lambda terms, width: terms.parted_at(known).expressions(width))
-    orders = counts.groupBy(F.expr("hash & -2 AS even_hash")).agg(
-        F.expr("sum(n * (hash & 1)) AS odd"), F.expr("sum(n * (~hash & 1)) AS even")
-    )
-    fixed = orders.where(F.greatest("odd", "even") >= F.greatest(min_ratio * F.least("odd", "even"), F.lit(least_uses)))
-    return materialize(fixed.selectExpr("even_hash + int(odd > even) AS hash"), "collocations")
-
-
-def _toxic_uses(texts: DataFrame, known: np.ndarray, expressions: DataFrame) -> DataFrame:
-    """Each expression's ``hash`` with the number of ``toxic`` texts that use it, and its ``echo``.
-
-    Copies of a text repeat an expression between the same two words, which says nothing about the
-    expression. The echo, by which its counts must be divided, is the mean number of uses that share a
-    use's neighbour, on the side where that is higher.
-    """
-    wanted = bloom_filter(expressions, expressions.count())
+    def summed(parts: list[np.ndarray]) -> np.ndarray:
+        hashes, counts = np.hstack(parts)
+        order = np.argsort(hashes, kind="stable")
+        firsts = np.flatnonzero(np.diff(hashes[order], prepend=0))
+        return np.stack([hashes[order[firsts]], np.add.reduceat(counts[order], firsts)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2**22):
+        held = nothing = np.zeros((2, 0), np.int64)
+        for batch in small_batches(batches):
             terms = Terms.of(batch["text"]).parted_at(known)
-            for width in _EXPRESSION_WORDS:
-                hashes, ends = terms.first_uses(width, wanted)
-                uses = {"hash": hashes, "before": terms.beside(ends, -width), "after": terms.beside(ends, 1)}
-                counted = pa.table(uses).group_by(list(uses), use_threads=False).aggregate([([], "count_all")])
-                yield from counted.to_batches()
-
-    uses = texts.mapInArrow(count, "hash long, before long, after long, count_all long")
-    sides = uses.unpivot(["hash", "count_all"], ["before", "after"], "side", "neighbour")
-    shared = sides.groupBy("hash", "side", "neighbour").agg(F.sum("count_all").alias("n"))
-    by_side = shared.groupBy("hash", "side").agg(F.expr("sum(n) AS toxic"), F.expr("sum(pow(n, 2)) / sum(n) AS echo"))
-    measured = by_side.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.max("echo").alias("echo"))
-    return measured.join(expressions, "hash", "left_semi")
-
-
-def _with_ordinary_uses(texts: DataFrame, expressions: DataFrame) -> DataFrame:
-    """Add to each expression the number of ``ordinary`` texts that use it."""
-    wanted = bloom_filter(expressions, expressions.count())
-    counts = _expression_counts(texts, lambda terms, width: terms.first_uses(width, wanted)[0])
-    uses = counts.groupBy("hash").agg(F.sum("n").alias("ordinary"))
-    return expressions.join(uses, "hash", "left").fillna(0, ["ordinary"])
+            hashes = np.concatenate([terms.uses(width, wanted) for width in _EXPRESSION_WORDS])
+            held = summed([held, np.stack(np.unique(hashes, return_counts=True))])
+            if held.shape[1] >= _HELD_COUNTS:
+                yield pa.record_batch(list(held), ["hash", "n"])
+                held = nothing
+        yield pa.record_batch(list(held), ["hash", "n"])
+
+    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias(name))
