@@ -3,9 +3,9 @@
 Texts become templates: case and punctuation go, and each number, name, unit and pronoun becomes one
 placeholder of its type, also if it has several words, like "Mary Ann" or "twenty-five". Windows of the
 templates are hash-joined with those of the benchmark. Matches at one offset between a document and an
-item form an *alignment*, which counts only if its slots are consistent: a value of the item always stands
-against the same value of the document, and two names never against one. Text that merely has the shape
-of a question rarely passes that.
+item form an *alignment*, which counts only if it holds some plain words and its slots are consistent: a value
+of the item always stands against the same value of the document, and two names never against one. Text that
+merely has the shape of a question rarely passes that.
 
 The windows of the plain words are joined too, since a change of case hides which words are names. A
 Bloom filter of the benchmark stops nearly all windows of the corpus before they leave their task.
@@ -29,7 +29,7 @@ from tapemart.session import materialize
 
 LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
 
-# A window needs this many plain words, or any table of figures would match.
+# An alignment needs this many plain words, or any table of figures would match.
 MIN_LITERALS = 4
 
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -52,7 +52,7 @@ _OPENERS = """a after all an and are as at before but by calculate can each ever
 _TIES = list(b" \n-/'")
 
 _WINDOW_SCHEMA = """
-    id long, words long, length long, position long, hash long,
+    id long, words long, length long, position long, hash long, bare boolean,
     slots array<tinyint>, fillers array<long>, first_words array<long>
 """
 
@@ -109,7 +109,10 @@ def _views(texts: pa.Array) -> tuple[_Tokens, _Tokens]:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], passes: HashFilter) -> DataFrame:
-    """The template and plain windows of each text that pass the filter. ``length`` and ``position`` count tokens."""
+    """The template and plain windows of each text that pass the filter. ``length`` and ``position`` count tokens.
+
+    A ``bare`` window holds nothing but placeholders.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -126,8 +129,7 @@ def _cut_windows(ids: pa.Array, view: _Tokens, width: int, passes: HashFilter) -
     inside = starts[:, None] + np.arange(width)
     literals = (view.slots[inside] == LITERAL).sum(axis=1)
     # A plain window without a slot is also a window of the template.
-    telling = literals >= MIN_LITERALS if view.is_template else literals < width
-    wanted = telling & (starts + width <= view.bounds[text + 1])
+    wanted = (view.is_template | (literals < width)) & (starts + width <= view.bounds[text + 1])
     starts, text, inside = starts[wanted], text[wanted], inside[wanted]
 
     def listed(rows: np.ndarray) -> pa.Array:
@@ -141,6 +143,7 @@ def _cut_windows(ids: pa.Array, view: _Tokens, width: int, passes: HashFilter) -
             "length": np.diff(view.bounds)[text],
             "position": starts - view.bounds[text],
             "hash": hashes[starts],
+            "bare": view.is_template & (literals[wanted] == 0),
             "slots": listed(view.slots[inside]),
             "fillers": listed(view.fillers[inside].view(np.int64)),
             "first_words": listed(view.first_words[starts[:, None] + np.arange(width + 1)] - word_bounds[text, None]),
@@ -148,6 +151,22 @@ def _cut_windows(ids: pa.Array, view: _Tokens, width: int, passes: HashFilter) -
     )
 
 
+def _matching_windows(seen: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair the windows ``seen`` in documents with the equal ones ``known`` from items.
+
+    Any table of figures has the bare windows of many items, so those are paired only at the offsets at
+    which the document and the item share another window.
+    """
+    seeds = seen.where("NOT bare").join(known, ["hash", "bare"])
+    if known.where("bare").isEmpty():
+        return seeds
+    seeds = materialize(seeds, "seed_windows")
+    offsets = seeds.selectExpr("doc_id AS seed_doc", "id AS seed_item", "doc_position - position AS shift").distinct()
+    due = offsets.join(known.where("bare"), F.expr("seed_item <=> id")).drop("bare").withColumnRenamed("hash", "due")
+    in_place = F.expr("doc_id <=> seed_doc AND doc_position = position + shift AND hash = due")
+    return seeds.union(seen.where("bare").join(due, in_place).select(seeds.columns))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13) -> DataFrame:
     """Pair documents with the items (``item_id``, ``text``) of which they hold ``min_words`` words, or all.
 
@@ -164,14 +183,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
     widths = dict(known.groupBy(F.size("slots")).count().collect())
     seen = _windows(texts_of(docs), sorted(widths), bloom_filter(known, sum(widths.values())))
 
-    seen = seen.selectExpr("id AS doc_id", "position AS doc_position", "hash", "fillers AS found")
-    matches = seen.join(known, "hash").selectExpr(
+    seen = seen.selectExpr("id AS doc_id", "position AS doc_position", "hash", "bare", "fillers AS found")
+    matches = _matching_windows(seen, known).selectExpr(
         "doc_id",
         "id AS item_id",
         "words AS item_words",
         "doc_position - position AS shift",
         "sequence(first_words[0], first_words[size(slots)] - 1) AS covered",
         "slice(first_words, 1, size(slots)) AS counted",
+        f"filter(slice(first_words, 1, size(slots)), (word, i) -> slots[i] = {LITERAL}) AS literals",
         "fillers = found AS verbatim",
         f"filter(arrays_zip(slots, fillers, found), p -> p.slots IN ({NUMBER}, {UNIT}, {NAME})) AS pairs",
     )
@@ -180,13 +200,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
         F.expr(f"{_union('if(verbatim, covered, counted)')} AS counted"),
         F.expr(f"{_union('if(verbatim, covered, NULL)')} AS verbatim"),
         F.expr(f"{_union('pairs')} AS pairs"),
+        F.expr(f"size({_union('literals')}) AS literals"),
     )
     names = f"filter(pairs, p -> p.slots = {NAME}).found"
     consistent = f"size(array_distinct(pairs.fillers)) = size(pairs) AND size(array_distinct({names})) = size({names})"
+    accepted = f"literals >= {MIN_LITERALS} AND {consistent}"
     found = alignments.groupBy("doc_id", "item_id", "item_words").agg(
-        F.expr(f"size({_union(f'if({consistent}, covered, verbatim)')}) AS matched_words"),
-        F.expr(f"size({_union(f'if({consistent}, counted, verbatim)')}) AS counted_words"),
-        F.expr(f"any({consistent} AND pairs.fillers != pairs.found) AS reparameterised"),
+        F.expr(f"size({_union(f'if({accepted}, covered, verbatim)')}) AS matched_words"),
+        F.expr(f"size({_union(f'if({accepted}, counted, verbatim)')}) AS counted_words"),
+        F.expr(f"any({accepted} AND pairs.fillers != pairs.found) AS reparameterised"),
     )
     return found.where(f"matched_words = item_words OR counted_words >= {min_words}").drop("counted_words")
 

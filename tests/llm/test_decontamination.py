@@ -62,6 +62,22 @@ def test_a_value_may_have_more_or_fewer_words_than_the_one_it_replaces(spark):
     assert benchmark_matches(opening, items(spark, [(1, wordy)])).collect() == []
 
 
+def test_a_question_dense_in_slots_needs_its_plain_words_only_once(spark):
+    weights = "{} has {} kg, {} {} kg, {} {} kg and {} {} kg. What is the total weight?"
+    low, high = (", ".join(map(str, range(start, start + 20))) for start in (10, 50))
+    benchmark = [(1, weights.format("Tom", 3, "Ann", 5, "Bob", 2, "Eve", 4))]
+    benchmark += [(None, f"Find the mean of {low}."), (3, f"add up {low}")]
+    rows = [
+        (1, weights.format("Al", 7, "Bo", 9, "Cy", 6, "Di", 8)),
+        (2, weights.format("Al", 7, "Al", 9, "Cy", 6, "Di", 8)),
+        (None, f"and now find the mean of {high}"),
+        (4, f"add up {high}"),
+        (5, high),
+    ]
+    matches = benchmark_matches(documents(spark, rows), items(spark, benchmark))
+    assert_same_rows(matches, [(1, 1, 19, 19, True), (None, None, 24, 24, True)])
+
+
 def test_odd_rows_and_short_items(spark):
     short, (head, tail) = "name the longest river on Mars", ORIGINAL.split(" there")
     benchmark = items(spark, [(1, ORIGINAL), (1, ORIGINAL), (None, short), (3, None), (4, ""), (5, "to the market")])
