@@ -63,6 +63,15 @@ _IBAN_LENGTHS = {country: length for length, countries in _IBAN_COUNTRIES.items(
 # The values of an IPv4 octet with one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
 
+# Prose follows words such as "token:" too, so a value needs this many characters, with and without a digit.
+_MIN_SECRET, _MIN_SECRET_WITHOUT_DIGIT = 6, 64
+
+# What stands before a value that is a credential however it looks.
+_SET_PASSWORD = re.compile(r"(?i)password(?:=|.*[\"'])")
+
+# Permuting takes time with the square of the length, so a credential is cut into pieces of at most this size.
+_SECRET_PIECE = 8192
+
 
 def _digits_of(value: str) -> str:
     return re.sub(r"[^0-9]", "", value)
@@ -179,10 +188,13 @@ def _email(value: str, cipher: Feistel) -> str:
     return "".join(new.upper() if old in ascii_uppercase else new for old, new in zip(mailbox, changed)) + f"@{domain}"
 
 
-def _secret(value: str, cipher: Feistel) -> str | None:
-    """A credential must hold a digit. A hexadecimal one stays hexadecimal."""
+def _secret(value: str, cipher: Feistel) -> str:
+    """A hexadecimal credential stays hexadecimal. A long one is cut evenly, so that no piece is short."""
     alphabets = (digits, "abcdef", "ABCDEF", ascii_lowercase[6:], ascii_uppercase[6:])
-    return _permuted_characters(value, alphabets, cipher, "secret") if _digits_of(value) else None
+    count = -(-len(value) // _SECRET_PIECE)
+    pieces = (value[i * len(value) // count : (i + 1) * len(value) // count] for i in range(count))
+    tweaks = ["secret", *(f"secret {i}" for i in range(1, count))]
+    return "".join(_permuted_characters(piece, alphabets, cipher, tweak) for piece, tweak in zip(pieces, tweaks))
 
 
 _REPLACERS = {
@@ -196,10 +208,11 @@ _REPLACERS = {
     "phone": _phone,
 }
 
+_SECRET_LEAD = r"(?:(?i:token|secret|password|api[_-]?key|access[_-]?key)[\"']? ?[:=] ?[\"']?|Bearer )"
+
 _CANDIDATE = re.compile(
     r"(?u:(?<![\w.%+-])(?P<email>[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}))"
-    r"|(?:(?i:token|secret|password|api[_-]?key|access[_-]?key)[\"']? ?[:=] ?[\"']?|Bearer )"
-    r"(?P<secret>[\w/+-]{16,512}(?:\.[\w/+-]{16,2048}){0,2})"
+    rf"|{_SECRET_LEAD}(?P<secret>[\w/+.!@#$%^*?~|:=-]*[\w/+-])"
     r"|(?<![A-Za-z0-9])(?<!\d\.)(?:"
     r"(?P<iban>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?))"
     r"|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
@@ -216,9 +229,23 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(),
 _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
+def _is_credential(match: re.Match) -> bool:
+    """Whether a candidate secret is neither prose nor the mere start of another value, such as a spaced card."""
+    value, start = match["secret"], match.start("secret")
+    other = _CANDIDATE.match(match.string, start)
+    if other and other.lastgroup != "secret" and other.end() > match.end():
+        if any(_REPLACERS[other.lastgroup](reading, Feistel(b"")) for reading in _readings(other)):
+            return False
+    if _SET_PASSWORD.fullmatch(match.string, match.start(), start):
+        return True
+    return len(value) >= (_MIN_SECRET if _digits_of(value) else _MIN_SECRET_WITHOUT_DIGIT)
+
+
 def _readings(match: re.Match) -> Iterator[str]:
     """What a candidate's value may be. Groups beyond an IBAN's national length may be an amount or a word."""
     value = match[match.lastgroup]
+    if match.lastgroup == "secret" and not _is_credential(match):
+        return
     if match.lastgroup == "iban" and (length := _IBAN_LENGTHS.get(value[:2])):
         yield " ".join(value.split()[: -(-length // 4)])
     yield value
@@ -249,6 +276,10 @@ def pseudonymise(docs: DataFrame, key: bytes, reveal: bool = False) -> DataFrame
     except for a date's optional leading zeros, a short month whose pseudonym is May, which comes back in
     full, and runs of numbers that can be read in two ways.
 
+    A credential follows a word such as "token" and has any length. It ends at a space, a quote, a bracket, a
+    backslash, one of ``,;&`` or a character outside ASCII. After ``password=``, or as a quoted password, every
+    value counts. Any other needs 6 characters with a digit among them, or 64 without.
+
     A null text stays null, an empty one empty, both without spans. Rows are treated one by one, so
     repeated rows stay and an empty table stays empty. Other columns pass through, except that one
     named ``spans`` is replaced.
@@ -262,8 +293,8 @@ def pseudonymise(docs: DataFrame, key: bytes, reveal: bool = False) -> DataFrame
         for texts in batches:
             yield pa.array([_rewrite(text.as_py(), cipher) if text.is_valid else None for text in texts], _REWRITTEN)
 
-    # Every format has a digit or an at sign, so other texts never leave the JVM.
+    # Every format has a digit, an at sign or a credential's word, so other texts never leave the JVM.
     text = F.col("text").cast("string")
-    result = rewrite(F.when(text.rlike("[0-9@]"), F.make_valid_utf8(text)))
+    result = rewrite(F.when(text.rlike(f"[0-9@]|{_SECRET_LEAD}"), F.make_valid_utf8(text)))
     no_spans = F.array().cast(result_type["spans"].dataType)
     return docs.withColumns({"text": F.coalesce(result["text"], text), "spans": F.coalesce(result["spans"], no_spans)})

@@ -95,6 +95,26 @@ def test_all_parts_of_a_bearer_token_are_replaced(spark):
     assert set(span.value.split(".")).isdisjoint(token.split("."))
 
 
+def test_a_credential_of_any_length_is_replaced_to_its_end(spark):
+    # These credentials are made up for the test.
+    long = ["madeUp42" * 100, "madeUp42" * 5000, ".".join(["madeUp42" * 300] * 5)]
+    secrets = [*long, "hunter2", "letmein", "p@ss!w0rd", "4711"]
+    texts = [f"password={secret}. Next" for secret in secrets]
+    rows = replaced(spark, texts)
+    for secret, row in zip(secrets, rows, strict=True):
+        [span] = row.spans
+        assert row.text == f"password={span.value}. Next" and shape(span.value) == shape(secret)
+        assert span.value != secret and "madeUp42" not in row.text
+    assert [row.text for row in replaced(spark, [row.text for row in rows], reveal=True)] == texts
+
+
+def test_prose_and_other_values_after_a_credential_word_are_no_credentials(spark):
+    # The card number and the key are made up for the test.
+    texts = ["token: 5", "password: required", "secret: 4111 1111 1111 1111", "password=4111 1111 1111 1111"]
+    rows = replaced(spark, [*texts, "api_key: abc123"])
+    assert [[span.kind for span in row.spans] for row in rows] == [[], [], ["card"], ["card"], ["secret"]]
+
+
 def test_what_fails_validation_is_left_alone(spark):
     text = "4111111111111112 DE00370400440532013000 666-45-6789 300.1.2.3 1.2.3.4.5 2021-02-30 v4.0 1999 12,000 @home"
     [row] = replaced(spark, [text])
