@@ -68,10 +68,11 @@ class FinalBars:
         earlier = listed.withColumn("count", F.expr("if(month < trunc(_since, 'month'), count, 0)"))
         nearer = F.expr(f"sum(count) OVER (PARTITION BY {SYMBOL} ORDER BY month DESC) - count")
         reached = earlier.withColumn("nearer", nearer).where(F.col("nearer") < LOOKBACK_BARS)
-        reached = materialize(reached.select(SYMBOL, "month", "_since"), "reached_months")
-        bars = self.table.read(self.table.months_of(reached.select(F.col("month").alias(DAY))))
-        starts = reached.groupBy(SYMBOL).agg(F.min("month").alias("_from"), F.min("_since").alias("_since"))
-        needed = bars.join(starts, SYMBOL).where(f"{DAY} >= _from")
+        bounds = [F.min("month").alias("_from"), F.min("_since").alias("_since")]
+        # Stored, the bounds have a known size, so Spark can apply them before it shuffles any bar.
+        starts = materialize(reached.groupBy(SYMBOL).agg(*bounds, F.collect_set("month").alias("_months")), "starts")
+        bars = self.table.read(self.table.months_of(starts.select(F.explode("_months").alias(DAY))))
+        needed = bars.join(starts.drop("_months"), SYMBOL).where(f"{DAY} >= _from").drop("_from")
         return with_52_week_extremes(needed).where(f"has_extreme_dates AND {DAY} >= _since").select(*MARKET_COLUMNS)
 
 

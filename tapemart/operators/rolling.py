@@ -1,21 +1,28 @@
-"""Rolling lows and highs of daily series, at a cost that does not grow with the frame.
+"""Rolling lows and highs of daily series, at a cost that hardly grows with the frame.
 
-Spark evaluates a sliding ``min`` by aggregating the whole frame again for every row. Here a series
-is cut into blocks as long as the frame, so that any frame is the tail of one block plus the head of
-the next (van Herk, "A fast algorithm for local minimum and maximum filters", 1992). Heads are
-running extremes in date order and tails are running extremes in reverse order. Any number of
-frames share one shuffle and two sorts.
+Spark evaluates a sliding ``min`` by aggregating the whole frame again for every row. Here it only
+sorts and numbers each series, and the frames are searched batch by batch as the rows stream past.
+Any number of frames share one shuffle and one sort of the rows as they came, and need neither if
+the rows are in that order already.
 
 A series has one row per day, so the calendar bounds its length and no key can be hot.
 """
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType, DoubleType, StructType
 
-# How far apart the same day of two successive years is in the numbering of ``_day_number``.
-_YEAR_SPAN = 1000
+# The task code travels with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Twelve months hold up to this many days, both ends included.
+_YEAR_ROWS = 367
 
 
 @dataclass(frozen=True)
@@ -23,23 +30,25 @@ class Extreme:
     """The lowest or highest value of a column in a frame that ends with the current row.
 
     The frame holds the last ``rows`` rows or, if that is None, reaches back twelve calendar months.
-    A ``dated`` extreme also reports the earliest day in the frame on which it was reached.
+    A ``dated`` extreme also reports the earliest day on which it was reached: in the frame or, with
+    ``within_year``, in the last twelve months, which may hold no such day.
     """
 
     column: str
     highest: bool
     rows: int | None
     dated: bool
+    within_year: bool = False
 
 
-def rolling_min(column: str, rows: int | None = None, dated: bool = False) -> Extreme:
+def rolling_min(column: str, rows: int | None = None, dated: bool = False, within_year: bool = False) -> Extreme:
     """Describe a rolling minimum for :func:`with_extremes`."""
-    return Extreme(column, False, rows, dated)
+    return Extreme(column, False, rows, dated, within_year)
 
 
-def rolling_max(column: str, rows: int | None = None, dated: bool = False) -> Extreme:
+def rolling_max(column: str, rows: int | None = None, dated: bool = False, within_year: bool = False) -> Extreme:
     """Describe a rolling maximum for :func:`with_extremes`."""
-    return Extreme(column, True, rows, dated)
+    return Extreme(column, True, rows, dated, within_year)
 
 
 def with_extremes(df: DataFrame, key: str, day: str, extremes: Mapping[str, Extreme]) -> DataFrame:
@@ -48,44 +57,72 @@ def with_extremes(df: DataFrame, key: str, day: str, extremes: Mapping[str, Extr
     ``df`` holds at most one row per key and day. A null takes its place in a frame but is ignored,
     and a frame of only nulls gives null.
     """
-    forward = f"PARTITION BY `{key}` ORDER BY `{day}`"
-    backward = f"PARTITION BY `{key}` ORDER BY _day_number DESC"
-    heads, tails, winners, results = {}, {}, {}, {}
+    columns, schema = df.columns, StructType(list(df.schema))
     for name, extreme in extremes.items():
-        if extreme.rows is None:
-            block = f"year(`{day}`)"
-            reach = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {_YEAR_SPAN + 1} FOLLOWING"
-        else:
-            block = f"(_row div {extreme.rows})"
-            reach = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {extreme.rows - 1} FOLLOWING"
-
-        # With the block in front, a running minimum starts afresh in each block it enters. Highs
-        # are negated so that the earliest day wins their ties too, and NaN loses to every number.
-        sign = "-" if extreme.highest else ""
-        entry = f"coalesce({sign}`{extreme.column}`, double('NaN')) AS value"
+        schema.add(name, DoubleType())
         if extreme.dated:
-            entry += f", `{day}` AS day"
-        head, tail, best = f"_head_{name}", f"_tail_{name}", f"_best_{name}"
-        heads[head] = f"min(struct(-{block} AS block, {entry})) OVER ({forward} ROWS UNBOUNDED PRECEDING)"
-        tails[tail] = f"min(struct({block} AS block, {entry})) OVER ({backward} {reach})"
-
-        tail_wins = f"{tail}.block < -{head}.block AND {tail}.value <= {head}.value"
-        winners[best] = f"if({tail_wins}, {tail}, {head})"
-        results[name] = f"nanvl({sign}{best}.value, NULL)"
+            schema.add(f"{name}_date", DateType())
+    reach = max([_YEAR_ROWS, *[extreme.rows or 0 for extreme in extremes.values()]])
+
+    def add_extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*earlier, batch])
+            found = [column[len(rows) - len(batch) :] for column in _search_frames(rows, day, extremes)]
+            yield pa.record_batch([*batch.select(columns).columns, *found], names=schema.names)
+            earlier = rows[-reach:].to_batches()
+
+    numbered = df.selectExpr(
+        "*",
+        f"row_number() OVER (PARTITION BY `{key}` ORDER BY `{day}`) - 1 AS _rows_before",
+        f"add_months(`{day}`, -12) AS _year_before",
+    )
+    return numbered.sortWithinPartitions(key, day).mapInArrow(add_extremes, schema)
+
+
+def _search_frames(rows: pa.Table, day: str, extremes: Mapping[str, Extreme]) -> Iterator[pa.Array]:
+    """The columns of the extremes, for rows that come series by series in date order."""
+    positions = np.arange(len(rows))
+    series_starts = np.maximum(positions - rows["_rows_before"].to_numpy(), 0)
+    # With its series in the upper bits, a day sorts after every day of the series before.
+    days, years_before = (
+        (series_starts << 32) + rows[name].cast(pa.int32()).fill_null(-(2**31)).to_numpy()
+        for name in (day, "_year_before")
+    )
+    year_starts = np.searchsorted(days, years_before)
+    for extreme in extremes.values():
+        values = rows[extreme.column].to_numpy().astype(float)
+        starts = year_starts if extreme.rows is None else np.maximum(positions - extreme.rows + 1, series_starts)
+        best = _first_lowest(-values if extreme.highest else values, starts)
+        missing = np.isnan(values[best])
+        yield pa.array(values[best], mask=missing)
         if extreme.dated:
-            results[f"{name}_date"] = f"if(isnan({best}.value), NULL, {best}.day)"
-
-    numbers = {"_row": f"row_number() OVER ({forward})", "_day_number": _day_number(f"`{day}`")}
-    for step in (numbers, heads, tails, winners, results):
-        df = df.selectExpr("*", *[f"{expression} AS {name}" for name, expression in step.items()])
-    return df.drop(*numbers, *heads, *tails, *winners)
+            first = _first_equal(values, best, year_starts) if extreme.within_year else best
+            yield rows[day].combine_chunks().take(pa.array(first, mask=missing | (first > positions)))
 
 
-def _day_number(day: str) -> str:
-    """Number days so that the same day of the year before is always ``_YEAR_SPAN`` back.
+def _first_lowest(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each position, where the lowest value from its start through itself first occurs; NaN loses to all.
 
-    All numbers are even but that of 29 February, which lies one above 28 February. Reaching back by
-    one more therefore takes 29 February to 28 February and changes nothing for other days.
+    Any frame is covered by two overlapping spans whose length is a power of two.
     """
-    leap_day = f"month({day}) = 2 AND dayofmonth({day}) = 29"
-    return f"year({day}) * {_YEAR_SPAN} + month({day}) * 64 + dayofmonth({day}) * 2 - int({leap_day})"
+
+    def lower(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        later = values[right]
+        return np.where((values[left] <= later) | np.isnan(later), left, right)
+
+    found, of_span, span = np.arange(len(values)), np.arange(len(values)), 1
+    lengths = found - starts + 1
+    while 2 * span <= lengths.max(initial=0):
+        of_span, span = lower(of_span[:-span], of_span[span:]), 2 * span
+        ends = np.flatnonzero((span <= lengths) & (lengths < 2 * span))
+        found[ends] = lower(of_span[starts[ends]], of_span[ends - span + 1])
+    return found
+
+
+def _first_equal(values: np.ndarray, sought: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the value at each ``sought`` position first occurs from its start on; past the end if nowhere."""
+    count = len(values)
+    offsets = np.unique(values, return_inverse=True)[1] * count
+    by_value = np.append(np.sort(offsets + np.arange(count)), count * count)
+    return by_value[np.searchsorted(by_value, offsets[sought] + starts)] - offsets[sought]

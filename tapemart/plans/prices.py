@@ -55,30 +55,13 @@ def with_52_week_extremes(bars: DataFrame) -> DataFrame:
     365 bars of weekday trading span about 17 months, so an extreme can be older than twelve months.
     Its date is then null, and ``has_extreme_dates`` is false.
     """
-    beyond_frame = {
-        f"_back_{back}": F.expr(f"lag(struct({DAY}, dm_low, dm_high), {back}) OVER ({BY_DAY})")
-        for back in (LOOKBACK_BARS, FRAME_BARS)
-    }
     extremes = {
-        LOW: rolling_min("dm_low", FRAME_BARS, dated=True),
-        HIGH: rolling_max("dm_high", FRAME_BARS, dated=True),
-        f"_year_{LOW}": rolling_min("dm_low", dated=True),
-        f"_year_{HIGH}": rolling_max("dm_high", dated=True),
+        LOW: rolling_min("dm_low", FRAME_BARS, dated=True, within_year=True),
+        HIGH: rolling_max("dm_high", FRAME_BARS, dated=True, within_year=True),
     }
-
-    def first_seen(extreme: str, price: str) -> Column:
-        """The first date in the twelve months among those that can hold the extreme, oldest first."""
-        candidates = [(f"{bar}.{price}", f"{bar}.{DAY}") for bar in beyond_frame]
-        candidates += [(name, f"{name}_date") for name in (extreme, f"_year_{extreme}")]
-        cases = [
-            f"WHEN {value} = {extreme} AND {day} >= add_months({DAY}, -12) THEN {day}" for value, day in candidates
-        ]
-        return F.expr(f"CASE {' '.join(cases)} END AS {extreme}_date")
-
-    rows = with_extremes(bars.withColumns(beyond_frame), SYMBOL, DAY, extremes)
-    # An extreme lies in the twelve months exactly if they reach it; this spares filters the search above.
-    dated = F.expr(f"(_year_{LOW} <= {LOW} AND _year_{HIGH} >= {HIGH}) IS TRUE AS has_extreme_dates")
-    return rows.select(*bars.columns, LOW, HIGH, first_seen(LOW, "dm_low"), first_seen(HIGH, "dm_high"), dated)
+    dated = F.expr(f"{LOW}_date IS NOT NULL AND {HIGH}_date IS NOT NULL AS has_extreme_dates")
+    rows = with_extremes(bars, SYMBOL, DAY, extremes)
+    return rows.select(*bars.columns, LOW, HIGH, f"{LOW}_date", f"{HIGH}_date", dated)
 
 
 def extremes_of_bars(bars: DataFrame) -> DataFrame:

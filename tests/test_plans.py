@@ -35,7 +35,7 @@ def test_parsing_does_not_shuffle(spark, odd_archive, plan_of, name):
 def test_bars_shrink_before_their_first_shuffle_and_all_frames_share_the_second(spark, odd_archive, plan_of, name):
     plan = plan_of(all_queries()[name](spark, odd_archive))
     assert plan.index("partial_max") < plan.index(") Exchange")
-    assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (2, 4)
+    assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (2, 3)
     assert "Join" not in plan
     assert "PushedFilters: [IsNotNull(dm_s_symb), IsNotNull(dm_date)]" in plan
 
