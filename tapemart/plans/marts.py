@@ -87,7 +87,7 @@ class Marts:
     @cached_property
     def bars(self) -> DataFrame:
         """The final bar of each symbol and day."""
-        return prices.daily_bars(self.archive.daily_market)
+        return prices.daily_bars(self.archive.daily_market, by="symbol")
 
     @cached_property
     def market(self) -> DataFrame:

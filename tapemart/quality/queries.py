@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemart.plans import bronze, gold
+from tapemart.plans import bronze, gold, prices
 from tapemart.plans.marts import Marts
 from tapemart.quality import bars, deliveries, entities, filings, keys
 from tapemart.sources.archive import Archive, first_uploads
@@ -25,7 +25,8 @@ def price_bar_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of three or more weekdays on which a symbol has no bar."""
-    return bars.price_gaps(Marts(spark, folder).bars)
+    # As a plain aggregate, the final bars let Spark leave all four figures unread.
+    return bars.price_gaps(prices.daily_bars(Archive(spark, folder).daily_market))
 
 
 def bar_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from tapemart.operators import neighbours
 from tapemart.operators.joins import with_keys_in
-from tapemart.plans import gold, marts, reports
+from tapemart.plans import gold, marts, prices, reports
 from tapemart.registry import all_queries
 from tapemart.session import materialize
 
@@ -32,7 +32,15 @@ def test_parsing_does_not_shuffle(spark, odd_archive, plan_of, name):
 @pytest.mark.parametrize(
     "name", ["silver_daily_market", "market_52_week_calendar", "rolling_extremes", "daily_returns"]
 )
-def test_bars_shrink_before_their_first_shuffle_and_all_frames_share_the_second(spark, odd_archive, plan_of, name):
+def test_bars_shrink_before_their_first_shuffle_and_all_frames_share_the_second(
+    spark, odd_archive, plan_of, monkeypatch, name
+):
+    without_floods = plan_of(all_queries()[name](spark, odd_archive))
+    assert (nodes(without_floods, "Exchange"), nodes(without_floods, "Sort")) == (1, 1)
+    assert "Join" not in without_floods
+    assert "PushedFilters: [IsNotNull(dm_s_symb), IsNotNull(dm_date)]" in without_floods
+
+    monkeypatch.setattr(prices, "FLOOD_BARS", 500)
     plan = plan_of(all_queries()[name](spark, odd_archive))
     assert plan.index("partial_max") < plan.index(") Exchange")
     assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (2, 3)

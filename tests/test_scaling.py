@@ -3,9 +3,17 @@
 import random
 from datetime import date, timedelta
 
+import pytest
+
 from tapemart import schemas
+from tapemart.jobs import refresh
+from tapemart.jobs.ingest import FINWIRE, PRICES, land_rows
 from tapemart.plans import prices
+from tapemart.sources.archive import Archive
+from tapemart.sources.warehouse import Edition, Warehouse
 from tests.compare import assert_same_rows
+from tests.faults import Stopped
+from tests.feeds import company_line, filing_line, frame, security_line, upload, write_archive
 
 DAYS = [date(2020, 4, 1) + timedelta(offset) for offset in range(800)]
 
@@ -28,3 +36,42 @@ def test_52_week_extremes_take_one_sort_and_reach_across_batches(spark):
     extremes = prices.with_52_week_extremes(frame(session, bars, schemas.BARS))
     assert plan_of(extremes).count("Sort [") == 1
     assert_same_rows(extremes, expected)
+
+
+@pytest.fixture(scope="module")
+def listed_archive(tmp_path_factory):
+    """Forty symbols of one issuer with two filings, each with thirty bars in one month."""
+    symbols = [f"S{number}" for number in range(40)]
+    feed = [company_line("20200101-090000", "Acme", "1")]
+    feed += [filing_line(posted, "1") for posted in ("20200201-080000", "20200501-080000")]
+    feed += [security_line("20200301-093000", symbol, "1") for symbol in symbols]
+    bars = [(day, symbol, 2.0, 3.0, 1.0, 1.0) for symbol in symbols for day in DAYS[:30]]
+    return write_archive(tmp_path_factory.mktemp("listed"), finwire=upload("wire.txt", 1, feed), daily_market=bars)
+
+
+@pytest.fixture
+def flooded_bars(spark):
+    """Bars with repeats, ties and missing values, most of them under one symbol or none."""
+    rng, figures = random.Random(1), [None, float("nan"), 1.0, 2.0]
+    symbols = ["FLOOD"] * 300 + [None] * 200 + ["A", "B"] * 40
+    bars = [(rng.choice([None, *DAYS[25:35]]), symbol, *rng.choices(figures, k=4)) for symbol in symbols]
+    return frame(spark, bars, schemas.BARS)
+
+
+@pytest.mark.parametrize("by", ["symbol", "month"])
+def test_the_final_bars_do_not_depend_on_their_layout(flooded_bars, monkeypatch, by):
+    monkeypatch.setattr(prices, "FLOOD_BARS", 100)
+    assert_same_rows(prices.daily_bars(flooded_bars, "landed", by), prices.daily_bars(flooded_bars, "landed"))
+
+
+def test_a_silver_job_that_stops_at_the_companies_writes_no_prices(spark, listed_archive, tmp_path, stop_before):
+    archive, warehouse = Archive(spark, listed_archive), Warehouse(spark, str(tmp_path), "stopped_early")
+    land_rows(warehouse, FINWIRE, "archive", archive.finwire)
+    land_rows(warehouse, PRICES, "archive", archive.daily_market)
+    refresh.snapshot_lookups(warehouse, archive.status_type, archive.industry)
+    refresh.run_bronze(warehouse)
+    stop_before("companies")
+    with pytest.raises(Stopped):
+        refresh.run_silver(warehouse)
+    assert [folder.name for folder in tmp_path.glob("silver/*/*")] == ["companies"]
+    assert all(file.name.endswith(".zstd.parquet") for file in (tmp_path / "bronze").rglob("*.parquet"))
