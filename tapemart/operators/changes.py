@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemart.operators.skew import in_bounded_tasks
+
 
 def count_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For tables without a key: each combination of ``columns`` whose number of rows changed.
@@ -15,11 +17,18 @@ def count_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -
     return signed[0].union(signed[1]).groupBy(*columns).agg(F.sum("_sign").alias("row_change")).where("row_change != 0")
 
 
-def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: ``rows_before``, ``rows_removed``, ``rows_added`` and ``rows_after``. A changed row counts in both."""
+def total_changes(before: DataFrame, after: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """One row: ``rows_before``, ``rows_removed``, ``rows_added`` and ``rows_after``. A changed row counts in both.
+
+    For large stored tables, ``by`` may name small groups of similar rows. Those travel together, which
+    compresses well, and are compared in tasks of bounded size instead of being held in the scan tasks.
+    """
     both = before.withColumn("_is_old", F.lit(True)).union(after.withColumn("_is_old", F.lit(False)))
+    groups = [f"_group_{number}" for number in range(len(by))]
+    if groups:
+        both = in_bounded_tasks(both.select("*", *by).toDF(*both.columns, *groups), both.count(), *groups)
     counts = [F.expr("count_if(_is_old) AS _old"), F.expr("count_if(NOT _is_old) AS _new")]
-    copies = both.groupBy(*before.columns).agg(*counts).withColumn("_kept", F.least("_old", "_new"))
+    copies = both.groupBy(*groups, *before.columns).agg(*counts).withColumn("_kept", F.least("_old", "_new"))
     totals = {"before": "_old", "removed": "_old - _kept", "added": "_new - _kept", "after": "_new"}
     return copies.selectExpr(*[f"coalesce(sum({rows}), 0) AS rows_{name}" for name, rows in totals.items()])
 

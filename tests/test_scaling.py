@@ -1,6 +1,7 @@
 """Price bars and fact rows are shuffled seldom, and handled in tasks whose size does not grow with the input."""
 
 import random
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tapemart import schemas
 from tapemart.jobs import refresh
 from tapemart.jobs.ingest import FINWIRE, PRICES, land_rows
+from tapemart.operators.changes import total_changes
 from tapemart.plans import prices
 from tapemart.sources.archive import Archive
 from tapemart.sources.warehouse import Edition, Warehouse
@@ -75,3 +77,16 @@ def test_a_silver_job_that_stops_at_the_companies_writes_no_prices(spark, listed
         refresh.run_silver(warehouse)
     assert [folder.name for folder in tmp_path.glob("silver/*/*")] == ["companies"]
     assert all(file.name.endswith(".zstd.parquet") for file in (tmp_path / "bronze").rglob("*.parquet"))
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("tapemart.operators.skew.ROWS_PER_TASK", 100)
+
+
+def test_two_states_are_compared_group_by_group_in_bounded_tasks(spark, small_tasks):
+    before = frame(spark, [("A", 1.0)] * 400 + [(None, None), ("B", None)], "key string, x double")
+    after = frame(spark, [("A", 1.0)] * 397 + [(None, None)] * 2 + [("B", 2.0)], "key string, x double")
+    changes = total_changes(before, after, by=["key"])
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(changes)) == ["12"]
+    assert_same_rows(changes, [(402, 4, 2, 400)])
