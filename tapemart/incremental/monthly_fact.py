@@ -1,5 +1,6 @@
 """The market fact stored by month, for price deliveries that leave the dimensions as they are."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tapemart import schemas
 from tapemart.incremental.prices import FinalBars
 from tapemart.operators.changes import count_changes
+from tapemart.operators.skew import in_bounded_ranges, in_bounded_tasks
 from tapemart.plans import gold
 from tapemart.plans.prices import DAY, SYMBOL, extremes_of_bars
 from tapemart.session import materialize
@@ -29,10 +31,23 @@ class MonthlyFact:
     def _facts(self, market: DataFrame) -> DataFrame:
         return gold.fact_market_history(market, self._versions)
 
+    def _store(self, step: int, rows: DataFrame, about: int, clear: Collection[date] = ()) -> None:
+        """Write ``about`` so many rows. Repeats compress so well that their bytes would overfill a task."""
+        by_month = in_bounded_ranges(rows, about, F.trunc("sk_date_id", "month"), "sk_security_id")
+        self.table.replace(step, by_month, clear, arranged=True)
+
+    def _by_security(self, months: Collection[date]) -> DataFrame:
+        stored = self.table.read(months)
+        return in_bounded_tasks(stored, stored.count(), "sk_security_id")
+
     def start(self, daily_market: DataFrame) -> None:
         """Store the fact over what has landed so far."""
+        if self.table.has(INITIAL_STEP):
+            return
         self.bars.add(INITIAL_STEP, daily_market)
-        self.table.replace(INITIAL_STEP, self._facts(extremes_of_bars(self.bars.table.read(through=INITIAL_STEP))))
+        bars = self.bars.table.read(through=INITIAL_STEP)
+        [(repeats,)] = self._versions.selectExpr(f"coalesce(avg({gold.FACT_REPEATS}), 1)").collect()
+        self._store(INITIAL_STEP, self._facts(extremes_of_bars(bars)), round(bars.count() * repeats))
 
     def refresh(self, batch_no: int, delivered: DataFrame) -> None:
         """Replace the months in which the ``delivered`` bars change any row.
@@ -50,11 +65,11 @@ class MonthlyFact:
 
         first_month = min(self.bars.table.months_of(earliest), default=date.max)
         later_months = [month for month in self.table.partitions() if month >= first_month]
-        stale = self.table.read(later_months).join(reach, reached, "left_semi")
+        stale = self._by_security(later_months).join(reach, reached, "left_semi")
         months = self.table.months_of(count_changes(stale, fresh, self.table.columns))
-        unreached = self.table.read(months).join(reach, reached, "left_anti")
+        unreached = self._by_security(months).join(reach, reached, "left_anti")
         rows = unreached.unionByName(fresh.where(F.trunc("sk_date_id", "month").isin(months)))
-        self.table.replace(batch_no, rows, clear=months)
+        self._store(batch_no, rows, self.table.read(months).count() + fresh.count(), clear=months)
 
     def refresh_report(self, batch_no: int) -> DataFrame:
         """Per month: its stored rows before and after a refresh, and whether its files were replaced."""

@@ -15,6 +15,7 @@ from tapemart.plans.prices import (
     SYMBOL,
     daily_bars,
     extremes_of_bars,
+    usable_bars,
     with_52_week_extremes,
 )
 from tapemart.session import materialize, run_together
@@ -51,10 +52,12 @@ class FinalBars:
         """Fold a delivery into the months that it has bars for; ``delivered`` gets each symbol's first day."""
         if self.delivered.has(step):
             return
-        new = materialize(daily_bars(bars), "delivered_bars")
+        new = usable_bars(bars).select(*self.table.columns)
+        if step != INITIAL_STEP:
+            # The starting bars are a stored table, whereas a delivery may still have to be parsed.
+            new = materialize(new, "delivered_bars")
         months = self.table.months_of(new)
-        stored = months & self.table.partitions().keys()
-        self.table.replace(step, daily_bars(self.table.read(stored).union(new)) if stored else new)
+        self.table.replace(step, daily_bars(self.table.read(months).union(new), by="month"), arranged=True)
         counts = self.table.read(months).groupBy(SYMBOL, F.trunc(DAY, "month").alias("month")).count()
         self._counts.upsert(step, counts)
         self.delivered.append(step, earliest_days(new))

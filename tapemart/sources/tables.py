@@ -193,10 +193,11 @@ class MonthlyTable(_Table):
         folders = [folder for month, folder in self.partitions(through).items() if months is None or month in months]
         return read_parquet(self.spark, folders, self.schema)
 
-    def replace(self, step: int, rows: DataFrame, clear: Collection[date] = ()) -> None:
+    def replace(self, step: int, rows: DataFrame, clear: Collection[date] = (), arranged: bool = False) -> None:
         """Put ``rows`` in place of the months they fall into, once.
 
-        Months listed in ``clear`` are replaced even if ``rows`` leaves them empty.
+        Months listed in ``clear`` are replaced even if ``rows`` leaves them empty. Rows that are
+        ``arranged`` lie in ranges of months already, and are written without another shuffle.
         """
         if self.has(step):
             return
@@ -204,9 +205,9 @@ class MonthlyTable(_Table):
         folder = self.commits.new_folder(step)
         for month in clear:
             make_folder(self.spark, f"{folder}/month_start={month.isoformat()}")
+        by_month = rows.select(*self.columns, self._month)
         # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        by_month = rows.select(*self.columns, self._month).hint("rebalance", "month_start")
-        write_parquet(by_month, folder, ["month_start"])
+        write_parquet(by_month if arranged else by_month.hint("rebalance", "month_start"), folder, ["month_start"])
 
     def retired_folders(self) -> list[str]:
         """The folders that reading through the last two steps does not need, for the operator to remove."""

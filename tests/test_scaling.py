@@ -5,12 +5,16 @@ import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapemart import schemas
+from tapemart.incremental.monthly_fact import MonthlyFact
 from tapemart.jobs import refresh
 from tapemart.jobs.ingest import FINWIRE, PRICES, land_rows
 from tapemart.operators.changes import total_changes
 from tapemart.plans import prices
+from tapemart.plans.marts import Marts
+from tapemart.session import materialize
 from tapemart.sources.archive import Archive
 from tapemart.sources.warehouse import Edition, Warehouse
 from tests.compare import assert_same_rows
@@ -90,3 +94,11 @@ def test_two_states_are_compared_group_by_group_in_bounded_tasks(spark, small_ta
     changes = total_changes(before, after, by=["key"])
     assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(changes)) == ["12"]
     assert_same_rows(changes, [(402, 4, 2, 400)])
+
+
+def test_a_month_of_repeated_facts_is_written_by_bounded_tasks(spark, listed_archive, tmp_path, small_tasks):
+    marts = Marts(spark, listed_archive)
+    fact = MonthlyFact(spark, str(tmp_path), materialize(marts.security_versions))
+    fact.start(marts.archive.daily_market)
+    sizes = [row["count"] for row in fact.table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 2400 and max(sizes) <= 300
