@@ -14,6 +14,7 @@ from tapemart.jobs.ingest import FINWIRE, PRICES, land_rows
 from tapemart.operators.changes import total_changes
 from tapemart.plans import prices
 from tapemart.plans.marts import Marts
+from tapemart.registry import all_queries
 from tapemart.session import materialize
 from tapemart.sources.archive import Archive
 from tapemart.sources.warehouse import Edition, Warehouse
@@ -102,3 +103,18 @@ def test_a_month_of_repeated_facts_is_written_by_bounded_tasks(spark, listed_arc
     fact.start(marts.archive.daily_market)
     sizes = [row["count"] for row in fact.table.read().groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 2400 and max(sizes) <= 300
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stale_prices",
+    ],
+)
+def test_a_query_shuffles_its_bars_into_as_many_tasks_as_they_need(spark, listed_archive, small_tasks, name):
+    assert_bars_are_in_bounded_tasks(plan_of(all_queries()[name](spark, listed_archive)))
+
+
+def assert_bars_are_in_bounded_tasks(plan):
+    assert re.search(r"hashpartitioning\(dm_s_symb#\d+, 12\)", plan)
+    assert not re.search(r"hashpartitioning\([^)]*dm_date", plan)
