@@ -118,3 +118,23 @@ def test_a_query_shuffles_its_bars_into_as_many_tasks_as_they_need(spark, listed
 def assert_bars_are_in_bounded_tasks(plan):
     assert re.search(r"hashpartitioning\(dm_s_symb#\d+, 12\)", plan)
     assert not re.search(r"hashpartitioning\([^)]*dm_date", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "files_to_reports",
+    ],
+)
+def test_a_job_shuffles_its_bars_into_as_many_tasks_as_they_need(spark, listed_archive, small_tasks, monkeypatch, name):
+    replace_table = Edition.replace_table
+
+    def stop_at_extremes(edition, table, rows, **options):
+        if any(column.startswith(prices.HIGH) for column in rows.columns):
+            raise Stopped(plan_of(rows))
+        return replace_table(edition, table, rows, **options)
+
+    monkeypatch.setattr(Edition, "replace_table", stop_at_extremes)
+    with pytest.raises(Stopped) as stop:
+        all_queries()[name](spark, listed_archive)
+    assert_bars_are_in_bounded_tasks(str(stop.value))
