@@ -3,6 +3,8 @@
 Joining returns day by day would make a row for every pair and day. Instead each pool of series is dealt
 into blocks of bounded size, and a task correlates one pair of blocks and returns only the best partners
 of each series. A pool that holds a third of all series simply has more tiles.
+
+A series is shuffled once per block of its pool, so blocks are large and a task works through them in strips.
 """
 
 import sys
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemart.operators.aggregates import keep_first
-from tapemart.operators.skew import splittable, spread_out
+from tapemart.operators.skew import spread_out
 from tapemart.session import materialize
 
 # The task code travels with the job, so executors need not have this package.
@@ -27,10 +29,13 @@ _PLACE_DECIMALS = 6
 # A variance this small against its sum of squares has lost its digits, and is computed again in two passes.
 _CANCELLED = 1e-4
 
+# A task multiplies this many series at a time with the other block, which bounds its matrices.
+_STRIP_SERIES = 256
+
 _PAIRS = "name string, peer string, shared_days bigint, correlation double"
 
 
-def best_correlated(series: DataFrame, count: int, min_shared_days: int, block_series: int = 512) -> DataFrame:
+def best_correlated(series: DataFrame, count: int, min_shared_days: int, block_series: int = 4096) -> DataFrame:
     """Each series' ``count`` highest Pearson correlations within its ``pool`` and outside its ``family``.
 
     A series has a unique ``name`` and ``points``, an array of ``day`` numbers with a ``value``. A pair is
@@ -41,24 +46,30 @@ def best_correlated(series: DataFrame, count: int, min_shared_days: int, block_s
 
     def correlate(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("name")
-        values, block = _by_day(tile["points"].combine_chunks()), tile["block"].to_numpy()
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
+        values, block = _by_day(tile["days"], tile["values"]), tile["block"].to_numpy()
+        low, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
         family = tile["family"].combine_chunks().dictionary_encode().indices.to_numpy()
-        shared, correlations = _correlations(values[left], values[right], min_shared_days)
-        correlations[family[left, None] == family[right]] = np.nan
-
-        rows, columns = _best_of_rows(correlations, count)
-        names, peers = left[rows], right[columns]
-        if tile["low_block"][0] != tile["high_block"][0]:
-            more_columns, more_rows = _best_of_rows(correlations.T, count)
-            names, peers = np.append(names, right[more_columns]), np.append(peers, left[more_rows])
-            rows, columns = np.append(rows, more_rows), np.append(columns, more_columns)
-        found = [tile["name"].take(names), tile["name"].take(peers), shared[rows, columns], correlations[rows, columns]]
-        return pa.table(found, ["name", "peer", "shared_days", "correlation"])
-
-    series = materialize(series.where(F.size("points") >= min_shared_days), "series")
-    sizes = series.groupBy("pool").agg(F.ceil(F.count("*") / block_series).alias("blocks"))
-    dealt = series.join(splittable(sizes), "pool").selectExpr(
+        others, found = _terms(values[right]), []
+        for left in np.split(low, range(_STRIP_SERIES, len(low), _STRIP_SERIES)):
+            shared, correlations = _correlations(_terms(values[left]), others, min_shared_days)
+            correlations[family[left, None] == family[right]] = np.nan
+            rows, columns = _best_of_rows(correlations, count)
+            found.append((left[rows], right[columns], shared[rows, columns], correlations[rows, columns]))
+            if tile["low_block"][0] != tile["high_block"][0]:
+                columns, rows = _best_of_rows(correlations.T, count)
+                found.append((right[columns], left[rows], shared[rows, columns], correlations[rows, columns]))
+
+        names, peers, shared, correlations = map(np.concatenate, zip(*found))
+        columns = [tile["name"].take(names), tile["name"].take(peers), shared, correlations]
+        pairs = pa.table(columns, ["name", "peer", "shared_days", "correlation"])
+        return pairs.take(_best_of_names(names, peers, correlations, count))
+
+    long_enough = series.where(F.size("points") >= min_shared_days)
+    # Two plain arrays take less than half the bytes of one array of structs.
+    packed = long_enough.selectExpr("pool", "family", "name", "points.day AS days", "points.value AS values")
+    series = materialize(packed, "series")
+    sizes = materialize(series.groupBy("pool").agg(F.ceil(F.count("*") / block_series).alias("blocks")), "pool_sizes")
+    dealt = series.join(sizes, "pool").selectExpr(
         "*", "pmod(xxhash64(name), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
     )
     tiles = dealt.selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
@@ -67,28 +78,36 @@ def best_correlated(series: DataFrame, count: int, min_shared_days: int, block_s
     return keep_first(pairs, ["name"], [F.round("correlation", _PLACE_DECIMALS).desc(), "peer"], count)
 
 
-def _by_day(points: pa.ListArray) -> np.ndarray:
+def _by_day(days: pa.ChunkedArray, values: pa.ChunkedArray) -> np.ndarray:
     """A row per series and a column per day that occurs, NaN where a series has no value."""
-    days, values = points.flatten().flatten()
-    distinct, columns = np.unique(days.to_numpy(), return_inverse=True)
-    matrix = np.full((len(points), len(distinct)), np.nan)
-    matrix[pc.list_parent_indices(points).to_numpy(), columns] = values.to_numpy()
+    days, values = days.combine_chunks(), values.combine_chunks()
+    distinct = days.flatten().unique().sort()
+    columns = pc.index_in(days.flatten(), distinct).to_numpy()
+    matrix = np.full((len(days), len(distinct)), np.nan)
+    matrix[pc.list_parent_indices(days).to_numpy(), columns] = values.flatten().to_numpy()
     return matrix
 
 
+def _terms(values: np.ndarray) -> np.ndarray:
+    """Three matrices that hold 1, the value and its square where there is a value, and 0 elsewhere."""
+    known = np.isfinite(values)
+    filled = np.where(known, values, 0)
+    with np.errstate(over="ignore"):
+        return np.stack([known, filled, filled**2])
+
+
 def _correlations(left: np.ndarray, right: np.ndarray, min_shared_days: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every pair of rows, the days that they share and their correlation on those, NaN if it has none."""
-    has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))
-    x, y = np.where(has_x, left, 0), np.where(has_y, right, 0)
+    """For every pair of rows, given as :func:`_terms`: their shared days and correlation on those, NaN if none."""
+    (has_x, x, x_squared), (has_y, y, y_squared) = left, right
     with np.errstate(all="ignore"):
         shared, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
-        squares_x, squares_y = x**2 @ has_y.T, has_x @ (y**2).T
+        squares_x, squares_y = x_squared @ has_y.T, has_x @ y_squared.T
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
         correlations = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x) / np.sqrt(spread_y)
         possible = (shared >= min_shared_days) & (squares_x > 0) & (squares_y > 0)
         doubtful = possible & ((spread_x < _CANCELLED * squares_x) | (spread_y < _CANCELLED * squares_y))
         for row, column in zip(*np.nonzero(doubtful)):
-            pair = np.stack([left[row], right[column]])[:, has_x[row] * has_y[column] > 0]
+            pair = np.stack([x[row], y[column]])[:, has_x[row] * has_y[column] > 0]
             correlations[row, column] = np.corrcoef(pair - pair[:, :1])[0, 1]
     return shared.astype(np.int64), np.where(possible, np.clip(correlations, -1, 1), np.nan)
 
@@ -98,3 +117,9 @@ def _best_of_rows(correlations: np.ndarray, count: int) -> tuple[np.ndarray, np.
     best = np.argsort(-correlations.round(_PLACE_DECIMALS), axis=1, kind="stable")[:, :count]
     rows, places = np.nonzero(~np.isnan(np.take_along_axis(correlations, best, axis=1)))
     return rows, best[rows, places]
+
+
+def _best_of_names(names: np.ndarray, peers: np.ndarray, correlations: np.ndarray, count: int) -> np.ndarray:
+    """The positions of each name's highest correlations in a list of pairs, ties to the earlier peer."""
+    order = np.lexsort((peers, -correlations.round(_PLACE_DECIMALS), names))
+    return order[np.arange(len(order)) - np.searchsorted(names[order], names[order]) < count]

@@ -11,6 +11,7 @@ from tapemart import schemas
 from tapemart.incremental.monthly_fact import MonthlyFact
 from tapemart.jobs import refresh
 from tapemart.jobs.ingest import FINWIRE, PRICES, land_rows
+from tapemart.operators import correlation
 from tapemart.operators.changes import total_changes
 from tapemart.plans import prices
 from tapemart.plans.marts import Marts
@@ -138,3 +139,19 @@ def test_a_job_shuffles_its_bars_into_as_many_tasks_as_they_need(spark, listed_a
     with pytest.raises(Stopped) as stop:
         all_queries()[name](spark, listed_archive)
     assert_bars_are_in_bounded_tasks(str(stop.value))
+
+
+def test_a_pool_of_hundreds_of_series_is_shuffled_once_and_strips_lose_no_partner(spark, monkeypatch):
+    points = "transform(sequence(0, 11), day -> struct(day, double(hash(id % 550, day)) AS value)) AS points"
+    series = spark.range(600).selectExpr("'all' AS pool", "string(id % 9) AS family", "string(id) AS name", points)
+    shuffled, spread_out = [], correlation.spread_out
+
+    def watched(tiles, *columns):
+        shuffled.append(tiles.count())
+        return spread_out(tiles, *columns)
+
+    monkeypatch.setattr(correlation, "spread_out", watched)
+    in_one_tile = correlation.best_correlated(series, 3, min_shared_days=10).collect()
+    assert shuffled == [600] and len(in_one_tile) == 1800
+    for block_series in (100, 400):
+        assert_same_rows(correlation.best_correlated(series, 3, 10, block_series), in_one_tile)
