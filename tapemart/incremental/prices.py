@@ -31,9 +31,11 @@ def earliest_days(bars: DataFrame) -> DataFrame:
 
 
 def from_days(bars: DataFrame, earliest: DataFrame) -> DataFrame:
-    """The bars of the listed symbols from the listed date on."""
+    """The bars of the listed symbols from the listed date on. Those before every such date are not shuffled."""
+    [(first_day,)] = earliest.select(F.unix_date(F.min(DAY))).collect()
+    recent = bars.where(F.col(DAY) >= F.date_from_unix_date(F.lit(first_day)))
     bounds = earliest.selectExpr(f"{SYMBOL} AS _symbol", f"{DAY} AS _since")
-    return bars.join(bounds, F.expr(f"{SYMBOL} = _symbol AND {DAY} >= _since"), "left_semi")
+    return recent.join(bounds, F.expr(f"{SYMBOL} = _symbol AND {DAY} >= _since"), "left_semi")
 
 
 class FinalBars:

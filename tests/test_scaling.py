@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapemart import schemas
 from tapemart.incremental.monthly_fact import MonthlyFact
+from tapemart.incremental.prices import from_days
 from tapemart.jobs import refresh
 from tapemart.jobs.ingest import FINWIRE, PRICES, land_rows
 from tapemart.operators import correlation
@@ -156,3 +157,11 @@ def test_a_pool_of_hundreds_of_series_is_shuffled_once_and_strips_lose_no_partne
     assert shuffled == [600] and len(in_one_tile) == 1800
     for block_series in (100, 400):
         assert_same_rows(correlation.best_correlated(series, 3, 10, block_series), in_one_tile)
+
+
+def test_rows_before_every_delivered_day_are_dropped_in_the_scan(spark, listed_archive):
+    bars, schema = Archive(spark, listed_archive).daily_market, "dm_s_symb string, dm_date date"
+    reached = from_days(bars, frame(spark, [("S1", DAYS[28]), ("S2", DAYS[29])], schema))
+    assert re.search(r"Filter .*dm_date#\d+ >= 2020-04-29", plan_of(reached))
+    assert_same_rows(reached.select("dm_s_symb", "dm_date"), [("S1", DAYS[28]), ("S1", DAYS[29]), ("S2", DAYS[29])])
+    assert from_days(bars, frame(spark, [], schema)).isEmpty()
