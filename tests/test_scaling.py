@@ -127,6 +127,7 @@ def assert_bars_are_in_bounded_tasks(plan):
     "name",
     [
         "files_to_reports",
+        "run_gold",
     ],
 )
 def test_a_job_shuffles_its_bars_into_as_many_tasks_as_they_need(spark, listed_archive, small_tasks, monkeypatch, name):
