@@ -115,6 +115,7 @@ def test_a_month_of_repeated_facts_is_written_by_bounded_tasks(spark, listed_arc
         "price_earnings_daily",
         "rep_sp_rating",
         "rep_exchange",
+        "surrogate_key_collisions",
     ],
 )
 def test_a_query_shuffles_its_bars_into_as_many_tasks_as_they_need(spark, listed_archive, small_tasks, name):
