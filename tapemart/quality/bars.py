@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemart.functions.times import weekdays_between
+from tapemart.operators.skew import crowded_keys, in_bounded_tasks
 from tapemart.plans import gold, prices
 from tapemart.plans.prices import BAR_PRECEDENCE, BY_DAY, DAY, SYMBOL, with_security_version
 
@@ -22,7 +23,18 @@ _DEFECTS = {
 
 
 def price_bar_quality(daily_market: DataFrame) -> DataFrame:
-    """Per symbol: its bars and days, the days whose bars disagree, and its bars with each defect."""
+    """Per symbol: its bars and days, the days whose bars disagree, and its bars with each defect.
+
+    Grouping by day inside a scan task would hold nearly every bar of that task in memory and save nothing.
+    So only the symbols that flood the feed are grouped there, and the others in tasks of bounded size.
+    """
+    flooding = crowded_keys(daily_market, [SYMBOL], prices.FLOOD_BARS)
+    ordinary = daily_market if flooding is None else daily_market.where(~flooding)
+    profiles = _profiles(in_bounded_tasks(ordinary, daily_market.count(), SYMBOL))
+    return profiles if flooding is None else profiles.union(_profiles(daily_market.where(flooding)))
+
+
+def _profiles(daily_market: DataFrame) -> DataFrame:
     disagree = " OR ".join(f"min({x}) < max({x}) OR count({x}) NOT IN (0, count(*))" for x in BAR_PRECEDENCE)
     days = (
         prices.with_finite_figures(daily_market)

@@ -16,6 +16,7 @@ from tapemart.operators import correlation
 from tapemart.operators.changes import total_changes
 from tapemart.plans import prices
 from tapemart.plans.marts import Marts
+from tapemart.quality.bars import price_bar_quality
 from tapemart.registry import all_queries
 from tapemart.session import materialize
 from tapemart.sources.archive import Archive
@@ -116,6 +117,7 @@ def test_a_month_of_repeated_facts_is_written_by_bounded_tasks(spark, listed_arc
         "rep_sp_rating",
         "rep_exchange",
         "surrogate_key_collisions",
+        "price_bar_quality",
     ],
 )
 def test_a_query_shuffles_its_bars_into_as_many_tasks_as_they_need(spark, listed_archive, small_tasks, name):
@@ -171,3 +173,9 @@ def test_rows_before_every_delivered_day_are_dropped_in_the_scan(spark, listed_a
     assert re.search(r"Filter .*dm_date#\d+ >= 2020-04-29", plan_of(reached))
     assert_same_rows(reached.select("dm_s_symb", "dm_date"), [("S1", DAYS[28]), ("S1", DAYS[29]), ("S2", DAYS[29])])
     assert from_days(bars, frame(spark, [], schema)).isEmpty()
+
+
+def test_flooding_symbols_are_profiled_like_the_others(flooded_bars, monkeypatch):
+    as_ordinary = price_bar_quality(flooded_bars).collect()
+    monkeypatch.setattr(prices, "FLOOD_BARS", 100)
+    assert_same_rows(price_bar_quality(flooded_bars), as_ordinary)
