@@ -83,7 +83,7 @@ def bar_reconciliation(
     daily_market: DataFrame, securities: DataFrame, dim_security: DataFrame, filing_counts: DataFrame
 ) -> DataFrame:
     """Per year, the step at which landed bars are lost on the way to the fact, or the rows they give there."""
-    final = prices.with_52_week_extremes(prices.daily_bars(daily_market, count_as="landed"))
+    final = prices.with_52_week_extremes(prices.daily_bars(daily_market, count_as="landed", by="symbol"))
     announced = securities.selectExpr(f"symbol AS {SYMBOL}", "true AS announced").distinct()
     final = final.join(announced, SYMBOL, "left")
     final = with_security_version(final, securities.withColumn("listed", F.lit(True)), "listed", how="left")

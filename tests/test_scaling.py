@@ -120,6 +120,7 @@ def test_a_month_of_repeated_facts_is_written_by_bounded_tasks(spark, listed_arc
         "price_bar_quality",
         "approx_yield_quantiles",
         "report_cube",
+        "bar_reconciliation",
     ],
 )
 def test_a_query_shuffles_its_bars_into_as_many_tasks_as_they_need(spark, listed_archive, small_tasks, name):
