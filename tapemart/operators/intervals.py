@@ -109,8 +109,12 @@ def join_on_day(df: DataFrame, history: DataFrame, keys: Sequence[str], day: str
     Only versions that hold a midnight take part, so a key brings at most one per calendar day
     whatever the size of the feed. That allows a join on the key alone, which reuses the
     partitioning of a preceding window over daily rows.
+
+    Daily rows far outnumber versions, so they are never sorted: a task holds its share of the versions
+    in a hash table, and the rows stream past it.
     """
-    return _join_on_key(df, history.withColumns({START: first_midnight(START), END: F.to_date(END)}), keys, day, how)
+    by_day = history.withColumns({START: first_midnight(START), END: F.to_date(END)})
+    return _join_on_key(df, by_day.hint("shuffle_hash"), keys, day, how)
 
 
 def join_overlapping(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
