@@ -18,6 +18,7 @@ def assert_bars_stream_past_their_versions(plan):
     "name",
     [
         "price_earnings_daily",
+        "rep_exchange",
     ],
 )
 def test_a_query_does_not_sort_its_bars_for_a_join(cluster_like, odd_archive, name):
