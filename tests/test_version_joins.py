@@ -18,6 +18,7 @@ def assert_bars_stream_past_their_versions(plan):
     "name",
     [
         "price_earnings_daily",
+        "rep_sp_rating",
         "rep_exchange",
     ],
 )
