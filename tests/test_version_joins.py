@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tapemart.registry import all_queries
+from tapemart.sources.warehouse import Edition
+from tests.faults import Stopped
 from tests.test_scaling import plan_of
 
 
@@ -24,3 +26,13 @@ def assert_bars_stream_past_their_versions(plan):
 )
 def test_a_query_does_not_sort_its_bars_for_a_join(cluster_like, odd_archive, name):
     assert_bars_stream_past_their_versions(plan_of(all_queries()[name](cluster_like, odd_archive)))
+
+
+def test_the_stored_exchange_report_does_not_sort_its_bars_for_a_join(cluster_like, odd_archive, monkeypatch):
+    def stop_at_report(edition, table, rows):
+        raise Stopped(plan_of(rows))
+
+    monkeypatch.setattr(Edition, "replace_table", stop_at_report)
+    with pytest.raises(Stopped) as stop:
+        all_queries()["exchange_performance"](cluster_like, odd_archive)
+    assert_bars_stream_past_their_versions(str(stop.value))
