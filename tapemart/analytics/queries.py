@@ -161,7 +161,7 @@ def top_yields(spark: SparkSession, folder: str) -> DataFrame:
 def approx_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated spread of dividend yields per rating and year."""
     marts = Marts(spark, folder)
-    return yields.approx_yield_quantiles(marts.market, marts.dim_security, marts.dim_company)
+    return yields.approx_yield_quantiles(marts.market_by_symbol, marts.dim_security, marts.dim_company)
 
 
 def approx_traded_symbols(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,11 @@ def top_yields(market: DataFrame, dim_security: DataFrame, places: int = TOP_PLA
 
 
 def approx_yield_quantiles(market: DataFrame, dim_security: DataFrame, dim_company: DataFrame) -> DataFrame:
-    """Estimated quantiles of the yield per rating and year, from mergeable sketches of bounded size."""
+    """Estimated quantiles of the yield per rating and year, from mergeable sketches of bounded size.
+
+    A task that meets many groups sorts its rows to fill their sketches, so ``market`` should come in
+    bounded tasks by symbol.
+    """
     ratings = dim_company.where(ever_valid()).select("sk_company_id", "sp_rating")
     estimates = F.percentile_approx("yield", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (

@@ -5,6 +5,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemart.operators.skew import in_bounded_tasks
 from tapemart.plans import bronze, gold, prices, silver
 from tapemart.plans.entities import resolve_entity
 from tapemart.session import materialize, run_together
@@ -94,6 +95,11 @@ class Marts:
         """Bars with the extremes of their last 365 bars."""
         return prices.market_52_week(self.archive.daily_market)
 
+    @cached_property
+    def market_by_symbol(self) -> DataFrame:
+        """The rows of ``market`` in tasks of bounded size, whose shuffle also serves a join by symbol."""
+        return in_bounded_tasks(self.market, self.archive.daily_market.count(), prices.SYMBOL)
+
     @cached_property
     def calendar_market(self) -> DataFrame:
         """Bars with the extremes of their last twelve months."""

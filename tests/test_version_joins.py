@@ -37,3 +37,10 @@ def test_the_stored_exchange_report_does_not_sort_its_bars_for_a_join(cluster_li
     with pytest.raises(Stopped) as stop:
         all_queries()["exchange_performance"](cluster_like, odd_archive)
     assert_bars_stream_past_their_versions(str(stop.value))
+
+
+def test_yield_sketches_are_filled_in_as_many_tasks_as_the_bars_need(cluster_like, odd_archive, monkeypatch):
+    monkeypatch.setattr("tapemart.operators.skew.ROWS_PER_TASK", 100)
+    plan = plan_of(all_queries()["approx_yield_quantiles"](cluster_like, odd_archive))
+    for_sketches, for_extremes = map(int, re.findall(r"hashpartitioning\(dm_s_symb#\d+, (\d+)\)", plan))
+    assert for_sketches == for_extremes > int(cluster_like.conf.get("spark.sql.shuffle.partitions"))
