@@ -23,6 +23,7 @@ def assert_bars_stream_past_their_versions(plan):
         "rep_sp_rating",
         "rep_exchange",
         "surrogate_key_collisions",
+        "report_cube",
     ],
 )
 def test_a_query_does_not_sort_its_bars_for_a_join(cluster_like, odd_archive, name):
