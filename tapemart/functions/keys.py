@@ -15,6 +15,6 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws("-", *[F.coalesce(part.cast("string"), F.lit(NULL_PART)) for part in parts]))
 
 
-def version_key(natural_key: str) -> Column:
+def version_key(natural_key: str, start: str = START) -> Column:
     """The key of one version of an entity; any run on any cluster computes the same one."""
-    return surrogate_key(F.col(natural_key), timestamp_text(START))
+    return surrogate_key(F.col(natural_key), timestamp_text(start))

@@ -4,7 +4,9 @@ from collections.abc import Collection
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapemart.functions.validity import START
 from tapemart.operators.skew import in_bounded_tasks
 from tapemart.plans import bronze, gold, prices, silver
 from tapemart.plans.entities import resolve_entity
@@ -19,11 +21,21 @@ class Marts:
     records that are versioned against it are computed once into the shared folder. A query that also
     leans on ``securities`` or ``dim_security`` several times names them in ``reuse``. Price tables, by
     far the largest, are never written.
+
+    A query that reaches companies only by their dimension key names the ``company_attributes`` that it reads,
+    so that the others are neither shuffled nor stored; see :func:`silver.companies`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, reuse: Collection[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        reuse: Collection[str] = (),
+        company_attributes: Collection[str] = silver.COMPANY_ATTRIBUTES,
+    ) -> None:
         self.archive = Archive(spark, folder)
         self._reuse = reuse
+        self._company_attributes = company_attributes
 
     def _reusable(self, name: str, table: DataFrame) -> DataFrame:
         return materialize(table, name) if name in self._reuse else table
@@ -51,13 +63,17 @@ class Marts:
     @cached_property
     def company_history(self) -> DataFrame:
         """Company versions, for a query that reads them only once."""
-        return silver.companies(self.company, self.archive.status_type, self.archive.industry)
+        return silver.companies(self.company, self.archive.status_type, self.archive.industry, self._company_attributes)
 
     @cached_property
     def companies(self) -> DataFrame:
         """Company versions, stored."""
         return materialize(self.company_history, "companies")
 
+    @cached_property
+    def _dated_companies(self) -> DataFrame:
+        return self.companies.withColumn(gold.COMPANY_START, F.col(START))
+
     def _stored_with_companies(self, records: DataFrame) -> DataFrame:
         return run_together(self.archive.spark, lambda: materialize(records, "records"), lambda: self.companies)[0]
 
@@ -113,16 +129,16 @@ class Marts:
     @cached_property
     def dim_security(self) -> DataFrame:
         """The security dimension."""
-        keyed = silver.securities(self._stored_security, self.dim_company, "sk_company_id")
-        return self._reusable("dim_security", gold.dim_security(keyed, self.dim_company))
+        resolved = silver.securities(self._stored_security, self._dated_companies, gold.COMPANY_START)
+        return self._reusable("dim_security", gold.dim_security(gold.with_company_key(resolved), self.dim_company))
 
     @cached_property
     def filing_counts(self) -> DataFrame:
         """The number of filings of each company version."""
         citations = partial(materialize, self.financial.select("pts", "cik", "company_name"), "citations")
         stored, _ = run_together(self.archive.spark, citations, lambda: self._stored_security)
-        resolved = resolve_entity(stored, self.dim_company, "sk_company_id", how="inner")
-        return gold.filing_counts(resolved, self.dim_company)
+        resolved = resolve_entity(stored, self._dated_companies, gold.COMPANY_START, how="inner")
+        return gold.filing_counts(gold.with_company_key(resolved), self.dim_company)
 
     @cached_property
     def security_versions(self) -> DataFrame:
@@ -133,4 +149,4 @@ class Marts:
     @cached_property
     def daily_fact(self) -> DataFrame:
         """The market fact with each row once."""
-        return gold.fact_market_daily(self.market, self.security_versions)
+        return gold.daily_fact_of_bars(self.bars, self.security_versions)

@@ -3,17 +3,22 @@
 Histories come with ``end_timestamp`` as text, so that any client can fetch the year 9999.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemart.operators.history import with_end_as_text
 from tapemart.plans import bronze, gold, reports
 from tapemart.plans.marts import Marts
+from tapemart.plans.silver import COMPANY_ATTRIBUTES
 from tapemart.session import materialize
 
 
-def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, str]:
+def _star(
+    spark: SparkSession, folder: str, company_attributes: Collection[str] = COMPANY_ATTRIBUTES
+) -> tuple[DataFrame, DataFrame, DataFrame, str]:
     """The arguments of a report: the daily fact, both dimensions and the weight of a fact row."""
-    marts = Marts(spark, folder, reuse=["dim_security"])
+    marts = Marts(spark, folder, reuse=["dim_security"], company_attributes=company_attributes)
     return marts.daily_fact, marts.dim_company, marts.dim_security, gold.FACT_REPEATS
 
 
@@ -106,7 +111,7 @@ def rep_exchange_per_bar(spark: SparkSession, folder: str) -> DataFrame:
 
 def rep_sp_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked means of the fact per credit rating."""
-    return reports.rep_sp_rating(*_star(spark, folder))
+    return reports.rep_sp_rating(*_star(spark, folder, ["sp_rating"]))
 
 
 def report_cube(spark: SparkSession, folder: str) -> DataFrame:

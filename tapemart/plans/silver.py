@@ -1,5 +1,7 @@
 """Silver: typed records become histories of companies, securities and filings."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +51,19 @@ def decode_companies(company: DataFrame, status_type: DataFrame, industry: DataF
     return decoded.withColumnsRenamed(names).selectExpr("company_id", *COMPANY_ATTRIBUTES, START)
 
 
-def companies(company: DataFrame, status_type: DataFrame, industry: DataFrame) -> DataFrame:
-    """The history of each company.
+def companies(
+    company: DataFrame, status_type: DataFrame, industry: DataFrame, attributes: Collection[str] = COMPANY_ATTRIBUTES
+) -> DataFrame:
+    """The history of each company, with its status, its name and the given ``attributes``.
 
     Codes are looked up before versioning, so the version before a dropped record stays in force.
+
+    Attributes that are left out are not shuffled. Every record is still a version, and the status and name in
+    force stay the same, since records of one instant are ordered by those first. Which of several such records
+    with equal status and name is the valid one depends on the others, so whoever asks that must keep them all.
     """
-    records = decode_companies(company, status_type, industry)
+    unused = [name for name in COMPANY_ATTRIBUTES if name not in ("status", "name", *attributes)]
+    records = decode_companies(company, status_type, industry).drop(*unused)
     return build_history(records, ["company_id"], census=company.selectExpr("cik AS company_id"))
 
 

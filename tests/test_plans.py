@@ -59,7 +59,7 @@ def test_the_report_needs_no_broadcast_no_python_and_no_further_shuffle_of_bars(
     plan = plan_of(reports.rep_exchange(star.daily_fact, star.dim_company, star.dim_security, gold.FACT_REPEATS))
     assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Broadcast", "Python"))
     exchanges = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
-    assert sum("dm_date" in exchange for exchange in exchanges) == 2
+    assert sum("dm_date" in exchange for exchange in exchanges) == 1
 
 
 def test_a_join_with_an_aggregate_splits_a_hot_key(spark, plan_of):
