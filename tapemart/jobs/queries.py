@@ -195,7 +195,7 @@ def split_adjusted_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def exchange_performance(spark: SparkSession, folder: str, rank_below: int | None = None) -> DataFrame:
     """Store and publish the exchange report, and serve the dashboard's two series from its view."""
-    marts, warehouse = Marts(spark, folder, reuse=["dim_security"]), Warehouse.scratch(spark)
+    marts, warehouse = Marts(spark, folder, reuse=["dim_security"], company_attributes=[]), Warehouse.scratch(spark)
     with warehouse.refresh(refresh.GOLD) as edition:
         report = reports.rep_exchange(marts.daily_fact, marts.dim_company, marts.dim_security, gold.FACT_REPEATS)
         edition.replace_table("rep_exchange", report)
