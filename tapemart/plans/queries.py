@@ -15,7 +15,7 @@ from tapemart.session import materialize
 
 
 def _star(
-    spark: SparkSession, folder: str, company_attributes: Collection[str] = COMPANY_ATTRIBUTES
+    spark: SparkSession, folder: str, company_attributes: Collection[str]
 ) -> tuple[DataFrame, DataFrame, DataFrame, str]:
     """The arguments of a report: the daily fact, both dimensions and the weight of a fact row."""
     marts = Marts(spark, folder, reuse=["dim_security"], company_attributes=company_attributes)
@@ -100,7 +100,7 @@ def fact_market_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def rep_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked means of the fact per exchange."""
-    return reports.rep_exchange(*_star(spark, folder))
+    return reports.rep_exchange(*_star(spark, folder, []))
 
 
 def rep_exchange_per_bar(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,4 +116,4 @@ def rep_sp_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Means of the fact per exchange, rating and industry, with all subtotals."""
-    return reports.report_cube(*_star(spark, folder))
+    return reports.report_cube(*_star(spark, folder, COMPANY_ATTRIBUTES))

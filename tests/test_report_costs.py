@@ -35,6 +35,7 @@ def shuffles_of(cluster_like, odd_archive, monkeypatch, capsys):
     [
         "rep_sp_rating",
         "exchange_performance",
+        "rep_exchange",
     ],
 )
 def test_a_report_shuffles_bars_once_and_companies_without_ballast(shuffles_of, name):
