@@ -63,7 +63,7 @@ def issuer_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension keys that occur more than once, with the fact rows that carry them."""
-    marts = Marts(spark, folder, reuse=["dim_security"])
+    marts = Marts(spark, folder, reuse=["dim_security"], company_attributes=[])
     return keys.surrogate_key_collisions(marts.daily_fact, marts.dim_company, marts.dim_security)
 
 
