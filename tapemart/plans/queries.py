@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tapemart.operators.history import with_end_as_text
 from tapemart.plans import bronze, gold, reports
 from tapemart.plans.marts import Marts
-from tapemart.plans.silver import COMPANY_ATTRIBUTES
 from tapemart.session import materialize
 
 
@@ -116,4 +115,4 @@ def rep_sp_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Means of the fact per exchange, rating and industry, with all subtotals."""
-    return reports.report_cube(*_star(spark, folder, COMPANY_ATTRIBUTES))
+    return reports.report_cube(*_star(spark, folder, ["sp_rating", "industry"]))

@@ -37,6 +37,7 @@ def shuffles_of(cluster_like, odd_archive, monkeypatch, capsys):
         "exchange_performance",
         "rep_exchange",
         "surrogate_key_collisions",
+        "report_cube",
     ],
 )
 def test_a_report_shuffles_bars_once_and_companies_without_ballast(shuffles_of, name):
